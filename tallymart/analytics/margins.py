@@ -22,8 +22,11 @@ def discount_band_margin(warehouse: Warehouse, width: Decimal = Decimal("0.05"))
     """Order size and margin by depth of discount, for each channel and customer segment."""
     discount = F.col("discount_pct")
     band = (discount - F.pmod(discount, F.lit(width))).cast(MONEY).alias("band_start")
+    keys = (CHANNEL.key, SEGMENT.key)
+    # There are few distinct discounts, so the decimal arithmetic is done on their totals.
+    discounts = total_by(warehouse.fact, *keys, discount, gross_revenue=total("gross_revenue"))
     given = total(F.col("gross_revenue") - F.col("net_revenue"))
-    bands = total_by(warehouse.fact, "channel_id", "segment_id", band, discount_given=given)
+    bands = total_by(discounts, *keys, band, discount_given=given)
     named = join_dimensions(bands, warehouse, CHANNEL, SEGMENT)
     return named.select("channel", "customer_segment", *bands.columns[2:], margin_pct())
 

@@ -4,7 +4,6 @@
 the same values on every run, in every task attempt and whatever the other rows are.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymart.functions.constants import constant
+
 DEFAULT_SEED = 42
 
 
@@ -59,10 +60,14 @@ class Draws:
 
     def poisson(self, name: str, means: Sequence[float], which: Column) -> Column:
         """Poisson distributed with mean `means[which]`, by inverting the distribution function."""
-        tables = json.dumps([poisson_distribution(mean) for mean in means])
-        steps = F.get(F.from_json(F.lit(tables), "array<array<double>>"), which)
-        point = self.unit(name)
-        return F.array_size(F.filter(steps, lambda step: step < point))
+        tables = [poisson_distribution(mean) for mean in means]
+        steps, point = F.get(constant(tables, "array<array<double>>"), which), self.unit(name)
+        strides = [2**power for power in reversed(range(max(map(len, tables)).bit_length()))]
+
+        def bisect(count: Column, stride: Column) -> Column:
+            return F.when(F.get(steps, count + stride - 1) < point, count + stride).otherwise(count)
+
+        return F.aggregate(F.lit(strides), F.lit(0), bisect)
 
 
 def poisson_distribution(mean: float) -> list[float]:

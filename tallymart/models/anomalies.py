@@ -10,11 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.analytics.products import with_product_names
 from tallymart.functions.money import ratio
-from tallymart.operators.joins import lookup, measured
+from tallymart.operators.joins import lookup
 from tallymart.operators.ranking import number_rows
-from tallymart.operators.star import labelled_orders
+from tallymart.operators.star import join_dimensions
 from tallymart.policy import RETAILER_POLICY
+from tallymart.schemas import CHANNEL, DATE, MEASURES, REGION, SEGMENT
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
@@ -25,7 +27,7 @@ _BUYER_TRAITS = ("units", "discount")
 _PRODUCT_TRAITS = ("price", "cost")
 _TRAITS = (*_BUYER_TRAITS, *_PRODUCT_TRAITS)
 _BUYER = ["channel_id", "segment_id", "holidays"]
-_SHOWN = ["order_id", "order_date", "product_id", "units_sold", "unit_price", "discount_pct"]
+_SHOWN = ["order_id", "order_date", "product_id", *MEASURES]
 
 # Differences below this are never unusual, even where all other orders agree exactly.
 _RESOLUTION = 0.005
@@ -33,33 +35,30 @@ _REFITS = 2
 
 
 def _deviations(warehouse: Warehouse) -> DataFrame:
-    """Each order's traits less their norms, which are taken from the other orders."""
-    traits = {
-        "units": F.asinh("units_sold"),
-        "discount": F.col("discount_pct").cast("double"),
-        "price": F.asinh("unit_price"),
-        "cost": F.asinh(ratio("cost", "gross_revenue")),
-    }
-    orders = labelled_orders(warehouse).withColumn("holidays", RETAILER_POLICY.in_holidays())
-    described = F.struct(*(trait.alias(name) for name, trait in traits.items())).alias("own")
-    orders = stage(orders.select(*_SHOWN, "net_revenue", "cost", *_BUYER, described))
-
-    deviations = []
-    compared = orders
-    for peers, names in ((["product_id"], _PRODUCT_TRAITS), (_BUYER, _BUYER_TRAITS)):
-        norms = [
-            F.struct(F.avg(f"own.{name}").alias("mean"), F.count(f"own.{name}").alias("n"))
-            .alias(f"usual_{name}")
-            for name in names
-        ]
-        compared = lookup(compared, measured(orders.groupBy(*peers).agg(*norms)), peers, like=orders)
-    for name in _TRAITS:
+    """Each order, and in `off` how far its traits lie from the means of its peers."""
+    traits = F.struct(
+        F.asinh("units_sold").alias("units"),
+        F.col("discount_pct").cast("double").alias("discount"),
+        F.asinh("unit_price").alias("price"),
+        F.asinh(ratio("cost", "gross_revenue")).alias("cost"),
+    )
+    orders = join_dimensions(warehouse.fact, warehouse, DATE, REGION, CHANNEL, SEGMENT)
+    orders = orders.withColumns({"own": traits, "holidays": RETAILER_POLICY.in_holidays()})
+
+    def norms(peers: list[str], names: tuple[str, ...]) -> DataFrame:
+        usual = [f"struct(avg(own.{x}) AS mean, count(own.{x}) AS n) AS usual_{x}" for x in names]
+        return orders.groupBy(*peers).agg(*map(F.expr, usual))
+
+    def deviation(name: str) -> Column:
         usual = F.col(f"usual_{name}")
         # An order pulls the mean of a small group towards itself; this undoes the pull.
         widen = F.sqrt(F.try_divide(usual["n"], usual["n"] - 1))
-        deviation = (F.col(f"own.{name}") - usual["mean"]) * widen
-        deviations.append(F.coalesce(deviation, F.lit(0.0)).alias(name))
-    return compared.select(*_SHOWN, "net_revenue", "cost", F.struct(*deviations).alias("off"))
+        return F.coalesce((F.col("own")[name] - usual["mean"]) * widen, F.lit(0.0)).alias(name)
+
+    products = stage(with_product_names(norms(["product_id"], _PRODUCT_TRAITS), warehouse))
+    buyers = stage(norms(_BUYER, _BUYER_TRAITS))
+    compared = lookup(orders, products, ["product_id"]).join(buyers, _BUYER)
+    return compared.select(*_SHOWN, F.struct(*map(deviation, _TRAITS)).alias("off"))
 
 
 def _fit(orders: DataFrame) -> tuple[np.ndarray, np.ndarray]:

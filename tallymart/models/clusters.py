@@ -1,6 +1,5 @@
 """Grouping products by the shape of their selling year, with k-means."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -8,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.constants import constant
 from tallymart.functions.draws import DEFAULT_SEED
 from tallymart.operators.star import join_dimensions
 from tallymart.schemas import DATE
@@ -34,9 +34,11 @@ def season_profiles(warehouse: Warehouse, min_orders: int) -> DataFrame:
 
 def _distances(centres: Centres) -> Column:
     """The distance from a row's `profile` to each centre."""
-    table = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
-    squares = " + ".join(f"pow(profile[{month}] - centre[{month}], 2)" for month in _MONTHS)
-    return F.expr(f"transform({table}, centre -> sqrt({squares}))")
+
+    def distance(centre: Column) -> Column:
+        return F.sqrt(sum((F.col("profile")[month] - centre[month]) ** 2 for month in _MONTHS))
+
+    return F.transform(constant(centres, "array<array<double>>"), distance)
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
@@ -50,7 +52,7 @@ def _k_means(profiles: DataFrame, clusters: int, seed: int) -> Centres:
     # K-means seeds itself partition by partition, so the layout is made to depend on the data alone.
     tasks = profiles.count() // _PROFILES_PER_TASK + 8
     points = profiles.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-4)
+    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-4, solver="row")
     fitted = model.fit(points.select(array_to_vector("profile").alias("features")))
     return [centre.round(12).tolist() for centre in fitted.clusterCenters()]
 

@@ -6,13 +6,13 @@ method: Spark adds up the fitted revenue per member and pair of members, and onl
 number depends on the dimensions alone, are collected to solve for the next step.
 """
 
-import json
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.constants import constant
 from tallymart.operators.star import daily_cells
 from tallymart.operators.totals import total_by
 from tallymart.schemas import FILTER_COLUMNS
@@ -35,7 +35,7 @@ def _fitted_sums(cells: DataFrame, members: list[Member], effects: np.ndarray) -
     factors = {dimension: {} for dimension in _DIMENSIONS}
     for (dimension, name), effect in zip(members, effects):
         factors[dimension][name] = np.exp(effect)
-    table = F.from_json(F.lit(json.dumps(factors)), "map<string, map<string, double>>")
+    table = constant(factors, "map<string, map<string, double>>")
     fitted = F.expr(" * ".join(["orders", *(f"factors['{d}'][{d}]" for d in _DIMENSIONS)]))
     subsets = [list(subset) for size in (1, 2) for subset in combinations(_DIMENSIONS, size)]
     priced = cells.withColumn("factors", table).withColumn("fitted", fitted)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import date_key, quarter_name
 from tallymart.operators.feed import holds_null
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, measured
 from tallymart.operators.ranking import number_rows
 from tallymart.operators.star import members
 from tallymart.operators.totals import stack
@@ -67,7 +67,7 @@ def _mentions(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
 
 
 def _number(distinct_members: DataFrame) -> DataFrame:
-    return number_rows(distinct_members, ["parent", "member_name"], "member_id", ["dimension"])
+    return number_rows(distinct_members, ["parent", "member_name"], "member_id", "dimension")
 
 
 def number_members(orders: DataFrame, dimensions: Sequence[Dimension] = _NUMBERED) -> DataFrame:
@@ -87,7 +87,7 @@ def _product_dimension(numbered: DataFrame, dim_category: DataFrame) -> DataFram
         F.col("member_name").alias("product_name"),
         F.col("parent").alias("category_name"),
     )
-    linked = lookup(products, stage(dim_category), ["category_name"])
+    linked = lookup(products, measured(dim_category), ["category_name"])
     return linked.select("product_id", "product_name", "category_id")
 
 

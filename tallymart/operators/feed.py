@@ -6,7 +6,7 @@ a higher `feed_seq`, and a row holding a null cannot be loaded.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,13 +28,12 @@ def distinct_messages(feed: DataFrame, *columns: Column | str) -> DataFrame:
 def latest_versions(messages: DataFrame) -> DataFrame:
     """Each order's row with the highest `feed_seq`.
 
-    An aggregate rather than a window: each task reduces its own rows first, so an order that was
-    sent a billion times reaches the shuffle once per task.
+    Spark applies the limit of one row per order before the shuffle as well as after it, so an order
+    that was sent a billion times leaves each task only once.
     """
-    others = [name for name in messages.columns if name != "order_id"]
-    latest = F.max_by(F.struct(*others), "feed_seq").alias("_latest")
-    orders = messages.groupBy("order_id").agg(latest)
-    return orders.select("order_id", "_latest.*")
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("feed_seq"))
+    ranked = messages.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where(F.col("_age") == 1).drop("_age")
 
 
 def accepted_orders(feed: DataFrame) -> DataFrame:

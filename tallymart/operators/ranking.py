@@ -1,15 +1,17 @@
 """Numbering, running totals and top-k over any number of rows.
 
 A window without partitions would pull the whole table into one task. These operators sort into
-ranges instead. Only one summary row per range, and so per shuffle partition, is brought together
-and broadcast back.
+ranges instead, and collect only one summary row per range, that is, per shuffle partition.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.constants import constant
 from tallymart.sources.scratch import stage
 
 Order = Sequence[Column | str]
@@ -29,37 +31,40 @@ def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(
-    frame: DataFrame, order: Order, name: str, within: Sequence[str] = (), first: int = 1
+    frame: DataFrame, order: Order, name: str, within: str | None = None, first: int = 1
 ) -> DataFrame:
     """Add `name`, counting from `first` without gaps in `order`.
 
-    `within` names a fixed handful of groups, of any size, that are each numbered on their own.
+    `within` names a text column with a fixed handful of values, which are each numbered on their own.
     """
-    ranges = _sorted_ranges(frame, [*within, *order])
-    sizes = ranges.groupBy(*within, "_range").agg(
-        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
-    )
-    through = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
-    shifts = sizes.select(*within, "_range", (through - F.col("_last")).alias("_shift"))
-    number = F.col("_serial") + F.col("_shift") + (first - 1)
-    shifted = ranges.join(F.broadcast(shifts), [*within, "_range"])
-    return shifted.select(*frame.columns, number.alias(name))
+    group = F.col(within) if within else F.lit("")
+    ranges = _sorted_ranges(frame, [within, *order] if within else order)
+    spans = ranges.groupBy(group, "_range").agg(F.min("_serial"), F.count("*")).collect()
+
+    width = max((span["_range"] for span in spans), default=0) + 1
+    shifts = defaultdict(lambda: [None] * width)
+    numbered = Counter()
+    for value, index, first_serial, rows in sorted(spans):
+        shifts[value][index] = first + numbered[value] - first_serial
+        numbered[value] += rows
+    shift = constant(shifts, "map<string, array<bigint>>")[group][F.col("_range")]
+    return ranges.select(*frame.columns, (F.col("_serial") + shift).alias(name))
 
 
 def running_totals(frame: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add each named amount, summed from the first row in `order` through the current one."""
     ranges = _sorted_ranges(frame, order)
     sums = ranges.groupBy("_range").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sums.select(
-        "_range", F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_in")
-    )
-    so_far = Window.partitionBy("_range").orderBy("_serial")
-    totals = [
-        (F.coalesce(F.col("_in")[name], F.lit(0)) + F.sum(amount).over(so_far)).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return ranges.join(F.broadcast(carried), "_range").select(*frame.columns, *totals)
+    by_range = {row["_range"]: row.asDict() for row in sums.collect()}
+    summaries = [by_range.get(index, {}) for index in range(max(by_range, default=0))]
+
+    def running(name: str, amount: Column) -> Column:
+        carried = list(accumulate((summary.get(name) or 0 for summary in summaries), initial=0))
+        before = constant(carried, f"array<{sums.schema[name].dataType.simpleString()}>")
+        within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_serial"))
+        return (before[F.col("_range")] + within_range).alias(name)
+
+    return ranges.select(*frame.columns, *(running(*amount) for amount in amounts.items()))
 
 
 def top_k(frame: DataFrame, within: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -53,19 +53,12 @@ def current_orders(release: Release) -> DataFrame:
 
 def _changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per order that the messages change: its `new` version, and its `old` one if it had any."""
-    version = F.struct(*messages.columns).alias("version")
-    known = stored.join(messages.select("order_id").distinct(), "order_id", "left_semi")
-    versions = stack(
-        [
-            messages.select("order_id", version),
-            known.select("order_id", version, F.col("feed_seq").alias("stored_seq")),
-        ]
-    )
-    changes = versions.groupBy("order_id").agg(
-        F.max_by("version", "version.feed_seq").alias("new"),
-        F.max_by("version", "stored_seq").alias("old"),
-    )
-    return changes.where(~F.col("new.feed_seq").eqNullSafe(F.col("old.feed_seq"))).drop("order_id")
+    version = F.struct(*messages.columns)
+    resent = stored.join(messages.select("order_id").distinct(), "order_id", "left_semi")
+    new = latest_versions(messages).select("order_id", version.alias("new"))
+    old = latest_versions(resent).select("order_id", version.alias("old"))
+    is_newer = F.isnull("old") | (F.col("new.feed_seq") > F.col("old.feed_seq"))
+    return new.join(old, "order_id", "left").where(is_newer).drop("order_id")
 
 
 def _movements(changes: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def refresh_warehouse_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     def offer(attempt: int, batch: DataFrame) -> DataFrame:
         broken = {}
         try:
-            load.load_orders(batch, root)
+            load.load_untrusted_orders(batch, root)
         except ConstraintError as refusal:
             broken = refusal.violations
         return row_counts(open_warehouse(spark, root).tables()).select(

@@ -4,11 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tallymart.operators.feed import holds_null
 from tallymart.operators.totals import stack
-from tallymart.schemas import DIMENSIONS, FOREIGN_KEYS, ORDER_COLUMNS, SCHEMAS, UNIQUE_KEYS
+from tallymart.schemas import DIMENSIONS, FOREIGN_KEYS, ORDER_COLUMNS, UNIQUE_KEYS, Key
 from tallymart.session import run_together
 from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import Warehouse
@@ -72,39 +71,32 @@ def batch_violations(orders: DataFrame) -> dict[str, int]:
     return {rule: count for rule, count in counts.items() if count}
 
 
-def _key_name(table: str, columns: Sequence[str]) -> str:
-    return f"{table}({', '.join(columns)})"
-
-
-def _sightings(rows: DataFrame, keys: Iterable[tuple[str, Sequence[str]]], held: bool) -> DataFrame:
+def _sightings(rows: DataFrame, keys: Iterable[Key], held: bool) -> DataFrame:
     """One row per row and key: the key's value, which the row either holds or refers to.
 
     A key has at most one id column and one other, so all keys fit into `id` and `text`.
     """
 
-    def sighting(table: str, columns: Sequence[str]) -> Column:
-        parts = {isinstance(SCHEMAS[table][c].dataType, LongType): F.col(c) for c in columns}
-        return F.struct(
-            F.lit(_key_name(table, columns)).alias("key"),
-            parts.get(True, F.lit(0)).cast("long").alias("id"),
-            parts.get(False, F.lit("")).cast("string").alias("text"),
-        )
-
-    return rows.select(
-        F.inline(F.array(*(sighting(*key) for key in keys))),
-        F.lit(int(held)).alias("holders"),
-        F.lit(int(not held)).alias("referrers"),
+    def sighting(key: Key) -> str:
+        ids = [name for name in key.columns if name.endswith("_id")] or ["0L"]
+        texts = [name for name in key.columns if name not in ids] or ["''"]
+        return f"struct({UNIQUE_KEYS.index(key)} AS key, {ids[0]} AS id, string({texts[0]}) AS text)"
+
+    return rows.selectExpr(
+        f"inline(array({', '.join(map(sighting, keys))}))",
+        f"{int(held)} AS holders",
+        f"{int(not held)} AS referrers",
     )
 
 
-def _key_census(warehouse: Warehouse, unique_keys: Mapping[str, Sequence]) -> DataFrame:
+def _key_census(warehouse: Warehouse, keys: Sequence[Key]) -> DataFrame:
     """Count every key's repeated values and orphans in one aggregation, without any join."""
     held = [
-        _sightings(warehouse[table], [(table, columns) for columns in keys], held=True)
-        for table, keys in unique_keys.items()
+        _sightings(warehouse[table], [key for key in keys if key.table == table], held=True)
+        for table in dict.fromkeys(key.table for key in keys)
     ]
     referred = [
-        _sightings(warehouse[child], [(d.table, [d.key]) for d in parents], held=False)
+        _sightings(warehouse[child], [parent.primary_key for parent in parents], held=False)
         for child, parents in FOREIGN_KEYS.items()
     ]
     values = (
@@ -126,13 +118,13 @@ def orphan_counts(warehouse: Warehouse) -> DataFrame:
     foreign_keys = literal_table(
         warehouse.fact.sparkSession,
         [
-            (_key_name(parent.table, [parent.key]), child, parent.key, parent.table)
+            (UNIQUE_KEYS.index(parent.primary_key), child, parent.key, parent.table)
             for child, parents in FOREIGN_KEYS.items()
             for parent in parents
         ],
-        "key string, child_table string, key_column string, parent_table string",
+        "key int, child_table string, key_column string, parent_table string",
     )
-    census = _key_census(warehouse, {d.table: [[d.key]] for d in DIMENSIONS})
+    census = _key_census(warehouse, [dimension.primary_key for dimension in DIMENSIONS])
     return foreign_keys.join(census, "key", "left").drop("key", "repeated_keys").fillna(0)
 
 
@@ -147,6 +139,7 @@ def warehouse_violations(warehouse: Warehouse) -> dict[str, int]:
         [incomplete.groupBy("table").count().collect, _key_census(warehouse, UNIQUE_KEYS).collect],
     )
     counts = {f"rows of {row['table']} holding a null": row["count"] for row in nulls}
-    counts |= {f"repeated values of {row['key']}": row["repeated_keys"] for row in keys}
-    counts |= {f"rows without a parent in {row['key']}": row["orphan_rows"] for row in keys}
+    for row in keys:
+        counts[f"repeated values of {UNIQUE_KEYS[row['key']]}"] = row["repeated_keys"]
+        counts[f"rows without a parent in {UNIQUE_KEYS[row['key']]}"] = row["orphan_rows"]
     return {rule: count for rule, count in counts.items() if count}

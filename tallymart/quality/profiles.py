@@ -5,47 +5,59 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.feed import distinct_messages
 from tallymart.operators.joins import lookup, measured
-from tallymart.schemas import MEASURES, NAMED_DIMENSIONS, PRODUCT
+from tallymart.schemas import MEASURES, MONEY, NAMED_DIMENSIONS, PRODUCT
 from tallymart.sources.scratch import stage
+from tallymart.sources.tables import literal_table
 
-_VALUE = "decimal(20,4)"
 _NAME_COLUMNS = [dimension.column for dimension in (*NAMED_DIMENSIONS, PRODUCT)]
 
 
-def _summary(measure: str) -> Column:
-    value, profit = F.col(measure), F.col("profit")
-    x, y = F.when(profit.isNotNull(), value), F.when(value.isNotNull(), profit)
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.struct(
-        F.lit(measure).alias("measure"),
-        F.count(value).alias("value_count"),
-        F.count_if(value < 0).alias("negative_values"),
-        F.count_if(value == 0).alias("zero_values"),
-        F.min(value).cast(_VALUE).alias("min_value"),
-        F.max(value).cast(_VALUE).alias("max_value"),
-        F.try_divide(F.sum(value).cast("double"), F.count(value)).alias("mean"),
-        F.stddev_pop(value).alias("stddev"),
-        F.when(both_vary, correlation).alias("corr_with_profit"),
-    )
+def _long_form(rows: DataFrame) -> DataFrame:
+    """One row per row and non-null measure: its `place` in `MEASURES`, its `value` and the profit.
+
+    The discount is held in percent, so that every measure fits the money type. A wider decimal would
+    not fit a machine word, and is several times slower.
+    """
+    values = [F.col(m) * 100 if m == "discount_pct" else F.col(m) for m in MEASURES]
+    listed = F.posexplode(F.array(*(value.cast(MONEY) for value in values)))
+    priced = rows.withColumn("y", F.col("profit").cast("double"))
+    return priced.select(listed.alias("place", "value"), "y").dropna(subset="value")
 
 
 def profile_measures(feed: DataFrame) -> DataFrame:
     """Counts, range, spread and correlation with profit of each measure, each message once."""
-    summaries = (
-        distinct_messages(feed, *MEASURES)
-        .agg(F.array(*map(_summary, MEASURES)).alias("summaries"))
-        .select(F.inline("summaries"))
+    value, x, y = F.col("value"), F.col("x"), F.col("y")
+    paired = F.when(y.isNotNull(), x)
+    both_vary = (F.min(paired) < F.max(paired)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired) * F.stddev_pop(y))
+    statistics = (
+        _long_form(distinct_messages(feed, *MEASURES))
+        .withColumn("x", value.cast("double"))
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.count_if(x < 0).alias("negative_values"),
+            F.count_if(x == 0).alias("zero_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(x).alias("mean"),
+            F.stddev_pop(x).alias("stddev"),
+            F.when(both_vary, correlation).alias("corr_with_profit"),
+        )
     )
-    values = feed.select(*(F.col(name).cast(_VALUE) for name in MEASURES))
-    distinct = (
-        values.unpivot([], list(MEASURES), "measure", "value")
-        .groupBy("measure")
-        .agg(F.count_distinct("value").alias("distinct_values"))
+    distinct = _long_form(feed).groupBy("place").agg(F.count_distinct(value).alias("distinct_values"))
+
+    names = literal_table(feed.sparkSession, enumerate(MEASURES), "place int, measure string")
+    counts = ["value_count", "distinct_values", "negative_values", "zero_values"]
+    profile = names.join(statistics, "place", "left").join(distinct, "place", "left")
+    scale = F.when(F.col("measure") == "discount_pct", 100).otherwise(1)
+    return profile.fillna(0, counts).select(
+        "measure",
+        *counts,
+        *((F.col(c) / scale).cast("decimal(20,4)").alias(c) for c in ("min_value", "max_value")),
+        *((F.col(c) / scale).alias(c) for c in ("mean", "stddev")),
+        "corr_with_profit",
     )
-    name, count, *statistics = summaries.columns
-    profile = summaries.join(distinct, "measure", "left").fillna(0, "distinct_values")
-    return profile.select(name, count, "distinct_values", *statistics)
 
 
 def plain_form(name: Column | str) -> Column:

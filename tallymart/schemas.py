@@ -19,6 +19,17 @@ def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+@dataclass(frozen=True)
+class Key:
+    """Columns whose values no two rows of a table share."""
+
+    table: str
+    columns: tuple[str, ...]
+
+    def __str__(self) -> str:
+        return f"{self.table}({', '.join(self.columns)})"
+
+
 @dataclass(frozen=True)
 class Dimension:
     """How one column of a flat order is kept in the star schema."""
@@ -28,6 +39,11 @@ class Dimension:
     key: str
     label: str
 
+    @property
+    def primary_key(self) -> Key:
+        """The key by which other tables refer to the dimension."""
+        return Key(self.table, (self.key,))
+
 
 DATE = Dimension("order_date", "dim_date", "date_id", "order_date")
 REGION = Dimension("region", "dim_region", "region_id", "region_name")
@@ -107,12 +123,13 @@ SCHEMAS = {
     ),
 }
 
-# Every warehouse column is required. Each table's first unique key is its primary key.
-UNIQUE_KEYS = {
-    FACT: [("order_id",)],
-    **{d.table: [(d.key,), (d.label,)] for d in (DATE, *NAMED_DIMENSIONS)},
-    PRODUCT.table: [("product_id",), ("product_name", "category_id")],
-}
+# Besides these keys, every warehouse column is required.
+UNIQUE_KEYS = (
+    Key(FACT, ("order_id",)),
+    *(dimension.primary_key for dimension in DIMENSIONS),
+    *(Key(dimension.table, (dimension.label,)) for dimension in (DATE, *NAMED_DIMENSIONS)),
+    Key(PRODUCT.table, ("product_name", "category_id")),
+)
 
 # Child table and the dimensions that it refers to.
 FOREIGN_KEYS = {

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.session import run_together
+from tallymart.sources import files
 from tallymart.sources.exports import ParsedExports, add_up_ledger, parse_lines, read_lines
-from tallymart.sources.publishing import Draft, require_release
+from tallymart.sources.publishing import Draft, latest_release
 from tallymart.sources.scratch import staged
+from tallymart.sources.tables import literal_table
 from tallymart.streaming.runner import Landing, publish_batches
 
+_LEDGER_ENTRY = """
+    file_name string, valid_records bigint, invalid_records bigint, revenue decimal(28,2),
+    missing_columns array<string>
+"""
+
 
 def start_csv_ingest(landing: Landing, root: str, every: str | None = None) -> StreamingQuery:
     """Append each new file's records to `orders` or `quarantine`, and its counts to `ledger`."""
@@ -25,4 +32,6 @@ def start_csv_ingest(landing: Landing, root: str, every: str | None = None) -> S
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """One row per export loaded so far, even if its parts came in different batches."""
-    return add_up_ledger(require_release(spark, root).read("ledger"))
+    release = latest_release(spark, files.require(spark, root, "CSV ingest job"))
+    entries = release.read("ledger") if release else literal_table(spark, [], _LEDGER_ENTRY)
+    return add_up_ledger(entries)

@@ -17,7 +17,7 @@ from tallymart.schemas import CATEGORY, PRODUCT
 from tallymart.sources.publishing import require_release
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import Landing, publish_totals, start
+from tallymart.streaming.runner import Landing, publish_totals, start, without_copies
 
 _PRODUCT_NAMES = ["category", "product_name"]
 
@@ -38,7 +38,7 @@ def start_sliding_revenue(landing: Landing, root: str, every: str | None = None)
         landing.messages()
         .select("feed_seq", F.col("received_at").cast("date").alias("day"), "category", "net_revenue")
         .dropna()
-        .dropDuplicates(["feed_seq"])
+        .transform(without_copies)
         .groupBy("day", "category")
         .agg(F.count("*").alias("messages"), total("net_revenue").alias("revenue"))
     )
@@ -80,7 +80,7 @@ def start_quality_monitor(
     messages = keyed.withColumns(findings).select("feed_seq", received, *findings)
     every_row = rows.select(received, F.lit(True).alias("row_count"))
     counts = (
-        stack([every_row, messages.dropDuplicates(["feed_seq"])])
+        stack([every_row, without_copies(messages)])
         .groupBy("received_date")
         .agg(*(F.count_if(name).alias(name) for name in ("row_count", *findings)))
     )
@@ -121,7 +121,7 @@ def start_order_alerts(
         zscores.z_score("net_revenue", history).alias("z_score"),
     )
     # Removing copies last keeps only the alerts in the state store, not every message.
-    writer = alerts.dropDuplicates(["feed_seq"]).writeStream.format("parquet")
+    writer = without_copies(alerts).writeStream.format("parquet")
     return start(landing.spark, writer.option("path", f"{root}/alerts"), root, every)
 
 

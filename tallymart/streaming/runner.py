@@ -6,9 +6,11 @@ through what has landed and stops.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -17,8 +19,13 @@ from tallymart.sources import files
 from tallymart.sources.publishing import Draft
 from tallymart.sources.tables import read_parquet
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever dropped as late, so state is never evicted and has to live on disk.
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -55,21 +62,33 @@ def replay_feed(feed: DataFrame, folder: str, batches: int) -> Landing:
     return in_batches(read_parquet(feed.sparkSession, folder, FEED), folder, batches)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None):
-    """Start a stream with its checkpoint under `root`.
+def without_copies(messages: DataFrame) -> DataFrame:
+    """A stream with each `feed_seq` once, however late its copies come.
 
-    No row is ever dropped as late, so state is never evicted. Unless the session names another
-    store, it is therefore kept in RocksDB, on disk, rather than on the executors' heaps.
+    Streaming deduplication shuffles every row. Dropping the copies within each Arrow batch first
+    keeps a message that is delivered over and over from swamping one task.
     """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["feed_seq"], return_index=True)[1])
+
+    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["feed_seq"])
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream with its checkpoint under `root`. The session's own state settings win."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_PROVIDER, None):
-        return writer.start()
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
-        return writer.start()
+        return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def publish_batches(
