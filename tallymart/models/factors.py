@@ -16,7 +16,7 @@ from tallymart.functions.constants import constant
 from tallymart.operators.star import daily_cells
 from tallymart.operators.totals import total_by
 from tallymart.schemas import FILTER_COLUMNS
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import Warehouse
 
@@ -66,6 +66,7 @@ def _fit(cells: DataFrame, members: list[Member], orders: np.ndarray, revenue: n
     raise ArithmeticError(f"The revenue factors did not settle in {_MAX_STEPS} steps")
 
 
+@scratch_scope()
 def revenue_factors(warehouse: Warehouse) -> DataFrame:
     """The base and each member's factor, over the paid orders that match all dimensions.
 
@@ -73,17 +74,16 @@ def revenue_factors(warehouse: Warehouse) -> DataFrame:
     """
     paid = warehouse.replacing(fact_sales=warehouse.fact.where(F.col("net_revenue") > 0))
     finest = total_by(daily_cells(paid), *FILTER_COLUMNS, F.col("month_name").alias("month"))
-    with staged(finest.select(*_DIMENSIONS, "orders", "net_revenue")) as cells:
-        listed = cells.unpivot(["orders", "net_revenue"], _DIMENSIONS, "dimension", "member")
-        totals = total_by(listed, "dimension", "member").orderBy("dimension", "member")
-        totals = totals.take(MAX_MEMBERS + 1)
-        if len(totals) > MAX_MEMBERS:
-            raise ValueError(f"Factors can be fitted for at most {MAX_MEMBERS} dimension members")
-        if not totals:
-            return literal_table(cells.sparkSession, [], _SCHEMA)
-        members = [(row["dimension"], row["member"]) for row in totals]
-        orders = np.array([row["orders"] for row in totals])
-        effects = _fit(cells, members, orders, np.array([float(r["net_revenue"]) for r in totals]))
+    cells = stage(finest.select(*_DIMENSIONS, "orders", "net_revenue"))
+    listed = cells.unpivot(["orders", "net_revenue"], _DIMENSIONS, "dimension", "member")
+    totals = sorted(total_by(listed, "dimension", "member").take(MAX_MEMBERS + 1))
+    if len(totals) > MAX_MEMBERS:
+        raise ValueError(f"Factors can be fitted for at most {MAX_MEMBERS} dimension members")
+    if not totals:
+        return literal_table(cells.sparkSession, [], _SCHEMA)
+    members = [(row["dimension"], row["member"]) for row in totals]
+    orders = np.array([row["orders"] for row in totals])
+    effects = _fit(cells, members, orders, np.array([float(row["net_revenue"]) for row in totals]))
 
     base = 0.0
     for dimension in _DIMENSIONS:

@@ -50,7 +50,8 @@ def _business_days(history: DataFrame, last_day: date) -> DataFrame:
         F.coalesce(F.date_sub(following, 1), F.lit(last_day)).alias("end_date"),
     )
     sold = F.when(F.col("day_number") == 1, F.greatest(F.col("sold").cast("double"), F.lit(0.0)))
-    observed = sold.when(F.datediff("end_date", "start_date") <= _LONGEST_LULL, 0.0)
+    is_lull = (F.datediff("end_date", "start_date") <= _LONGEST_LULL) & (F.col("end_date") < last_day)
+    observed = sold.when(is_lull, 0.0)
     days = date_spine(spans).select("day", observed.alias("observed"))
 
     every_year = _among(F.month("day"), F.dayofmonth("day"))

@@ -9,7 +9,7 @@ from tallymart.operators.series import OUTLIER_THRESHOLD
 from tallymart.operators.totals import total_by
 from tallymart.session import run_together
 from tallymart.sources.publishing import Release, publish_tables
-from tallymart.sources.scratch import stage
+from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -35,6 +35,7 @@ def _panels(
     }
 
 
+@scratch_scope()
 def refresh_dashboard(
     warehouse: Warehouse, selections: DataFrame, output: str, threshold: float = OUTLIER_THRESHOLD
 ) -> Release:

@@ -1,30 +1,19 @@
 """Taking in a folder of CSV exports: the typed orders, the refused records and a ledger."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.sources import files
-from tallymart.sources.exports import ParsedExports, parse_lines, read_lines
+from tallymart.sources.exports import read_exports
 from tallymart.sources.publishing import Release, publish_tables
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 20
 
 
-@contextmanager
-def parsed_exports(spark: SparkSession, folder: str) -> Iterator[ParsedExports]:
-    """Parse the CSV files under `folder` once, for as many uses as the block makes of them."""
-    lines = read_lines(spark.read, files.require(spark, folder, "CSV input"))
-    with staged(parse_lines(lines)) as parsed:
-        yield ParsedExports(parsed)
-
-
 def warn_of_missing_columns(ledger: DataFrame) -> None:
     """Log some of the files whose header lacks an order column. The ledger lists them all."""
     lacking = ledger.where(F.size("missing_columns") > 0).orderBy("file_name")
@@ -32,9 +21,9 @@ def warn_of_missing_columns(ledger: DataFrame) -> None:
         log.warning("%s lacks the columns: %s", file.file_name, ", ".join(file.missing_columns))
 
 
+@scratch_scope()
 def import_exports(spark: SparkSession, folder: str, output: str) -> Release:
     """Publish the tables `orders`, `quarantine` and `ledger` for the CSV files under `folder`."""
-    with parsed_exports(spark, folder) as exports:
-        release = publish_tables(spark, output, **exports.tables())
+    release = publish_tables(spark, output, **read_exports(spark, folder).tables())
     warn_of_missing_columns(release.read("ledger"))
     return release

@@ -15,12 +15,13 @@ from tallymart.operators.feed import accepted_orders, incomplete_rows
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.star import row_counts
 from tallymart.operators.totals import stack
-from tallymart.plans.ingest import parsed_exports, warn_of_missing_columns
+from tallymart.plans.ingest import warn_of_missing_columns
 from tallymart.quality.constraints import batch_violations, enforce, warehouse_violations
 from tallymart.schemas import FACT, ORDER_COLUMNS
 from tallymart.session import run_together
+from tallymart.sources.exports import read_exports
 from tallymart.sources.publishing import Draft, Release, latest_release
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.warehouse import FACT_PARTITION, Warehouse, is_complete, lay_out_fact
 
 
@@ -37,48 +38,52 @@ def _publish_star(orders: DataFrame, root: str, set_aside: dict[str, DataFrame],
     return draft.publish(**notes)
 
 
+@scratch_scope()
 def load_orders(orders: DataFrame, root: str, **notes) -> Release:
     """Load flat orders, all or nothing.
 
     Raises `ConstraintError` if any row holds a null or any order id occurs twice.
     """
-    with staged(orders.select(*ORDER_COLUMNS)) as batch:
-        return _publish_star(batch, root, {}, **notes)
+    return _publish_star(stage(orders.select(*ORDER_COLUMNS)), root, {}, **notes)
 
 
+@scratch_scope()
 def load_untrusted_orders(orders: DataFrame, root: str) -> Release:
     """Like `load_orders`, but a bad batch is refused before anything is built, column by column."""
-    with staged(orders.select(*ORDER_COLUMNS)) as batch:
-        enforce(batch_violations(batch))
-        return _publish_star(batch, root, {})
+    batch = stage(orders.select(*ORDER_COLUMNS))
+    enforce(batch_violations(batch))
+    return _publish_star(batch, root, {})
 
 
+@scratch_scope()
 def load_feed(feed: DataFrame, root: str) -> Release:
     """Load each order's latest version in the feed. Rows holding a null go to `quarantine`."""
-    with staged(accepted_orders(feed).select(*ORDER_COLUMNS)) as orders:
-        return _publish_star(orders, root, {"quarantine": incomplete_rows(feed)})
+    orders = stage(accepted_orders(feed).select(*ORDER_COLUMNS))
+    return _publish_star(orders, root, {"quarantine": incomplete_rows(feed)})
 
 
+@scratch_scope()
 def load_exports(spark: SparkSession, folder: str, root: str) -> Release:
     """Load the CSV exports under `folder`.
 
     Equal records load once. Invalid records go to `quarantine`. Records that share an order id but
     differ go to `conflicts`, since nothing tells which is right. `ledger` accounts for each file.
     """
-    with parsed_exports(spark, folder) as exports:
-        records = exports.orders()
-        values = F.struct(*ORDER_COLUMNS[1:])
-        per_order = records.groupBy("order_id").agg(
-            F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed")
-        )
-        with staged(per_order.select("order_id", "values.*", "agreed")) as orders:
-            disputed = measured(orders.where(~F.col("agreed")).select("order_id"))
-            set_aside = {
-                "quarantine": exports.rejected(),
-                "conflicts": lookup(records, disputed, ["order_id"]),
-                "ledger": exports.ledger(),
-            }
-            release = _publish_star(orders.where("agreed"), root, set_aside)
+    exports = read_exports(spark, folder)
+    records = exports.orders()
+    values = F.struct(*ORDER_COLUMNS[1:])
+    orders = stage(
+        records.groupBy("order_id")
+        .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
+        .select("order_id", "values.*", "agreed")
+    )
+    disputed = measured(orders.where(~F.col("agreed")).select("order_id"))
+    set_aside = {
+        "quarantine": exports.rejected(),
+        "conflicts": lookup(records, disputed, ["order_id"]),
+        "ledger": exports.ledger(),
+    }
+    release = _publish_star(orders.where("agreed"), root, set_aside)
     warn_of_missing_columns(release.read("ledger"))
     return release
 

@@ -11,7 +11,7 @@ from tallymart.quality.constraints import enforce, repeated_keys
 from tallymart.schemas import DATE, FACT, FACT_COLUMNS, ORDER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.publishing import Draft, Release, require_release
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.warehouse import FACT_PARTITION, Warehouse, fact_partition, lay_out_fact
 
 CHANGES = "changed_orders"
@@ -53,6 +53,7 @@ def _apply_changes(draft: Draft, changes: DataFrame) -> None:
     draft.replace_partitions(FACT, lay_out_fact(rows), FACT_PARTITION, rewritten)
 
 
+@scratch_scope()
 def merge_feed(feed: DataFrame, root: str) -> Release:
     """Merge each order's latest version in the feed into the warehouse published at `root`.
 
@@ -64,12 +65,12 @@ def merge_feed(feed: DataFrame, root: str) -> Release:
     draft = Draft(spark, root)
 
     def merge() -> None:
-        with staged(accepted_orders(feed).select(*ORDER_COLUMNS)) as orders:
-            _extend_dimensions(draft, orders)
-            warehouse = Warehouse(draft.read)
-            # A small batch is broadcast in this semi-join, which spares the fact a shuffle.
-            resent = warehouse.fact.join(orders, "order_id", "left_semi")
-            draft.write(CHANGES, _changes(build_fact(orders, warehouse), resent))
+        orders = stage(accepted_orders(feed).select(*ORDER_COLUMNS))
+        _extend_dimensions(draft, orders)
+        warehouse = Warehouse(draft.read)
+        # A small batch is broadcast in this semi-join, which spares the fact a shuffle.
+        resent = warehouse.fact.join(orders, "order_id", "left_semi")
+        draft.write(CHANGES, _changes(build_fact(orders, warehouse), resent))
         _apply_changes(draft, draft.read(CHANGES))
 
     run_together(spark, [merge, partial(draft.write, "quarantine", incomplete_rows(feed))])

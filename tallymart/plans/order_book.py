@@ -16,7 +16,7 @@ from tallymart.operators.feed import latest_versions
 from tallymart.operators.totals import stack, total_by
 from tallymart.session import Result, run_together
 from tallymart.sources.publishing import Draft, Release
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import scratch_scope, stage
 
 BOOK = "orders"
 MAX_APPENDS = 8
@@ -68,7 +68,10 @@ def _movements(changes: DataFrame) -> DataFrame:
     return versions.select("orders", "version.*").withColumns(signed)
 
 
-def upsert(draft: Draft, messages: DataFrame, *followers: Callable[[DataFrame], Result]) -> list[Result]:
+@scratch_scope()
+def upsert(
+    draft: Draft, messages: DataFrame, *followers: Callable[[DataFrame], Result]
+) -> list[Result]:
     """Put newer versions into the draft's book, while each follower takes in the movements.
 
     Copies and versions older than the stored one change nothing, so applying messages twice or out
@@ -80,13 +83,13 @@ def upsert(draft: Draft, messages: DataFrame, *followers: Callable[[DataFrame],
         stored = draft.read(BOOK, blocks)
         crowded = [block for block in blocks if layers[str(block)] > MAX_APPENDS]
 
-    with staged(_changes(messages, stored)) as changes:
-        rows = changes.select("new.*")
-        if crowded:
-            rows = latest_versions(rows.unionByName(draft.read(BOOK, crowded).drop(_BLOCK)))
-        store = partial(draft.replace_partitions, BOOK, _lay_out(rows), _BLOCK, crowded)
-        follow = [partial(follower, _movements(changes)) for follower in followers]
-        return run_together(draft.spark, [store, *follow])[1:]
+    changes = stage(_changes(messages, stored))
+    rows = changes.select("new.*")
+    if crowded:
+        rows = latest_versions(rows.unionByName(draft.read(BOOK, crowded).drop(_BLOCK)))
+    store = partial(draft.replace_partitions, BOOK, _lay_out(rows), _BLOCK, crowded)
+    follow = [partial(follower, _movements(changes)) for follower in followers]
+    return run_together(draft.spark, [store, *follow])[1:]
 
 
 def add_movements(stored: DataFrame | None, movements: DataFrame, keys: Sequence[str]) -> DataFrame:

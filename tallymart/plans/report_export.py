@@ -11,6 +11,7 @@ from tallymart.reports import standard
 from tallymart.schemas import DATE, REGION
 from tallymart.sources.order_csv import CSV_STORAGE
 from tallymart.sources.publishing import Draft, Release
+from tallymart.sources.scratch import scratch_scope
 from tallymart.sources.warehouse import open_warehouse
 
 # Each report and the column that holds its revenue.
@@ -31,6 +32,7 @@ def _as_one_file(report: DataFrame) -> DataFrame:
     return report.coalesce(1).sortWithinPartitions("sort_order").drop("sort_order")
 
 
+@scratch_scope()
 def export_reports(
     spark: SparkSession,
     warehouse_path: str,

@@ -15,50 +15,26 @@ A record is refused for the first of these reasons that applies:
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymart.functions.money import total_or_zero
+from tallymart.functions.parsing import parse_value, split_fields, unquote
 from tallymart.operators.feed import holds_null
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.totals import stack
 from tallymart.schemas import ORDER_COLUMNS, ORDER_SCHEMA
-
-# One field and its comma, starting where the last one ended. Matching stops at a broken field.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
-
-# The only accepted spelling of each type. A plain cast would also take "2024-1-5", " 7" or "1e3".
-_SPELLINGS = {
-    T.DateType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    T.LongType: r"\A-?[0-9]+\z",
-    T.IntegerType: r"\A-?[0-9]+\z",
-    T.DecimalType: r"\A-?[0-9]+(?:\.[0-9]+)?\z",
-}
+from tallymart.sources import files
+from tallymart.sources.scratch import stage
 
 _LINES_PER_PART = 250_000
 
 
-def _split(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _typed(text: Column, kind: T.DataType) -> Column:
-    spelling = _SPELLINGS.get(type(kind))
-    return F.when(text.rlike(spelling), text.try_cast(kind)) if spelling else text
-
-
 def _layouts(headers: DataFrame) -> DataFrame:
     """Replace each file's `header` by its field count and the places of the order columns."""
     wanted = F.lit(list(ORDER_COLUMNS))
-    named = headers.withColumn("header", F.transform(_split(F.col("header")), _unquote))
+    named = headers.withColumn("header", F.transform(split_fields(F.col("header")), unquote))
     layout = {
         "_width": F.size("header"),
         "_places": F.transform(wanted, lambda name: F.array_position("header", name).cast("int")),
@@ -70,11 +46,11 @@ def _layouts(headers: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
     """Add the typed order columns to each line, and the `reason` to refuse it, if there is one."""
     line, fields = F.col("line_text"), F.col("_fields")
-    bound = lookup(lines, measured(_layouts(headers)), [file_key]).withColumn("_fields", _split(line))
+    bound = lookup(lines, measured(_layouts(headers)), [file_key]).withColumn("_fields", split_fields(line))
     whole = (F.size(fields) == F.col("_width")) & (F.concat_ws(",", fields) == line)
-    texts = F.transform("_places", lambda place: _unquote(F.get(fields, place - 1)))
+    texts = F.transform("_places", lambda place: unquote(F.get(fields, place - 1)))
     values = {
-        column.name: _typed(F.col("_texts")[index], column.dataType)
+        column.name: parse_value(F.col("_texts")[index], column.dataType)
         for index, column in enumerate(ORDER_SCHEMA)
     }
     reason = (
@@ -128,20 +104,6 @@ def _export_name(path: Column) -> Column:
     return F.when(folder != "", whole_name).otherwise(F.substring_index(plain, "/", -1))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse what `read_lines` gave. Stage the result, and hand it to `ParsedExports`."""
-    placed = lines.withColumn("_place", F.monotonically_increasing_id())
-    first_blocks = lines.where(F.col("_block") == 0)
-    headers = (
-        first_blocks.withColumn("_place", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line_text", "_place").alias("header"))
-        .withColumn("file_name", _export_name(F.col("path")))
-    )
-    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return _parse(placed, headers, "path").withColumn("line_text", refused_text)
-
-
 @dataclass(frozen=True)
 class ParsedExports:
     """What a set of export files brought. A header never passes as a valid record."""
@@ -185,6 +147,26 @@ class ParsedExports:
         return {"orders": self.orders(), "quarantine": self.rejected(), "ledger": self.ledger()}
 
 
+def parse_lines(lines: DataFrame) -> ParsedExports:
+    """Parse what `read_lines` gave, once, for any number of uses."""
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    first_blocks = lines.where(F.col("_block") == 0)
+    headers = (
+        first_blocks.withColumn("_place", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(F.min_by("line_text", "_place").alias("header"))
+        .withColumn("file_name", _export_name(F.col("path")))
+    )
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    parsed = _parse(placed, headers, "path").withColumn("line_text", refused_text)
+    return ParsedExports(stage(parsed))
+
+
+def read_exports(spark: SparkSession, folder: str) -> ParsedExports:
+    """Parse the CSV files under `folder`. Fails, naming the path, if it is missing."""
+    return parse_lines(read_lines(spark.read, files.require(spark, folder, "CSV input")))
+
+
 def add_up_ledger(entries: DataFrame) -> DataFrame:
     """Combine the ledger entries of each file."""
     return entries.groupBy("file_name").agg(

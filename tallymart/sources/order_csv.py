@@ -6,7 +6,9 @@ are quoted, with inner quotes doubled. For files from other senders, see `export
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.schemas import ORDER_COLUMNS
+from tallymart.functions.parsing import parse_value
+from tallymart.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from tallymart.sources import files
 from tallymart.sources.publishing import Draft, Release, require_release
 
 ORDERS_TABLE = "orders"
@@ -38,3 +40,16 @@ def write_orders_csv(orders: DataFrame, root: str, **notes) -> Release:
 def read_orders_csv(spark: SparkSession, root: str) -> DataFrame:
     """The orders last written to `root`. An empty name comes back as null."""
     return require_release(spark, root, "order export").read(ORDERS_TABLE)
+
+
+def read_headed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The orders in CSV files that share one header, with the columns bound by name.
+
+    Extra columns are dropped, and a value that isn't of its type is null. With `multi_line`, names
+    can hold line breaks, but each file is then read by a single task.
+    """
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    text = reader.csv(files.require(spark, path, "CSV input"), multiLine=multi_line)
+    if missing := [name for name in ORDER_COLUMNS if name not in text.columns]:
+        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
+    return text.select(*(parse_value(text[c.name], c.dataType).alias(c.name) for c in ORDER_SCHEMA))

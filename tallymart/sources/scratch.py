@@ -7,11 +7,14 @@ planner its true size.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.sources.files import OwnFolder
 
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,26 +27,30 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return OwnFolder(spark, _shared_root(spark), f"tallymart-{label}").path
-
-
-def _write_and_read(frame: DataFrame, empty_folder: str) -> DataFrame:
-    frame.write.mode("append").parquet(empty_folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(empty_folder)
+    """A new, empty shared folder. It lasts as long as the `scratch_scope`, or else the application."""
+    folder = OwnFolder(spark, _shared_root(spark), f"tallymart-{label}")
+    _scope.get([]).append(folder)
+    return folder.path
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and return it as read back. It lasts until the application ends."""
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, "stage"))
+    """Compute a frame now, into a scratch folder, and return it as read back."""
+    folder = scratch_folder(frame.sparkSession, "stage")
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, but the space is given back when the block ends."""
-    spark = frame.sparkSession
-    folder = OwnFolder(spark, _shared_root(spark), "tallymart-stage")
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within a block or a decorated function when it ends.
+
+    It suits jobs that publish their results. A frame staged inside is not readable afterwards.
+    """
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
     try:
-        yield _write_and_read(frame, folder.path)
+        yield
     finally:
-        folder.remove()
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.session import run_together
 from tallymart.sources import files
-from tallymart.sources.exports import ParsedExports, add_up_ledger, parse_lines, read_lines
+from tallymart.sources.exports import add_up_ledger, parse_lines, read_lines
 from tallymart.sources.publishing import Draft, latest_release
-from tallymart.sources.scratch import staged
 from tallymart.sources.tables import literal_table
 from tallymart.streaming.runner import Landing, publish_batches
 
@@ -23,9 +22,8 @@ def start_csv_ingest(landing: Landing, root: str, every: str | None = None) -> S
     """Append each new file's records to `orders` or `quarantine`, and its counts to `ledger`."""
 
     def apply(lines: DataFrame, draft: Draft) -> None:
-        with staged(parse_lines(lines)) as parsed:
-            tables = ParsedExports(parsed).tables()
-            run_together(draft.spark, [partial(draft.append, *table) for table in tables.items()])
+        tables = parse_lines(lines).tables()
+        run_together(draft.spark, [partial(draft.append, *table) for table in tables.items()])
 
     return publish_batches(read_lines(landing.reader(), landing.folder), root, apply, every)
 

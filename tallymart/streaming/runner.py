@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from tallymart.schemas import FEED, SCHEMAS
 from tallymart.sources import files
 from tallymart.sources.publishing import Draft
+from tallymart.sources.scratch import scratch_scope
 from tallymart.sources.tables import read_parquet
 
 # No row is ever dropped as late, so state is never evicted and has to live on disk.
@@ -104,6 +105,7 @@ def publish_batches(
     stopped between publishing and checkpointing, the batch is recognised and not applied again.
     """
 
+    @scratch_scope()
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, root)
         if draft.notes.get("batch_id") == batch_id:
