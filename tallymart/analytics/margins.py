@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.draws import DEFAULT_SEED, poisson_distribution
-from tallymart.functions.money import ratio, rounded_ratio, total
+from tallymart.functions.money import margin_pct, ratio, rounded_ratio, total
 from tallymart.operators.ranking import with_sort_order
 from tallymart.operators.star import daily_cells, join_dimensions
 from tallymart.operators.totals import sums_of, total_by
-from tallymart.reports.standard import margin_pct
 from tallymart.schemas import CATEGORY, CHANNEL, FILTER_COLUMNS, MONEY, PRODUCT, REGION, SEGMENT
 from tallymart.sources.warehouse import Warehouse
 
@@ -53,12 +52,13 @@ def margin_driver_search(warehouse: Warehouse, k: int = 20) -> DataFrame:
 
 
 def _resampled_totals(orders: DataFrame, keys: list[str], resamples: int, seed: int) -> DataFrame:
-    """Orders, revenue and profit per group in each Poisson bootstrap resample; 0 is the data itself.
+    """Orders, revenue and profit per group in each bootstrap resample; 0 is the data itself.
 
     A resample takes each order a Poisson(1) number of times, so an order needs to know nothing of
     the others. Each task keeps running sums, and no order is ever copied or shuffled.
     """
-    copies = np.searchsorted(poisson_distribution(1), (np.arange(2**16) + 0.5) / 2**16).astype(float)
+    quantiles = (np.arange(2**16) + 0.5) / 2**16
+    copies = np.searchsorted(poisson_distribution(1), quantiles).astype(float)
     amounts = ["orders", "revenue", "profit"]
 
     def weights(seeds: np.ndarray) -> np.ndarray:
@@ -78,7 +78,7 @@ def _resampled_totals(orders: DataFrame, keys: list[str], resamples: int, seed:
             for group, rows in batch.groupby(keys).indices.items():
                 sums[group] = sums.get(group, 0) + weights(seeds[rows]).T @ values[rows]
         if sums:
-            frames = {group: pd.DataFrame(values, columns=amounts) for group, values in sums.items()}
+            frames = {group: pd.DataFrame(sums[group], columns=amounts) for group in sums}
             yield pd.concat(frames, names=[*keys, "resample"]).reset_index()
 
     # Whole cents are exact in a double, so the sums don't depend on how the orders are split.

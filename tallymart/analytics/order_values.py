@@ -28,7 +28,7 @@ def order_value_percentiles(warehouse: Warehouse) -> DataFrame:
 def approximate_quantiles(
     warehouse: Warehouse, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Order values near the given percents in each category and month, from one pass of sketches."""
+    """Order values near the given percents in each category and month, from a single pass."""
     sketch = F.percentile_approx("net_revenue", [p / 100 for p in percents], round(1 / rank_error))
     groups = (
         join_dimensions(warehouse.fact, warehouse, PRODUCT, DATE)
@@ -56,7 +56,8 @@ def stratified_sample(
     # The lots cover twice the sampled share. The last one takes all higher tickets, and is only
     # reached by strata small enough to need `at_least`.
     lot = F.least(F.floor(F.col("_ticket") * (one_in / 2 * _LOTS)), F.lit(_LOTS))
-    tickets = fact.withColumn("_ticket", Draws("order_id", seed).unit("sample")).withColumn("_lot", lot)
+    ticket = Draws("order_id", seed).unit("sample")
+    tickets = fact.withColumn("_ticket", ticket).withColumn("_lot", lot)
 
     stratum = Window.partitionBy(*strata)
     quota = F.expr(f"least(_size, greatest({at_least}, (_size + {one_in - 1}) div {one_in}))")

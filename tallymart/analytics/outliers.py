@@ -19,7 +19,9 @@ from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
 
-def product_monthly_outliers(warehouse: Warehouse, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
+def product_monthly_outliers(
+    warehouse: Warehouse, threshold: float = OUTLIER_THRESHOLD
+) -> DataFrame:
     """The outlier months of each product's own zero-filled series; `months` is its length."""
     series = fill_months(product_months(warehouse), ["product_id"], ["net_revenue"])
     length = F.count("*").over(Window.partitionBy("product_id")).cast("int")
@@ -27,20 +29,21 @@ def product_monthly_outliers(warehouse: Warehouse, threshold: float = OUTLIER_TH
 
 
 def order_outliers(fact: DataFrame, min_orders: int = 20, ranges: int = 3) -> DataFrame:
-    """Orders more than `ranges` interquartile ranges outside their product and segment's quartiles."""
+    """Orders over `ranges` interquartile ranges outside their product and segment's quartiles."""
     peers = ["product_id", "segment_id"]
     quartiles = exact_percentiles(fact, peers, "net_revenue", {"q1": 25, "q3": 75}, min_orders)
     value, q1, q3 = F.col("net_revenue"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * ranges
     side = F.when(value > q3 + reach, "high").when(value < q1 - reach, "low")
     judged = lookup(fact, measured(quartiles), peers)
-    return judged.select("order_id", *peers, value, q1, q3, side.alias("side")).dropna(subset="side")
+    extreme = judged.where(side.isNotNull())
+    return extreme.select("order_id", *peers, value, q1, q3, side.alias("side"))
 
 
 def outlier_month_drivers(
     warehouse: Warehouse, pairs: int = 5, threshold: float = OUTLIER_THRESHOLD
 ) -> DataFrame:
-    """For each outlier month, the region and category pairs that moved it furthest from the mean."""
+    """For each outlier month, the region and category pairs that moved it most."""
     pair = ["region", "category"]
     cells = stage(
         daily_cells(warehouse)

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import percent, ratio, total, total_or_zero
 from tallymart.operators.ranking import running_totals, top_k
-from tallymart.operators.star import join_dimensions
+from tallymart.operators.star import join_dimensions, with_product_names
 from tallymart.operators.totals import total_by
-from tallymart.schemas import CATEGORY, DATE, PRODUCT, TOTAL
+from tallymart.schemas import DATE, TOTAL
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
 
-def with_product_names(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add name and category to totals that have a bounded number of rows per product."""
-    return join_dimensions(totals.join(warehouse[PRODUCT.table], "product_id"), warehouse, CATEGORY)
-
-
 def _product_years(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     dated = join_dimensions(fact, warehouse, DATE)
     years = total_by(dated, "product_id", F.year("order_date").alias("year"))
@@ -37,7 +32,7 @@ def top_products(warehouse: Warehouse, k: int = 10) -> DataFrame:
 
 
 def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """All products by revenue, classed by the share of positive revenue held by those before them."""
+    """All products by revenue, classed by the share of positive revenue that precedes them."""
     revenue = F.col("revenue")
     products = fact.groupBy("product_id").agg(total("net_revenue").alias("revenue"))
     ranked = running_totals(
@@ -93,6 +88,7 @@ def price_volume_bridge(warehouse: Warehouse) -> DataFrame:
 def loss_making_products(warehouse: Warehouse) -> DataFrame:
     """Products with a sale at a loss, and how many of those the discount alone caused."""
     is_loss = F.col("profit") < 0
+    covered_at_full_price = F.col("gross_revenue") >= F.col("cost")
     products = (
         warehouse.fact.where(F.col("units_sold") > 0)
         .groupBy("product_id")
@@ -101,7 +97,7 @@ def loss_making_products(warehouse: Warehouse) -> DataFrame:
             total("profit").alias("total_profit"),
             F.count_if(is_loss).alias("loss_orders"),
             total(F.when(is_loss, F.col("profit"))).alias("loss_amount"),
-            F.count_if(is_loss & (F.col("gross_revenue") >= F.col("cost"))).alias("discount_losses"),
+            F.count_if(is_loss & covered_at_full_price).alias("discount_losses"),
         )
     )
     named = with_product_names(products.where(F.col("loss_orders") > 0), warehouse)

@@ -26,7 +26,8 @@ def monthly_summaries(feed: DataFrame) -> DataFrame:
     product = F.when(~holds_null(_PRODUCT), F.xxhash64(*_PRODUCT))
     lanes = (
         feed.dropna(subset="order_date")
-        .select(month_start("order_date").alias("month"), _lane(), "order_id", product.alias("product"))
+        .withColumns({"month": month_start("order_date"), "product": product})
+        .select("month", _lane(), "order_id", "product")
         .groupBy("month", "lane")
         .agg(
             F.count("*").alias("row_count"),
@@ -72,7 +73,10 @@ def frequent_products(feed: DataFrame, share: float = 0.005, tolerance: float =
         feed.dropna(subset=_PRODUCT)
         .select(_lane(), F.concat_ws(":", F.length("category"), *_PRODUCT).alias("product"))
         .groupBy("lane")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(product, {entries}) AS top"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(product, {entries}) AS top"),
+        )
     )
     merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(top, {entries}) AS top")

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_label, month_start, quarter_name, year_label
-from tallymart.functions.money import percent, ratio, rounded_ratio, total
+from tallymart.functions.dates import month_label, month_start, quarter_label, year_label
+from tallymart.functions.money import margin_pct, percent, ratio, rounded_ratio, total
 from tallymart.operators.series import fill_months
 from tallymart.operators.star import dimension_totals, join_dimensions
 from tallymart.operators.totals import total_by
-from tallymart.reports.standard import margin_pct
 from tallymart.schemas import CATEGORY, DATE, TOTAL
 from tallymart.sources.warehouse import Warehouse
 
@@ -32,7 +31,7 @@ def calendar_rollup(warehouse: Warehouse) -> DataFrame:
 
     levels = {
         "month": (month_label("month"), F.count("*")),
-        "quarter": (F.concat_ws("-", year_label("month"), quarter_name("month")), first_in("quarter")),
+        "quarter": (quarter_label("month"), first_in("quarter")),
         "year": (year_label("month"), first_in("year")),
         "all": (F.lit("all"), F.count_if(F.isnull("previous"))),
     }
@@ -94,7 +93,7 @@ def monthly_growth(warehouse: Warehouse) -> DataFrame:
 
 
 def seasonal_index(warehouse: Warehouse) -> DataFrame:
-    """Each category's mean selling day by month of the year and by weekday, against its overall mean."""
+    """Each category's mean selling day by month and by weekday, relative to all its days."""
     places = F.create_map(
         F.lit("month"), F.month("order_date"), F.lit("weekday"), F.weekday("order_date") + 1
     )
@@ -116,7 +115,7 @@ def seasonal_index(warehouse: Warehouse) -> DataFrame:
 def seasonal_decomposition(warehouse: Warehouse) -> DataFrame:
     """The classical additive split of each category's months into trend, season and remainder.
 
-    The trend is a centred twelve-month average. The season needs two full years, which is when every
+    The trend is a centred twelve-month average. The season needs two full years, so that every
     month of the year has a trend to be compared with.
     """
     whole = Window.partitionBy("category")
@@ -126,13 +125,14 @@ def seasonal_decomposition(warehouse: Warehouse) -> DataFrame:
 
     inner_months = F.sum("revenue").over(series.rowsBetween(-5, 5))
     outer_months = F.lag("revenue", 6).over(series) + F.lead("revenue", 6).over(series)
+    two_years = F.count("*").over(whole) >= 24
     first_year = F.avg(F.when(F.col("place") <= 12, F.col("effect"))).over(whole)
     return (
         _category_months(warehouse)
         .withColumn("trend", ratio(inner_months * 2 + outer_months, F.lit(24)))
         .withColumn("place", F.row_number().over(series))
         .withColumn("effect", F.avg(revenue - trend).over(same_month))
-        .withColumn("seasonal", F.when(F.count("*").over(whole) >= 24, F.col("effect") - first_year))
+        .withColumn("seasonal", F.when(two_years, F.col("effect") - first_year))
         .withColumns({"remainder": revenue - trend - seasonal, "adjusted": revenue - seasonal})
         .drop("place", "effect")
     )

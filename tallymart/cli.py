@@ -1,4 +1,4 @@
-"""Load, report on and explore a sales warehouse. Paths can be on any file system Spark can reach."""
+"""Load, report on and explore a sales warehouse, on any file system that Spark can reach."""
 
 import argparse
 import logging

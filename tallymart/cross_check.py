@@ -1,6 +1,6 @@
 """Independent statements, in DuckDB's SQL, of what the queries return.
 
-A query's statement is `sql/<name>.sql` beside its code. Statements can use the shared definitions in
+A query's statement is `sql/<name>.sql` beside its code. It can use the shared definitions in
 `tallymart/sql` as tables, and `rounded_ratio(a, b)` for an exact quotient with two places. Nothing
 here is needed to run a job; the tests compare each query with its statement.
 """

@@ -1,7 +1,7 @@
 """The dashboard's panels, for any number of selections at once.
 
 `selected` is what `match_selections` returns, for orders or for totals of them. Unlike the standard
-reports, panels don't round their ratios, show a margin of 0 at zero revenue, and fill months without
+reports, panels don't round ratios, show a margin of 0 at zero revenue, and fill months without
 sales with zeros, which can change which months are outliers.
 """
 

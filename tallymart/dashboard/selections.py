@@ -34,7 +34,7 @@ class Selection:
     segments: Sequence[str] | None = None
 
     def apply(self, orders: DataFrame) -> DataFrame:
-        """The selected orders. The conditions are plain filters, which Spark pushes to the scans."""
+        """The selected orders. These are plain filters, which Spark pushes down to the scans."""
         orders = filter_date_range(orders, self.start_date, self.end_date)
         for names, column in _LISTS.items():
             orders = filter_members(orders, column, getattr(self, names))

@@ -32,3 +32,8 @@ def month_label(date: Column | str) -> Column:
 def quarter_name(date: Column | str) -> Column:
     """The calendar quarter, Q1 to Q4."""
     return F.concat(F.lit("Q"), F.quarter(date).cast("string"))
+
+
+def quarter_label(date: Column | str) -> Column:
+    """The quarter with its year, like 2024-Q1."""
+    return F.concat_ws("-", year_label(date), quarter_name(date))

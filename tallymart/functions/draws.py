@@ -73,4 +73,5 @@ class Draws:
 def poisson_distribution(mean: float) -> list[float]:
     """P(X <= k) for k = 0, 1, ..., until what is left is below the precision of a double."""
     counts = range(math.ceil(mean + 9 * math.sqrt(mean) + 10))
-    return list(accumulate(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts))
+    chances = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts]
+    return list(accumulate(chances))

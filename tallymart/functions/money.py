@@ -38,7 +38,7 @@ def rounded_ratio(
     Decimal division already rounds, and rounding its result again can be a cent off. Taking the
     remainder out first makes the division exact, cut off after the third place.
     """
-    scaled = F.try_multiply(_column(numerator), F.lit(1000))
+    scaled = _column(numerator) * 1000
     remainder = F.try_mod(scaled, denominator)
     thousandths = F.try_divide(scaled - remainder, denominator)
     if not half_even:
@@ -51,3 +51,8 @@ def rounded_ratio(
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole, rounded to two places; null when the whole is 0."""
     return rounded_ratio(_column(part) * 100, whole)
+
+
+def margin_pct() -> Column:
+    """`profit` as a percentage of `net_revenue`, to two places; null at zero revenue."""
+    return percent("profit", "net_revenue").alias("margin_pct")

@@ -1,7 +1,7 @@
 """Ranking the orders that look least like the others, for review.
 
 An order is described by how far four of its traits lie from their norm: its size and discount
-against orders of the same channel, segment and season, and its price and cost share against the same
+against orders of the same channel, segment and season, its price and cost share against the same
 product. Its score is the Mahalanobis distance of those four from ordinary orders, so it also rises
 for traits that are plausible alone but not together.
 """
@@ -10,11 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.analytics.products import with_product_names
 from tallymart.functions.money import ratio
 from tallymart.operators.joins import lookup
 from tallymart.operators.ranking import number_rows
-from tallymart.operators.star import join_dimensions
+from tallymart.operators.star import join_dimensions, with_product_names
 from tallymart.policy import RETAILER_POLICY
 from tallymart.schemas import CHANNEL, DATE, MEASURES, REGION, SEGMENT
 from tallymart.sources.scratch import stage
@@ -89,7 +88,9 @@ def unusual_orders(warehouse: Warehouse, min_score: float = REVIEW_SCORE) -> Dat
         mean, covariance = _fit(orders.where(_score(mean, covariance) < REVIEW_SCORE))
 
     strengths = [
-        F.struct(F.abs((F.col(f"off.{name}") - centre) / spread).alias("z"), F.lit(name).alias("name"))
+        F.struct(
+            F.abs((F.col("off")[name] - centre) / spread).alias("z"), F.lit(name).alias("name")
+        )
         for name, centre, spread in zip(_TRAITS, mean, np.sqrt(covariance.diagonal()))
     ]
     scored = orders.withColumns(

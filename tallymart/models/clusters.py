@@ -49,7 +49,7 @@ def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> Centres:
-    # K-means seeds itself partition by partition, so the layout is made to depend on the data alone.
+    # K-means seeds itself partition by partition, so the layout must depend on the data alone.
     tasks = profiles.count() // _PROFILES_PER_TASK + 8
     points = profiles.repartition(tasks, "product_id").sortWithinPartitions("product_id")
     model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-4, solver="row")
@@ -58,7 +58,7 @@ def _k_means(profiles: DataFrame, clusters: int, seed: int) -> Centres:
 
 
 def _occupied(assigned: DataFrame) -> list:
-    """Each non-empty cluster's mean and its member farthest from the centre, by lowest product id."""
+    """The mean and the farthest member of each non-empty cluster, by lowest product id."""
     exact_sums = [F.sum(F.col("profile")[month].cast("decimal(18,16)")) for month in _MONTHS]
     mean = F.array(*(part.cast("double") / F.count("*") for part in exact_sums))
     clusters = assigned.groupBy("nearest").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.analytics.products import with_product_names
+from tallymart.operators.star import with_product_names
 from tallymart.sources.warehouse import Warehouse
 
 

@@ -31,6 +31,11 @@ def _among(*keys: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day").rowsBetween(*everything)
 
 
+def _demand(revenue: str) -> Column:
+    """A day's revenue for learning. A day without sales, or with mostly returns, counts as 0."""
+    return F.greatest(F.col(revenue).cast("double"), F.lit(0.0))
+
+
 def _rescale(days: DataFrame, *keys: Column | str, prior_days: int = _PRIOR_DAYS) -> DataFrame:
     """Correct `expected` within each group by how far it missed the `observed` revenue."""
     group = _among(*keys)
@@ -44,18 +49,21 @@ def _rescale(days: DataFrame, *keys: Column | str, prior_days: int = _PRIOR_DAYS
 def _business_days(history: DataFrame, last_day: date) -> DataFrame:
     """Every `day` from the first sale on: its `expected` revenue, and whether it `teaches`."""
     following = F.lead("day").over(Window.orderBy("day"))
-    spans = history.groupBy("day").agg(total("actual").alias("sold")).select(
+    trading_days = history.groupBy("day").agg(total("actual").alias("sold"))
+    spans = trading_days.select(
         "sold",
         F.col("day").alias("start_date"),
         F.coalesce(F.date_sub(following, 1), F.lit(last_day)).alias("end_date"),
     )
-    sold = F.when(F.col("day_number") == 1, F.greatest(F.col("sold").cast("double"), F.lit(0.0)))
-    is_lull = (F.datediff("end_date", "start_date") <= _LONGEST_LULL) & (F.col("end_date") < last_day)
+    sold = F.when(F.col("day_number") == 1, _demand("sold"))
+    is_short = F.datediff("end_date", "start_date") <= _LONGEST_LULL
+    is_lull = is_short & (F.col("end_date") < last_day)
     observed = sold.when(is_lull, 0.0)
     days = date_spine(spans).select("day", observed.alias("observed"))
 
     every_year = _among(F.month("day"), F.dayofmonth("day"))
-    holiday = (F.count("observed").over(every_year) >= 2) & (F.max("observed").over(every_year) == 0)
+    never_sold = F.max("observed").over(every_year) == 0
+    holiday = never_sold & (F.count("observed").over(every_year) >= 2)
 
     # Growth is the slope of log revenue among days of the same month and weekday.
     years, log_revenue = F.datediff("day", F.lit(last_day)) / 365.25, F.log("observed")
@@ -65,7 +73,8 @@ def _business_days(history: DataFrame, last_day: date) -> DataFrame:
     rise, run = F.sum(F.col("apart") * log_revenue), F.sum(F.col("apart") ** 2)
     growth = F.coalesce(rise.over(_among()) / (run.over(_among()) + _PRIOR_DAYS), F.lit(0.0))
 
-    days = days.withColumn("expected", F.when(F.col("holiday"), 0.0).otherwise(F.exp(growth * years)))
+    trend = F.when(F.col("holiday"), 0.0).otherwise(F.exp(growth * years))
+    days = days.withColumn("expected", trend)
     days = _rescale(days, prior_days=0)
     days = _rescale(_rescale(days, F.month("day")), F.weekday("day"))
     return days.select("day", "expected", F.isnotnull("observed").alias("teaches"))
@@ -94,7 +103,7 @@ def backtest_daily_revenue(warehouse: Warehouse, test_days: int = TEST_DAYS) ->
         date_spine(categories)
         .join(_business_days(history, last_day), "day")
         .join(daily, ["category", "day"], "left")
-        .withColumn("observed", F.when(teaches, F.greatest(F.col("actual").cast("double"), F.lit(0.0))))
+        .withColumn("observed", F.when(teaches, _demand("actual")))
     )
     days = _rescale(_rescale(days, "category", prior_days=0), "category", F.month("day"))
     return days.where(F.col("day") >= first_test_day).select(

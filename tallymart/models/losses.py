@@ -11,10 +11,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.analytics.products import with_product_names
 from tallymart.functions.money import ratio
 from tallymart.operators.joins import lookup
-from tallymart.operators.star import join_dimensions
+from tallymart.operators.star import join_dimensions, with_product_names
 from tallymart.schemas import CHANNEL, DATE, REGION, SEGMENT
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def _blend(evidence: Column, count: Column, prior: Column | float) -> Column:
 
 
 def _break_even_model(products: DataFrame) -> DataFrame:
-    """Each product's expected break-even discount and the `spread` of its next order around that."""
+    """Each product's expected break-even discount, and the `spread` of its next order."""
     n, points = F.col("n"), F.col("points")
     scatter = F.col("squares") - F.try_divide(points.cast("double") ** 2, n).cast("long")
     categories = products.groupBy("category").agg(

@@ -38,5 +38,5 @@ def impute_customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders that are unusual in units, price, discount and cost together, ranked for review."""
+    """The orders that are unusual in units, price, discount and cost together, by rank."""
     return anomalies.unusual_orders(open_warehouse(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.feed import distinct_messages
 from tallymart.operators.joins import lookup
+from tallymart.operators.totals import commonest
 from tallymart.sources.scratch import stage
 
 TEST_DAYS = 90
@@ -27,14 +28,14 @@ def _features(feed: DataFrame) -> DataFrame:
 def learn_segments(training: DataFrame) -> DataFrame:
     """The commonest segment per channel and size, per channel, and overall; null stands for any."""
     contexts = [["channel", "size"], ["channel"], []]
+    grouped_by = [[*context, "customer_segment"] for context in contexts]
     counts = (
         _features(training.dropna(subset="customer_segment"))
-        .groupingSets([[*c, "customer_segment"] for c in contexts], *contexts[0], "customer_segment")
+        .groupingSets(grouped_by, "channel", "size", "customer_segment")
         .count()
     )
-    commonest = F.min(F.struct(-F.col("count"), "customer_segment"))["customer_segment"]
     rules = counts.groupBy("channel", "size").agg(
-        commonest.alias("segment"), F.sum("count").alias("evidence")
+        commonest("customer_segment", "count").alias("segment"), F.sum("count").alias("evidence")
     )
     return stage(rules.where(F.isnull("channel") | (F.col("evidence") >= _MIN_EVIDENCE)))
 

@@ -150,7 +150,7 @@ def lookup_surrogate_keys(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def lookup_product_key(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add `category_id` and `product_id`, null where unknown. A name matches within its category."""
+    """Add `category_id` and `product_id`, null if unknown. Names match within their category."""
     categorised = _with_keys(orders, warehouse, CATEGORY)
     return lookup(categorised, warehouse[PRODUCT.table], ["category_id", "product_name"], "left")
 

@@ -39,5 +39,5 @@ def derive_measures(drafts: DataFrame) -> DataFrame:
 def assign_sequential_ids(
     drafts: DataFrame, key: str = "draft_id", first: int = FIRST_ORDER_ID
 ) -> DataFrame:
-    """Add gap-free `order_id`s that rise with the date. Undated drafts come last; `key` breaks ties."""
+    """Add gap-free `order_id`s in order of date and then `key`. Undated drafts come last."""
     return number_rows(drafts, [F.asc_nulls_last("order_date"), key], "order_id", first=first)

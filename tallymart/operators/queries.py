@@ -36,7 +36,7 @@ def build_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted orders split into seven tables and joined together again, each id beside its name."""
+    """The accepted orders, split into seven tables and rejoined with each id beside its name."""
     accepted = stage(accepted_orders(read_feed(spark, tables_dir)).select(*ORDER_COLUMNS))
     warehouse = dimensions.build_star_schema(accepted)
     return star.labelled_orders(warehouse).select(*ORDER_COLUMNS, *FACT_KEYS, "category_id")

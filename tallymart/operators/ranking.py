@@ -35,7 +35,7 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`, counting from `first` without gaps in `order`.
 
-    `within` names a text column with a fixed handful of values, which are each numbered on their own.
+    `within` names a text column with a fixed handful of values, each numbered on its own.
     """
     group = F.col(within) if within else F.lit("")
     ranges = _sorted_ranges(frame, [within, *order] if within else order)

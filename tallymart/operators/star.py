@@ -52,6 +52,11 @@ def join_dimensions(
     return sales
 
 
+def with_product_names(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add name and category to totals. With few rows per product, no key is hot."""
+    return join_dimensions(totals.join(warehouse[PRODUCT.table], PRODUCT.key), warehouse, CATEGORY)
+
+
 def labelled_orders(warehouse: Warehouse) -> DataFrame:
     """The facts that match all six dimensions, with every id, attribute and measure."""
     return join_dimensions(warehouse.fact, warehouse, PRODUCT, *CELL_DIMENSIONS)

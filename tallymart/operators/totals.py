@@ -12,7 +12,7 @@ from tallymart.functions.money import total
 def sums_of(sales: DataFrame) -> list[Column]:
     """`orders` and the sums of those of units, revenue and profit that `sales` has.
 
-    A frame with an `orders` column is taken to hold totals already, so totals can be added up again.
+    A frame with an `orders` column is taken to hold totals already, which are added up again.
     """
     columns = sales.columns
     orders = F.coalesce(F.sum("orders"), F.lit(0)) if "orders" in columns else F.count("*")
@@ -27,6 +27,11 @@ def total_by(sales: DataFrame, *keys: Column | str, **also: Column) -> DataFrame
     return sales.groupBy(*keys).agg(*sums_of(sales), *further)
 
 
+def commonest(value: str, count: str) -> Column:
+    """An aggregate: the value with the highest count, and among equals the one that sorts first."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -20,12 +20,14 @@ from tallymart.quality.constraints import batch_violations, enforce, warehouse_v
 from tallymart.schemas import FACT, ORDER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.exports import read_exports
-from tallymart.sources.publishing import Draft, Release, latest_release
+from tallymart.sources.publishing import Draft, Release
 from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.warehouse import FACT_PARTITION, Warehouse, is_complete, lay_out_fact
 
 
-def _publish_star(orders: DataFrame, root: str, set_aside: dict[str, DataFrame], **notes) -> Release:
+def _publish_star(
+    orders: DataFrame, root: str, set_aside: dict[str, DataFrame], **notes
+) -> Release:
     """`orders` is read several times, so it should be stored rather than computed."""
     draft = Draft(orders.sparkSession, root, empty=True)
 
@@ -89,7 +91,7 @@ def load_exports(spark: SparkSession, folder: str, root: str) -> Release:
 
 
 def export_load_counts(release: Release) -> DataFrame:
-    """What `load_exports` stored: each table's rows, and the records that were invalid or repeated."""
+    """The rows that `load_exports` stored, and the records that were invalid or repeated."""
     warehouse = Warehouse(release.read)
     valid = release.read("ledger").select(F.col("valid_records").alias("records"))
     loaded = warehouse.fact.select(F.lit(-1).alias("records"))
@@ -106,7 +108,7 @@ def ensure_warehouse(spark: SparkSession, root: str, orders: Callable[[], DataFr
 
     `orders` is only called if one has to be built.
     """
-    if is_complete(latest_release(spark, root)):
+    if is_complete(spark, root):
         return "reused"
     load_orders(orders(), root)
     return "built"

@@ -43,7 +43,8 @@ def _changes(incoming: DataFrame, fact: DataFrame) -> DataFrame:
 
 def _apply_changes(draft: Draft, changes: DataFrame) -> None:
     """New facts are only added. A year is rewritten only if one of its facts is replaced."""
-    years = [row[0] for row in changes.select(fact_partition(F.col("old_date_id"))).distinct().collect()]
+    old_years = changes.select(fact_partition(F.col("old_date_id"))).distinct()
+    years = [year for (year,) in old_years.collect()]
     if not years:
         return
     rewritten = [year for year in years if year is not None]

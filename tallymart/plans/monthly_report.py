@@ -20,20 +20,30 @@ from tallymart.sources.warehouse import Warehouse
 
 REPORT = "monthly_report"
 
+_WRITERS = 8
+
 
 def _entries(orders: DataFrame, *also: str) -> DataFrame:
     month = month_start("order_date").alias("month")
     return orders.select("order_id", month, "net_revenue", "profit", *also)
 
 
+def _spread(months: DataFrame) -> DataFrame:
+    """Every month is a file of its own, so let several tasks share the writing."""
+    return months.repartition(_WRITERS, "month")
+
+
 def create_report(warehouse: Warehouse, root: str) -> Release:
     """Publish orders, revenue and profit per month, with one partition for each month."""
     entries = _entries(join_dimensions(warehouse.fact, warehouse, DATE))
-    months = total_by(entries, "month")
+    months = _spread(total_by(entries, "month"))
     draft = Draft(entries.sparkSession, root, empty=True)
     run_together(
         draft.spark,
-        [partial(draft.write, REPORT, months, "month"), partial(order_book.open_book, draft, entries)],
+        [
+            partial(draft.write, REPORT, months, "month"),
+            partial(order_book.open_book, draft, entries),
+        ],
     )
     return draft.publish()
 
@@ -47,7 +57,7 @@ def update_report(feed: DataFrame, root: str) -> Release:
         months = movements.select(F.col("month").cast("string")).distinct()
         touched = sorted(row["month"] for row in months.collect())
         updated = order_book.add_movements(draft.read(REPORT, touched), movements, ["month"])
-        draft.replace_partitions(REPORT, updated, "month", touched)
+        draft.replace_partitions(REPORT, _spread(updated), "month", touched)
         return touched
 
     (rewritten,) = order_book.upsert(draft, _entries(feed.dropna(), "feed_seq"), rewrite_months)
@@ -57,7 +67,10 @@ def update_report(feed: DataFrame, root: str) -> Release:
 def compare_reports(before: Release, after: Release) -> DataFrame:
     """Each month before and after an update, and whether the update `touched` it."""
     earlier = before.read(REPORT).select(
-        "month", F.col("orders").alias("orders_before"), F.col("net_revenue").alias("revenue_before")
+        "month",
+        F.col("orders").alias("orders_before"),
+        F.col("net_revenue").alias("revenue_before"),
     )
     touched = F.col("month").cast("string").isin(after.notes["touched_months"])
-    return earlier.join(after.read(REPORT), "month", "full").fillna(0).withColumn("touched", touched)
+    months = earlier.join(after.read(REPORT), "month", "full")
+    return months.fillna(0).withColumn("touched", touched)

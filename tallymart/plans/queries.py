@@ -87,7 +87,7 @@ def refresh_warehouse_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact after merging the feed into a copy of the warehouse, with what happened to each row."""
+    """The fact after merging the feed into a copy of the warehouse, with each row's action."""
     root = scratch_folder(spark, "warehouse")
     load.adopt_warehouse(open_warehouse(spark, tables_dir), root)
     return merge.fact_with_actions(merge.merge_feed(read_feed(spark, tables_dir), root))

@@ -69,7 +69,7 @@ def control_totals(reports: Release) -> DataFrame:
 
 
 def months_with_outliers(reports: Release) -> DataFrame:
-    """The written monthly report, with `is_outlier` for the months in the written outlier report."""
-    flagged = reports.read("monthly_outliers").select("year", "month", F.lit(True).alias("is_outlier"))
+    """The written monthly report, with `is_outlier` as the written outlier report has it."""
+    flagged = reports.read("monthly_outliers").selectExpr("year", "month", "true AS is_outlier")
     months = reports.read("monthly_performance").join(flagged, ["year", "month"], "left")
     return months.fillna(False, "is_outlier")

@@ -39,7 +39,9 @@ def broken_measures(fact: DataFrame, tolerance: Decimal = Decimal("0.01")) -> Da
     return fact.select("order_id", F.inline(F.array(*findings))).dropna(subset="measure")
 
 
-def discount_compliance(warehouse: Warehouse, policy: DiscountPolicy = RETAILER_POLICY) -> DataFrame:
+def discount_compliance(
+    warehouse: Warehouse, policy: DiscountPolicy = RETAILER_POLICY
+) -> DataFrame:
     """Per channel and month: the orders discounted outside the band, and what the excess cost."""
     low, high = policy.band()
     high = high + F.when(policy.in_holidays(), rate(policy.holiday_extra[1])).otherwise(rate(0))
@@ -90,5 +92,6 @@ def id_gaps(table: DataFrame, key: str = "order_id") -> DataFrame:
     return (
         stack(levels)
         .where(start < F.col("first"))
-        .select(start.alias("gap_start"), end.alias("gap_end"), (end - start + 1).alias("missing_ids"))
+        .select(start.alias("gap_start"), end.alias("gap_end"))
+        .withColumn("missing_ids", F.col("gap_end") - F.col("gap_start") + 1)
     )

@@ -80,7 +80,8 @@ def _sightings(rows: DataFrame, keys: Iterable[Key], held: bool) -> DataFrame:
     def sighting(key: Key) -> str:
         ids = [name for name in key.columns if name.endswith("_id")] or ["0L"]
         texts = [name for name in key.columns if name not in ids] or ["''"]
-        return f"struct({UNIQUE_KEYS.index(key)} AS key, {ids[0]} AS id, string({texts[0]}) AS text)"
+        number = UNIQUE_KEYS.index(key)
+        return f"struct({number} AS key, {ids[0]} AS id, string({texts[0]}) AS text)"
 
     return rows.selectExpr(
         f"inline(array({', '.join(map(sighting, keys))}))",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.feed import distinct_messages
 from tallymart.operators.joins import lookup, measured
+from tallymart.operators.totals import commonest
 from tallymart.schemas import MEASURES, MONEY, NAMED_DIMENSIONS, PRODUCT
 from tallymart.sources.scratch import stage
 from tallymart.sources.tables import literal_table
@@ -15,7 +16,7 @@ _NAME_COLUMNS = [dimension.column for dimension in (*NAMED_DIMENSIONS, PRODUCT)]
 def _long_form(rows: DataFrame) -> DataFrame:
     """One row per row and non-null measure: its `place` in `MEASURES`, its `value` and the profit.
 
-    The discount is held in percent, so that every measure fits the money type. A wider decimal would
+    The discount is held in percent, so that all measures fit the money type. A wider decimal would
     not fit a machine word, and is several times slower.
     """
     values = [F.col(m) * 100 if m == "discount_pct" else F.col(m) for m in MEASURES]
@@ -45,7 +46,9 @@ def profile_measures(feed: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("corr_with_profit"),
         )
     )
-    distinct = _long_form(feed).groupBy("place").agg(F.count_distinct(value).alias("distinct_values"))
+    distinct = (
+        _long_form(feed).groupBy("place").agg(F.count_distinct(value).alias("distinct_values"))
+    )
 
     names = literal_table(feed.sparkSession, enumerate(MEASURES), "place int, measure string")
     counts = ["value_count", "distinct_values", "negative_values", "zero_values"]
@@ -68,7 +71,7 @@ def plain_form(name: Column | str) -> Column:
 
 
 def spelling_variants(feed: DataFrame) -> DataFrame:
-    """Spellings that a load would make into several members, each with the commonest of its kind."""
+    """Spellings that a load would make into several members, each with the commonest of them."""
     spellings = stage(
         distinct_messages(feed, *_NAME_COLUMNS)
         .unpivot([], _NAME_COLUMNS, "column_name", "spelling")
@@ -77,10 +80,9 @@ def spelling_variants(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("plain", plain_form("spelling"))
     )
-    commonest = F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"]
     split_names = (
         spellings.groupBy("column_name", "plain")
-        .agg(commonest.alias("preferred"), F.count("*").alias("spellings"))
+        .agg(commonest("spelling", "row_count").alias("preferred"), F.count("*").alias("spellings"))
         .where(F.col("spellings") > 1)
     )
     variants = lookup(spellings, measured(split_names), ["column_name", "plain"])

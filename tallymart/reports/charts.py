@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_start
+from tallymart.functions.money import margin_pct
 from tallymart.operators.series import fill_months
 from tallymart.operators.star import CELL_DIMENSIONS, daily_cells, dimension_totals, summarised
 from tallymart.operators.totals import stack, total_by
-from tallymart.reports.standard import average_daily_revenue, margin_pct
+from tallymart.reports.standard import average_daily_revenue
 from tallymart.schemas import CATEGORY, DATE, REGION
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
@@ -31,6 +32,8 @@ def chart_series(warehouse: Warehouse) -> DataFrame:
     summary = summarised(warehouse, *CELL_DIMENSIONS)
     month = month_start("order_date").alias("month")
     months = total_by(dimension_totals(summary, DATE), month)
+    regions = dimension_totals(summary, REGION)
+    categories = dimension_totals(summary, CATEGORY)
     seasons = average_daily_revenue(summary, "month_name")
     shown = stage(total_by(daily_cells(summary), month, "region", "category"))
     trend = fill_months(total_by(shown, "month"), [], ["net_revenue", "profit"])
@@ -38,8 +41,8 @@ def chart_series(warehouse: Warehouse) -> DataFrame:
     revenue = {"value": "net_revenue"}
     charts = {
         "report_trend": (months, "month", revenue),
-        "report_region_margin": (dimension_totals(summary, REGION), "region", {"value": margin_pct()}),
-        "report_category": (dimension_totals(summary, CATEGORY), "category", revenue),
+        "report_region_margin": (regions, "region", {"value": margin_pct()}),
+        "report_category": (categories, "category", revenue),
         "report_seasonality": (seasons, "month_name", {"value": "avg_daily_revenue"}),
         "dashboard_trend": (trend, "month", {"Net Revenue": "net_revenue", "Profit": "profit"}),
         "dashboard_region": (total_by(shown, "region"), "region", revenue),

@@ -4,10 +4,10 @@ Each report joins only the dimensions it shows, so a fact with an unknown region
 month. Rows come in the order that `sort_order` numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import percent, rounded_ratio, total
+from tallymart.functions.money import margin_pct, rounded_ratio, total
 from tallymart.operators.ranking import Order, with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, outliers
 from tallymart.operators.star import dimension_totals
@@ -18,11 +18,6 @@ from tallymart.sources.warehouse import Warehouse
 _MONTH = ("year", "month", "month_name")
 
 
-def margin_pct() -> Column:
-    """Profit as a percentage of net revenue, to two places; null at zero revenue."""
-    return percent("profit", "net_revenue").alias("margin_pct")
-
-
 def _ordered(report: DataFrame, order: Order) -> DataFrame:
     return with_sort_order(report, order).orderBy("sort_order")
 

@@ -46,7 +46,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
     """Add the typed order columns to each line, and the `reason` to refuse it, if there is one."""
     line, fields = F.col("line_text"), F.col("_fields")
-    bound = lookup(lines, measured(_layouts(headers)), [file_key]).withColumn("_fields", split_fields(line))
+    bound = lookup(lines, measured(_layouts(headers)), [file_key])
     whole = (F.size(fields) == F.col("_width")) & (F.concat_ws(",", fields) == line)
     texts = F.transform("_places", lambda place: unquote(F.get(fields, place - 1)))
     values = {
@@ -61,7 +61,8 @@ def _parse(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
         .when(holds_null(ORDER_COLUMNS), "bad_number")
     )
     return (
-        bound.withColumns({"_whole": whole, "_texts": texts})
+        bound.withColumn("_fields", split_fields(line))
+        .withColumns({"_whole": whole, "_texts": texts})
         .withColumns(values)
         .withColumn("reason", reason)
         .drop("_width", "_places", "_fields", "_whole", "_texts")
@@ -202,6 +203,6 @@ def restore_exports(
         .select("export", "part", "line_text")
         .write.partitionBy("export", "part")
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .text(folder, lineSep="\r\n")
     )
     return folder

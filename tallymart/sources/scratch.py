@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder. It lasts as long as the `scratch_scope`, or else the application."""
+    """A new, empty shared folder. It lasts until the `scratch_scope` or the application ends."""
     folder = OwnFolder(spark, _shared_root(spark), f"tallymart-{label}")
     _scope.get([]).append(folder)
     return folder.path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart.schemas import FACT, FACT_COLUMNS, WAREHOUSE_TABLES
 from tallymart.sources import files
-from tallymart.sources.publishing import Release, latest_release
+from tallymart.sources.publishing import latest_release
 from tallymart.sources.tables import read_table, table_path
 
 FACT_PARTITION = "order_year"
@@ -69,13 +69,14 @@ def lay_out_fact(fact: DataFrame) -> DataFrame:
     )
 
 
-def is_complete(release: Release | None) -> bool:
-    """Whether all seven tables are published and their folders are still there."""
-    return release is not None and all(
-        name in release.tables
-        and all(files.exists(release.spark, folder) for folder in release.folders(name))
-        for name in WAREHOUSE_TABLES
-    )
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether all seven tables that `open_warehouse` would read are there."""
+    release = latest_release(spark, path)
+    if release is None:
+        return all(files.exists(spark, table_path(path, name)) for name in WAREHOUSE_TABLES)
+    folders = [folder for name in WAREHOUSE_TABLES for folder in release.folders(name)]
+    listed = set(WAREHOUSE_TABLES) <= set(release.tables)
+    return listed and all(files.exists(spark, folder) for folder in folders)
 
 
 def open_warehouse(spark: SparkSession, path: str) -> Warehouse:

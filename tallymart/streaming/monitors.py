@@ -36,7 +36,8 @@ def start_sliding_revenue(landing: Landing, root: str, every: str | None = None)
     """Keep the number and value of the messages received per day and category."""
     days = (
         landing.messages()
-        .select("feed_seq", F.col("received_at").cast("date").alias("day"), "category", "net_revenue")
+        .withColumn("day", F.col("received_at").cast("date"))
+        .select("feed_seq", "day", "category", "net_revenue")
         .dropna()
         .transform(without_copies)
         .groupBy("day", "category")

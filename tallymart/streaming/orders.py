@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.dashboard.panels import kpis
 from tallymart.dashboard.selections import match_selections
 from tallymart.functions.dates import month_start
+from tallymart.functions.money import margin_pct
 from tallymart.operators.feed import incomplete_rows
 from tallymart.plans import order_book
-from tallymart.reports.standard import margin_pct
 from tallymart.schemas import FILTER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.publishing import Draft, require_release
@@ -84,7 +84,7 @@ def read_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
 def start_selection_kpis(
     landing: Landing, selections: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the totals of each saved selection. To change the selections, start under a new `root`."""
+    """Keep the totals of each saved selection. Other selections need a new `root`."""
     messages = _complete_messages(landing, *FILTER_COLUMNS)
     with_selection = partial(match_selections, selections=selections)
     return _start_totals(messages, root, ["slice_id"], with_selection, every)

@@ -23,7 +23,9 @@ from tallymart.sources.tables import read_parquet
 # No row is ever dropped as late, so state is never evicted and has to live on disk.
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
-    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -40,7 +42,9 @@ class Landing:
     def reader(self) -> DataStreamReader:
         """A stream reader that keeps to the batch size. Fails if the folder is missing."""
         files.require(self.spark, self.folder, "landing folder")
-        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips a file that was last modified a week before the newest one.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.options(**options)
 
     def messages(self) -> DataFrame:
         """The order feed, from Parquet files, as a stream."""
@@ -52,13 +56,13 @@ class Landing:
 
 
 def in_batches(landed: DataFrame, folder: str, batches: int) -> Landing:
-    """A full folder, whose files `landed` reads, as a landing that takes about `batches` batches."""
+    """The folder whose files `landed` reads, as a landing that takes about `batches` batches."""
     per_batch = max(1, math.ceil(len(landed.inputFiles()) / batches))
     return Landing(landed.sparkSession, folder, per_batch)
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int) -> Landing:
-    """Land an archived feed in a new folder, to backfill a streaming job in about `batches` steps."""
+    """Land an archived feed in a new folder, to backfill a job in about `batches` batches."""
     feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / batches)).parquet(folder)
     return in_batches(read_parquet(feed.sparkSession, folder, FEED), folder, batches)
 
@@ -123,4 +127,8 @@ def publish_totals(
     totals: DataFrame, root: str, name: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish a small streaming aggregate whole, as the table `name`, after each micro-batch."""
-    return publish_batches(totals, root, lambda rows, draft: draft.write(name, rows), every, "complete")
+
+    def replace(rows: DataFrame, draft: Draft) -> None:
+        draft.write(name, rows)
+
+    return publish_batches(totals, root, replace, every, "complete")

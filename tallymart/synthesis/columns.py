@@ -19,7 +19,9 @@ from tallymart.synthesis import defaults
 _SLOTS = 256
 
 
-def seasonal_volume(draws: Draws, month_weights: Sequence[float] = defaults.MONTH_WEIGHTS) -> Column:
+def seasonal_volume(
+    draws: Draws, month_weights: Sequence[float] = defaults.MONTH_WEIGHTS
+) -> Column:
     """A day's number of orders: Poisson around the month's mean, but never below the minimum."""
     means = [defaults.MEAN_VOLUME * weight for weight in month_weights]
     volume = draws.poisson("volume", means, F.month("order_date") - 1)
@@ -44,7 +46,7 @@ def assign_weighted(
     weights: Mapping[str, Mapping[str, float]] = defaults.MEMBER_WEIGHTS,
 ) -> DataFrame:
     """Set each column of `weights` to one of its values, independently and in proportion."""
-    return rows.withColumns({name: draws.weighted(name, shares) for name, shares in weights.items()})
+    return rows.withColumns({name: draws.weighted(name, weights[name]) for name in weights})
 
 
 def assign_category(rows: DataFrame, catalog: DataFrame, draws: Draws) -> DataFrame:
@@ -73,7 +75,8 @@ def attach_catalog(
     """Set the category's `base_price` and `cost_ratio`, and one of its products at random."""
     entries = catalog.select("category", "base_price", "cost_ratio", "products")
     attached = lookup(rows.drop("base_price", "cost_ratio"), entries, ["category"], how)
-    return attached.withColumn("product_name", draws.element("product", "products")).drop("products")
+    product = draws.element("product", "products")
+    return attached.withColumn("product_name", product).drop("products")
 
 
 def synthesize_numeric_columns(rows: DataFrame, draws: Draws) -> DataFrame:

@@ -44,17 +44,29 @@ PRICE_DEVIATION = 0.14
 COST_RATIO_DEVIATION = 0.04
 MIN_PRICE = 3.00
 
-# Category, share of the orders, base price, cost ratio and products.
-CATALOG = (
-    ("Electronics", "0.31", "620", "0.66", ["Laptop", "Smartphone", "Tablet", "Headphones"]),
-    ("Furniture", "0.20", "340", "0.61", ["Desk", "Office Chair", "Bookshelf", "Cabinet"]),
-    ("Office Supplies", "0.24", "44", "0.52", ["Printer Paper", "Pen Pack", "Stapler", "Ink Cartridge"]),
-    ("Apparel", "0.17", "78", "0.57", ["T-Shirt", "Jacket", "Sneakers", "Backpack"]),
-    ("Food & Beverage", "0.08", "26", "0.60", ["Coffee Beans", "Energy Drink", "Snack Box", "Protein Bar"]),
-)
+# Each category's share of the orders, base price and cost ratio.
+CATEGORIES = {
+    "Electronics": (0.31, 620, 0.66),
+    "Furniture": (0.20, 340, 0.61),
+    "Office Supplies": (0.24, 44, 0.52),
+    "Apparel": (0.17, 78, 0.57),
+    "Food & Beverage": (0.08, 26, 0.60),
+}
+
+# The products of each category.
+PRODUCTS = {
+    "Electronics": ["Laptop", "Smartphone", "Tablet", "Headphones"],
+    "Furniture": ["Desk", "Office Chair", "Bookshelf", "Cabinet"],
+    "Office Supplies": ["Printer Paper", "Pen Pack", "Stapler", "Ink Cartridge"],
+    "Apparel": ["T-Shirt", "Jacket", "Sneakers", "Backpack"],
+    "Food & Beverage": ["Coffee Beans", "Energy Drink", "Snack Box", "Protein Bar"],
+}
 
 
 def demo_catalog(spark: SparkSession) -> DataFrame:
-    """`CATALOG` as a table."""
-    rows = [(name, *map(Decimal, numbers), products) for name, *numbers, products in CATALOG]
+    """The categories and their products as a catalogue table."""
+    rows = [
+        (name, *(Decimal(str(number)) for number in numbers), PRODUCTS[name])
+        for name, numbers in CATEGORIES.items()
+    ]
     return literal_table(spark, rows, SCHEMAS["category_catalog"])

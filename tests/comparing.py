@@ -16,7 +16,8 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(tables_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 

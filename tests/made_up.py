@@ -16,8 +16,8 @@ from tallymart.sources.warehouse import Warehouse
 
 HEADER = ",".join(ORDER_COLUMNS)
 
-# The last two differ in UTF-16 order and code-point order.
-ODD_NAMES = ["", "NA", "*", "=West", " West", "west", "Ést", "Ést", "Ａ", "\U0001f600"]
+# Among these are one name in two Unicode forms, and two that UTF-16 would sort differently.
+ODD_NAMES = ["", "NA", "*", "=West", " West", "west", "\xc9st", "E\u0301st", "\uff21", "\U0001f600"]
 ODD_PRODUCTS = ['12" pan, deep', "S\\M", "two\nlines", "cr\r\nlf ", '"', "3:a:b", "x" * 2500]
 
 
@@ -58,7 +58,7 @@ def priced(units: int, price, discount, cost_ratio) -> dict:
     return dict(zip(MEASURES, (units, price, discount, gross, net, cost, net - cost)))
 
 
-def record(order_id, **fields) -> str:
+def record(order_id, /, **fields) -> str:
     """One line of a CSV export under `HEADER`. Fields are written exactly as given."""
     values = order(order_id) | fields
     return ",".join(str(values[name]) for name in ORDER_COLUMNS)
@@ -114,7 +114,12 @@ def star_rows(orders: list[dict]) -> dict[str, list[dict]]:
 
 def warehouse(spark: SparkSession, orders: list[dict]) -> Warehouse:
     """A warehouse that holds the given complete orders."""
-    return Warehouse.of(**{name: table(spark, name, rows) for name, rows in star_rows(orders).items()})
+    return warehouse_of(spark, star_rows(orders))
+
+
+def warehouse_of(spark: SparkSession, tables: dict[str, list[dict]]) -> Warehouse:
+    """A warehouse with the given rows in its tables."""
+    return Warehouse.of(**{name: table(spark, name, rows) for name, rows in tables.items()})
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -183,24 +188,29 @@ def _awkward_feed(rng: random.Random, facts: list[dict]) -> list[dict]:
 
 def _awkward_exports() -> list[dict]:
     shuffled = ("till", *reversed(ORDER_COLUMNS))
+    long_note = 'a ""b"", ' * 4000
+    repeats = [record(1), record(1), record(1, unit_price="100.000"), record(2), record(2, cost=1)]
+    odd_fields = {
+        "order_id": ["006", 2**63],
+        "order_date": ["2023-02-29", "2024-1-5"],
+        "region": ["NA", " ", "", '""', '"a"b'],
+        "product_name": ['"a, ""b"""', '5" \\'],
+        "units_sold": ["1.0", 2**31],
+        "discount_pct": ["0.12345", "9.99995"],
+        "cost": ["-0.005", "1e2", "+1", " 1", ".5", "$1"],
+        "profit": ['"1', "1,"],
+    }
+    odd = [{name: text} for name, texts in odd_fields.items() for text in texts]
+    odd_records = [record(number, **field) for number, field in enumerate(odd, 100)]
     files = {
-        "plain.csv": [
-            HEADER,
-            *(record(1), record(1), record(1, unit_price="100.000"), record(2), record(2, cost=1)),
-            *(record(3, region="NA", product_name='"a, ""b"""'), record(4, product_name='5" \\')),
-            *(record(5, cost="-0.005", discount_pct="0.12345"), record("006", region=" ")),
-            *("", " ", HEADER, record(7) + ",", record(8, profit='"1'), record(9, region='"a"b')),
-            *(record(10, region=""), record(11, region='""'), record(12, order_date="2023-02-29")),
-            *(record(13, order_date="2024-1-5"), record(14, units_sold="1.0"), record(15, cost="1e2")),
-            *(record(2**63), record(16, units_sold=2**31), record(17, discount_pct="9.99995")),
-            *(record(18, cost="+1"), record(19, cost=" 1"), record(20, cost=".5"), record(21, cost="$1")),
-        ],
+        "plain.csv": [HEADER, *repeats, "", " ", HEADER, *odd_records],
         "bär +50%/=*.csv": [
             ",".join(f'"{name}"' for name in shuffled),
             *(",".join(f'"{order(i).get(name, "")}"' for name in shuffled) for i in (1, 30, 31)),
         ],
         "_no-cost.csv": [HEADER.replace(",cost", ""), record(40), "", '"'],
-        "note.csv": [HEADER + ",note", record(50) + ',"' + 'a ""b"", ' * 4000 + '"', record(51) + ","],
+        "note.csv": [f"{HEADER},note", f'{record(50)},"{long_note}"', f"{record(51)},"],
+        "returns.csv": [HEADER, record(70) + "\r", record(71, region="a\rb"), "\r"],
         "header-only.csv": [HEADER],
         "blank-first.csv": ["", HEADER, record(60)],
     }

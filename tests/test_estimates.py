@@ -9,9 +9,7 @@ import pytest
 from tallymart.analytics import margins, order_values, queries, sketches
 from tallymart.cross_check import with_definitions
 from tallymart.sources.warehouse import open_warehouse
-from tests import made_up
 from tests.comparing import connect, rows_of
-from tests.made_up import order
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables"])
@@ -29,8 +27,9 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
         tables,
         """SELECT period, count(*), count(DISTINCT order_id),
                   count(DISTINCT (category, product_name)) FILTER (category || product_name NOTNULL)
-           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) AS period
-                 FROM sales_transactions WHERE order_date IS NOT NULL)
+           FROM sales_transactions,
+                unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) t(period)
+           WHERE order_date IS NOT NULL
            GROUP BY 1 ORDER BY 1""",
     )
     got = sorted(rows_of(queries.approx_distinct_counts(spark, tables).drop("level")))
@@ -55,15 +54,19 @@ def test_frequent_products_are_all_found(spark, tables):
 
 def test_frequent_products_stand_out_from_more_names_than_a_sketch_holds(spark):
     name = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 256 = 1 THEN 'out' ELSE string(id) END"
-    feed = spark.range(300_000, numPartitions=3).selectExpr("'a:1' AS category", f"{name} AS product_name")
+    rows = spark.range(300_000, numPartitions=3)
+    feed = rows.selectExpr("'a:1' AS category", f"{name} AS product_name")
     assert_frequent(rows_of(sketches.frequent_products(feed)), Counter(rows_of(feed)))
 
 
 def test_approximate_quantiles_are_values_near_their_rank(spark, tables):
-    groups = exactly(tables, "SELECT category, month_start, list(net_revenue) FROM category_facts GROUP BY ALL")
+    groups = exactly(
+        tables, "SELECT category, month_start, list(net_revenue) FROM category_facts GROUP BY ALL"
+    )
     values = {(category, month): sorted(amounts) for category, month, amounts in groups}
     got = rows_of(queries.approx_order_value_quantiles(spark, tables))
-    assert sorted(row[:3] for row in got) == sorted((*key, p) for key in values for p in (50, 90, 99))
+    keys = [(*group, percent) for group in values for percent in (50, 90, 99)]
+    assert sorted(row[:3] for row in got) == sorted(keys)
     for category, month, percent, orders, value in got:
         group = values[category, month]
         first, slack = group.index(value) + 1, 0.005 * orders + 1
@@ -92,7 +95,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, tables):
         """SELECT region_name, category_name, count(*), 100 * any_value(m),
                   100 * sqrt(sum((profit - m * net_revenue) ^ 2)) / sum(net_revenue)
            FROM (SELECT *, sum(profit) OVER w / sum(net_revenue) OVER w AS m
-                 FROM fact_sales NATURAL JOIN dim_region NATURAL JOIN dim_product NATURAL JOIN dim_category
+                 FROM fact_sales NATURAL JOIN dim_region
+                      NATURAL JOIN dim_product NATURAL JOIN dim_category
                  WHERE net_revenue > 0 WINDOW w AS (PARTITION BY region_id, category_id))
            GROUP BY 1, 2 HAVING count(*) >= 30 ORDER BY 1, 2""",
     )

@@ -25,7 +25,7 @@ amounts = st.integers(-(10**20), 10**20).map(lambda cents: Decimal(cents).scaleb
 
 TIES_AND_NEAR_TIES = [
     (Decimal(a) * a_sign, Decimal(b) * b_sign)
-    for a, b in [("2.01", 2), ("2.03", 2), ("1004999999999.99", 10**12), ("1005000000000.01", 10**12)]
+    for a, b in [("2.01", 2), ("2.03", 2), ("1004999999999.99", 1e12), ("1005000000000.01", 1e12)]
     for a_sign, b_sign in itertools.product((1, -1), (1, 0, -1))
 ]
 
@@ -56,7 +56,11 @@ def test_labels_round_half_to_even_and_never_print_minus_zero(spark):
         ("$1,234", "$1,234.50", "1234.50%"),
         ("$-1,236", "$-1,235.50", "-1235.50%"),
         ("$0", "$-0.49", "-0.49%"),
-        ("$12,345,678,901,234,567,890", "$12,345,678,901,234,567,890.50", "12345678901234567890.50%"),
+        (
+            "$12,345,678,901,234,567,890",
+            "$12,345,678,901,234,567,890.50",
+            "12345678901234567890.50%",
+        ),
     ]
     assert spark.range(1234567, 1234568).select(count_label("id")).first()[0] == "1,234,567"
 
@@ -69,10 +73,11 @@ def flagged(spark, series: list[list], threshold: float = 2.0) -> list[tuple]:
 
 def test_a_z_score_of_exactly_two_counts_in_every_row_order(spark):
     rng = random.Random(1)
-    pairs = [[Decimal(cents).scaleb(-2) for cents in rng.sample(range(10**13), 2)] for _ in range(200)]
+    pairs = [[Decimal(c).scaleb(-2) for c in rng.sample(range(10**13), 2)] for _ in range(200)]
     series = [rng.sample([usual] * 4 + [odd], 5) for usual, odd in pairs]
     assert flagged(spark, series) == [
-        (key, odd, pytest.approx(2 if odd > usual else -2)) for key, (usual, odd) in enumerate(pairs)
+        (key, odd, pytest.approx(2 if odd > usual else -2))
+        for key, (usual, odd) in enumerate(pairs)
     ]
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart.operators.star import labelled_orders
 from tallymart.plans import end_to_end, load, merge, monthly_report, report_export
@@ -25,7 +26,8 @@ def stop(*_, **__):
 
 
 def stored_orders(spark, root: str, *columns: str) -> list[tuple]:
-    return sorted(rows_of(labelled_orders(open_warehouse(spark, root)).select("order_id", *columns)))
+    orders = labelled_orders(open_warehouse(spark, root))
+    return sorted(rows_of(orders.select("order_id", *columns)))
 
 
 def test_a_refused_or_stopped_load_leaves_the_warehouse_as_it_was(spark, root, monkeypatch):
@@ -55,7 +57,7 @@ def test_every_kind_of_broken_constraint_is_reported(spark):
     tables["dim_channel"].append({"channel_id": 2, "channel_name": "Webshop"})
     tables["dim_product"].append({"product_id": 2, "product_name": "Rake", "category_id": 1})
     tables["dim_product"].append({"product_id": 3, "product_name": "Rake", "category_id": 8})
-    warehouse = Warehouse.of(**{n: made_up.table(spark, n, rows) for n, rows in tables.items()})
+    warehouse = made_up.warehouse_of(spark, tables)
     assert warehouse_violations(warehouse) == {
         "rows of fact_sales holding a null": 1,
         "repeated values of fact_sales(order_id)": 1,
@@ -78,10 +80,15 @@ def test_start_up_builds_only_when_it_must(spark, root):
     assert stored_orders(spark, root) == [(2,)]
 
 
+def test_start_up_reuses_a_plain_folder_of_tables(spark, awkward_tables):
+    assert load.ensure_warehouse(spark, awkward_tables, stop) == "reused"
+
+
 def test_a_merge_keeps_ids_and_untouched_years_and_can_be_repeated(spark, root, monkeypatch):
     earlier = [order(1, "2022-05-01"), order(2, "2023-05-01"), order(3, "2023-06-01")]
     before = load.adopt_warehouse(made_up.warehouse(spark, earlier), root)
-    incoming = feed(spark, [earlier[0], order(2, "2024-01-01"), order(4, "2022-05-02", region="East")])
+    moved, new = order(2, "2024-01-01"), order(4, "2022-05-02", region="East")
+    incoming = feed(spark, [earlier[0], moved, new])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Draft, "publish", stop)
         merge.merge_feed(incoming, root)
@@ -89,9 +96,8 @@ def test_a_merge_keeps_ids_and_untouched_years_and_can_be_repeated(spark, root,
     merged = merge.merge_feed(incoming, root)
     actions = merge.fact_with_actions(merged)["order_id", "action"]
     assert_same_rows(actions, [(1, "kept"), (2, "updated"), (3, "kept"), (4, "inserted")])
-    assert stored_orders(spark, root, "year", "region_id") == [
-        *[(1, 2022, 1), (2, 2024, 1), (3, 2023, 1), (4, 2022, 2)]
-    ]
+    stored = stored_orders(spark, root, "year", "region_id")
+    assert stored == [(1, 2022, 1), (2, 2024, 1), (3, 2023, 1), (4, 2022, 2)]
     assert set(before.folders("fact_sales", [2022])) < set(merged.folders("fact_sales"))
     assert warehouse_violations(Warehouse(merged.read)) == {}
 
@@ -101,7 +107,7 @@ def test_a_merge_keeps_ids_and_untouched_years_and_can_be_repeated(spark, root,
 
 def test_a_merge_refuses_a_date_whose_id_is_taken(spark, root):
     warehouse = made_up.warehouse(spark, [order(1, "2024-01-15")])
-    shifted = warehouse["dim_date"].selectExpr("* EXCEPT (order_date)", "DATE'2020-01-01' AS order_date")
+    shifted = warehouse["dim_date"].withColumn("order_date", F.lit(date(2020, 1, 1)))
     load.adopt_warehouse(warehouse.replacing(dim_date=shifted), root)
     with pytest.raises(ConstraintError, match="belongs to another date"):
         merge.merge_feed(feed(spark, [order(2, "2024-01-15")]), root)
@@ -112,7 +118,8 @@ def test_a_monthly_report_rewrites_only_the_months_touched(spark, root):
     created = monthly_report.create_report(made_up.warehouse(spark, earlier), root)
     moved = feed(spark, [order(2, "2024-03-11", 25, feed_seq=50), order(9, None)])
     monthly_report.update_report(moved, root)
-    stale_and_new = feed(spark, [order(2, "2024-01-01", 99, feed_seq=40), order(4, "2024-04-01", 40)])
+    stale, new = order(2, "2024-01-01", 99, feed_seq=40), order(4, "2024-04-01", 40)
+    stale_and_new = feed(spark, [stale, new])
     updated = monthly_report.update_report(stale_and_new, root)
 
     assert updated.notes["touched_months"] == ["2024-04-01"]

@@ -45,15 +45,17 @@ def test_repeated_outlier_removal_equals_brute_force(spark, tables):
     )
     expected = []
     for pair, series in days.groupby(["region", "category"]):
-        left = {day.date(): Fraction(cents) for day, cents in zip(series["order_date"], series["cents"])}
+        left = {row.order_date.date(): Fraction(row.cents) for row in series.itertuples()}
         for number in range(1, len(series)):
             centre, variance = mean(left.values()), pvariance(left.values())
             far = [day for day, x in left.items() if (x - centre) ** 2 >= 9 * variance > 0]
-            expected += [(*pair, day, number, (left.pop(day) - centre) / variance**0.5) for day in far]
+            for day in far:
+                expected.append((*pair, day, number, (left.pop(day) - centre) / variance**0.5))
             if not far:
                 break
     assert max(row[3] for row in expected) > 2
-    assert_same_rows(iterative_daily_outliers(open_warehouse(spark, tables)).drop("revenue"), expected)
+    removed = iterative_daily_outliers(open_warehouse(spark, tables))
+    assert_same_rows(removed.drop("revenue"), expected)
 
 
 def test_a_day_at_exactly_three_deviations_is_removed(spark):
@@ -71,12 +73,15 @@ def assert_factors_fit(result: pd.DataFrame, orders: pd.DataFrame) -> None:
     for name, rows in fitted_by.items():
         members = orders.groupby(name)
         assert dict(members.size()) == dict(rows["orders"])
-        assert np.allclose(members["fitted"].sum(), members["net_revenue"].sum().astype(float), 1e-8, 0)
+        revenue = members["net_revenue"].sum().astype(float)
+        assert np.allclose(members["fitted"].sum(), revenue, rtol=1e-8, atol=0)
         assert np.log(own[name]).mean() == pytest.approx(0, abs=1e-9)
 
 
 def test_factors_reproduce_every_members_revenue(spark, tables):
-    orders = frame(tables, "SELECT * REPLACE (month_name AS month) FROM wide_orders WHERE net_revenue > 0")
+    orders = frame(
+        tables, "SELECT * REPLACE (month_name AS month) FROM wide_orders WHERE net_revenue > 0"
+    )
     assert_factors_fit(factors.revenue_factors(open_warehouse(spark, tables)).toPandas(), orders)
 
 
@@ -85,7 +90,11 @@ def test_factors_reproduce_every_members_revenue(spark, tables):
     [
         [order(1)],
         [order(1, revenue=0.01), order(2, revenue=10**9, region="East", channel="Phone")],
-        [order(1, revenue=0.01), order(2, revenue=10**4, region="East"), order(3, revenue=10**4, channel="")],
+        [
+            order(1, revenue=0.01),
+            order(2, revenue=10**4, region="East"),
+            order(3, revenue=10**4, channel=""),
+        ],
     ],
     ids=["one order", "factors that can't be told apart", "amounts far apart"],
 )
@@ -98,7 +107,8 @@ def test_season_clusters_are_tight_stable_and_repeatable(spark, large_tables):
     warehouse = open_warehouse(spark, large_tables)
     result = clusters.season_clusters(warehouse).toPandas().set_index("product_id").sort_index()
     facts = frame(large_tables, "SELECT product_id, month FROM dated_facts")
-    counts = pd.crosstab(facts["product_id"], facts["month"]).loc[lambda rows: rows.sum(axis=1) >= 24]
+    counts = pd.crosstab(facts["product_id"], facts["month"])
+    counts = counts[counts.sum(axis=1) >= 24]
     assert dict(result["orders"]) == dict(counts.sum(axis=1))
     assert list(result["cluster_no"].unique()) == [1, 2, 3, 4, 5]
 
@@ -115,8 +125,7 @@ def test_season_clusters_are_tight_stable_and_repeatable(spark, large_tables):
 
 
 def one_month_products(spark, months: list[int]):
-    rows = [(str(product), month) for product, month in enumerate(months)]
-    orders = [order(i, date(2024, month, 1), product_name=name) for i, (name, month) in enumerate(rows)]
+    orders = [order(i, date(2024, month, 1), product_name=str(i)) for i, month in enumerate(months)]
     return made_up.warehouse(spark, orders)
 
 
@@ -127,7 +136,8 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
 
 def test_centres_left_without_products_are_replaced(spark, monkeypatch):
     monkeypatch.setattr(clusters, "_k_means", lambda *_: [[1 / 12] * 12] * 5)
-    result = clusters.season_clusters(one_month_products(spark, [1, 1, 2, 3, 4, 5, 6]), min_orders=1)
+    warehouse = one_month_products(spark, [1, 1, 2, 3, 4, 5, 6])
+    result = clusters.season_clusters(warehouse, min_orders=1)
     assert {row["cluster_no"] for row in result.collect()} == {1, 2, 3, 4, 5}
 
 
@@ -135,11 +145,13 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_days(spark, lar
     warehouse = open_warehouse(spark, large_tables)
     keys = ["category", "order_date"]
     result = forecast.backtest_daily_revenue(warehouse).orderBy(*keys).toPandas()
-    error = {name: ((result[name] - result["actual"].astype(float)) ** 2).sum() for name in ("forecast", "baseline")}
+    misses = result[["forecast", "baseline"]].sub(result["actual"].astype(float), axis=0)
+    error = (misses**2).sum()
     assert error["forecast"] <= 0.7 * error["baseline"]
 
     first_test_day = int(f"{result['order_date'].min():%Y%m%d}")
-    other = forecast.backtest_daily_revenue(with_amounts_scrambled(warehouse, first_test_day, "net_revenue"))
+    scrambled = with_amounts_scrambled(warehouse, first_test_day, "net_revenue")
+    other = forecast.backtest_daily_revenue(scrambled)
     assert other.orderBy(*keys).toPandas()["forecast"].equals(result["forecast"])
 
 
@@ -150,10 +162,12 @@ def test_the_forecast_covers_every_category_and_test_day(spark, tables):
         SELECT category, start + step::INT AS day,
                coalesce(sum(net_revenue) FILTER (order_date = start + step::INT), 0),
                coalesce(sum(net_revenue) FILTER (start - order_date BETWEEN 1 AND 364), 0) / 364
-        FROM category_facts, (SELECT max(order_date) - 90 AS start FROM category_facts), range(91) t(step)
+        FROM category_facts, range(91) t(step),
+             (SELECT max(order_date) - 90 AS start FROM category_facts)
         GROUP BY 1, 2 HAVING bool_or(order_date < start)"""
     with connect(tables) as connection:
-        assert_same_rows(result.drop("forecast"), connection.execute(with_definitions(sql)).fetchall())
+        expected = connection.execute(with_definitions(sql)).fetchall()
+    assert_same_rows(result.drop("forecast"), expected)
 
 
 def test_the_forecast_learns_growth_weekdays_and_holidays(spark):
@@ -171,19 +185,24 @@ def test_loss_probabilities_beat_the_base_rate_without_seeing_costs(spark, small
     warehouse = open_warehouse(spark, small_tables)
     scored = losses.score_latest_year(warehouse).orderBy("order_id").toPandas()
     base_rate = frame(
-        small_tables, "SELECT avg((profit < 0)::INT) FROM wide_orders WHERE units_sold > 0 AND year < 2023"
+        small_tables,
+        "SELECT avg((profit < 0)::INT) FROM wide_orders WHERE units_sold > 0 AND year < 2023",
     ).iat[0, 0]
     error = ((scored["loss_probability"] - scored["is_loss"]) ** 2).mean()
     assert error <= 0.8 * ((base_rate - scored["is_loss"]) ** 2).mean()
 
     other = losses.score_latest_year(with_amounts_scrambled(warehouse, 20230101, "cost", "profit"))
-    assert other.orderBy("order_id").toPandas()["loss_probability"].equals(scored["loss_probability"])
+    other = other.orderBy("order_id").toPandas()
+    assert other["loss_probability"].equals(scored["loss_probability"])
 
 
 def test_every_sale_of_the_latest_year_gets_a_probability(spark, awkward_tables):
     scored = losses.score_latest_year(open_warehouse(spark, awkward_tables)).toPandas()
-    latest = frame(awkward_tables, "FROM wide_orders WHERE units_sold > 0 QUALIFY year = max(year) OVER ()")
-    assert sorted(zip(scored["order_id"], scored["is_loss"])) == sorted(zip(latest["order_id"], latest["profit"] < 0))
+    latest = frame(
+        awkward_tables, "FROM wide_orders WHERE units_sold > 0 QUALIFY year = max(year) OVER ()"
+    )
+    expected = sorted(zip(latest["order_id"], latest["profit"] < 0))
+    assert sorted(zip(scored["order_id"], scored["is_loss"])) == expected
     assert scored["loss_probability"].between(0, 1).all()
     untrained = losses.score_latest_year(made_up.warehouse(spark, [order(1)]))
     assert 0 < untrained.first()["loss_probability"] < 1
@@ -192,7 +211,9 @@ def test_every_sale_of_the_latest_year_gets_a_probability(spark, awkward_tables)
 def test_predicted_segments_beat_the_commonest_one(spark, small_tables):
     predicted = segments.impute_segments(read_feed(spark, small_tables)).toPandas()
     messages = frame(
-        small_tables, "SELECT *, received_at::DATE > max(received_at::DATE) OVER () - 90 AS test FROM feed_messages"
+        small_tables,
+        """SELECT *, received_at::DATE > max(received_at::DATE) OVER () - 90 AS test
+           FROM feed_messages""",
     )
     wanted = messages["test"] | messages["customer_segment"].isna()
     assert sorted(predicted["feed_seq"]) == sorted(messages.loc[wanted, "feed_seq"])
@@ -225,15 +246,19 @@ def test_planted_anomalies_rank_first_and_for_the_right_reason(spark):
         return order(order_id, product_name=product, **priced(**usual | odd))
 
     ordinary = [sale(number, rng.choice(["Rake", "Mower"])) for number in range(10, 1500)]
-    planted = [sale(1, units=200), sale(2, price=900), sale(3, discount=0.8), sale(4, cost_ratio=1.5)]
-    ranked = anomalies.unusual_orders(made_up.warehouse(spark, ordinary + planted)).orderBy("sort_order")
+    oddities = [{"units": 200}, {"price": 900}, {"discount": 0.8}, {"cost_ratio": 1.5}]
+    planted = [sale(number, **odd) for number, odd in enumerate(oddities, 1)]
+    warehouse = made_up.warehouse(spark, ordinary + planted)
+    ranked = anomalies.unusual_orders(warehouse).orderBy("sort_order")
     found = rows_of(ranked["order_id", "main_reason"])
     assert dict(found[:4]) == {1: "units", 2: "price", 3: "discount", 4: "cost"}
     assert len(found) < 15
 
 
 def test_anomalies_are_ranked_by_a_finite_score(spark, tables):
-    ranked = anomalies.unusual_orders(open_warehouse(spark, tables)).orderBy("sort_order").toPandas()
-    assert list(ranked["sort_order"]) == list(range(1, len(ranked) + 1)) and ranked["order_id"].is_unique
+    unusual = anomalies.unusual_orders(open_warehouse(spark, tables))
+    ranked = unusual.orderBy("sort_order").toPandas()
+    assert list(ranked["sort_order"]) == list(range(1, len(ranked) + 1))
+    assert ranked["order_id"].is_unique
     assert len(ranked) and np.isfinite(ranked["anomaly_score"]).all()
     assert ranked["anomaly_score"].is_monotonic_decreasing

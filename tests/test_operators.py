@@ -41,7 +41,8 @@ def test_a_salted_lookup_returns_what_a_join_does(as_if_large, skewed, how):
 def test_a_salted_lookup_spreads_hot_keys_and_their_copies(as_if_large, configure, skewed):
     configure("spark.sql.shuffle.partitions", 32)
     joined = lookup(*skewed, ["key"], "left")
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("value"))
+    tasks = joined.groupBy(F.spark_partition_id())
+    per_task = tasks.agg(F.count("*").alias("rows"), F.max("value"))
     assert max(row["rows"] for row in per_task.collect()) < 60_000 / 8
 
 
@@ -69,7 +70,8 @@ def test_percentiles_equal_those_of_a_sorted_list(spark, as_if_large):
     rng = random.Random(4)
     groups = defaultdict(list, {0: [5], 1: [7] * 30, 2: [-(10**18) + 1, 0, 10**18 - 2, 10**18 - 1]})
     for _ in range(6000):
-        groups[rng.choice([3, rng.randrange(4, 60)])].append(int(rng.gauss(1, 1) * 10 ** rng.randrange(7)))
+        key = rng.choice([3, rng.randrange(4, 60)])
+        groups[key].append(int(rng.gauss(1, 1) * 10 ** rng.randrange(7)))
     rows = [(key, Decimal(cents).scaleb(-2)) for key, values in groups.items() for cents in values]
     frame = literal_table(spark, [*rows, (3, None)], "key int, amount decimal(18,2)")
     percents = {f"p{percent}": percent for percent in (0, 1, 25, 50, 99, 100)}
@@ -86,7 +88,8 @@ def test_percentiles_equal_those_of_a_sorted_list(spark, as_if_large):
 def test_gaps_are_found_across_word_and_block_edges(spark, as_if_large):
     rng = random.Random(5)
     edges = [-(2**42), -64, 0, 64, 2**20, 2**21, 2**42, 2**62]
-    ids = sorted({edge + rng.randrange(-70, 70) for edge in edges for _ in range(200)} | {*range(512, 900)})
+    near_edges = {edge + rng.randrange(-70, 70) for edge in edges for _ in range(200)}
+    ids = sorted(near_edges.union(range(512, 900)))
     expected = [(a + 1, b - 1, b - a - 1) for a, b in itertools.pairwise(ids) if b - a > 1]
     assert_same_rows(id_gaps(literal_table(spark, zip(ids), "order_id bigint")), expected)
 
@@ -114,4 +117,5 @@ def test_an_incomplete_correction_does_not_replace_a_version(spark):
 
 def test_orders_survive_the_trip_through_the_star_schema(spark, awkward_tables):
     orders = accepted_orders(read_feed(spark, awkward_tables)).select(*ORDER_COLUMNS)
-    assert_same_rows(labelled_orders(build_star_schema(orders)).select(*ORDER_COLUMNS), rows_of(orders))
+    rejoined = labelled_orders(build_star_schema(orders))
+    assert_same_rows(rejoined.select(*ORDER_COLUMNS), rows_of(orders))

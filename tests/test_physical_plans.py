@@ -27,16 +27,22 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["assign_sequential_ids", "filter_sales", "filter_date_range", "order_outliers", "product_abc_classes"],
+    [
+        "assign_sequential_ids",
+        "filter_date_range",
+        "filter_sales",
+        "order_outliers",
+        "product_abc_classes",
+    ],
 )
-def test_large_results_need_no_single_task_cross_join_or_python(spark, awkward_tables, plan_of, name):
+def test_no_single_task_cross_join_or_python_on_large_results(spark, awkward_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_tables))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|InPandas", plan)
 
 
 def test_a_report_reads_only_its_columns(spark, awkward_tables, plan_of):
     plan = plan_of(QUERIES["region_performance"](spark, awkward_tables))
-    assert "ReadSchema: struct<region_id:bigint,net_revenue:decimal(18,2),profit:decimal(18,2)>" in plan
+    assert "struct<region_id:bigint,net_revenue:decimal(18,2),profit:decimal(18,2)>" in plan
 
 
 def test_versions_of_an_order_are_reduced_before_the_shuffle(spark, awkward_tables, plan_of):
@@ -46,7 +52,8 @@ def test_versions_of_an_order_are_reduced_before_the_shuffle(spark, awkward_tabl
 def test_products_are_broadcast_only_while_they_are_small(spark, large_tables, configure, plan_of):
     assert "SortMergeJoin" not in plan_of(QUERIES["join_product_category"](spark, large_tables))
     configure("spark.sql.autoBroadcastJoinThreshold", "8k")
-    assert re.search(r"hashpartitioning\(product_id#\d+L, _salt", plan_of(QUERIES["join_product_category"](spark, large_tables)))
+    salted = plan_of(QUERIES["join_product_category"](spark, large_tables))
+    assert re.search(r"hashpartitioning\(product_id#\d+L, _salt", salted)
 
 
 def test_a_selection_prunes_partitions_and_reaches_the_scans(spark, small_tables, root, plan_of):
@@ -54,4 +61,5 @@ def test_a_selection_prunes_partitions_and_reaches_the_scans(spark, small_tables
     selection = Selection(date(2022, 3, 1), date(2022, 3, 31), regions=["Dunmarrow"])
     plan = plan_of(selection.apply(sales_wide(selection.narrow(open_warehouse(spark, root)))))
     assert re.search(r"PartitionFilters: .*order_year#\d+L >= 2022.*order_year#\d+L <= 2022", plan)
-    assert "GreaterThanOrEqual(date_id,20220301)" in plan and "EqualTo(region_name,Dunmarrow)" in plan
+    assert "GreaterThanOrEqual(date_id,20220301)" in plan
+    assert "EqualTo(region_name,Dunmarrow)" in plan

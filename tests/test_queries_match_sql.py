@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymart.catalog import all_queries
@@ -27,16 +29,36 @@ SIZE_DEPENDENT = [
 ]
 
 
+def compare(spark, name: str, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(QUERIES[name]))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time since each leaves most cores idle."""
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.originalname == test_query_matches_sql.__name__
+    ]
+    pool = ThreadPoolExecutor(4)
+    folder = request.getfixturevalue
+    yield {
+        (name, tables): pool.submit(compare, spark.newSession(), name, folder(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(QUERIES[name]))
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_query_matches_sql_on_the_paths_for_large_data(spark, as_if_large, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, sql_for(QUERIES[name]))
+    compare(spark, name, awkward_tables)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {*WITH_SQL, "generate_transactions"}))

@@ -28,7 +28,8 @@ def test_a_draft_is_invisible_until_it_is_published(spark, root):
 
     draft.publish()
     latest = require_release(spark, root)
-    assert [latest.read("a").count(), latest.read("b").count(), first.read("a").count()] == [10, 2, 1]
+    assert [latest.read("a").count(), latest.read("b").count()] == [10, 2]
+    assert first.read("a").count() == 1
     assert latest.superseded_folders() == first.folders("a")
 
 
@@ -44,7 +45,8 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, root):
     draft = Draft(spark, root)
     draft.write("t", spark.range(3).selectExpr("id AS part", "'old' AS age"), "part")
     kept = draft.folders("t", [0])
-    draft.replace_partitions("t", spark.range(1, 2).selectExpr("id AS part", "'new' AS age"), "part", [1, 2])
+    new = spark.range(1, 2).selectExpr("id AS part", "'new' AS age")
+    draft.replace_partitions("t", new, "part", [1, 2])
     assert draft.folders("t", [0]) == kept
     assert_same_rows(draft.publish().read("t"), [(0, "old"), (1, "new")])
 
@@ -67,7 +69,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_written_orders_are_plain_csv_and_replace_earlier_ones(spark, root):
     names = [*made_up.ODD_PRODUCTS, " padded ", "NA", "back\\", "\r"]
     write_orders_csv(made_up.feed(spark, [order(99)]), root)
-    feed = made_up.feed(spark, [order(i, product_name=name, cost=None) for i, name in enumerate(names)])
+    rows = [order(number, product_name=name, cost=None) for number, name in enumerate(names)]
+    feed = made_up.feed(spark, rows)
     (folder,) = write_orders_csv(feed, root).folders("orders")
 
     records = []
@@ -99,7 +102,8 @@ def test_a_file_split_between_tasks_keeps_its_header_and_line_numbers(spark, con
 def test_an_export_restored_in_parts_reads_as_one(spark, awkward_tables, tmp_path):
     archive = read_table(spark, awkward_tables, "export_lines")
     whole = read_exports(spark, restore_exports(archive, str(tmp_path / "whole")))
-    parts = read_exports(spark, restore_exports(archive, str(tmp_path / "parts"), lines_per_part=12))
+    folder = restore_exports(archive, str(tmp_path / "parts"), lines_per_part=12)
+    parts = read_exports(spark, folder)
     assert parts.lines.select("path").distinct().count() > 12
     assert_same_rows(parts.orders(), rows_of(whole.orders()))
     assert_same_rows(parts.ledger(), rows_of(whole.ledger()))
@@ -110,7 +114,8 @@ def test_files_that_lack_a_column_are_reported_and_quarantined(spark, tmp_path,
     file.write_text(f"{HEADER.replace('profit', 'Profit')}\n{record(1)}\n")
     release = import_exports(spark, str(file), root)
     assert "south.csv lacks the columns: profit" in caplog.text
-    assert rows_of(release.read("quarantine")["reason", "line_text"]) == [("missing_column", record(1))]
+    refused = release.read("quarantine")["reason", "line_text"]
+    assert rows_of(refused) == [("missing_column", record(1))]
     assert release.read("orders").isEmpty()
 
 

@@ -1,4 +1,6 @@
-"""The streaming jobs give the batch answer, whatever the order of arrival and wherever they stop."""
+"""The streaming jobs give the batch answer, however rows arrive and wherever the jobs stop."""
+
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,11 +27,26 @@ def saved_selections(spark, tables_dir):
 # Each job's start, its reader, and what it works against.
 JOBS = {
     "stream_upsert_orders": (orders.start_order_upsert, orders.read_current_orders),
-    "stream_monthly_performance": (orders.start_monthly_performance, orders.read_monthly_performance),
-    "stream_slice_kpis": (orders.start_selection_kpis, orders.read_selection_kpis, saved_selections),
+    "stream_monthly_performance": (
+        orders.start_monthly_performance,
+        orders.read_monthly_performance,
+    ),
+    "stream_slice_kpis": (
+        orders.start_selection_kpis,
+        orders.read_selection_kpis,
+        saved_selections,
+    ),
     "stream_sliding_revenue": (monitors.start_sliding_revenue, monitors.read_sliding_revenue),
-    "stream_quality_monitor": (monitors.start_quality_monitor, monitors.read_quality_counts, open_warehouse),
-    "stream_order_alerts": (monitors.start_order_alerts, monitors.read_order_alerts, open_warehouse),
+    "stream_quality_monitor": (
+        monitors.start_quality_monitor,
+        monitors.read_quality_counts,
+        open_warehouse,
+    ),
+    "stream_order_alerts": (
+        monitors.start_order_alerts,
+        monitors.read_order_alerts,
+        open_warehouse,
+    ),
 }
 
 
@@ -93,6 +110,8 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, root, crash):
     crash(start, after_publishing=True)
     (folder / "b.csv").write_text("\n".join([HEADER, record(1), record(2)]))
     (folder / "c.csv").write_text(HEADER)
+    long_ago = 10**9
+    os.utime(folder / "b.csv", (long_ago, long_ago))
     start().awaitTermination()
 
     assert_same_rows(

@@ -63,27 +63,32 @@ def test_weighted_columns_are_independent(spark, large_tables, catalog, drafts):
 
 
 def test_no_category_is_drawn_from_a_catalogue_without_weights(spark):
-    drawn = columns.assign_category(spark.range(3), made_up.table(spark, "category_catalog", []), Draws("id"))
+    empty = made_up.table(spark, "category_catalog", [])
+    drawn = columns.assign_category(spark.range(3), empty, Draws("id"))
     assert_same_rows(drawn, [(0, None), (1, None), (2, None)])
 
 
 def test_products_are_drawn_evenly_from_the_exact_category(spark, large_tables, catalog):
     attached = queries.attach_catalog(spark, large_tables).toPandas()
     unlisted = attached[~attached["category"].isin(catalog.index)]
-    assert len(unlisted) and unlisted[["base_price", "cost_ratio", "product_name"]].isna().all(axis=None)
+    settings = ["base_price", "cost_ratio"]
+    assert len(unlisted) and unlisted[[*settings, "product_name"]].isna().all(axis=None)
     for category, entry in catalog.iterrows():
         rows = attached[attached["category"] == category]
-        assert (rows[["base_price", "cost_ratio"]] == entry[["base_price", "cost_ratio"]]).all(axis=None)
+        assert (rows[settings] == entry[settings]).all(axis=None)
         assert set(rows["product_name"]) <= (set(entry["products"]) or {None})
         for name in entry["products"]:
-            assert_count_near((rows["product_name"] == name).sum(), len(rows), 1 / len(entry["products"]))
+            count = (rows["product_name"] == name).sum()
+            assert_count_near(count, len(rows), 1 / len(entry["products"]))
 
 
 def test_numbers_are_drawn_around_the_catalogue(spark, large_tables, catalog):
     drawn = queries.synthesize_numeric_columns(spark, large_tables).toPandas()
     bulk = np.outer(range(1, 11), range(6, 15))
     assert_count_near((drawn["units_sold"] > 10).sum(), len(drawn), 0.008 * (bulk > 10).mean())
-    assert_distributed_as(drawn["units_sold"], lambda u: 0.0992 * min(u, 10) + 0.008 * (bulk <= u).mean())
+    assert_distributed_as(
+        drawn["units_sold"], lambda units: 0.0992 * min(units, 10) + 0.008 * (bulk <= units).mean()
+    )
     assert drawn["unit_price"].min() == 3
     for category, rows in drawn.groupby("category"):
         price, cost_ratio = map(float, catalog.loc[category, ["base_price", "cost_ratio"]])
@@ -116,7 +121,7 @@ def test_discounts_follow_the_band_with_a_holiday_extra(spark, large_tables, dra
         queries.apply_discount_policy,
     ],
 )
-def test_a_draft_gets_the_same_draws_whatever_the_other_rows(spark, awkward_tables, tmp_path, query):
+def test_a_drafts_draws_do_not_depend_on_the_other_rows(spark, awkward_tables, tmp_path, query):
     tables = made_up.awkward_tables()
     tables["order_drafts"] = tables["order_drafts"][::-3]
     kept = {draft["draft_id"] for draft in tables["order_drafts"]}

@@ -134,7 +134,8 @@ def test_what_a_selection_selects(warehouse, selection, orders):
 
 def test_a_dashboard_refresh_replaces_all_panels(spark, warehouse, root):
     selections = [{"slice_id": 1}, {"slice_id": 2, "regions": ["South"]}]
-    saved = made_up.table(spark, "saved_slices", [*selections, {"slice_id": 3, "end_date": date.max}])
+    selections.append({"slice_id": 3, "end_date": date.max})
+    saved = made_up.table(spark, "saved_slices", selections)
     first = refresh_dashboard(warehouse, saved, root)
     assert first.read("regions").count() == 5
 
@@ -160,7 +161,8 @@ def test_a_script_gives_one_result_per_statement(spark, warehouse_path):
         SELECT count(*) AS `a;b` FROM dim_channel WHERE channel_name <> 'it\\'s;'; /* ; */;
         SELECT max(order_id) FROM fact_sales; -- that's all"""
     assert len(split_statements(script)) == 2
-    assert [result.first()[0] for result in run_script(spark, warehouse_path, script)] == [3, 100007]
+    results = run_script(spark, warehouse_path, script)
+    assert [result.first()[0] for result in results] == [3, 100007]
 
 
 def test_jobs_name_a_missing_warehouse(spark, tmp_path, root):
