@@ -1,6 +1,7 @@
 """The distribution of order values, which an average hides, and samples to explore it with."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from tallymart.functions.draws import DEFAULT_SEED, Draws
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.quantiles import exact_percentiles
 from tallymart.operators.star import join_dimensions
-from tallymart.schemas import CATEGORY, CHANNEL, DATE, PRODUCT, REGION
+from tallymart.schemas import CATEGORY, CHANNEL, DATE, MONEY, PRODUCT, REGION
 from tallymart.sources.warehouse import Warehouse
 
 _PERCENTILES = {"min_value": 0, **{f"p{p}": p for p in (25, 50, 75, 90, 99)}, "max_value": 100}
 _LOTS = 2048
 
+# A KLL sketch of this size is within 0.15% of the true rank, 99 times in 100.
+_SKETCH_SIZE = 2048
+
 
 def order_value_percentiles(warehouse: Warehouse) -> DataFrame:
     """The exact extremes and percentiles of order value in each region and channel."""
@@ -26,19 +30,26 @@ def order_value_percentiles(warehouse: Warehouse) -> DataFrame:
 
 
 def approximate_quantiles(
-    warehouse: Warehouse, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+    warehouse: Warehouse, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Order values near the given percents in each category and month, from a single pass."""
-    sketch = F.percentile_approx("net_revenue", [p / 100 for p in percents], round(1 / rank_error))
+    """Order values near the given percents in each category and month, from a single pass.
+
+    The sketch holds whole cents, so what it returns is always the value of a real order.
+    """
+    cents = (F.col("net_revenue") * 100).cast("long")
     groups = (
         join_dimensions(warehouse.fact, warehouse, PRODUCT, DATE)
         .groupBy("category_id", month_start("order_date").alias("month"))
-        .agg(F.count("*").alias("orders"), sketch.alias("values"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.kll_sketch_agg_bigint(cents, _SKETCH_SIZE).alias("sketch"),
+        )
     )
-    points = F.explode(F.map_from_arrays(F.lit(list(percents)), "values"))
-    named = join_dimensions(groups, warehouse, CATEGORY)
-    named = named.select("*", points.alias("percent", "order_value"))
-    return named.select("category", "month", "percent", "orders", "order_value")
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))
+    points = F.explode(F.map_from_arrays(F.lit(list(percents)), values)).alias("percent", "cents")
+    named = join_dimensions(groups, warehouse, CATEGORY).select("*", points)
+    order_value = (F.col("cents") * Decimal("0.01")).cast(MONEY).alias("order_value")
+    return named.select("category", "month", "percent", "orders", order_value)
 
 
 def stratified_sample(

@@ -33,13 +33,18 @@ _RESOLUTION = 0.005
 _REFITS = 2
 
 
+def _magnitude(value: Column) -> Column:
+    """A logarithm that keeps the sign, so that returns and free items have one too."""
+    return F.signum(value) * F.log1p(F.signum(value) * value)
+
+
 def _deviations(warehouse: Warehouse) -> DataFrame:
     """Each order, and in `off` how far its traits lie from the means of its peers."""
     traits = F.struct(
-        F.asinh("units_sold").alias("units"),
+        _magnitude(F.col("units_sold")).alias("units"),
         F.col("discount_pct").cast("double").alias("discount"),
-        F.asinh("unit_price").alias("price"),
-        F.asinh(ratio("cost", "gross_revenue")).alias("cost"),
+        _magnitude(F.col("unit_price")).alias("price"),
+        _magnitude(ratio("cost", "gross_revenue")).alias("cost"),
     )
     orders = join_dimensions(warehouse.fact, warehouse, DATE, REGION, CHANNEL, SEGMENT)
     orders = orders.withColumns({"own": traits, "holidays": RETAILER_POLICY.in_holidays()})
@@ -56,7 +61,7 @@ def _deviations(warehouse: Warehouse) -> DataFrame:
 
     products = stage(with_product_names(norms(["product_id"], _PRODUCT_TRAITS), warehouse))
     buyers = stage(norms(_BUYER, _BUYER_TRAITS))
-    compared = lookup(orders, products, ["product_id"]).join(buyers, _BUYER)
+    compared = lookup(orders, products, ["product_id"], like=warehouse.fact).join(buyers, _BUYER)
     return compared.select(*_SHOWN, F.struct(*map(deviation, _TRAITS)).alias("off"))
 
 

@@ -1,6 +1,7 @@
 """Grouping products by the shape of their selling year, with k-means."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,11 +12,13 @@ from tallymart.functions.constants import constant
 from tallymart.functions.draws import DEFAULT_SEED
 from tallymart.operators.star import join_dimensions
 from tallymart.schemas import DATE
+from tallymart.session import run_together
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
 _MONTHS = range(12)
 _PROFILES_PER_TASK = 100_000
+_STARTS = 4
 
 Centres = Sequence[Sequence[float]]
 
@@ -49,12 +52,18 @@ def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> Centres:
+    """The best centres of several starts, since a single one often ends in a poor local optimum."""
     # K-means seeds itself partition by partition, so the layout must depend on the data alone.
-    tasks = profiles.count() // _PROFILES_PER_TASK + 8
+    tasks = profiles.count() // _PROFILES_PER_TASK + 2
     points = profiles.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=200, tol=1e-4, solver="row")
-    fitted = model.fit(points.select(array_to_vector("profile").alias("features")))
-    return [centre.round(12).tolist() for centre in fitted.clusterCenters()]
+    points = points.select(array_to_vector("profile").alias("features"))
+    starts = [
+        KMeans(k=clusters, seed=seed + start, maxIter=200, tol=1e-4, solver="row")
+        for start in range(_STARTS)
+    ]
+    fits = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.round(12).tolist() for centre in best.clusterCenters()]
 
 
 def _occupied(assigned: DataFrame) -> list:

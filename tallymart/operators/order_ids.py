@@ -1,0 +1,36 @@
+"""Sets of order ids. Ids are issued in sequence, so a set shrinks up to 64-fold as a bitmap."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymart.operators.joins import lookup, measured
+
+
+def _words(orders: DataFrame) -> DataFrame:
+    """One row per `_word` of 64 consecutive ids, with a bit set in `_bits` for each that occurs."""
+    return orders.groupBy(F.shiftright("order_id", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(order_id & 63)))").alias("_bits")
+    )
+
+
+def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose order id occurs in the batch.
+
+    As a bitmap, even a batch of many millions of orders is small enough to broadcast, which spares
+    the stored table a shuffle.
+    """
+    filed = stored.withColumn("_word", F.shiftright("order_id", 6))
+    near = lookup(filed, measured(_words(batch)), ["_word"])
+    return near.where("getbit(_bits, int(order_id & 63)) = 1").select(*stored.columns)
+
+
+def id_runs(orders: DataFrame) -> DataFrame:
+    """Runs of consecutive order ids, `first` to `last`. No run is longer than 64."""
+
+    def ids_of(mask: str) -> Column:
+        places = f"filter(sequence(0, 63), place -> getbit({mask}, place) = 1)"
+        return F.expr(f"transform({places}, place -> _word * 64 + place)")
+
+    firsts = ids_of("_bits & ~shiftleft(_bits, 1)").alias("first")
+    lasts = ids_of("_bits & ~shiftrightunsigned(_bits, 1)").alias("last")
+    return _words(orders).select(F.inline(F.arrays_zip(firsts, lasts)))

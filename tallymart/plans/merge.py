@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.dimensions import build_fact, new_dimension_rows
 from tallymart.operators.feed import accepted_orders, incomplete_rows
+from tallymart.operators.joins import measured
+from tallymart.operators.order_ids import with_ids_of
 from tallymart.quality.constraints import enforce, repeated_keys
 from tallymart.schemas import DATE, FACT, FACT_COLUMNS, ORDER_COLUMNS
 from tallymart.session import run_together
@@ -48,7 +50,7 @@ def _apply_changes(draft: Draft, changes: DataFrame) -> None:
     if not years:
         return
     rewritten = [year for year in years if year is not None]
-    replaced = changes.where(F.col("action") == "updated")
+    replaced = measured(changes.where(F.col("action") == "updated").select("order_id"))
     kept = draft.read(FACT, rewritten).join(replaced, "order_id", "left_anti")
     rows = kept.select(*FACT_COLUMNS).union(changes.select(*FACT_COLUMNS))
     draft.replace_partitions(FACT, lay_out_fact(rows), FACT_PARTITION, rewritten)
@@ -69,8 +71,7 @@ def merge_feed(feed: DataFrame, root: str) -> Release:
         orders = stage(accepted_orders(feed).select(*ORDER_COLUMNS))
         _extend_dimensions(draft, orders)
         warehouse = Warehouse(draft.read)
-        # A small batch is broadcast in this semi-join, which spares the fact a shuffle.
-        resent = warehouse.fact.join(orders, "order_id", "left_semi")
+        resent = with_ids_of(warehouse.fact, orders)
         draft.write(CHANGES, _changes(build_fact(orders, warehouse), resent))
         _apply_changes(draft, draft.read(CHANGES))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.feed import latest_versions
+from tallymart.operators.order_ids import with_ids_of
 from tallymart.operators.totals import total_by
 from tallymart.session import Result, run_together
 from tallymart.sources.publishing import Draft, Release
@@ -51,10 +52,9 @@ def current_orders(release: Release) -> DataFrame:
     return settled.unionByName(latest_versions(layered)).drop(_BLOCK)
 
 
-def _changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
+def _changes(messages: DataFrame, resent: DataFrame) -> DataFrame:
     """Per order that the messages change: its `new` version, and its `old` one if it had any."""
     version = F.struct(*messages.columns)
-    resent = stored.join(messages.select("order_id").distinct(), "order_id", "left_semi")
     new = latest_versions(messages).select("order_id", version.alias("new"))
     old = latest_versions(resent).select("order_id", version.alias("old"))
     is_newer = F.isnull("old") | (F.col("new.feed_seq") > F.col("old.feed_seq"))
@@ -77,13 +77,15 @@ def upsert(
     Copies and versions older than the stored one change nothing, so applying messages twice or out
     of order is harmless. Returns what the followers return.
     """
-    stored, crowded = messages.limit(0), []
+    resent, crowded = messages.limit(0), []
     if layers := Counter(draft.partitions(BOOK)):
         blocks = [row[0] for row in _with_block(messages).select(_BLOCK).distinct().collect()]
-        stored = draft.read(BOOK, blocks)
+        resent = with_ids_of(draft.read(BOOK, blocks), messages)
         crowded = [block for block in blocks if layers[str(block)] > MAX_APPENDS]
 
-    changes = stage(_changes(messages, stored))
+    changes = _changes(messages, resent)
+    if followers:
+        changes = stage(changes)
     rows = changes.select("new.*")
     if crowded:
         rows = latest_versions(rows.unionByName(draft.read(BOOK, crowded).drop(_BLOCK)))

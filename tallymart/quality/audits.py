@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_start
 from tallymart.functions.money import or_zero
+from tallymart.operators.order_ids import id_runs
 from tallymart.operators.star import join_dimensions
 from tallymart.operators.totals import stack
 from tallymart.policy import RETAILER_POLICY, DiscountPolicy, rate
@@ -60,28 +61,13 @@ def discount_compliance(
     )
 
 
-def _id_runs(table: DataFrame, key: str) -> DataFrame:
-    """Runs of consecutive ids, `first` to `last`. Ids are packed 64 to a row before the shuffle."""
-    words = table.groupBy(F.shiftright(key, 6).alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(`{key}` & 63)))").alias("bits")
-    )
-
-    def ids_of(mask: str) -> Column:
-        places = f"filter(sequence(0, 63), place -> getbit({mask}, place) = 1)"
-        return F.expr(f"transform({places}, place -> word * 64 + place)")
-
-    firsts = ids_of("bits & ~shiftleft(bits, 1)").alias("first")
-    lasts = ids_of("bits & ~shiftrightunsigned(bits, 1)").alias("last")
-    return words.select(F.inline(F.arrays_zip(firsts, lasts)))
-
-
-def id_gaps(table: DataFrame, key: str = "order_id") -> DataFrame:
-    """Every range of ids that is missing between the smallest and the largest.
+def id_gaps(orders: DataFrame) -> DataFrame:
+    """Every range of order ids that is missing between the smallest and the largest.
 
     Gaps are found between neighbouring runs within a block of ids. Each block then counts as one
     run on the next level, so no window ever holds more than about four million rows.
     """
-    runs = _id_runs(table, key)
+    runs = id_runs(orders)
     levels = []
     for block in [*(F.shiftright("first", bits) for bits in _BLOCK_BITS), F.lit("all")]:
         previous = F.lag("last").over(Window.partitionBy("block").orderBy("first"))

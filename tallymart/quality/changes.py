@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_start
 from tallymart.functions.money import or_zero, total_or_zero
+from tallymart.operators.order_ids import with_ids_of
 from tallymart.operators.star import CELL_DIMENSIONS, join_dimensions
 from tallymart.schemas import ORDER_COLUMNS, PRODUCT, TOTAL
 from tallymart.sources.scratch import stage
@@ -17,7 +18,7 @@ def reconcile(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     A stored value that can't be read because its dimension row is missing counts as different.
     """
     # Only the facts that were sent again are worth giving names.
-    resent = stage(warehouse.fact.join(orders, "order_id", "left_semi"))
+    resent = stage(with_ids_of(warehouse.fact, orders))
     stored = join_dimensions(resent, warehouse, PRODUCT, *CELL_DIMENSIONS, how="left")
     stored = stored.select("order_id", F.struct(*ORDER_COLUMNS[1:]).alias("stored"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.money import ratio
 from tallymart.operators.feed import distinct_messages
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.totals import commonest
@@ -41,7 +42,7 @@ def profile_measures(feed: DataFrame) -> DataFrame:
             F.count_if(x == 0).alias("zero_values"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.avg(x).alias("mean"),
+            ratio(F.sum(value), F.count("*")).alias("mean"),
             F.stddev_pop(x).alias("stddev"),
             F.when(both_vary, correlation).alias("corr_with_profit"),
         )

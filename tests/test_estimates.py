@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tallymart.analytics import margins, order_values, queries, sketches
 from tallymart.cross_check import with_definitions
 from tallymart.sources.warehouse import open_warehouse
+from tests import made_up
 from tests.comparing import connect, rows_of
 
 
@@ -74,6 +76,12 @@ def test_approximate_quantiles_are_values_near_their_rank(spark, tables):
         assert first - slack <= orders * percent / 100 <= first + group.count(value) - 1 + slack
 
 
+def test_an_approximate_quantile_keeps_every_digit(spark):
+    largest = Decimal("9999999999999999.99")
+    warehouse = made_up.warehouse(spark, [made_up.order(1, revenue=largest)])
+    assert order_values.approximate_quantiles(warehouse).first()["order_value"] == largest
+
+
 def test_a_stratified_sample_has_exact_sizes_and_unbiased_totals(spark, tables):
     sample = queries.stratified_order_sample(spark, tables).toPandas()
     with connect(tables) as connection:

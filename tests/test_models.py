@@ -255,6 +255,12 @@ def test_planted_anomalies_rank_first_and_for_the_right_reason(spark):
     assert len(found) < 15
 
 
+def test_a_huge_return_is_scored_like_any_other_order(spark):
+    orders = [order(number, units_sold=number % 5 + 1) for number in range(200)]
+    warehouse = made_up.warehouse(spark, [*orders, order(999, units_sold=-(2**31))])
+    assert rows_of(anomalies.unusual_orders(warehouse).select("order_id")) == [(999,)]
+
+
 def test_anomalies_are_ranked_by_a_finite_score(spark, tables):
     unusual = anomalies.unusual_orders(open_warehouse(spark, tables))
     ranked = unusual.orderBy("sort_order").toPandas()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.dimensions import build_star_schema, number_members
 from tallymart.operators.feed import accepted_orders
 from tallymart.operators.joins import lookup
+from tallymart.operators.order_ids import with_ids_of
 from tallymart.operators.quantiles import exact_percentiles
 from tallymart.operators.ranking import number_rows, running_totals, top_k
 from tallymart.operators.series import date_spine
@@ -94,6 +95,13 @@ def test_gaps_are_found_across_word_and_block_edges(spark, as_if_large):
     assert_same_rows(id_gaps(literal_table(spark, zip(ids), "order_id bigint")), expected)
 
 
+def test_stored_rows_are_found_by_the_ids_of_a_batch(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    stored = literal_table(spark, zip(ids + ids), "order_id bigint")
+    batch = literal_table(spark, zip([*ids[::2], 0, 62, None]), "order_id bigint")
+    assert_same_rows(with_ids_of(stored, batch), zip(ids[::2] * 2))
+
+
 def test_a_date_spine_includes_both_ends_and_leap_days(spark):
     first, leap, last = date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)
     ranges = [(1, first, last), (2, leap, leap), (3, last, first), (4, None, last)]
