@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.draws import DEFAULT_SEED, poisson_distribution
 from tallymart.functions.money import margin_pct, ratio, rounded_ratio, total
 from tallymart.operators.ranking import with_sort_order
-from tallymart.operators.star import daily_cells, join_dimensions
+from tallymart.operators.star import join_dimensions, period_cells
 from tallymart.operators.totals import sums_of, total_by
 from tallymart.schemas import CATEGORY, CHANNEL, FILTER_COLUMNS, MONEY, PRODUCT, REGION, SEGMENT
 from tallymart.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def margin_driver_search(warehouse: Warehouse, k: int = 20) -> DataFrame:
 
     A null name stands for all members.
     """
-    finest = total_by(daily_cells(warehouse), *FILTER_COLUMNS)
+    finest = period_cells(warehouse)
     is_overall = (F.grouping_id() == 2 ** len(FILTER_COLUMNS) - 1).alias("is_overall")
     cube = finest.cube(*FILTER_COLUMNS).agg(*sums_of(finest), is_overall)
     overall = F.max(F.when(F.col("is_overall"), F.struct("net_revenue", "profit")))

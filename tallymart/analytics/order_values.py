@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import order_month
 from tallymart.functions.draws import DEFAULT_SEED, Draws
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.quantiles import exact_percentiles
@@ -39,7 +39,7 @@ def approximate_quantiles(
     cents = (F.col("net_revenue") * 100).cast("long")
     groups = (
         join_dimensions(warehouse.fact, warehouse, PRODUCT, DATE)
-        .groupBy("category_id", month_start("order_date").alias("month"))
+        .groupBy("category_id", order_month())
         .agg(
             F.count("*").alias("orders"),
             F.kll_sketch_agg_bigint(cents, _SKETCH_SIZE).alias("sketch"),

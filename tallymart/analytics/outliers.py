@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.analytics.trends import product_months
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import order_month
 from tallymart.functions.money import or_zero, ratio, total
 from tallymart.functions.zscores import squared_threshold
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.quantiles import exact_percentiles
 from tallymart.operators.ranking import with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
-from tallymart.operators.star import daily_cells
+from tallymart.operators.star import daily_cells, period_cells
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
@@ -46,8 +46,8 @@ def outlier_month_drivers(
     """For each outlier month, the region and category pairs that moved it most."""
     pair = ["region", "category"]
     cells = stage(
-        daily_cells(warehouse)
-        .groupBy(month_start("order_date").alias("month"), *pair)
+        period_cells(warehouse, order_month())
+        .groupBy("month", *pair)
         .agg(total("net_revenue").alias("revenue"))
     )
     # Distances from a mean are kept multiplied by the number of months, so that ties are exact.

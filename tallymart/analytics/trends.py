@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_label, month_start, quarter_label, year_label
+from tallymart.functions.dates import month_label, order_month, quarter_label, year_label
 from tallymart.functions.money import margin_pct, percent, ratio, rounded_ratio, total
 from tallymart.operators.series import fill_months
 from tallymart.operators.star import dimension_totals, join_dimensions
@@ -15,7 +15,7 @@ from tallymart.sources.warehouse import Warehouse
 def product_months(warehouse: Warehouse) -> DataFrame:
     """Totals per product and `month` with sales."""
     dated = join_dimensions(warehouse.fact, warehouse, DATE)
-    return total_by(dated, "product_id", month_start("order_date").alias("month"))
+    return total_by(dated, "product_id", order_month())
 
 
 def calendar_rollup(warehouse: Warehouse) -> DataFrame:
@@ -67,12 +67,9 @@ def rolling_daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def _category_months(warehouse: Warehouse) -> DataFrame:
-    months = (
-        dimension_totals(warehouse, DATE, CATEGORY)
-        .groupBy("category", month_start("order_date").alias("month"))
-        .agg(total("net_revenue").alias("revenue"))
-    )
-    return fill_months(months, ["category"], ["revenue"])
+    months = dimension_totals(warehouse, CATEGORY, per=[order_month()])
+    filled = fill_months(months, ["category"], ["net_revenue"])
+    return filled.withColumnRenamed("net_revenue", "revenue")
 
 
 def monthly_growth(warehouse: Warehouse) -> DataFrame:

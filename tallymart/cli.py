@@ -26,6 +26,8 @@ from tallymart.plans import (
 )
 from tallymart.schemas import FEED
 from tallymart.session import start_session
+from tallymart.sources import files
+from tallymart.sources.exports import read_lines
 from tallymart.sources.order_csv import read_headed_csv, read_orders_csv
 from tallymart.sources.publishing import Release, latest_release, publish_tables, require_release
 from tallymart.sources.tables import read_parquet
@@ -67,6 +69,8 @@ def _load(spark: SparkSession, source: str, warehouse: str, strict: bool, multi_
     elif strict or multi_line:
         batch = read_headed_csv(spark, source, multi_line)
         _show_warehouse(load.load_untrusted_orders(batch, warehouse))
+    elif not read_lines(spark.read, files.require(spark, source, "CSV input")).inputFiles():
+        raise FileNotFoundError(f"No CSV files in {source}; the warehouse is left as it is")
     else:
         _show(load.export_load_counts(load.load_exports(spark, source, warehouse)))
 

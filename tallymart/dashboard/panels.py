@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.dashboard.selections import match_selections
-from tallymart.functions.dates import month_label, month_start
+from tallymart.functions.dates import month_label, order_month
 from tallymart.functions.labels import count_label, dollar_label, percent_label
 from tallymart.functions.money import or_zero, ratio, rounded_ratio
 from tallymart.operators.joins import lookup
 from tallymart.operators.ranking import top_k, with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
-from tallymart.operators.star import daily_cells
+from tallymart.operators.star import daily_cells, period_cells
 from tallymart.operators.totals import sums_of, total_by
 from tallymart.schemas import FILTER_COLUMNS, PRODUCT
 from tallymart.sources.scratch import stage
@@ -96,7 +96,7 @@ def kpi_cards(selected: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def _months(selected: DataFrame) -> DataFrame:
-    months = total_by(selected, "slice_id", month_start("order_date").alias("month"))
+    months = total_by(selected, "slice_id", order_month())
     return fill_months(months, ["slice_id"], ["net_revenue", "profit", "orders"])
 
 
@@ -151,8 +151,7 @@ def preview(cells: DataFrame, warehouse: Warehouse, rows: int = PREVIEW_ROWS) ->
 
 def monthly_cube(warehouse: Warehouse) -> DataFrame:
     """Monthly totals for every subset of the four filters; a null name stands for all."""
-    month = month_start("order_date").alias("month")
-    finest = total_by(daily_cells(warehouse), month, *FILTER_COLUMNS)
+    finest = period_cells(warehouse, order_month())
     sizes = range(len(FILTER_COLUMNS) + 1)
     subsets = [["month", *subset] for n in sizes for subset in combinations(FILTER_COLUMNS, n)]
     return finest.groupingSets(subsets, "month", *FILTER_COLUMNS).agg(*sums_of(finest))

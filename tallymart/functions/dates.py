@@ -14,6 +14,11 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
+def order_month() -> Column:
+    """The column `month`: the first day of the month of `order_date`."""
+    return month_start("order_date").alias("month")
+
+
 def month_number(date: Column | str) -> Column:
     """A count that grows by one with each calendar month."""
     return F.year(date) * 12 + F.month(date)

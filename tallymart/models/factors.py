@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.constants import constant
-from tallymart.operators.star import daily_cells
+from tallymart.operators.star import period_cells
 from tallymart.operators.totals import total_by
 from tallymart.schemas import FILTER_COLUMNS
 from tallymart.sources.scratch import scratch_scope, stage
@@ -73,7 +73,7 @@ def revenue_factors(warehouse: Warehouse) -> DataFrame:
     Each dimension's factors have a geometric mean of 1 over the orders.
     """
     paid = warehouse.replacing(fact_sales=warehouse.fact.where(F.col("net_revenue") > 0))
-    finest = total_by(daily_cells(paid), *FILTER_COLUMNS, F.col("month_name").alias("month"))
+    finest = period_cells(paid, F.col("month_name").alias("month"))
     cells = stage(finest.select(*_DIMENSIONS, "orders", "net_revenue"))
     listed = cells.unpivot(["orders", "net_revenue"], _DIMENSIONS, "dimension", "member")
     totals = sorted(total_by(listed, "dimension", "member").take(MAX_MEMBERS + 1))

@@ -1,6 +1,6 @@
 """Reading the star schema: from the fact's ids back to dates and names."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,19 +67,27 @@ def sales_wide(warehouse: Warehouse) -> DataFrame:
     return labelled_orders(warehouse).select(*WIDE_COLUMNS)
 
 
-def dimension_totals(warehouse: Warehouse, *dimensions: Dimension, **also: Column) -> DataFrame:
+def dimension_totals(
+    warehouse: Warehouse,
+    *dimensions: Dimension,
+    per: Sequence[Column] | None = None,
+    **also: Column,
+) -> DataFrame:
     """Totals per combination of members, over the facts that match the given dimensions.
 
-    Facts are added up by their narrow ids, and only the totals are given dates and names.
+    Facts are added up by their narrow ids, and only the totals are given dates and names. `per`
+    stands in for `DATE` where single days aren't needed: facts must match the calendar, and are
+    grouped by these expressions over it.
     """
-    sales = warehouse.fact
+    sales, keys = warehouse.fact, [dimension.key for dimension in dimensions]
     if CATEGORY in dimensions and CATEGORY.key not in sales.columns:
-        if len(dimensions) == 1 and not also:
+        if len(dimensions) == 1 and per is None and not also:
             sales = total_by(sales, PRODUCT.key).join(warehouse[PRODUCT.table], PRODUCT.key)
         else:
             sales = join_dimensions(sales, warehouse, PRODUCT)
-    totals = total_by(sales, *(dimension.key for dimension in dimensions), **also)
-    return join_dimensions(totals, warehouse, *dimensions)
+    if per is not None:
+        sales, keys = join_dimensions(sales, warehouse, DATE), [*per, *keys]
+    return join_dimensions(total_by(sales, *keys, **also), warehouse, *dimensions)
 
 
 def daily_cells(warehouse: Warehouse, **also: Column) -> DataFrame:
@@ -90,6 +98,11 @@ def daily_cells(warehouse: Warehouse, **also: Column) -> DataFrame:
     return dimension_totals(warehouse, *CELL_DIMENSIONS, **also)
 
 
+def period_cells(warehouse: Warehouse, *periods: Column, **also: Column) -> DataFrame:
+    """Like `daily_cells`, per longer period, or without any, over all time."""
+    return dimension_totals(warehouse, *NAMED_DIMENSIONS, per=periods, **also)
+
+
 def summarised(warehouse: Warehouse, *dimensions: Dimension) -> Warehouse:
     """The warehouse with its facts added up by the given dimensions, in one pass.
 

@@ -61,7 +61,8 @@ def merge_feed(feed: DataFrame, root: str) -> Release:
     """Merge each order's latest version in the feed into the warehouse published at `root`.
 
     Rows holding a null go to `quarantine`, and `changed_orders` records what this merge did.
-    Merging the same feed again leaves all seven warehouse tables untouched.
+    Merging the same feed again leaves all seven warehouse tables untouched. Facts don't keep their
+    `feed_seq`, so successive feeds must be merged oldest first.
     """
     spark = feed.sparkSession
     require_release(spark, root, "warehouse")

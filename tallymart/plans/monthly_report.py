@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import order_month
 from tallymart.operators.star import join_dimensions
 from tallymart.operators.totals import total_by
 from tallymart.plans import order_book
@@ -22,8 +22,7 @@ REPORT = "monthly_report"
 
 
 def _entries(orders: DataFrame, *also: str) -> DataFrame:
-    month = month_start("order_date").alias("month")
-    return orders.select("order_id", month, "net_revenue", "profit", *also)
+    return orders.select("order_id", order_month(), "net_revenue", "profit", *also)
 
 
 def create_report(warehouse: Warehouse, root: str) -> Release:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import order_month
 from tallymart.functions.money import or_zero
 from tallymart.operators.order_ids import id_runs
 from tallymart.operators.star import join_dimensions
@@ -53,7 +53,7 @@ def discount_compliance(
     )
     above = F.col("excess") > 0
     cost = F.sum(F.when(above, F.col("gross_revenue") * F.col("excess")))
-    return orders.groupBy("channel", month_start("order_date").alias("month")).agg(
+    return orders.groupBy("channel", order_month()).agg(
         F.count("*").alias("orders"),
         F.count_if(F.col("discount_pct") < F.col("low")).alias("below_band"),
         F.count_if(above).alias("above_band"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import month_start, order_month
 from tallymart.functions.money import or_zero, total_or_zero
 from tallymart.operators.order_ids import with_ids_of
 from tallymart.operators.star import CELL_DIMENSIONS, join_dimensions
@@ -39,7 +39,7 @@ def reconcile(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def restated_months(feed: DataFrame) -> DataFrame:
     """Each month's orders and revenue as they stood when it closed, and as they stand now."""
-    version = F.struct("feed_seq", month_start("order_date").alias("month"), "net_revenue")
+    version = F.struct("feed_seq", order_month(), "net_revenue")
     # Only the last version received in a month can be current at a close. That leaves an order at
     # most one row per calendar month, however often it was sent.
     monthly = (

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
+from tallymart.functions.dates import order_month
 from tallymart.functions.money import margin_pct
 from tallymart.operators.series import fill_months
-from tallymart.operators.star import CELL_DIMENSIONS, daily_cells, dimension_totals, summarised
+from tallymart.operators.star import CELL_DIMENSIONS, dimension_totals, period_cells, summarised
 from tallymart.operators.totals import stack, total_by
 from tallymart.reports.standard import average_daily_revenue
-from tallymart.schemas import CATEGORY, DATE, REGION
+from tallymart.schemas import CATEGORY, REGION
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
@@ -30,12 +30,11 @@ def chart_series(warehouse: Warehouse) -> DataFrame:
     those that match all six, and fills months without sales with zeros.
     """
     summary = summarised(warehouse, *CELL_DIMENSIONS)
-    month = month_start("order_date").alias("month")
-    months = total_by(dimension_totals(summary, DATE), month)
+    months = dimension_totals(summary, per=[order_month()])
     regions = dimension_totals(summary, REGION)
     categories = dimension_totals(summary, CATEGORY)
     seasons = average_daily_revenue(summary, "month_name")
-    shown = stage(total_by(daily_cells(summary), month, "region", "category"))
+    shown = stage(period_cells(summary, order_month()))
     trend = fill_months(total_by(shown, "month"), [], ["net_revenue", "profit"])
 
     revenue = {"value": "net_revenue"}

@@ -14,7 +14,7 @@ partitions that a job doesn't touch are not copied. Nothing is overwritten or de
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -71,15 +71,16 @@ class Release:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.load(folders, **table["storage"]).select(*schema.names)
 
-    def superseded_folders(self) -> list[str]:
+    def superseded_folders(self) -> Iterator[str]:
         """Folders of earlier releases that this one doesn't use, for a retention job to remove."""
-        used = {f"{name}/{f.split('/')[0]}" for name in self.tables for f in self._listed(name)}
-        return [
-            f"{self.root}/{name}/{version}"
-            for name in files.names(self.spark, f"{self.root}/*")
-            for version in files.names(self.spark, f"{self.root}/{name}/version=*")
-            if int(re.split("[=-]", version)[1]) <= self.number and f"{name}/{version}" not in used
-        ]
+        for name in files.names(self.spark, f"{self.root}/*"):
+            used = set(self.folders(name))
+            for version in files.names(self.spark, f"{self.root}/{name}/version=*"):
+                path = f"{self.root}/{name}/{version}"
+                if path in used or int(re.split("[=-]", version)[1]) > self.number:
+                    continue
+                parts = {f"{path}/{part}" for part in files.names(self.spark, f"{path}/*=*")}
+                yield from sorted(parts - used) if parts & used else [path]
 
 
 def latest_release(spark: SparkSession, root: str) -> Release | None:

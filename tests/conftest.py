@@ -7,6 +7,9 @@ import pytest
 from tallymart.session import start_session
 from tests import made_up
 
+# The tests' jobs are over before the optimising compiler would pay off.
+_SHORT_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests' jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": _SHORT_JOBS_JVM,
             "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -48,6 +48,7 @@ def test_keeping_a_warehouse_current(spark, run, awkward_tables, tmp_path):
 
 def test_failures_are_reported_without_a_traceback(run, tmp_path, root):
     assert f"No warehouse at {root}" in run("report", root, tmp_path / "reports", status=1)
+    assert "No CSV files" in run("load", tmp_path, root, status=1)
     # A made-up export with a date that doesn't exist.
     (tmp_path / "orders.csv").write_text(f"{HEADER}\n{record(1, order_date='2023-02-29')}\n")
     refusal = run("load", tmp_path / "orders.csv", root, "--strict", status=1)

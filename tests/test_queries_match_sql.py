@@ -41,7 +41,7 @@ def comparisons(spark, request):
         for test in request.session.items
         if test.originalname == test_query_matches_sql.__name__
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     folder = request.getfixturevalue
     yield {
         (name, tables): pool.submit(compare, spark.newSession(), name, folder(tables))

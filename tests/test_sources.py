@@ -30,7 +30,7 @@ def test_a_draft_is_invisible_until_it_is_published(spark, root):
     latest = require_release(spark, root)
     assert [latest.read("a").count(), latest.read("b").count()] == [10, 2]
     assert first.read("a").count() == 1
-    assert latest.superseded_folders() == first.folders("a")
+    assert list(latest.superseded_folders()) == first.folders("a")
 
 
 def test_the_slower_of_two_writers_is_refused(spark, root):
@@ -44,10 +44,11 @@ def test_the_slower_of_two_writers_is_refused(spark, root):
 def test_replacing_partitions_leaves_the_others_in_place(spark, root):
     draft = Draft(spark, root)
     draft.write("t", spark.range(3).selectExpr("id AS part", "'old' AS age"), "part")
-    kept = draft.folders("t", [0])
+    kept, replaced = draft.folders("t", [0]), draft.folders("t", [1, 2])
     new = spark.range(1, 2).selectExpr("id AS part", "'new' AS age")
     draft.replace_partitions("t", new, "part", [1, 2])
     assert draft.folders("t", [0]) == kept
+    assert list(draft.superseded_folders()) == replaced
     assert_same_rows(draft.publish().read("t"), [(0, "old"), (1, "new")])
 
 
