@@ -37,7 +37,13 @@ def with_definitions(sql: str) -> str:
     return _ROUNDED_RATIO.sub(_WHOLE_NUMBER_RATIO, f"WITH {listing}\nSELECT * FROM result")
 
 
+def statement(name: str) -> str | None:
+    """The complete statement of a name, from whichever package has one."""
+    for path in _LIBRARY.glob(f"*/sql/{name}.sql"):
+        return with_definitions(path.read_text(encoding="utf-8"))
+    return None
+
+
 def sql_for(query: Callable) -> str | None:
     """The complete statement for a function of a `queries` module, if SQL can state its result."""
-    path = _LIBRARY / query.__module__.split(".")[1] / "sql" / f"{query.__name__}.sql"
-    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
+    return statement(query.__name__)

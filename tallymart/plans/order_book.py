@@ -36,7 +36,10 @@ def _with_block(orders: DataFrame) -> DataFrame:
 
 
 def _lay_out(orders: DataFrame) -> DataFrame:
-    return _with_block(orders).hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, "order_id")
+    """Few files per block, but with a busy block shared among several tasks."""
+    laned = _with_block(orders).withColumn("_lane", F.pmod(F.shiftright("order_id", 14), F.lit(8)))
+    spread = laned.hint("rebalance", _BLOCK, "_lane").drop("_lane")
+    return spread.sortWithinPartitions(_BLOCK, "order_id")
 
 
 def open_book(draft: Draft, orders: DataFrame) -> None:

@@ -7,6 +7,7 @@ from tallymart.operators import series
 from tallymart.policy import RETAILER_POLICY
 from tallymart.sources.scratch import scratch_folder
 from tallymart.sources.tables import read_table
+from tallymart.sources.warehouse import open_warehouse
 from tallymart.synthesis import columns, transactions
 
 _DRAWS = Draws("draft_id")
@@ -63,3 +64,9 @@ def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three years of synthetic orders for the catalogue, written as CSV and read back."""
     output = scratch_folder(spark, "generated")
     return transactions.publish_generated_orders(_catalog(spark, tables_dir), output)
+
+
+def generate_matching_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic orders for the catalogue, as many on each day as the warehouse has."""
+    warehouse = open_warehouse(spark, tables_dir)
+    return transactions.generate_matching_orders(warehouse, _catalog(spark, tables_dir))

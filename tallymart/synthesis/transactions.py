@@ -9,13 +9,41 @@ from pyspark.sql import functions as F
 from tallymart.functions.draws import DEFAULT_SEED, Draws
 from tallymart.operators.orders import FIRST_ORDER_ID, derive_measures
 from tallymart.operators.ranking import running_totals
-from tallymart.schemas import ORDER_COLUMNS
+from tallymart.operators.star import dimension_totals
+from tallymart.operators.totals import total_by
+from tallymart.schemas import DATE, ORDER_COLUMNS
 from tallymart.sources.order_csv import read_orders_csv, write_orders_csv
+from tallymart.sources.scratch import stage
+from tallymart.sources.warehouse import Warehouse
 from tallymart.synthesis import columns, defaults
 
 log = logging.getLogger(__name__)
 
 _ORDERS_PER_TASK = 1_000_000
+_ORDERS_PER_SHOP = 10_000
+
+
+def _fill_days(days: DataFrame, catalog: DataFrame, seed: int, expected_orders: int) -> DataFrame:
+    """Make `volume` orders for each row of `days`, which `order_date` and `shop` identify."""
+    place = ["order_date", "shop"]
+    # A row is a few bytes until it is expanded, so the tasks are sized by the orders to come.
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    tasks = max(expected_orders // _ORDERS_PER_TASK, cores)
+    days = running_totals(days, place, through=F.col("volume")).repartition(tasks, *place)
+    next_id = F.col("through") + FIRST_ORDER_ID
+    ids = F.explode(F.sequence(next_id - F.col("volume"), next_id - 1))
+
+    draws = Draws("order_id", seed)
+    return (
+        days.select(ids.alias("order_id"), "order_date")
+        .transform(columns.assign_weighted, draws)
+        .transform(columns.assign_category, catalog, draws)
+        .transform(columns.attach_catalog, catalog, draws)
+        .transform(columns.synthesize_numeric_columns, draws)
+        .transform(columns.apply_discount_policy, defaults.DEMO_POLICY, draws)
+        .transform(derive_measures)
+        .select(*ORDER_COLUMNS)
+    )
 
 
 def generate_orders(
@@ -32,32 +60,30 @@ def generate_orders(
     """
     if volume < 1:
         raise ValueError(f"volume must be at least 1, not {volume}")
-    spark = catalog.sparkSession
     shop_days = max((end - start).days + 1, 0) * volume
     days = (
-        spark.range(shop_days)
+        catalog.sparkSession.range(shop_days)
         .withColumn("order_date", F.date_add(F.lit(start), F.expr(f"int(id div {volume})")))
+        .withColumn("shop", F.col("id") % volume)
         .withColumn("volume", columns.seasonal_volume(Draws("id", seed)))
     )
-    # A shop's day is a few bytes until it is expanded, so the tasks are sized by its orders.
-    tasks = max(
-        shop_days * defaults.MEAN_VOLUME // _ORDERS_PER_TASK, spark.sparkContext.defaultParallelism
-    )
-    days = running_totals(days, ["id"], through=F.col("volume")).repartition(tasks, "id")
-    next_id = F.col("through") + FIRST_ORDER_ID
-    ids = F.explode(F.sequence(next_id - F.col("volume"), next_id - 1))
+    return _fill_days(days, catalog, seed, shop_days * defaults.MEAN_VOLUME)
 
-    draws = Draws("order_id", seed)
-    return (
-        days.select(ids.alias("order_id"), "order_date")
-        .transform(columns.assign_weighted, draws)
-        .transform(columns.assign_category, catalog, draws)
-        .transform(columns.attach_catalog, catalog, draws)
-        .transform(columns.synthesize_numeric_columns, draws)
-        .transform(columns.apply_discount_policy, defaults.DEMO_POLICY, draws)
-        .transform(derive_measures)
-        .select(*ORDER_COLUMNS)
-    )
+
+def generate_matching_orders(
+    warehouse: Warehouse, catalog: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """As many synthetic orders on each day as the warehouse has real ones.
+
+    This gives a load test the size and the peaks of production, without any real order.
+    """
+    real = stage(dimension_totals(warehouse, DATE).select("order_date", "orders"))
+    # A peak day is cut into shops, so that many tasks can share it.
+    shops = F.sequence(F.lit(0), F.expr(f"(orders - 1) div {_ORDERS_PER_SHOP}"))
+    left = F.col("orders") - F.col("shop") * _ORDERS_PER_SHOP
+    days = real.withColumn("shop", F.explode(shops))
+    days = days.withColumn("volume", F.least(left, F.lit(_ORDERS_PER_SHOP)))
+    return _fill_days(days, catalog, seed, total_by(real).first()["orders"])
 
 
 def publish_generated_orders(catalog: DataFrame, root: str, **settings) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallymart.cross_check import statement
 from tallymart.schemas import SCHEMAS
 
 
@@ -21,6 +22,12 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(tables_dir: str, name: str) -> list[tuple]:
+    """The sorted rows that DuckDB gives for one of the library's statements."""
+    with connect(tables_dir) as connection:
+        return sorted(connection.execute(statement(name)).fetchall())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples, in the frame's order."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -34,6 +34,7 @@ def test_keeping_a_warehouse_current(spark, run, awkward_tables, tmp_path):
     feed, selections = table_path(awkward_tables, FEED), table_path(awkward_tables, "saved_slices")
     warehouse, landing, live = tmp_path / "warehouse", tmp_path / "landing", tmp_path / "live"
     run("adopt", awkward_tables, warehouse)
+    assert "2099-12-01" in run("monthly", warehouse, feed, tmp_path / "monthly")
     assert "inserted" in run("merge", feed, warehouse)
     assert "fact_sales/version=1-" in run("superseded", warehouse)
     assert "preview: " in run("dashboard", warehouse, selections, tmp_path / "dashboard")

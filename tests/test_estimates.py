@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 
 from tallymart.analytics import margins, order_values, queries, sketches
-from tallymart.cross_check import with_definitions
 from tallymart.sources.warehouse import open_warehouse
 from tests import made_up
-from tests.comparing import connect, rows_of
+from tests.comparing import connect, rows_of, sql_rows
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables"])
@@ -19,21 +18,8 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def exactly(tables_dir: str, sql: str) -> list[tuple]:
-    with connect(tables_dir) as connection:
-        return connection.execute(with_definitions(sql)).fetchall()
-
-
 def test_distinct_counts_are_within_five_percent(spark, tables):
-    truth = exactly(
-        tables,
-        """SELECT period, count(*), count(DISTINCT order_id),
-                  count(DISTINCT (category, product_name)) FILTER (category || product_name NOTNULL)
-           FROM sales_transactions,
-                unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) t(period)
-           WHERE order_date IS NOT NULL
-           GROUP BY 1 ORDER BY 1""",
-    )
+    truth = sql_rows(tables, "exact_distinct_counts")
     got = sorted(rows_of(queries.approx_distinct_counts(spark, tables).drop("level")))
     assert [row[:2] for row in got] == [row[:2] for row in truth]
     assert [row[2:] for row in got] == [pytest.approx(row[2:], rel=0.05, abs=2) for row in truth]
@@ -49,8 +35,7 @@ def assert_frequent(reported: list[tuple], counts: Counter) -> None:
 
 
 def test_frequent_products_are_all_found(spark, tables):
-    products = exactly(tables, "SELECT category, product_name FROM sales_transactions")
-    counts = Counter(product for product in products if None not in product)
+    counts = Counter({row[:2]: row[2] for row in sql_rows(tables, "exact_product_counts")})
     assert_frequent(rows_of(queries.approx_frequent_products(spark, tables)), counts)
 
 
@@ -62,10 +47,7 @@ def test_frequent_products_stand_out_from_more_names_than_a_sketch_holds(spark):
 
 
 def test_approximate_quantiles_are_values_near_their_rank(spark, tables):
-    groups = exactly(
-        tables, "SELECT category, month_start, list(net_revenue) FROM category_facts GROUP BY ALL"
-    )
-    values = {(category, month): sorted(amounts) for category, month, amounts in groups}
+    values = {row[:2]: row[2] for row in sql_rows(tables, "sorted_order_values")}
     got = rows_of(queries.approx_order_value_quantiles(spark, tables))
     keys = [(*group, percent) for group in values for percent in (50, 90, 99)]
     assert sorted(row[:3] for row in got) == sorted(keys)
@@ -98,16 +80,7 @@ def test_a_stratified_sample_has_exact_sizes_and_unbiased_totals(spark, tables):
 
 
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, tables):
-    truth = exactly(
-        tables,
-        """SELECT region_name, category_name, count(*), 100 * any_value(m),
-                  100 * sqrt(sum((profit - m * net_revenue) ^ 2)) / sum(net_revenue)
-           FROM (SELECT *, sum(profit) OVER w / sum(net_revenue) OVER w AS m
-                 FROM fact_sales NATURAL JOIN dim_region
-                      NATURAL JOIN dim_product NATURAL JOIN dim_category
-                 WHERE net_revenue > 0 WINDOW w AS (PARTITION BY region_id, category_id))
-           GROUP BY 1, 2 HAVING count(*) >= 30 ORDER BY 1, 2""",
-    )
+    truth = sql_rows(tables, "margin_standard_errors")
     got = sorted(rows_of(queries.margin_confidence_intervals(spark, tables)))
     assert got and [row[:4] for row in got] == [pytest.approx(row[:4]) for row in truth]
     for (*_, low, high), (*_, orders, margin, error) in zip(got, truth):

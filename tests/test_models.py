@@ -16,7 +16,7 @@ from tallymart.models import anomalies, clusters, factors, forecast, losses, seg
 from tallymart.sources.tables import read_feed
 from tallymart.sources.warehouse import open_warehouse
 from tests import made_up
-from tests.comparing import assert_same_rows, connect, rows_of
+from tests.comparing import assert_same_rows, connect, rows_of, sql_rows
 from tests.made_up import order, priced
 
 
@@ -158,16 +158,7 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_days(spark, lar
 def test_the_forecast_covers_every_category_and_test_day(spark, tables):
     result = forecast.backtest_daily_revenue(open_warehouse(spark, tables))
     assert np.isfinite(result.toPandas()["forecast"]).all()
-    sql = """
-        SELECT category, start + step::INT AS day,
-               coalesce(sum(net_revenue) FILTER (order_date = start + step::INT), 0),
-               coalesce(sum(net_revenue) FILTER (start - order_date BETWEEN 1 AND 364), 0) / 364
-        FROM category_facts, range(91) t(step),
-             (SELECT max(order_date) - 90 AS start FROM category_facts)
-        GROUP BY 1, 2 HAVING bool_or(order_date < start)"""
-    with connect(tables) as connection:
-        expected = connection.execute(with_definitions(sql)).fetchall()
-    assert_same_rows(result.drop("forecast"), expected)
+    assert_same_rows(result.drop("forecast"), sql_rows(tables, "forecast_actuals"))
 
 
 def test_the_forecast_learns_growth_weekdays_and_holidays(spark):

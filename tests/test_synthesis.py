@@ -13,7 +13,7 @@ from tallymart.functions.draws import Draws
 from tallymart.policy import RETAILER_POLICY
 from tallymart.quality.audits import broken_measures
 from tallymart.sources.tables import read_table
-from tallymart.synthesis import columns, defaults, queries
+from tallymart.synthesis import columns, defaults, queries, transactions
 from tallymart.synthesis.transactions import generate_orders
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -160,3 +160,11 @@ def test_generation_depends_on_its_arguments_alone(spark, configure):
     assert_same_rows(generate_orders(catalog, **week), first)
     assert not set(rows_of(generate_orders(catalog, **week, seed=7))) & set(first)
     assert generate_orders(catalog, week["end"], week["start"]).isEmpty()
+
+
+def test_matching_orders_follow_the_warehouses_days(spark, monkeypatch):
+    monkeypatch.setattr(transactions, "_ORDERS_PER_SHOP", 3)
+    days = [date(2024, 2, 29)] * 7 + [date(2024, 3, 1)] * 3 + [date(2025, 1, 1)]
+    warehouse = made_up.warehouse(spark, [made_up.order(i, day) for i, day in enumerate(days)])
+    generated = transactions.generate_matching_orders(warehouse, defaults.demo_catalog(spark))
+    assert_same_rows(generated.dropna()["order_id", "order_date"], enumerate(days, 100000))
