@@ -39,6 +39,12 @@ def selected_cells(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     return match_selections(dashboard_cells(warehouse), selections)
 
 
+def outermost_cells(warehouse: Warehouse) -> DataFrame:
+    """Each combination of members on its first and last day: all that the filters need to know."""
+    cells = period_cells(warehouse, days=F.array(F.min("order_date"), F.max("order_date")))
+    return cells.select(*FILTER_COLUMNS, F.explode("days").alias("order_date"))
+
+
 def date_bounds(orders: DataFrame) -> DataFrame:
     """The first and last order date, which are the default date range."""
     return orders.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))

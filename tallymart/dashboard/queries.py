@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.dashboard import panels, selections
-from tallymart.operators.star import daily_cells, labelled_orders, sales_wide
+from tallymart.operators.star import sales_wide
 from tallymart.schemas import FILTER_COLUMNS
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import open_warehouse
@@ -23,12 +23,12 @@ def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first and last date that the dashboard can show."""
-    return panels.date_bounds(labelled_orders(open_warehouse(spark, tables_dir)))
+    return panels.date_bounds(panels.outermost_cells(open_warehouse(spark, tables_dir)))
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The choices that the dashboard's filters offer."""
-    return panels.filter_options(daily_cells(open_warehouse(spark, tables_dir)))
+    return panels.filter_options(panels.outermost_cells(open_warehouse(spark, tables_dir)))
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,37 +46,46 @@ def _rescale(days: DataFrame, *keys: Column | str, prior_days: int = _PRIOR_DAYS
     return days.withColumn("expected", F.col("expected") * factor)
 
 
-def _business_days(history: DataFrame, last_day: date) -> DataFrame:
-    """Every `day` from the first sale on: its `expected` revenue, and whether it `teaches`."""
+def _observed_days(history: DataFrame, last_day: date) -> DataFrame:
+    """Every `day` from the first sale on, with the `observed` revenue of all categories.
+
+    It is null during a shutdown and after the last sale.
+    """
     following = F.lead("day").over(Window.orderBy("day"))
     trading_days = history.groupBy("day").agg(total("actual").alias("sold"))
-    spans = trading_days.select(
+    until_next_sale = trading_days.select(
         "sold",
         F.col("day").alias("start_date"),
         F.coalesce(F.date_sub(following, 1), F.lit(last_day)).alias("end_date"),
+        (F.datediff(following, "day") - 1 <= _LONGEST_LULL).alias("is_lull"),
     )
-    sold = F.when(F.col("day_number") == 1, _demand("sold"))
-    is_short = F.datediff("end_date", "start_date") <= _LONGEST_LULL
-    is_lull = is_short & (F.col("end_date") < last_day)
-    observed = sold.when(is_lull, 0.0)
-    days = date_spine(spans).select("day", observed.alias("observed"))
+    observed = F.when(F.col("day_number") == 1, _demand("sold")).when(F.col("is_lull"), 0.0)
+    return date_spine(until_next_sale).select("day", observed.alias("observed"))
 
-    every_year = _among(F.month("day"), F.dayofmonth("day"))
-    never_sold = F.max("observed").over(every_year) == 0
-    holiday = never_sold & (F.count("observed").over(every_year) >= 2)
 
-    # Growth is the slope of log revenue among days of the same month and weekday.
+def _with_growth(days: DataFrame, last_day: date) -> DataFrame:
+    """Add `growth`, from the slope of log revenue among days of the same month and weekday."""
     years, log_revenue = F.datediff("day", F.lit(last_day)) / 365.25, F.log("observed")
     time = F.when(log_revenue.isNotNull(), years)
-    apart = time - F.avg(time).over(_among(F.month("day"), F.weekday("day")))
-    days = days.withColumns({"holiday": holiday, "apart": apart})
-    rise, run = F.sum(F.col("apart") * log_revenue), F.sum(F.col("apart") ** 2)
-    growth = F.coalesce(rise.over(_among()) / (run.over(_among()) + _PRIOR_DAYS), F.lit(0.0))
+    like_days = _among(F.month("day"), F.weekday("day"))
+    days = days.withColumn("apart", time - F.avg(time).over(like_days))
+    rise = F.sum(F.col("apart") * log_revenue).over(_among())
+    run = F.sum(F.col("apart") ** 2).over(_among())
+    slope = F.coalesce(rise / (run + _PRIOR_DAYS), F.lit(0.0))
+    return days.withColumn("growth", F.exp(slope * years))
+
+
+def _business_days(history: DataFrame, last_day: date) -> DataFrame:
+    """Every `day` from the first sale on: its `expected` revenue, and whether it `teaches`."""
+    every_year = _among(F.month("day"), F.dayofmonth("day"))
+    never_sold = F.max("observed").over(every_year) == 0
+    is_holiday = never_sold & (F.count("observed").over(every_year) >= 2)
 
-    trend = F.when(F.col("holiday"), 0.0).otherwise(F.exp(growth * years))
-    days = days.withColumn("expected", trend)
+    days = _with_growth(_observed_days(history, last_day), last_day)
+    days = days.withColumn("expected", F.when(is_holiday, 0.0).otherwise(F.col("growth")))
     days = _rescale(days, prior_days=0)
-    days = _rescale(_rescale(days, F.month("day")), F.weekday("day"))
+    days = _rescale(days, F.month("day"))
+    days = _rescale(days, F.weekday("day"))
     return days.select("day", "expected", F.isnotnull("observed").alias("teaches"))
 
 
@@ -98,14 +107,14 @@ def backtest_daily_revenue(warehouse: Warehouse, test_days: int = TEST_DAYS) ->
         F.lit(last_day).alias("end_date"),
         ratio(last_year, F.lit(BASELINE_DAYS)).alias("baseline"),
     )
-    teaches = F.col("teaches") & (F.col("day") < first_test_day)
     days = (
         date_spine(categories)
         .join(_business_days(history, last_day), "day")
         .join(daily, ["category", "day"], "left")
-        .withColumn("observed", F.when(teaches, _demand("actual")))
+        .withColumn("observed", F.when(F.col("teaches"), _demand("actual")))
     )
-    days = _rescale(_rescale(days, "category", prior_days=0), "category", F.month("day"))
+    days = _rescale(days, "category", prior_days=0)
+    days = _rescale(days, "category", F.month("day"))
     return days.where(F.col("day") >= first_test_day).select(
         "category",
         F.col("day").alias("order_date"),

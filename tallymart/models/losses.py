@@ -29,6 +29,7 @@ _SUMS = ("n", "points", "squares")
 
 
 def _blend(evidence: Column, count: Column, prior: Column | float) -> Column:
+    """The mean `evidence` per order, drawn towards `prior` while the `count` is small."""
     return (evidence + prior * _PRIOR_ORDERS) / (count + _PRIOR_ORDERS)
 
 
@@ -66,6 +67,7 @@ def score_latest_year(warehouse: Warehouse) -> DataFrame:
     sales = sales.withColumn("year", F.year("order_date"))
 
     break_even = F.col("discount_pct") + ratio("profit", "gross_revenue")
+    # Clamping keeps one mistyped amount from moving a whole product.
     clamped = F.greatest(F.least(break_even, F.lit(1.0)), F.lit(-0.1))
     points = F.when(F.col("gross_revenue") > 0, F.rint(clamped * _POINTS).cast("long"))
     yearly = sales.groupBy("product_id", "year").agg(

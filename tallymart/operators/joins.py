@@ -7,7 +7,7 @@ data, such as the products.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.sources.scratch import stage
@@ -33,13 +33,13 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else stage(table)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold a large share of the rows.
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the keys that hold a large share of the rows.
 
     The shares are estimated from a sample. They only decide how a join is spread over tasks,
     never what it returns.
     """
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+    probe = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
     largest = counts.take(round(1 / HOT_SHARE) + 1)
     return [row["key"] for row in largest[1:] if row["count"] >= HOT_SHARE * largest[0]["count"]]
@@ -61,12 +61,14 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows if like is None else like, keys)
+    # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_hashes(rows if like is None else like, key_hash)
     if not hot:
         return rows.join(table, keys, how)
 
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, _MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = key_hash.isin(hot)
     # Salting by input partition also spreads exact copies, and a retried task repeats it exactly.
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     table_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -8,7 +8,8 @@ folders each table now consists of. Readers follow the newest manifest:
     <root>/fact_sales/version=2-51be07aa/order_year=2024/...
 
 A job that stops early has published nothing, a reader is never left with half a table, and
-partitions that a job doesn't touch are not copied. Nothing is overwritten or deleted.
+partitions that a job doesn't touch are not copied. Nothing is overwritten or deleted. Partition
+columns must be whole numbers or dates.
 """
 
 import json
@@ -106,29 +107,34 @@ class Draft(Release):
     def __init__(self, spark: SparkSession, root: str, empty: bool = False):
         base = latest_release(spark, root) or Release(spark, root)
         super().__init__(spark, root, base.number + 1, {} if empty else base.tables, base.notes)
+        self._earlier_tables = set(base.tables)
 
-    def write(self, name: str, frame: DataFrame, partition_by: str | None = None, **storage):
+    def write(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, **storage
+    ) -> None:
         """Replace a table. `storage` holds a format and its options; the default is Parquet."""
         self._add(name, frame, partition_by, [], storage)
 
-    def write_all(self, tables: Mapping[str, DataFrame], **storage):
+    def write_all(self, tables: Mapping[str, DataFrame], **storage) -> None:
         """Replace several tables, writing them side by side."""
         writes = [partial(self.write, name, frame, **storage) for name, frame in tables.items()]
         run_together(self.spark, writes)
 
-    def append(self, name: str, frame: DataFrame, partition_by: str | None = None):
+    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a Parquet table."""
         self.replace_partitions(name, frame, partition_by, [])
 
     def replace_partitions(
         self, name: str, frame: DataFrame, partition_by: str | None, partitions: Collection
-    ):
+    ) -> None:
         """Drop the given partitions of a Parquet table and add the rows of `frame`."""
         dropped = set(map(str, partitions))
         kept = [folder for folder in self._listed(name) if _partition_of(folder) not in dropped]
         self._add(name, frame, partition_by, kept, {})
 
-    def _add(self, name, frame, partition_by, kept, storage):
+    def _add(
+        self, name: str, frame: DataFrame, partition_by: str | None, kept: list[str], storage: dict
+    ) -> None:
         storage = {"format": "parquet", **storage}
         version = f"version={self.number}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
@@ -141,7 +147,13 @@ class Draft(Release):
         self.tables[name] = {"schema": schema, "storage": storage, "folders": kept + written}
 
     def publish(self, **notes) -> Release:
-        """Show every change to readers at once. Fails if another job has published meanwhile."""
+        """Show every change to readers at once.
+
+        Fails if another job has published meanwhile, or if `root` holds another job's tables.
+        """
+        if self._earlier_tables and self._earlier_tables.isdisjoint(self.tables):
+            held = ", ".join(sorted(self._earlier_tables))
+            raise FileExistsError(f"{self.root} already holds other output: {held}")
         manifest = {"number": self.number, "tables": dict(self.tables), "notes": notes}
         files.create_text(self.spark, _manifest_path(self.root, self.number), json.dumps(manifest))
         return Release(self.spark, self.root, **manifest)

@@ -5,9 +5,11 @@ gives the same result on any cluster.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallymart.functions.draws import Draws
 from tallymart.functions.money import ratio
@@ -19,6 +21,12 @@ from tallymart.synthesis import defaults
 _SLOTS = 256
 
 
+def _rounded(drawn: Column, kind: DecimalType) -> Column:
+    """A drawn double as a decimal. A direct cast goes through text, which is slower."""
+    steps = F.rint(drawn * 10**kind.scale).try_cast("long")
+    return (steps * Decimal(1).scaleb(-kind.scale)).try_cast(kind)
+
+
 def seasonal_volume(
     draws: Draws, month_weights: Sequence[float] = defaults.MONTH_WEIGHTS
 ) -> Column:
@@ -85,24 +93,23 @@ def synthesize_numeric_columns(rows: DataFrame, draws: Draws) -> DataFrame:
         draws.chance("bulk", defaults.BULK_SHARE),
         draws.integer("bulk multiplier", *defaults.BULK_MULTIPLIER),
     )
-    base = F.col("base_price")
-    price = draws.normal("price", base, base * defaults.PRICE_DEVIATION)
-    return rows.withColumns(
-        {
-            "units_sold": draws.integer("units", *defaults.UNITS) * bulk.otherwise(1),
-            "unit_price": F.when(price < defaults.MIN_PRICE, defaults.MIN_PRICE)
-            .otherwise(price)
-            .try_cast(MONEY),
-            "cost_ratio": draws.normal("cost", F.col("cost_ratio"), defaults.COST_RATIO_DEVIATION),
-        }
-    )
+    base, price = F.col("base_price").cast("double"), F.col("unit_price")
+    lowest = F.lit(defaults.MIN_PRICE).cast(MONEY)
+    drawn = {
+        "units_sold": draws.integer("units", *defaults.UNITS) * bulk.otherwise(1),
+        "unit_price": _rounded(base * draws.normal("price", 1, defaults.PRICE_DEVIATION), MONEY),
+        "cost_ratio": draws.normal("cost", F.col("cost_ratio"), defaults.COST_RATIO_DEVIATION),
+    }
+    raised = F.when(price < lowest, lowest).otherwise(price)
+    return rows.withColumns(drawn).withColumn("unit_price", raised)
 
 
 def apply_discount_policy(rows: DataFrame, policy: DiscountPolicy, draws: Draws) -> DataFrame:
     """Draw `base_discount` from the channel's band, and `discount_pct` with any holiday extra."""
+    low, high = (end.cast("double") for end in policy.band())
     base = F.col("base_discount")
     gets_extra = policy.in_holidays() & draws.chance("holiday", policy.holiday_share)
-    raised = (base + draws.uniform("holiday extra", *policy.holiday_extra)).cast(RATE)
+    raised = _rounded(base + draws.uniform("holiday extra", *policy.holiday_extra), RATE)
     discount = F.when(gets_extra & base.isNotNull(), F.least(raised, rate(policy.holiday_cap)))
-    drawn = rows.withColumn("base_discount", draws.uniform("discount", *policy.band()).cast(RATE))
+    drawn = rows.withColumn("base_discount", _rounded(draws.uniform("discount", low, high), RATE))
     return drawn.withColumn("discount_pct", discount.otherwise(base))

@@ -27,10 +27,10 @@ from tests.made_up import order
 
 @pytest.fixture
 def skewed(spark):
-    """60,000 rows: a third have key 7, a third a null key, and a tenth of the rest no partner."""
+    """60,000 rows, a third with key 7 and a third with none, and a table with narrower keys."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 1000 END")
     rows = spark.range(60_000, numPartitions=32).select(key.alias("key"))
-    return rows, spark.range(900).selectExpr("id AS key", "id * 2 AS value")
+    return rows, spark.range(900).selectExpr("int(id) AS key", "id * 2 AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -41,6 +41,12 @@ def test_the_slower_of_two_writers_is_refused(spark, root):
     assert latest_release(spark, root).notes == {"writer": "fast"}
 
 
+def test_one_jobs_output_does_not_displace_anothers(spark, root):
+    publish_tables(spark, root, fact=spark.range(1))
+    with pytest.raises(FileExistsError, match="other output: fact"):
+        publish_tables(spark, root, report=spark.range(1))
+
+
 def test_replacing_partitions_leaves_the_others_in_place(spark, root):
     draft = Draft(spark, root)
     draft.write("t", spark.range(3).selectExpr("id AS part", "'old' AS age"), "part")

@@ -97,6 +97,20 @@ def test_a_feed_job_resumes_without_losing_or_doubling_rows(
         assert_same_rows(require_release(spark, root).read("quarantine"), set_aside)
 
 
+def test_a_running_job_takes_in_a_correction_as_it_lands(spark, tmp_path, root):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    job = orders.start_monthly_performance(Landing(spark, str(folder)), root, every="1 second")
+    try:
+        for version in (order(1, region="West"), order(1, region="East", feed_seq=2)):
+            made_up.feed(spark, [version]).write.mode("append").parquet(str(folder))
+            job.processAllAvailable()
+            report = orders.read_monthly_performance(spark, root)
+            assert rows_of(report["region", "orders"]) == [(version["region"], 1)]
+    finally:
+        job.stop()
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, root, crash):
     folder = tmp_path / "landing"
     folder.mkdir()
