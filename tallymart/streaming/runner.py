@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallymart.schemas import FEED, SCHEMAS
+from tallymart.session import configured, is_local
 from tallymart.sources import files
 from tallymart.sources.publishing import Draft
 from tallymart.sources.scratch import scratch_scope
 from tallymart.sources.tables import read_parquet
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is ever dropped as late, so state is never evicted and has to live on disk.
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -86,14 +89,13 @@ def start(
 ) -> StreamingQuery:
     """Start a stream with its checkpoint under `root`. The session's own state settings win."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    if is_local(spark):
+        # State partitions are never merged, and each is a store that commits with every batch.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    with configured(spark, settings):
         return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def publish_batches(

@@ -1,10 +1,11 @@
 """A local Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallymart.session import start_session
+from tallymart.session import configured, start_session
 from tests import made_up
 
 # The tests' jobs are over before the optimising compiler would pay off.
@@ -32,15 +33,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture

@@ -111,6 +111,17 @@ def test_a_running_job_takes_in_a_correction_as_it_lands(spark, tmp_path, root):
         job.stop()
 
 
+def test_one_machine_keeps_no_more_state_stores_than_cores(spark, configure, tmp_path, root):
+    configure("spark.sql.shuffle.partitions", 5000)
+    before = spark.conf.getAll
+    made_up.feed(spark, [order(1)]).write.parquet(str(tmp_path / "landing"))
+    job = monitors.start_sliding_revenue(Landing(spark, str(tmp_path / "landing")), root)
+    job.awaitTermination()
+    stores = {state.numShufflePartitions for state in job.lastProgress.stateOperators}
+    assert stores == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.getAll == before
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, root, crash):
     folder = tmp_path / "landing"
     folder.mkdir()
