@@ -1,24 +1,40 @@
-"""Finding the named queries: the public functions of each package's `queries` module."""
+"""Finding the named sales queries: the public functions of each package's `queries` module."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallymart
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "analytics",
+    "dashboard",
+    "models",
+    "operators",
+    "plans",
+    "quality",
+    "reports",
+    "streaming",
+    "synthesis",
+)
 
-def all_queries() -> dict[str, Query]:
-    """Every query by name. Each takes a session and a folder of tables."""
-    modules = pkgutil.walk_packages(tallymart.__path__, "tallymart.")
+
+def queries_of(package: str) -> dict[str, Query]:
+    """One package's queries by name. Each takes a session and a folder of tables."""
+    module = import_module(f"{package}.queries")
     return {
         name: function
-        for module in modules
-        if module.name.endswith(".queries")
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if function.__module__ == module.name and not name.startswith("_")
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every sales query by name."""
+    return {
+        name: query
+        for package in _PACKAGES
+        for name, query in queries_of(f"tallymart.{package}").items()
     }

@@ -15,6 +15,8 @@ from tallymart.sources.scratch import stage
 # A key is hot from this share of the rows, so at most 1 / HOT_SHARE keys are.
 HOT_SHARE = 0.001
 _PROBE_FRACTION = 0.01
+# In a small sample every key has a large share; one seen less often than this is left alone.
+_MIN_SIGHTINGS = 3
 _MAX_SALTS = 1024
 
 
@@ -42,7 +44,9 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     probe = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, seed=0)
     counts = probe.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
     largest = counts.take(round(1 / HOT_SHARE) + 1)
-    return [row["key"] for row in largest[1:] if row["count"] >= HOT_SHARE * largest[0]["count"]]
+    sampled = largest[0]["count"] if largest else 0
+    enough = max(HOT_SHARE * sampled, _MIN_SIGHTINGS)
+    return [row["key"] for row in largest[1:] if row["count"] >= enough]
 
 
 def lookup(

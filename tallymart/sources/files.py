@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +48,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. Fails if the name is taken."""
+    """Create a small UTF-8 file, as `create` does."""
+    create(spark, path, [text.encode()])
+
+
+def create(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create a file that appears whole or not at all. Fails if the name is taken."""
     system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):

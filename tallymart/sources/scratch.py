@@ -33,6 +33,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts until the application ends, whatever the scope."""
+    return OwnFolder(spark, _shared_root(spark), f"tallymart-{label}").path
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now, into a scratch folder, and return it as read back."""
     folder = scratch_folder(frame.sparkSession, "stage")
