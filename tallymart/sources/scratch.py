@@ -5,9 +5,10 @@ planner its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tallymart.session import is_local
 from tallymart.sources.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_staged: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,11 +28,15 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder. It lasts until the `scratch_scope` or the application ends."""
+def _scoped_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(spark, _shared_root(spark), f"tallymart-{label}")
     _scope.get([]).append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder. It lasts until the `scratch_scope` or the application ends."""
+    return _scoped_folder(spark, label).path
 
 
 def lasting_folder(spark: SparkSession, label: str) -> str:
@@ -38,11 +44,30 @@ def lasting_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, _shared_root(spark), f"tallymart-{label}").path
 
 
+def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    frame.write.mode("append").parquet(folder.path)
+    staged = frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    _staged[staged] = folder
+    return staged
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now, into a scratch folder, and return it as read back."""
-    folder = scratch_folder(frame.sparkSession, "stage")
-    frame.write.mode("append").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _write(frame, _scoped_folder(frame.sparkSession, "stage"))
+
+
+def stage_alone(build: Callable[..., DataFrame], spark: SparkSession, *arguments) -> DataFrame:
+    """Stage `build(spark, *arguments)`, and give back all that was staged on the way to it."""
+    folder = _scoped_folder(spark, "stage")
+    with scratch_scope():
+        return _write(build(spark, *arguments), folder)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Give back now the folders of frames that `stage` returned and that nothing reads any more."""
+    for frame in frames:
+        if folder := _staged.pop(frame, None):
+            folder.remove()
 
 
 @contextmanager
