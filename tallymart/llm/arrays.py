@@ -1,6 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,9 @@ def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(first, _ROWS_AT_ONCE).columns))
 
 
-def batch_of(records: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """Tuples as a batch."""
-    columns = [pa.array([r[i] for r in records], field.type) for i, field in enumerate(schema)]
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
+def batches_of(records: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Tuples as batches, converted a few at a time."""
+    records = iter(records)
+    while some := list(islice(records, _ROWS_AT_ONCE)):
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*some), schema.types)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)

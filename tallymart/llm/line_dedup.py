@@ -84,14 +84,15 @@ def remove_boilerplate(
     text: str = "text",
     site: str = "source",
     count_as: str | None = "lines_removed",
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Delete every occurrence of the lines on at least `min_sites` sites from the texts.
 
     Every row and every other column stays, and `count_as` adds, or replaces, a column with the
     number of lines deleted. Other lines keep their order and spacing, however often one site
     repeats them and however long they are. A null text stays null, and a text of nothing but
-    boilerplate becomes empty. Rows with a null site or id, or a repeated id, are cleaned like any
-    other. An empty table stays empty.
+    boilerplate becomes blank, or with `drop_emptied` loses its row. Rows with a null site or id, or
+    a repeated id, are cleaned like any other. An empty table stays empty.
     """
     occurrences = stage(line_occurrences(documents, doc_id, text, site))
     boilerplate = stage(widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash"))
@@ -109,6 +110,9 @@ def remove_boilerplate(
     lines, deleted = F.col("lines"), F.col("positions")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     cleaned = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+    if drop_emptied:
+        filled = F.size(F.filter(lines, lambda line: _trimmed(line) != ""))
+        joined = joined.where(deleted.isNull() | (filled > F.size(deleted)))
     columns = {name: row[name] for name in documents.columns}
     columns[text] = F.when(deleted.isNull(), row[text]).otherwise(cleaned)
     if count_as:

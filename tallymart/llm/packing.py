@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tallymart.llm.arrays import batch_of, binary_array, offsets_of, rows
+from tallymart.llm.arrays import batches_of, binary_array, offsets_of, rows
 
 SEQUENCE_LENGTH = 2048
 POOL_BYTES = 4 << 20
@@ -180,12 +180,12 @@ def pack(
                 placements, pieces = balance(lengths, capacity, attention_weight), []
                 for document, start, length, sequence, offset in placements:
                     identifier, ids = load[document]
+                    origin = identifier, start, length, lengths[document]
                     place = (opened + sequence) * pools + pool, offset
-                    cost = piece_cost(length, attention_weight)
                     part = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
-                    pieces.append((identifier, start, length, lengths[document], *place, cost, part))
+                    pieces.append((*origin, *place, piece_cost(length, attention_weight), part))
                 opened += -(-sum(lengths) // capacity)
-                yield batch_of(pieces, _PIECES)
+                yield from batches_of(pieces, _PIECES)
 
     return (
         texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(pools)).alias("pool"), "doc_id", "text")

@@ -3,8 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm import bpe, exact_dedup, language, line_dedup, packing
+from tallymart.llm import (
+    bpe,
+    exact_dedup,
+    html_extraction,
+    language,
+    licenses,
+    line_dedup,
+    simhash,
+    top_k_search,
+    url_filter,
+)
 from tallymart.llm.corpus import held_out, packing_manifest, read_corpus_table, read_tokenizer
+from tallymart.sources.tables import literal_table
+
+# The crawl's rules, as host, path and verdict.
+URL_RULES = (
+    ("com", "/", url_filter.ALLOW),
+    ("example.com", "/en/", url_filter.BLOCK),
+    ("www.example.com", "/en/", url_filter.ALLOW),
+    ("net", "/es/", url_filter.BLOCK),
+    ("net", "/fr/", url_filter.BLOCK),
+)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licence, by a classifier that is trained on the built-in examples."""
+    model = licenses.train(licenses.built_in_examples(spark))
+    found = licenses.scan(read_corpus_table(spark, tables_dir, "documents"), model)
+    return found.withColumn("families", F.array_join("families", ","))
 
 
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +42,14 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the crawl's rules allow each page. A page that no rule fits is allowed."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    pages = read_corpus_table(spark, tables_dir, "pages")
+    judged = url_filter.judge(pages, url_filter.index_rules(rules))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def bpe_round_trip(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -29,6 +64,21 @@ def bpe_round_trip(
     )
 
 
+def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the first document of its near copies."""
+    labelled = simhash.near_duplicates(read_corpus_table(spark, tables_dir, "documents"))
+    return labelled.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's article, without what its site and its markup put around it."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, tables_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select(
+        "page_id", "url", "text", n_chars, "partner_id", "lines_shared", "lines_marked"
+    )
+
+
 def cross_site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text without the lines that many sources share."""
     cleaned = line_dedup.remove_boilerplate(read_corpus_table(spark, tables_dir, "documents"))
@@ -43,6 +93,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth id, the five others with the highest inner product, in steps of 1/256."""
+    embeddings = read_corpus_table(spark, tables_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", top_k_search.quantised("embedding", 256))
+    return top_k_search.search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def sequence_packing(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
