@@ -2,18 +2,19 @@
 
 from collections.abc import Iterator
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.draws import DEFAULT_SEED, poisson_distribution
-from tallymart.functions.money import margin_pct, ratio, rounded_ratio, total
+from tallymart.functions.money import margin_pct, ratio, total
 from tallymart.operators.ranking import with_sort_order
-from tallymart.operators.star import join_dimensions, period_cells
+from tallymart.operators.star import join_dimensions, period_cells, with_category_ids
 from tallymart.operators.totals import sums_of, total_by
-from tallymart.schemas import CATEGORY, CHANNEL, FILTER_COLUMNS, MONEY, PRODUCT, REGION, SEGMENT
+from tallymart.schemas import CATEGORY, CHANNEL, FILTER_COLUMNS, MONEY, REGION, SEGMENT, TOTAL
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -30,6 +31,24 @@ def discount_band_margin(warehouse: Warehouse, width: Decimal = Decimal("0.05"))
     return named.select("channel", "customer_segment", *bands.columns[2:], margin_pct())
 
 
+def _shortfall(*amounts: Column) -> Column:
+    """revenue * (all profit / all revenue) - profit, rounded once; null at zero total revenue.
+
+    The product of two totals can pass Spark's 38 digits, so it is taken in Python's integers. There
+    is one row for each combination of members, however many orders there are.
+    """
+
+    @F.udf(TOTAL)
+    def exact_shortfall(*totals: Decimal) -> Decimal | None:
+        revenue, profit, all_revenue, all_profit = (int(amount * 100) for amount in totals)
+        if not all_revenue:
+            return None
+        cents = Fraction(revenue * all_profit, all_revenue) - profit
+        return Decimal(int(cents + Fraction(1 if cents > 0 else -1, 2))).scaleb(-2)
+
+    return exact_shortfall(*amounts)
+
+
 def margin_driver_search(warehouse: Warehouse, k: int = 20) -> DataFrame:
     """The `k` combinations of filters whose profit falls furthest short of the overall margin.
 
@@ -43,7 +62,7 @@ def margin_driver_search(warehouse: Warehouse, k: int = 20) -> DataFrame:
 
     revenue, profit = F.col("net_revenue"), F.col("profit")
     all_revenue, all_profit = F.col("overall.net_revenue"), F.col("overall.profit")
-    shortfall = rounded_ratio(revenue * all_profit - profit * all_revenue, all_revenue)
+    shortfall = _shortfall(revenue, profit, all_revenue, all_profit)
     short = candidates.select(
         *FILTER_COLUMNS, "orders", revenue.alias("revenue"), profit, shortfall.alias("shortfall")
     ).where(F.col("shortfall") > 0)
@@ -99,7 +118,7 @@ def margin_intervals(
 ) -> DataFrame:
     """Each region and category's margin on its paid orders, with a 95% bootstrap interval."""
     keys = ["region_id", "category_id"]
-    paid = join_dimensions(warehouse.fact.where(F.col("net_revenue") > 0), warehouse, PRODUCT)
+    paid = with_category_ids(warehouse.fact.where(F.col("net_revenue") > 0), warehouse)
     margin, is_data = ratio("profit", "revenue") * 100, F.col("resample") == 0
     intervals = (
         _resampled_totals(paid, keys, resamples, seed)

@@ -6,12 +6,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.analytics.sketches import lane
 from tallymart.functions.dates import order_month
 from tallymart.functions.draws import DEFAULT_SEED, Draws
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.quantiles import exact_percentiles
-from tallymart.operators.star import join_dimensions
-from tallymart.schemas import CATEGORY, CHANNEL, DATE, MONEY, PRODUCT, REGION
+from tallymart.operators.star import join_dimensions, with_category_ids
+from tallymart.schemas import CATEGORY, CHANNEL, DATE, MONEY, REGION
 from tallymart.sources.warehouse import Warehouse
 
 _PERCENTILES = {"min_value": 0, **{f"p{p}": p for p in (25, 50, 75, 90, 99)}, "max_value": 100}
@@ -38,12 +39,18 @@ def approximate_quantiles(
     """
     cents = (F.col("net_revenue") * 100).cast("long")
     groups = (
-        join_dimensions(warehouse.fact, warehouse, PRODUCT, DATE)
-        .groupBy("category_id", order_month())
+        join_dimensions(with_category_ids(warehouse.fact, warehouse), warehouse, DATE)
+        .select("*", lane())
+        .groupBy("category_id", order_month(), "lane")
         .agg(
             F.count("*").alias("orders"),
             F.kll_sketch_agg_bigint(cents, _SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("category_id", "month")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
     )
     values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))
     points = F.explode(F.map_from_arrays(F.lit(list(percents)), values)).alias("percent", "cents")

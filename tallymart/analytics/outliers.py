@@ -10,12 +10,12 @@ from tallymart.analytics.trends import product_months
 from tallymart.functions.dates import order_month
 from tallymart.functions.money import or_zero, ratio, total
 from tallymart.functions.zscores import squared_threshold
-from tallymart.operators.joins import lookup, measured
+from tallymart.operators.joins import lookup
 from tallymart.operators.quantiles import exact_percentiles
 from tallymart.operators.ranking import with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
 from tallymart.operators.star import daily_cells, period_cells
-from tallymart.sources.scratch import stage
+from tallymart.sources.scratch import discard, stage
 from tallymart.sources.warehouse import Warehouse
 
 
@@ -29,14 +29,20 @@ def product_monthly_outliers(
 
 
 def order_outliers(fact: DataFrame, min_orders: int = 20, ranges: int = 3) -> DataFrame:
-    """Orders over `ranges` interquartile ranges outside their product and segment's quartiles."""
-    peers = ["product_id", "segment_id"]
-    quartiles = exact_percentiles(fact, peers, "net_revenue", {"q1": 25, "q3": 75}, min_orders)
+    """Orders over `ranges` interquartile ranges outside their product and segment's quartiles.
+
+    The fact is read twice: to count each group's amounts, and to find the orders with extreme ones.
+    """
+    peers, percents = ["product_id", "segment_id"], {"least": 0, "q1": 25, "q3": 75, "most": 100}
+    counts = stage(fact.groupBy(*peers, "net_revenue").agg(F.count("*").alias("orders")))
+    quartiles = exact_percentiles(counts, peers, "net_revenue", percents, min_orders, "orders")
     value, q1, q3 = F.col("net_revenue"), F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * ranges
-    side = F.when(value > q3 + reach, "high").when(value < q1 - reach, "low")
-    judged = lookup(fact, measured(quartiles), peers)
-    extreme = judged.where(side.isNotNull())
+    low, high = q1 - (q3 - q1) * ranges, q3 + (q3 - q1) * ranges
+    breached = quartiles.where((F.col("least") < low) | (F.col("most") > high))
+    fences = stage(breached.select(*peers, q1, q3))
+    discard(counts)
+    side = F.when(value > high, "high").when(value < low, "low")
+    extreme = lookup(fact, fences, peers).where(side.isNotNull())
     return extreme.select("order_id", *peers, value, q1, q3, side.alias("side"))
 
 

@@ -17,7 +17,8 @@ _HLL_BITS = 14
 _LANES = 64
 
 
-def _lane() -> Column:
+def lane() -> Column:
+    """The column `lane`, by which to merge the sketches of some tasks before those of all."""
     return (F.spark_partition_id() % _LANES).alias("lane")
 
 
@@ -27,7 +28,7 @@ def monthly_summaries(feed: DataFrame) -> DataFrame:
     lanes = (
         feed.dropna(subset="order_date")
         .withColumns({"month": month_start("order_date"), "product": product})
-        .select("month", _lane(), "order_id", "product")
+        .select("month", lane(), "order_id", "product")
         .groupBy("month", "lane")
         .agg(
             F.count("*").alias("row_count"),
@@ -71,7 +72,7 @@ def frequent_products(feed: DataFrame, share: float = 0.005, tolerance: float =
     most = math.ceil(1 / (share - tolerance))
     lanes = (
         feed.dropna(subset=_PRODUCT)
-        .select(_lane(), F.concat_ws(":", F.length("category"), *_PRODUCT).alias("product"))
+        .select(lane(), F.concat_ws(":", F.length("category"), *_PRODUCT).alias("product"))
         .groupBy("lane")
         .agg(
             F.count("*").alias("rows"),

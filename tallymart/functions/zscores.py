@@ -5,7 +5,8 @@ A series such as 100, 100, 100, 100, 600 scores exactly 2, which floating point
 
     (n * x - sum)^2 >= threshold^2 * (n * sum of squares - sum^2)
 
-Floating point takes over only where those products exceed 38 digits.
+Where those products exceed 38 digits, floating point settles the clear cases and wide integers the
+close ones. `amount` and `series` are column names, the latter of a column made by `moments`.
 """
 
 from fractions import Fraction
@@ -13,55 +14,67 @@ from fractions import Fraction
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymart.functions.wide_integers import sum_is_negative
+
 # While count * largest amount in cents stays below this, every square fits 38 digits.
 _EXACT_BELOW = 1e18
+# Cents are squared as upper * _SPLIT + lower, in three sums that each fit 38 digits.
+_SPLIT = 10**12
+# Floating point is trusted this far from the threshold, unless the series is this close to flat.
+_DOUBT = 1e-5
 
 
-def _cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("decimal(38,0)")
+def _cents(amount: str) -> str:
+    return f"cast({amount} * 100 AS DECIMAL(28, 0))"
 
 
 def moments(amount: str, over: WindowSpec | None = None) -> Column:
     """What scoring needs to know about a series: an aggregate, or with `over` a window value."""
-    cents = _cents(amount)
+    upper = f"cast({_cents(amount)} div {_SPLIT} AS DECIMAL(16, 0))"
+    lower = f"({_cents(amount)} % {_SPLIT})"
     parts = {
-        "n": F.count(amount),
-        "total": F.sum(cents),
-        "squares": F.try_sum(F.try_multiply(cents, cents)),
-        "low": F.min(amount),
-        "high": F.max(amount),
-        "deviation": F.stddev_pop(amount),
+        "n": f"count({amount})",
+        "total": f"sum({_cents(amount)})",
+        "uppers": f"sum({upper} * {upper})",
+        "mixed": f"sum({upper} * {lower})",
+        "lowers": f"sum({lower} * {lower})",
+        "low": f"min({amount})",
+        "high": f"max({amount})",
+        "deviation": f"stddev_pop({amount})",
     }
-    return F.struct(
-        *((part.over(over) if over else part).alias(name) for name, part in parts.items())
-    )
+    columns = {name: F.expr(part) for name, part in parts.items()}
+    return F.struct(*((c.over(over) if over else c).alias(name) for name, c in columns.items()))
 
 
-def mean(series: Column) -> Column:
-    """The mean amount of a series, given its `moments`."""
-    return series["total"].cast("double") / series["n"] / 100
+def mean(series: str) -> Column:
+    """The mean amount of a series."""
+    return F.expr(f"double({series}.total) / {series}.n / 100")
 
 
-def varies(series: Column) -> Column:
+def varies(series: str) -> Column:
     """Whether a series holds at least two different amounts."""
-    return series["low"] < series["high"]
+    return F.expr(f"{series}.low < {series}.high")
+
 
+def _largest(series: str) -> Column:
+    return F.expr(f"double(greatest({series}.high, -{series}.low))")
 
-def _distance(amount: str, series: Column) -> Column:
+
+def _distance(amount: str, series: str) -> Column:
     """n times the amount's distance from the mean, in cents."""
-    return series["n"] * _cents(amount) - series["total"]
+    return F.expr(f"{series}.n * {_cents(amount)} - {series}.total")
 
 
-def _scatter(series: Column) -> Column:
-    """n squared times the variance, in cents; null where it can't be held exactly."""
-    largest = F.greatest(series["high"], -series["low"]).cast("double") * 100
-    exact = series["n"] * series["squares"] - series["total"] * series["total"]
-    return F.when(largest * series["n"] < _EXACT_BELOW, exact)
+def _scatter(series: str) -> Column:
+    """n squared times the variance, in cents; null where a decimal can't hold it."""
+    squares = f"({series}.uppers * {_SPLIT} + 2 * {series}.mixed) * {_SPLIT} + {series}.lowers"
+    exact = F.expr(f"{series}.n * ({squares}) - {series}.total * {series}.total")
+    return F.when(_largest(series) * 100 * F.col(f"{series}.n") < _EXACT_BELOW, exact)
 
 
-def z_score(amount: str, series: Column) -> Column:
+def z_score(amount: str, series: str) -> Column:
     """The amount's distance from the series' mean in standard deviations; 0 if all are equal."""
-    spread = F.coalesce(F.sqrt(_scatter(series)), series["deviation"] * series["n"] * 100)
+    spread = F.coalesce(F.sqrt(_scatter(series)), F.expr(f"{series}.deviation * {series}.n * 100"))
     score = F.try_divide(_distance(amount, series).cast("double"), spread)
     return F.when(varies(series), score).otherwise(0.0)
 
@@ -71,11 +84,26 @@ def squared_threshold(threshold: float) -> Fraction:
     return Fraction(max(threshold, 0)).limit_denominator(10**6) ** 2
 
 
-def is_outlier(amount: str, series: Column, threshold: float) -> Column:
+def is_outlier(amount: str, series: str, threshold: float) -> Column:
     """Whether the absolute z-score is at least `threshold`; exactly the threshold counts."""
-    squared = squared_threshold(threshold)
+    above, below = squared_threshold(threshold).as_integer_ratio()
     distance = _distance(amount, series)
-    reached = F.try_multiply(F.try_multiply(distance, distance), F.lit(squared.denominator))
-    needed = F.try_multiply(_scatter(series), F.lit(squared.numerator))
-    verdict = F.coalesce(reached >= needed, F.abs(z_score(amount, series)) >= threshold)
+    reached = F.try_multiply(F.try_multiply(distance, distance), F.lit(below))
+    in_decimals = reached >= F.try_multiply(_scatter(series), F.lit(above))
+
+    margin = F.abs(z_score(amount, series)) - threshold
+    is_clear = (F.abs(margin) > _DOUBT) & (F.col(f"{series}.deviation") > _DOUBT * _largest(series))
+
+    n, total = f"{series}.n", f"{series}.total"
+    gap = f"{n} * {_cents(amount)} - {total}"
+    falls_short = sum_is_negative(
+        [
+            (below, gap, gap),
+            (above, total, total),
+            (-above, n, f"{series}.uppers", _SPLIT**2),
+            (-above, n, f"{series}.mixed", 2 * _SPLIT),
+            (-above, n, f"{series}.lowers"),
+        ]
+    )
+    verdict = F.coalesce(in_decimals, F.when(is_clear, margin > 0), ~falls_short)
     return F.when(varies(series), verdict).otherwise(threshold <= 0)

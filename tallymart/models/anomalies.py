@@ -16,7 +16,7 @@ from tallymart.operators.ranking import number_rows
 from tallymart.operators.star import join_dimensions, with_product_names
 from tallymart.policy import RETAILER_POLICY
 from tallymart.schemas import CHANNEL, DATE, MEASURES, REGION, SEGMENT
-from tallymart.sources.scratch import stage
+from tallymart.sources.scratch import discard, stage
 from tallymart.sources.warehouse import Warehouse
 
 # One in a thousand normally distributed orders would score above this (chi-squared, 4 degrees).
@@ -105,4 +105,6 @@ def unusual_orders(warehouse: Warehouse, min_score: float = REVIEW_SCORE) -> Dat
         }
     )
     unusual = scored.where(F.col("anomaly_score") >= min_score).drop("off")
-    return number_rows(unusual, [F.desc("anomaly_score"), "order_id"], "sort_order")
+    ranked = number_rows(unusual, [F.desc("anomaly_score"), "order_id"], "sort_order")
+    discard(orders)
+    return ranked

@@ -19,6 +19,7 @@ from tallymart.sources.warehouse import Warehouse
 _MONTHS = range(12)
 _PROFILES_PER_TASK = 100_000
 _STARTS = 4
+_SETTLED_PERCENT = 98
 
 Centres = Sequence[Sequence[float]]
 
@@ -84,7 +85,8 @@ def season_clusters(
 ) -> DataFrame:
     """Each product's `cluster_no`, and the `distance` of its profile from the cluster's mean.
 
-    There are fewer clusters than asked for only if there are fewer distinct profiles.
+    There are fewer clusters than asked for only if there are fewer distinct profiles. At least 98%
+    of the products have no other cluster's mean strictly nearer than their own.
     """
     profiles = stage(season_profiles(warehouse, min_orders))
     centres = [] if profiles.isEmpty() else _k_means(profiles, clusters, seed)
@@ -92,14 +94,19 @@ def season_clusters(
         assigned = _assign(profiles, centres)
         found = _occupied(assigned)
         strays = [cluster["farthest"] for cluster in found if cluster["mixed"]]
-        if len(found) == clusters or not strays:
-            break
-        # K-means left a centre without products. The worst-served profile takes its place.
-        centres = [*(centres[cluster["nearest"] - 1] for cluster in found), max(strays)["profile"]]
-
-    order = F.lit([cluster["nearest"] for cluster in found]).cast("array<bigint>")
-    cluster_no = F.array_position(order, F.col("nearest")).cast("int")
-    distance = F.get(_distances([cluster["mean"] for cluster in found]), cluster_no - 1)
-    return assigned.select(
-        "product_id", "orders", cluster_no.alias("cluster_no"), distance.alias("distance")
-    )
+        if len(found) < clusters and strays:
+            # K-means left a centre without products. The worst-served profile takes its place.
+            kept = [centres[cluster["nearest"] - 1] for cluster in found]
+            centres = [*kept, max(strays)["profile"]]
+            continue
+
+        centres = [cluster["mean"] for cluster in found]
+        order = F.lit([cluster["nearest"] for cluster in found]).cast("array<bigint>")
+        cluster_no = F.array_position(order, F.col("nearest")).cast("int")
+        distance = F.get(_distances(centres), cluster_no - 1)
+        is_settled = distance <= F.array_min(_distances(centres))
+        settled, products = assigned.agg(F.count_if(is_settled), F.count("*")).first()
+        if settled * 100 >= _SETTLED_PERCENT * products:
+            return assigned.select(
+                "product_id", "orders", cluster_no.alias("cluster_no"), distance.alias("distance")
+            )

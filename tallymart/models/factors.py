@@ -2,17 +2,19 @@
 
 An order's value is modelled as a base times one factor per dimension, such that every member's
 fitted revenue equals its real revenue. That is a log-linear Poisson model, fitted by Newton's
-method: Spark adds up the fitted revenue per member and pair of members, and only those sums, whose
-number depends on the dimensions alone, are collected to solve for the next step.
+method without forming its matrix: each step is solved by conjugate gradients, and each product with
+the matrix is one Spark aggregation over the cells. Only one number per member leaves the cluster.
 """
 
-from itertools import combinations
+import logging
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.constants import constant
+from tallymart.operators.joins import lookup
 from tallymart.operators.star import period_cells
 from tallymart.operators.totals import total_by
 from tallymart.schemas import FILTER_COLUMNS
@@ -20,50 +22,83 @@ from tallymart.sources.scratch import scratch_scope, stage
 from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import Warehouse
 
-MAX_MEMBERS = 2000
+log = logging.getLogger(__name__)
 
 _DIMENSIONS = [*FILTER_COLUMNS, "month"]
 _SCHEMA = "dimension string, member string, orders bigint, factor double"
 _TOLERANCE = 1e-10
-_MAX_STEPS = 200
-
-Member = tuple[str, str]
-
-
-def _fitted_sums(cells: DataFrame, members: list[Member], effects: np.ndarray) -> np.ndarray:
-    """The fitted revenue that each two members share; the diagonal holds each member's own."""
-    factors = {dimension: {} for dimension in _DIMENSIONS}
-    for (dimension, name), effect in zip(members, effects):
-        factors[dimension][name] = np.exp(effect)
-    table = constant(factors, "map<string, map<string, double>>")
-    fitted = F.expr(" * ".join(["orders", *(f"factors['{d}'][{d}]" for d in _DIMENSIONS)]))
-    subsets = [list(subset) for size in (1, 2) for subset in combinations(_DIMENSIONS, size)]
-    priced = cells.withColumn("factors", table).withColumn("fitted", fitted)
-    sums = priced.groupingSets(subsets, *_DIMENSIONS).sum("fitted")
-
-    places = {member: place for place, member in enumerate(members)}
-    shared = np.zeros((len(members), len(members)))
-    for *names, revenue in sums.collect():
-        held = [places[member] for member in zip(_DIMENSIONS, names) if member[1] is not None]
-        shared[held[0], held[-1]] = shared[held[-1], held[0]] = revenue
-    return shared
-
-
-def _fit(cells: DataFrame, members: list[Member], orders: np.ndarray, revenue: np.ndarray):
+# Keeps a step finite where the data can't tell factors apart.
+_RIDGE = 1e-12
+# After this many steps without a better fit, what is left of the misfit is rounding.
+_PATIENCE = 30
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """`orders` per combination of members, with each member given as its place in a vector."""
+
+    table: DataFrame
+    members: int
+
+    def _own(self, values: np.ndarray) -> Column:
+        """The sum of the values of a cell's members."""
+        listed = constant(values.tolist(), "array<double>")
+        return sum(listed[F.col(dimension)] for dimension in _DIMENSIONS)
+
+    def fitted(self, effects: np.ndarray, direction: np.ndarray | None = None) -> np.ndarray:
+        """Each member's fitted revenue, or its rate of change in a direction of the effects."""
+        amount = F.col("orders") * F.exp(self._own(effects))
+        if direction is not None:
+            amount = amount * self._own(direction)
+        shares = self.table.withColumn("amount", amount).select(
+            F.explode(F.array(*_DIMENSIONS)).alias("place"), "amount"
+        )
+        places, sums = zip(*shares.groupBy("place").sum("amount").collect())
+        return np.bincount(places, sums, self.members)
+
+
+def _newton_step(
+    cells: _Cells, effects: np.ndarray, fitted: np.ndarray, revenue: np.ndarray
+) -> np.ndarray:
+    """Solve as precisely as the misfit warrants. Dividing by `fitted` evens out the members."""
+    step, residual = np.zeros_like(effects), revenue - fitted
+    misfit = np.abs(residual / fitted).max()
+    enough = max(misfit * min(0.1, misfit), _TOLERANCE / 2)
+    direction = residual / fitted
+    size = residual @ direction
+    for _ in range(2 * cells.members):
+        response = cells.fitted(effects, direction) + _RIDGE * fitted * direction
+        length = size / (direction @ response)
+        step, residual = step + length * direction, residual - length * response
+        if np.abs(residual / fitted).max() <= enough:
+            break
+        earlier_size, size = size, residual @ (residual / fitted)
+        direction = residual / fitted + size / earlier_size * direction
+    return step
+
+
+def _fit(cells: _Cells, kinds: np.ndarray, orders: np.ndarray, revenue: np.ndarray) -> np.ndarray:
     """The logarithm of each member's factor, up to a shift of each dimension."""
     overall = np.log(revenue.sum() / orders.sum())
     effects = np.log(revenue / orders) - overall * (1 - 1 / len(_DIMENSIONS))
-    for _ in range(_MAX_STEPS):
-        shared = _fitted_sums(cells, members, effects)
-        missing = revenue - shared.diagonal()
-        if np.abs(missing / revenue).max() < _TOLERANCE:
+    best, least_misfit, idle_steps = effects, np.inf, 0
+    while idle_steps < _PATIENCE:
+        fitted = cells.fitted(effects)
+        misfit = np.abs(np.log(revenue / fitted)).max()
+        if misfit < _TOLERANCE:
             return effects
-        # Scaling treats large and small members alike, and least squares picks one solution where
-        # the data can't tell factors apart.
-        scale = np.sqrt(shared.diagonal())
-        step = np.linalg.lstsq(shared / np.outer(scale, scale), missing / scale, 1e-13)[0] / scale
-        effects += step / max(1.0, np.abs(step).max())
-    raise ArithmeticError(f"The revenue factors did not settle in {_MAX_STEPS} steps")
+        idle_steps += 1
+        if misfit < 0.99 * least_misfit:
+            best, least_misfit, idle_steps = effects, misfit, 0
+        if misfit < 1 or idle_steps:
+            step = _newton_step(cells, effects, fitted, revenue)
+            effects = effects + step / max(1.0, np.abs(step).max())
+        if misfit >= 1 or idle_steps:
+            # Proportional fitting is slow, but gains even where Newton's method doesn't.
+            for dimension in _DIMENSIONS:
+                effects = effects + (kinds == dimension) * np.log(revenue / cells.fitted(effects))
+    log.warning("The revenue factors fit only to within a share of %.1e", least_misfit)
+    return best
 
 
 @scratch_scope()
@@ -74,23 +109,26 @@ def revenue_factors(warehouse: Warehouse) -> DataFrame:
     """
     paid = warehouse.replacing(fact_sales=warehouse.fact.where(F.col("net_revenue") > 0))
     finest = period_cells(paid, F.col("month_name").alias("month"))
-    cells = stage(finest.select(*_DIMENSIONS, "orders", "net_revenue"))
+    spark, cells = finest.sparkSession, stage(finest.select(*_DIMENSIONS, "orders", "net_revenue"))
     listed = cells.unpivot(["orders", "net_revenue"], _DIMENSIONS, "dimension", "member")
-    totals = sorted(total_by(listed, "dimension", "member").take(MAX_MEMBERS + 1))
-    if len(totals) > MAX_MEMBERS:
-        raise ValueError(f"Factors can be fitted for at most {MAX_MEMBERS} dimension members")
+    totals = sorted(total_by(listed, "dimension", "member").collect())
     if not totals:
-        return literal_table(cells.sparkSession, [], _SCHEMA)
-    members = [(row["dimension"], row["member"]) for row in totals]
-    orders = np.array([row["orders"] for row in totals])
-    effects = _fit(cells, members, orders, np.array([float(row["net_revenue"]) for row in totals]))
+        return literal_table(spark, [], _SCHEMA)
+    kinds, names, orders, revenue = zip(*totals)
+    for dimension in _DIMENSIONS:
+        own = [(names[place], place) for place, kind in enumerate(kinds) if kind == dimension]
+        places = literal_table(spark, own, f"{dimension} string, place int")
+        placed = lookup(cells, places, [dimension]).drop(dimension)
+        cells = placed.withColumnRenamed("place", dimension)
+    by_member = np.array(kinds), np.array(orders), np.array(revenue, float)
+    effects = _fit(_Cells(stage(cells), len(names)), *by_member)
 
     base = 0.0
     for dimension in _DIMENSIONS:
-        own = np.array([member[0] == dimension for member in members])
-        centre = np.average(effects[own], weights=orders[own])
+        own = np.array(kinds) == dimension
+        centre = np.average(effects, weights=own * orders)
         effects[own] -= centre
         base += centre
-    rows = [(*m, int(count), float(np.exp(e))) for m, count, e in zip(members, orders, effects)]
-    rows.append(("base", "all", int(orders.sum()) // len(_DIMENSIONS), float(np.exp(base))))
-    return literal_table(finest.sparkSession, rows, _SCHEMA)
+    rows = [*zip(kinds, names, orders, np.exp(effects).tolist())]
+    rows.append(("base", "all", sum(orders) // len(_DIMENSIONS), float(np.exp(base))))
+    return literal_table(spark, rows, _SCHEMA)

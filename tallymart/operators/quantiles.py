@@ -27,16 +27,19 @@ def exact_percentiles(
     amount: str,
     percents: Mapping[str, int],
     min_rows: int = 1,
+    times: str | None = None,
 ) -> DataFrame:
     """Per group of at least `min_rows` rows: its count `n` and a column for each named percent.
 
     A percentile is the amount at position ceil(n * percent / 100) in ascending order, never an
-    interpolation. Percent 0 gives the smallest amount and 100 the largest.
+    interpolation. Percent 0 gives the smallest amount and 100 the largest. `times` names a column
+    that says how many rows each one stands for.
     """
-    banded = rows.select(*keys, amount).dropna().withColumn("_band", _band(amount))
+    weighted = rows.select(*keys, amount, (F.col(times) if times else F.lit(1)).alias("_times"))
+    banded, count = weighted.dropna().withColumn("_band", _band(amount)), F.sum("_times")
 
     group = Window.partitionBy(*keys)
-    bands = banded.groupBy(*keys, "_band").count()
+    bands = banded.groupBy(*keys, "_band").agg(count.alias("count"))
     bands = bands.withColumns(
         {
             "n": F.sum("count").over(group),
@@ -55,7 +58,7 @@ def exact_percentiles(
     wanted = bands.where((F.col("n") >= min_rows) & holds_any).drop("count")
 
     amounts = lookup(banded, measured(wanted), [*keys, "_band"])
-    amounts = amounts.groupBy(*keys, "_band", "n", "_below", amount).count()
+    amounts = amounts.groupBy(*keys, "_band", "n", "_below", amount).agg(count.alias("count"))
     through = F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(amount))
     amounts = amounts.withColumn("_below", F.col("_below") + through - F.col("count"))
     picks = [F.max(F.when(holds(at), F.col(amount))).alias(name) for name, at in positions.items()]

@@ -43,6 +43,6 @@ def outliers(
 ) -> DataFrame:
     """The rows at least `threshold` standard deviations from their series' mean, with `z_score`."""
     described = series.withColumn("_series", zscores.moments(amount, Window.partitionBy(*keys)))
-    return described.where(zscores.is_outlier(amount, F.col("_series"), threshold)).select(
-        *series.columns, zscores.z_score(amount, F.col("_series")).alias("z_score")
+    return described.where(zscores.is_outlier(amount, "_series", threshold)).select(
+        *series.columns, zscores.z_score(amount, "_series").alias("z_score")
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, measured
 from tallymart.operators.totals import stack, total_by
 from tallymart.schemas import CATEGORY, DATE, NAMED_DIMENSIONS, PRODUCT, Dimension
 from tallymart.sources.scratch import stage
@@ -52,6 +52,12 @@ def join_dimensions(
     return sales
 
 
+def with_category_ids(sales: DataFrame, warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Add `category_id`. Without their names, far more products fit into a broadcast."""
+    categories = warehouse[PRODUCT.table].select(PRODUCT.key, CATEGORY.key)
+    return lookup(sales, measured(categories), [PRODUCT.key], how)
+
+
 def with_product_names(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add name and category to totals. With few rows per product, no key is hot."""
     return join_dimensions(totals.join(warehouse[PRODUCT.table], PRODUCT.key), warehouse, CATEGORY)
@@ -84,7 +90,7 @@ def dimension_totals(
         if len(dimensions) == 1 and per is None and not also:
             sales = total_by(sales, PRODUCT.key).join(warehouse[PRODUCT.table], PRODUCT.key)
         else:
-            sales = join_dimensions(sales, warehouse, PRODUCT)
+            sales = with_category_ids(sales, warehouse)
     if per is not None:
         sales, keys = join_dimensions(sales, warehouse, DATE), [*per, *keys]
     return join_dimensions(total_by(sales, *keys, **also), warehouse, *dimensions)
@@ -111,7 +117,7 @@ def summarised(warehouse: Warehouse, *dimensions: Dimension) -> Warehouse:
     """
     sales = warehouse.fact
     if CATEGORY in dimensions:
-        sales = join_dimensions(sales, warehouse, PRODUCT, how="left")
+        sales = with_category_ids(sales, warehouse, "left")
     totals = total_by(sales, *(dimension.key for dimension in dimensions))
     return warehouse.replacing(fact_sales=stage(totals))
 

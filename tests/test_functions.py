@@ -94,6 +94,16 @@ def test_amounts_too_large_to_square_exactly_are_still_scored(spark):
     assert flagged(spark, [[10**24] * 9 + [10**25]]) == [(0, 10**25, pytest.approx(3))]
 
 
+def test_ties_are_exact_at_any_size(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(10**25), -rng.randrange(10**25)) for _ in range(20)]
+    pairs += [(10**25, 10**25 + 1), (3 * 10**15, 10**16)]
+    ties = [[usual] * 4 + [odd] for usual, odd in pairs]
+    near_misses = [[0, 0, 0, 0.01, 10**digits] for digits in (16, 25)]
+    found = [row[:2] for row in flagged(spark, ties + near_misses)]
+    assert found == [(key, odd) for key, (_, odd) in enumerate(pairs)]
+
+
 def read_fields(line: str) -> list[str] | None:
     """The fields of a CSV line, or None if its quotes are broken."""
     fields, state = [""], "start"

@@ -95,14 +95,29 @@ def test_factors_reproduce_every_members_revenue(spark, tables):
             order(2, revenue=10**4, region="East"),
             order(3, revenue=10**4, channel=""),
         ],
+        [
+            order(1, revenue=0.01),
+            order(2, revenue=9 * 10**15, region="East"),
+            order(3, revenue=9 * 10**15, channel=""),
+            order(4, revenue=5, region="East", channel="", category="Toys"),
+        ],
     ],
-    ids=["one order", "factors that can't be told apart", "amounts far apart"],
+    ids=["one order", "factors that can't be told apart", "amounts far apart", "extreme amounts"],
 )
 def test_factors_are_found_for_degenerate_data(spark, orders):
     result = factors.revenue_factors(made_up.warehouse(spark, orders)).toPandas()
     assert_factors_fit(result, pd.DataFrame(orders).assign(month="Jan"))
 
 
+def test_factors_are_found_for_five_thousand_members(spark):
+    rng = np.random.default_rng(1)
+    draws = enumerate(rng.integers(1, 1000, (20_000, 2)).tolist())
+    orders = [order(i, revenue=a * b, region=f"r{i % 4000}", category=f"c{a}") for i, (a, b) in draws]
+    result = factors.revenue_factors(made_up.warehouse(spark, orders)).toPandas()
+    assert len(result) > 5000
+    assert_factors_fit(result, pd.DataFrame(orders).assign(month="Jan"))
+
+
 def test_season_clusters_are_tight_stable_and_repeatable(spark, large_tables):
     warehouse = open_warehouse(spark, large_tables)
     result = clusters.season_clusters(warehouse).toPandas().set_index("product_id").sort_index()
@@ -141,6 +156,16 @@ def test_centres_left_without_products_are_replaced(spark, monkeypatch):
     assert {row["cluster_no"] for row in result.collect()} == {1, 2, 3, 4, 5}
 
 
+def test_clusters_are_refined_until_products_lie_nearest_their_own_mean(spark, monkeypatch):
+    # Product n has n of its 20 orders in January and the rest in February. The start is lopsided.
+    monkeypatch.setattr(clusters, "_k_means", lambda *_: [[x, 1 - x] + [0] * 10 for x in (0, 0.04)])
+    shares = [0, 1, 2, 3, 17, 18, 19, 20]
+    months = [(n, 1 if sale < n else 2) for n in shares for sale in range(20)]
+    orders = [order(i, date(2024, m, 1), product_name=str(n)) for i, (n, m) in enumerate(months)]
+    result = clusters.season_clusters(made_up.warehouse(spark, orders), clusters=2, min_orders=1)
+    assert [row[2] for row in sorted(rows_of(result))] == [1] * 4 + [2] * 4
+
+
 def test_the_forecast_beats_the_baseline_without_seeing_the_test_days(spark, large_tables):
     warehouse = open_warehouse(spark, large_tables)
     keys = ["category", "order_date"]
