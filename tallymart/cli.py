@@ -4,9 +4,10 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.catalog import all_queries
@@ -18,9 +19,11 @@ from tallymart.operators.star import row_counts
 from tallymart.plans import (
     dashboard_export,
     end_to_end,
+    history,
     load,
     merge,
     monthly_report,
+    repair,
     report_export,
     sql_scripts,
 )
@@ -28,6 +31,7 @@ from tallymart.schemas import FEED
 from tallymart.session import start_session
 from tallymart.sources import files
 from tallymart.sources.exports import read_lines
+from tallymart.sources.fixed_csv import save_small_tables
 from tallymart.sources.order_csv import read_headed_csv, read_orders_csv
 from tallymart.sources.publishing import Release, latest_release, publish_tables, require_release
 from tallymart.sources.tables import read_parquet
@@ -41,7 +45,8 @@ _SHOWN_ROWS = 200
 
 
 def _show(table: DataFrame) -> None:
-    table.show(_SHOWN_ROWS, truncate=60)
+    """Print the first rows, and say so if there are more."""
+    table.show(_SHOWN_ROWS, truncate=2**31 - 1)
 
 
 def _show_folders(release: Release) -> None:
@@ -84,7 +89,7 @@ def _refresh(spark: SparkSession, feed: str, warehouse: str, strict: bool) -> No
 def _merge(spark: SparkSession, feed: str, warehouse: str) -> None:
     """Merge a feed's new and corrected orders into the warehouse."""
     merged = merge.merge_feed(read_parquet(spark, feed, FEED), warehouse)
-    _show(merged.read(merge.CHANGES).groupBy("action").count())
+    _show(merge.changed_orders(merged).groupBy("action").count())
 
 
 def _adopt(spark: SparkSession, tables: str, warehouse: str) -> None:
@@ -92,22 +97,42 @@ def _adopt(spark: SparkSession, tables: str, warehouse: str) -> None:
     _show_warehouse(load.adopt_warehouse(open_warehouse(spark, tables), warehouse))
 
 
+def _first_orders(spark: SparkSession, feed: str | None) -> DataFrame:
+    if feed:
+        return accepted_orders(read_parquet(spark, feed, FEED))
+    return generate_orders(defaults.demo_catalog(spark))
+
+
+def _open(spark: SparkSession, warehouse: str, build: str | None) -> Warehouse:
+    source = None if build is None else partial(_first_orders, spark, build)
+    return dashboard_export.open_or_build(spark, warehouse, source)
+
+
 def _ensure(spark: SparkSession, warehouse: str, feed: str | None) -> None:
     """Build the warehouse unless a complete one exists, from a feed or from synthetic orders."""
+    action = load.ensure_warehouse(spark, warehouse, partial(_first_orders, spark, feed))
+    print(f"{warehouse}: {action}")
+
 
-    def source() -> DataFrame:
-        if feed:
-            return accepted_orders(read_parquet(spark, feed, FEED))
-        return generate_orders(defaults.demo_catalog(spark))
+def _repair(spark: SparkSession, feed: str, output: str) -> None:
+    """Unify a feed's spellings and restore its missing amounts, ready for a load."""
+    repaired = repair.repair_feed(read_parquet(spark, feed, FEED), output)
+    _show(repair.repair_report(repaired).groupBy("status").count())
+    _show_folders(repaired)
 
-    print(f"{warehouse}: {load.ensure_warehouse(spark, warehouse, source)}")
+
+def _history(spark: SparkSession, feed: str, output: str, as_of: datetime | None) -> None:
+    """Add a delivery of the feed to the stored history of every order's versions."""
+    recorded = history.record_delivery(read_parquet(spark, feed, FEED), output)
+    if as_of:
+        _show(history.orders_as_of(history.read_history(recorded), as_of))
 
 
 def _report(spark: SparkSession, warehouse: str, output: str, threshold: float) -> None:
     """Write the six standard reports as CSV."""
     reports = report_export.export_reports(spark, warehouse, output, threshold)
     _show(report_export.control_totals(reports))
-    _show_folders(reports)
+    print(*reports.paths().values(), sep="\n")
 
 
 def _run(spark: SparkSession, feed: str, output: str, run_id: str) -> None:
@@ -124,27 +149,50 @@ def _monthly(spark: SparkSession, warehouse: str, feed: str, output: str) -> Non
     _show(monthly_report.compare_reports(before, after).where("touched").orderBy("month"))
 
 
-def _sql(spark: SparkSession, warehouse: str, script: str | None) -> None:
+def _sql(spark: SparkSession, warehouse: str, script: str | None, output: str | None) -> None:
     """Run SQL statements over the warehouse; by default the four standard ones."""
+    if output:
+        sql_scripts.save_answer(spark, warehouse, script or "", output)
+        return
     for result in sql_scripts.run_script(spark, warehouse, script or sql_scripts.standard_script()):
         _show(result)
 
 
 def _dashboard(
-    spark: SparkSession, warehouse: str, selections: str, output: str, threshold: float
+    spark: SparkSession,
+    warehouse: str,
+    selections: str | None,
+    output: str,
+    threshold: float,
+    build: str | None,
 ) -> None:
-    """Publish the filter options and the panels of every saved selection."""
-    saved = read_parquet(spark, selections, "saved_slices")
-    opened = open_warehouse(spark, warehouse)
-    _show_folders(dashboard_export.refresh_dashboard(opened, saved, output, threshold))
+    """Publish the filter options, and the panels of the saved selections or the default view."""
+    opened = _open(spark, warehouse, build)
+    if selections:
+        saved = read_parquet(spark, selections, "saved_slices")
+        _show_folders(dashboard_export.refresh_dashboard(opened, saved, output, threshold))
+    else:
+        _show_folders(dashboard_export.publish_default_view(opened, output, threshold))
 
 
-def _explore(spark: SparkSession, warehouse: str, threshold: float, **filters) -> None:
-    """Print the dashboard's panels for one selection."""
-    opened = open_warehouse(spark, warehouse)
-    for name, panel in dashboard_export.explore(opened, Selection(**filters), threshold).items():
+def _explore(
+    spark: SparkSession,
+    warehouse: str,
+    threshold: float,
+    build: str | None,
+    output: str | None,
+    **filters,
+) -> None:
+    """Print or save the dashboard's panels for one selection."""
+    opened = _open(spark, warehouse, build)
+    shown = dashboard_export.explore(opened, Selection(**filters), threshold)
+    panels = {name: panel.drop("slice_id") for name, panel in shown.items()}
+    if output:
+        save_small_tables(spark, panels, output)
+        return
+    for name, panel in panels.items():
         print(name)
-        _show(panel.drop("slice_id"))
+        _show(panel)
 
 
 def _stream(
@@ -211,6 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     refusing.add_argument(
         "--strict", action="store_true", help="refuse the whole batch if any row is bad or repeated"
     )
+    building = argparse.ArgumentParser(add_help=False)
+    building.add_argument(
+        "--build",
+        nargs="?",
+        const="",
+        metavar="FEED",
+        help="build a missing warehouse first, from a feed or else from synthetic orders",
+    )
 
     generate = command(_generate, "output")
     generate.add_argument("--catalog", help="Parquet table of categories; default: a built-in one")
@@ -229,10 +285,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, "warehouse", "output", parents=[scoring])
     command(_run, "feed", "output").add_argument("--run-id", required=True)
     command(_monthly, "warehouse", "feed", "output")
-    command(_sql, "warehouse").add_argument("script", nargs="?", help="statements, separated by ;")
-    command(_dashboard, "warehouse", "selections", "output", parents=[scoring])
+    command(_repair, "feed", "output")
+    command(_history, "feed", "output").add_argument(
+        "--as-of", type=datetime.fromisoformat, help="also print the versions in force at a time"
+    )
+
+    sql = command(_sql, "warehouse")
+    sql.add_argument("script", nargs="?", help="statements, separated by ;")
+    sql.add_argument("--output", help="save the whole answer of the last statement there, as CSV")
+
+    dashboard = command(_dashboard, "warehouse", parents=[scoring, building])
+    dashboard.add_argument("selections", nargs="?", help="default: all members and all dates")
+    dashboard.add_argument("output")
 
-    explore = command(_explore, "warehouse", parents=[scoring])
+    explore = command(_explore, "warehouse", parents=[scoring, building])
+    explore.add_argument("--output", help="save each whole panel there, as <panel>.csv")
     for bound in ("--start-date", "--end-date"):
         explore.add_argument(bound, type=date.fromisoformat)
     for members in ("--regions", "--channels", "--categories", "--segments"):
@@ -264,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallymart").setLevel(logging.INFO)
     try:
         options.pop("action")(start_session(), **options)
-    except (FileNotFoundError, FileExistsError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
     return 0

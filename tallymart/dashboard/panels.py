@@ -1,8 +1,8 @@
 """The dashboard's panels, for any number of selections at once.
 
-`selected` is what `match_selections` returns, for orders or for totals of them. Unlike the standard
-reports, panels don't round ratios, show a margin of 0 at zero revenue, and fill months without
-sales with zeros, which can change which months are outliers.
+`selected` is what `match_orders` or `match_cells` returns. Unlike the standard reports, panels
+don't round ratios, show a margin of 0 at zero revenue, and fill months without sales with zeros,
+which can change which months are outliers.
 """
 
 from itertools import combinations
@@ -10,16 +10,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.dashboard.selections import match_selections
+from tallymart.dashboard.selections import match_cells
 from tallymart.functions.dates import month_label, order_month
 from tallymart.functions.labels import count_label, dollar_label, percent_label
 from tallymart.functions.money import or_zero, ratio, rounded_ratio
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.ranking import top_k, with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
-from tallymart.operators.star import daily_cells, period_cells
-from tallymart.operators.totals import sums_of, total_by
-from tallymart.schemas import FILTER_COLUMNS, PRODUCT
+from tallymart.operators.star import daily_cells, members, period_cells
+from tallymart.operators.totals import stack, sums_of, total_by
+from tallymart.schemas import FILTER_COLUMNS, PRODUCT, REGION
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def dashboard_cells(warehouse: Warehouse) -> DataFrame:
 
 def selected_cells(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     """The cells of each selection. Orders are added up once, not once per selection."""
-    return match_selections(dashboard_cells(warehouse), selections)
+    return match_cells(dashboard_cells(warehouse), selections, members(warehouse, REGION))
 
 
 def outermost_cells(warehouse: Warehouse) -> DataFrame:
@@ -50,6 +50,17 @@ def date_bounds(orders: DataFrame) -> DataFrame:
     return orders.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))
 
 
+def default_selection(orders: DataFrame) -> DataFrame:
+    """What the filters are set to at first, as a saved selection: all that the orders hold."""
+    lists = zip(FILTER_COLUMNS, ("regions", "channels", "categories", "segments"))
+    return orders.agg(
+        F.lit(1).cast("long").alias("slice_id"),
+        F.min("order_date").alias("start_date"),
+        F.max("order_date").alias("end_date"),
+        *(F.sort_array(F.collect_set(column)).alias(names) for column, names in lists),
+    )
+
+
 def filter_options(orders: DataFrame) -> DataFrame:
     """The date bounds, and each filter's members that have orders. No filter narrows another."""
     members = (
@@ -101,21 +112,18 @@ def kpi_cards(selected: DataFrame, selections: DataFrame) -> DataFrame:
     return cards.select("slice_id", status.alias("status"), *labels)
 
 
-def _months(selected: DataFrame) -> DataFrame:
-    months = total_by(selected, "slice_id", order_month())
-    return fill_months(months, ["slice_id"], ["net_revenue", "profit", "orders"])
-
-
 def monthly_trend(selected: DataFrame) -> DataFrame:
     """Every month from a selection's first order to its last; `order_date` is the month's start."""
-    return _months(selected).withColumnRenamed("month", "order_date")
+    months = total_by(selected, "slice_id", order_month())
+    filled = fill_months(months, ["slice_id"], ["net_revenue", "profit", "orders"])
+    return filled.withColumnRenamed("month", "order_date")
 
 
-def outlier_months(selected: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
-    """The months of each selection's trend that are far from its mean, highest first."""
-    flagged = outliers(_months(selected), ["slice_id"], "net_revenue", threshold)
-    return with_sort_order(flagged, [F.desc("net_revenue"), "month"], ["slice_id"]).select(
-        "slice_id", month_label("month").alias("month"), "net_revenue", "z_score", "sort_order"
+def outlier_months(trend: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
+    """The months of each `monthly_trend` that are far from its mean, highest first."""
+    flagged = outliers(trend, ["slice_id"], "net_revenue", threshold)
+    return with_sort_order(flagged, [F.desc("net_revenue"), "order_date"], ["slice_id"]).select(
+        "slice_id", month_label("order_date").alias("month"), "net_revenue", "z_score", "sort_order"
     )
 
 
@@ -136,25 +144,61 @@ def category_breakdown(selected: DataFrame) -> DataFrame:
     return _breakdown(selected, "category", "units_sold")
 
 
-def preview(cells: DataFrame, warehouse: Warehouse, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The `rows` orders with the lowest ids of each selection, given its `selected_cells`.
+def preview_candidates(cells: DataFrame, fact: DataFrame, rows: int) -> DataFrame:
+    """The facts that can be among the first `rows` of a selection, given its `selected_cells`.
 
-    These orders all lie in the selection's `rows` cells that start lowest, and if it has that many,
-    none comes after the start of the last. Only such facts are named and sorted.
+    They all lie in the selection's `rows` cells that start lowest, and if it has that many, none
+    comes after the start of the last. Those dates and that id go to the fact's scan as literals.
     """
     ids = ["date_id", "region_id", "channel_id", "segment_id"]
     cells = cells.select("slice_id", *ids, "category_id", *_PREVIEW_LABELS, "first_order_id")
     lowest = top_k(cells, ["slice_id"], ["first_order_id"], rows)
     last_start = F.max(F.when(F.col("sort_order") == rows, F.col("first_order_id")))
-    wanted = lowest.withColumn("_last", last_start.over(Window.partitionBy("slice_id")))
+    wanted = stage(lowest.withColumn("_last", last_start.over(Window.partitionBy("slice_id"))))
 
-    facts = lookup(warehouse.fact, stage(wanted), ids)
-    facts = facts.where(F.isnull("_last") | (F.col("order_id") <= F.col("_last")))
-    orders = lookup(facts, warehouse[PRODUCT.table], ["product_id", "category_id"])
+    day, order_id = F.col("date_id"), F.col("order_id")
+    unbounded = F.collect_set(F.when(F.isnull("_last"), day))
+    last, days, whole_days = wanted.agg(F.max("_last"), F.collect_set(day), unbounded).first()
+    nearby = fact.where(day.isin(days) & ((order_id <= F.lit(last)) | day.isin(whole_days)))
+    return lookup(nearby, wanted, ids).where(F.isnull("_last") | (order_id <= F.col("_last")))
+
+
+def preview(cells: DataFrame, warehouse: Warehouse, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The `rows` orders with the lowest ids of each selection, given its `selected_cells`."""
+    facts, products = preview_candidates(cells, warehouse.fact, rows), warehouse[PRODUCT.table]
+    if not fits_broadcast(products):
+        # The join will look for hot products first, which would repeat the scan.
+        facts = stage(facts)
+    orders = lookup(facts, products, ["product_id", "category_id"])
     orders = orders.select("slice_id", "order_id", *_PREVIEW_LABELS, *_PREVIEW_DETAILS)
     return top_k(orders, ["slice_id"], ["order_id"], rows)
 
 
+def overview(
+    selected: DataFrame,
+    first_orders: DataFrame,
+    selections: DataFrame,
+    threshold: float = OUTLIER_THRESHOLD,
+) -> DataFrame:
+    """The same four figures for every row of every `panel`, with the selection's dates."""
+    figures = ["orders", "net_revenue", "profit", "units_sold"]
+    months = fill_months(total_by(selected, "slice_id", order_month()), ["slice_id"], figures)
+    parts = {
+        "kpi": (total_by(selected, "slice_id"), F.lit("all")),
+        "trend": (months, month_label("month")),
+        "outlier": (outliers(months, ["slice_id"], "net_revenue", threshold), month_label("month")),
+        "region": (total_by(selected, "slice_id", "region"), F.col("region")),
+        "category": (total_by(selected, "slice_id", "category"), F.col("category")),
+        "preview": (first_orders.withColumn("orders", F.lit(1)), F.col("order_id").cast("string")),
+    }
+    stacked = stack(
+        rows.select("slice_id", F.lit(panel).alias("panel"), label.alias("label"), *figures)
+        for panel, (rows, label) in parts.items()
+    )
+    dated = stacked.join(selections.select("slice_id", "start_date", "end_date"), "slice_id")
+    return dated.withColumnRenamed("net_revenue", "revenue")
+
+
 def monthly_cube(warehouse: Warehouse) -> DataFrame:
     """Monthly totals for every subset of the four filters; a null name stands for all."""
     finest = period_cells(warehouse, order_month())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.dashboard import panels, selections
 from tallymart.operators.star import sales_wide
-from tallymart.schemas import FILTER_COLUMNS
+from tallymart.schemas import DATE, FILTER_COLUMNS
 from tallymart.sources.tables import read_table
 from tallymart.sources.warehouse import open_warehouse
 
@@ -13,10 +13,6 @@ def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_slices")
 
 
-def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_wide(open_warehouse(spark, tables_dir))
-
-
 def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panels.selected_cells(open_warehouse(spark, tables_dir), _saved(spark, tables_dir))
 
@@ -32,20 +28,21 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders within each saved date range, whatever the selection's member lists."""
-    orders = _orders(spark, tables_dir).select("order_id", "order_date", "net_revenue")
-    return selections.match_dates(orders, _saved(spark, tables_dir))
+    """The orders within each selection's dates, by default all, whatever its member lists."""
+    warehouse = open_warehouse(spark, tables_dir)
+    orders = sales_wide(warehouse).select("order_id", "order_date", "net_revenue")
+    return selections.match_dates(orders, _saved(spark, tables_dir), warehouse[DATE.table])
 
 
 def filter_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders that each selection's member lists allow, whatever its dates."""
-    orders = _orders(spark, tables_dir).select("order_id", *FILTER_COLUMNS, "net_revenue")
-    return selections.match_members(orders, _saved(spark, tables_dir))
+    orders = selections.match_members(open_warehouse(spark, tables_dir), _saved(spark, tables_dir))
+    return orders.select("slice_id", "order_id", *FILTER_COLUMNS, "net_revenue")
 
 
 def filter_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide order view, filtered by each saved selection."""
-    return selections.match_selections(_orders(spark, tables_dir), _saved(spark, tables_dir))
+    return selections.match_orders(open_warehouse(spark, tables_dir), _saved(spark, tables_dir))
 
 
 def slice_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +67,7 @@ def slice_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlier months of each saved selection."""
-    return panels.outlier_months(_selected(spark, tables_dir))
+    return panels.outlier_months(panels.monthly_trend(_selected(spark, tables_dir)))
 
 
 def slice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,18 +8,20 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
 from tallymart.operators.series import date_spine
-from tallymart.schemas import DATE, FILTER_COLUMNS, SCHEMAS
+from tallymart.operators.star import WIDE_COLUMNS, labelled_orders, members
+from tallymart.schemas import CATEGORY, CHANNEL, DATE, REGION, SCHEMAS, SEGMENT
 from tallymart.sources.scratch import stage
 from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import Warehouse
 
-# The order column that each list of a selection applies to.
-_LISTS = dict(zip(("regions", "channels", "categories", "segments"), FILTER_COLUMNS))
+# The dimension that each list of a selection applies to.
+_DIMENSIONS = {"regions": REGION, "channels": CHANNEL, "categories": CATEGORY, "segments": SEGMENT}
+_KEYS = [dimension.key for dimension in _DIMENSIONS.values()]
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,8 @@ class Selection:
     def apply(self, orders: DataFrame) -> DataFrame:
         """The selected orders. These are plain filters, which Spark pushes down to the scans."""
         orders = filter_date_range(orders, self.start_date, self.end_date)
-        for names, column in _LISTS.items():
-            orders = filter_members(orders, column, getattr(self, names))
+        for names, dimension in _DIMENSIONS.items():
+            orders = filter_members(orders, dimension.column, getattr(self, names))
         return orders
 
     def narrow(self, warehouse: Warehouse) -> Warehouse:
@@ -65,32 +67,66 @@ def filter_members(orders: DataFrame, column: str, names: Sequence[str] | None)
     return orders if names is None else orders.where(F.col(column).isin(list(names)))
 
 
-def match_dates(orders: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per order and `slice_id` whose date range is given and holds it."""
-    days = date_spine(selections).select("slice_id", F.col("day").alias("order_date"))
+def match_dates(orders: DataFrame, selections: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per order and `slice_id` whose dates hold it. No dates mean the whole `calendar`."""
+    first, last = calendar.agg(F.min("order_date"), F.max("order_date")).first()
+    ranges = selections.where(_has_dates()).withColumns(
+        {
+            "start_date": F.greatest("start_date", F.lit(first).cast("date")),
+            "end_date": F.least("end_date", F.lit(last).cast("date")),
+        }
+    )
+    days = date_spine(ranges).select("slice_id", F.col("day").alias("order_date"))
     return lookup(orders, stage(days), ["order_date"]).select("slice_id", *orders.columns)
 
 
-def _join_on_members(orders: DataFrame, selections: DataFrame) -> DataFrame:
-    """An equi-join on the region, under which a selection of all regions is filed as "*"."""
-    listed = F.transform(F.array_distinct("regions"), lambda name: F.concat(F.lit("="), name))
-    filed = selections.withColumn("_filed", F.explode(F.coalesce(listed, F.array(F.lit("*")))))
-    sought = F.explode(F.array(F.concat(F.lit("="), "region"), F.lit("*")))
-    pairs = lookup(orders.withColumn("_filed", sought), filed, ["_filed"])
-    for names in ("channels", "categories", "segments"):
-        pairs = pairs.where(F.isnull(names) | F.array_contains(names, F.col(_LISTS[names])))
-    return pairs
+def _has_dates() -> Column:
+    """Whether a selection's dates can hold an order: both are missing, or given and in order."""
+    return F.expr("coalesce(start_date, end_date) IS NULL OR start_date <= end_date")
+
+
+def _within_dates() -> Column:
+    return F.expr("start_date IS NULL OR order_date BETWEEN start_date AND end_date")
+
+
+def _allows(names: str, name: Column) -> Column:
+    return F.isnull(names) | F.array_contains(names, name)
+
+
+def _combinations(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """One row per selection and combination of four member ids that its lists allow."""
+    for names, dimension in _DIMENSIONS.items():
+        listed = F.collect_list(F.struct(dimension.key, dimension.column))
+        every = members(warehouse, dimension).agg(listed).scalar()
+        paired = selections.withColumn("_every", every).select("*", F.inline("_every"))
+        selections = paired.where(_allows(names, F.col(dimension.column)))
+    return stage(selections.select("slice_id", "start_date", "end_date", *_KEYS))
 
 
-def match_members(orders: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per order and `slice_id` whose four lists hold its names, whatever the dates."""
-    return _join_on_members(orders, selections).select("slice_id", *orders.columns)
+def _join_on_members(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    return lookup(labelled_orders(warehouse), _combinations(warehouse, selections), _KEYS)
 
 
-def match_selections(orders: DataFrame, selections: DataFrame) -> DataFrame:
-    """One row per order and `slice_id` that selects it. Daily cells can stand in for orders."""
-    start, end = F.col("start_date"), F.col("end_date")
-    all_dates = start.isNull() & end.isNull()
-    pairs = _join_on_members(orders, selections.where(all_dates | (start <= end)))
-    selected = pairs.where(all_dates | F.col("order_date").between(start, end))
-    return selected.select("slice_id", *orders.columns)
+def match_members(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """One wide row per order and `slice_id` whose four lists hold its names, whatever the dates."""
+    return _join_on_members(warehouse, selections).select("slice_id", *WIDE_COLUMNS)
+
+
+def match_orders(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """One wide row per order and `slice_id` that selects it."""
+    paired = _join_on_members(warehouse, selections.where(_has_dates()))
+    return paired.where(_within_dates()).select("slice_id", *WIDE_COLUMNS)
+
+
+def match_cells(cells: DataFrame, selections: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per daily total and `slice_id` that selects it.
+
+    They are joined by region. `regions` is a small table that has every `region` of the cells.
+    """
+    every = regions.agg(F.collect_set("region")).scalar()
+    listed = selections.where(_has_dates()).withColumn("regions", F.coalesce("regions", every))
+    by_region = listed.withColumn("region", F.explode(F.array_distinct("regions")))
+    paired = lookup(cells, by_region.drop("regions"), ["region"]).where(_within_dates())
+    for names in ("channels", "categories", "segments"):
+        paired = paired.where(_allows(names, F.col(_DIMENSIONS[names].column)))
+    return paired.select("slice_id", *cells.columns)

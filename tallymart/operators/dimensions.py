@@ -7,7 +7,7 @@ a full build must always replace the fact and the dimensions together.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import date_key, quarter_name
@@ -20,6 +20,7 @@ from tallymart.schemas import (
     CATEGORY,
     CHANNEL,
     DATE,
+    DIMENSIONS,
     FACT_COLUMNS,
     NAMED_DIMENSIONS,
     PRODUCT,
@@ -36,30 +37,33 @@ _NUMBERED = (*NAMED_DIMENSIONS, PRODUCT)
 _MEMBER = ["dimension", "parent", "member_name"]
 
 
+def _with_calendar(dates: DataFrame) -> DataFrame:
+    return dates.select(
+        date_key("order_date").alias("date_id"),
+        "order_date",
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        F.monthname("order_date").alias("month_name"),
+        quarter_name("order_date").alias("quarter"),
+    )
+
+
 def date_dimension(orders: DataFrame) -> DataFrame:
     """One row per order date that occurs; days without orders are absent."""
-    return (
-        orders.select("order_date")
-        .dropna()
-        .distinct()
-        .select(
-            date_key("order_date").alias("date_id"),
-            "order_date",
-            F.year("order_date").alias("year"),
-            F.month("order_date").alias("month"),
-            F.monthname("order_date").alias("month_name"),
-            quarter_name("order_date").alias("quarter"),
-        )
-    )
+    return _with_calendar(orders.select("order_date").dropna().distinct())
 
 
 def _mentions(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The members that rows name. A product's `parent` is its category; others have none."""
+    """The members that rows name. A product's `parent` is its category; others have none.
+
+    A date is named by its day number.
+    """
+    names = {DATE: F.unix_date(DATE.column).cast("string")}
     entries = [
         F.struct(
             F.lit(dimension.column).alias("dimension"),
             (F.col("category") if dimension is PRODUCT else F.lit("")).alias("parent"),
-            F.col(dimension.column).alias("member_name"),
+            names.get(dimension, F.col(dimension.column)).alias("member_name"),
         )
         for dimension in dimensions
     ]
@@ -98,14 +102,27 @@ def product_dimension(orders: DataFrame) -> DataFrame:
 
 
 def build_dimensions(orders: DataFrame) -> dict[str, DataFrame]:
-    """The six dimensions of the orders, by table name."""
-    numbered = number_members(orders)
+    """The six dimensions of the orders, by table name, from a single pass."""
+    numbered = number_members(orders, DIMENSIONS)
     tables = {d.table: _named_dimension(numbered, d) for d in NAMED_DIMENSIONS}
     tables[PRODUCT.table] = _product_dimension(numbered, tables[CATEGORY.table])
-    tables[DATE.table] = date_dimension(orders)
+    days = numbered.where(F.col("dimension") == DATE.column)
+    day = F.date_from_unix_date(F.col("member_name").try_cast("int"))
+    tables[DATE.table] = _with_calendar(days.select(day.alias("order_date")))
     return tables
 
 
+def _new_dates(orders: DataFrame, calendar: DataFrame, highest_id: int | None) -> DataFrame:
+    """A date whose yyyyMMdd id belongs to another gets one above all others, earliest first."""
+    dates = date_dimension(orders)
+    ids_in_use = calendar.select("date_id", F.lit(True).alias("taken"))
+    new = dates.join(calendar, "order_date", "left_anti").join(ids_in_use, "date_id", "left")
+    top = F.greatest(F.max("date_id").over(Window.partitionBy()), F.lit(highest_id))
+    spare_id = top + F.count("taken").over(Window.orderBy("order_date"))
+    date_id = F.when(F.col("taken"), spare_id).otherwise(F.col("date_id"))
+    return new.withColumn("date_id", date_id).select(*dates.columns)
+
+
 def new_dimension_rows(orders: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """The rows that each dimension lacks for the orders, by table name.
 
@@ -117,8 +134,8 @@ def new_dimension_rows(orders: DataFrame, warehouse: Warehouse) -> dict[str, Dat
     known = stack([*known, _mentions(products, [PRODUCT])])
     unknown = _mentions(orders, _NUMBERED).distinct().join(known, _MEMBER, "left_anti")
 
-    ids_in_use = stack(warehouse[name] for name in WAREHOUSE_TABLES if name != DATE.table)
-    maxima = ids_in_use.agg(*(F.max(d.key).alias(d.column) for d in _NUMBERED))
+    ids_in_use = stack(warehouse[name] for name in WAREHOUSE_TABLES)
+    maxima = ids_in_use.agg(*(F.max(d.key).alias(d.column) for d in DIMENSIONS))
     numbered, highest = run_together(orders.sparkSession, [lambda: _number(unknown), maxima.first])
     last_id = F.coalesce(
         *(F.when(F.col("dimension") == d.column, highest[d.column] or 0) for d in _NUMBERED)
@@ -128,9 +145,7 @@ def new_dimension_rows(orders: DataFrame, warehouse: Warehouse) -> dict[str, Dat
     tables = {d.table: _named_dimension(numbered, d) for d in NAMED_DIMENSIONS}
     categories = warehouse[CATEGORY.table].unionByName(tables[CATEGORY.table])
     tables[PRODUCT.table] = _product_dimension(numbered, categories)
-    dates = date_dimension(orders)
-    new_dates = dates.join(warehouse[DATE.table], "order_date", "left_anti")
-    tables[DATE.table] = new_dates.select(*dates.columns)
+    tables[DATE.table] = _new_dates(orders, warehouse[DATE.table], highest[DATE.column])
     return tables
 
 

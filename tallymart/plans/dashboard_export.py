@@ -1,38 +1,56 @@
 """The dashboard job: everything a front end shows, published as small tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.dashboard import panels
-from tallymart.dashboard.selections import Selection, match_selections
+from tallymart.dashboard.selections import Selection, match_cells
 from tallymart.functions.dates import month_start
 from tallymart.operators.series import OUTLIER_THRESHOLD
+from tallymart.operators.star import members
 from tallymart.operators.totals import total_by
+from tallymart.plans.load import ensure_warehouse
+from tallymart.schemas import REGION
 from tallymart.session import run_together
 from tallymart.sources.publishing import Release, publish_tables
 from tallymart.sources.scratch import scratch_scope, stage
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Warehouse, open_warehouse
+
+Panels = dict[str, DataFrame]
+
+
+def open_or_build(
+    spark: SparkSession, path: str, orders: Callable[[], DataFrame] | None = None
+) -> Warehouse:
+    """Open a warehouse. If none is complete and `orders` is given, build it from them first."""
+    if orders:
+        ensure_warehouse(spark, path, orders)
+    return open_warehouse(spark, path)
 
 
 def _panels(
     warehouse: Warehouse, cells: DataFrame, selections: DataFrame, threshold: float
-) -> dict[str, DataFrame]:
-    selected = match_selections(cells, selections)
-    month = month_start("order_date").alias("order_date")
-    totals, preview = run_together(
-        cells.sparkSession,
-        [
-            lambda: stage(total_by(selected, "slice_id", month, "region", "category")),
-            lambda: panels.preview(selected, warehouse),
-        ],
+) -> tuple[Panels, DataFrame]:
+    """The panels, and the totals by month, region and category that they are made from."""
+    selected = match_cells(cells, selections, members(warehouse, REGION))
+
+    def add_up() -> tuple[DataFrame, DataFrame]:
+        month = month_start("order_date").alias("order_date")
+        totals = stage(total_by(selected, "slice_id", month, "region", "category"))
+        return totals, stage(panels.monthly_trend(totals))
+
+    (totals, trend), preview = run_together(
+        cells.sparkSession, [add_up, lambda: panels.preview(selected, warehouse)]
     )
     return {
         "cards": panels.kpi_cards(totals, selections),
-        "monthly_trend": panels.monthly_trend(totals),
-        "outlier_months": panels.outlier_months(totals, threshold),
+        "monthly_trend": trend,
+        "outlier_months": panels.outlier_months(trend, threshold),
         "regions": panels.region_breakdown(totals),
         "categories": panels.category_breakdown(totals),
         "preview": preview,
-    }
+    }, totals
 
 
 @scratch_scope()
@@ -44,18 +62,34 @@ def refresh_dashboard(
     A selection that is incomplete or selects nothing gets a card that says so, and no other panel.
     """
     cells = stage(panels.dashboard_cells(warehouse))
-    tables = _panels(warehouse, cells, selections, threshold)
+    tables, _ = _panels(warehouse, cells, selections, threshold)
+    options = panels.filter_options(cells)
+    return publish_tables(cells.sparkSession, output, filter_options=options, **tables)
+
+
+@scratch_scope()
+def publish_default_view(
+    warehouse: Warehouse, output: str, threshold: float = OUTLIER_THRESHOLD
+) -> Release:
+    """Publish what the dashboard opens with: all members, from the first order to the last.
+
+    Beside the filter options and the panels lies `overview`, which stacks the panels' figures.
+    """
+    cells = stage(panels.dashboard_cells(warehouse))
+    selection = stage(panels.default_selection(cells))
+    tables, totals = _panels(warehouse, cells, selection, threshold)
+    tables["overview"] = panels.overview(totals, tables["preview"], selection, threshold)
     options = panels.filter_options(cells)
     return publish_tables(cells.sparkSession, output, filter_options=options, **tables)
 
 
 def explore(
     warehouse: Warehouse, selection: Selection, threshold: float = OUTLIER_THRESHOLD
-) -> dict[str, DataFrame]:
+) -> Panels:
     """The panels of one unsaved selection, reading only the facts of its dates."""
     narrowed = selection.narrow(warehouse)
     cells = stage(selection.apply(panels.dashboard_cells(narrowed)))
-    return _panels(narrowed, cells, selection.as_table(cells.sparkSession), threshold)
+    return _panels(narrowed, cells, selection.as_table(cells.sparkSession), threshold)[0]
 
 
 def refresh_cube(warehouse: Warehouse, output: str) -> Release:

@@ -6,7 +6,7 @@ from tallymart.operators.feed import accepted_orders
 from tallymart.plans.load import load_orders
 from tallymart.plans.report_export import export_reports
 from tallymart.sources.order_csv import read_orders_csv, write_orders_csv
-from tallymart.sources.publishing import latest_release
+from tallymart.sources.publishing import Draft, latest_release
 
 # Each stage publishes under the folder of its name and reads the folder of the stage before it.
 STAGES = ("raw", "warehouse", "reports")
@@ -25,10 +25,14 @@ def run_stages(feed: DataFrame, root: str, run_id: str, through: str = STAGES[-1
         # Complete orders were written, so a name that reads as null is an empty one.
         return read_orders_csv(spark, raw).fillna("")
 
+    def report() -> None:
+        export_reports(spark, warehouse, reports)
+        Draft(spark, reports).publish(run_id=run_id)
+
     steps = {
         "raw": lambda: write_orders_csv(accepted_orders(feed), raw, run_id=run_id),
         "warehouse": lambda: load_orders(staged_orders(), warehouse, run_id=run_id),
-        "reports": lambda: export_reports(spark, warehouse, reports, run_id=run_id),
+        "reports": report,
     }
     ran = []
     for name in STAGES[: STAGES.index(through) + 1]:

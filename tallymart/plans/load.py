@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.dimensions import build_dimensions, build_fact
 from tallymart.operators.feed import accepted_orders, incomplete_rows
-from tallymart.operators.joins import lookup, measured
+from tallymart.operators.id_sets import bitmap, with_ids_of, without_ids_in
+from tallymart.operators.joins import lookup
 from tallymart.operators.star import row_counts
 from tallymart.operators.totals import stack
 from tallymart.plans.ingest import warn_of_missing_columns
-from tallymart.quality.constraints import batch_violations, enforce, warehouse_violations
+from tallymart.quality.constraints import (
+    batch_violations,
+    enforce,
+    repeated_keys,
+    warehouse_violations,
+)
 from tallymart.schemas import FACT, ORDER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.exports import read_exports
@@ -73,19 +79,22 @@ def load_exports(spark: SparkSession, folder: str, root: str) -> Release:
     """
     exports = read_exports(spark, folder)
     records = exports.orders()
+    repeated = stage(repeated_keys(records, ["order_id"]))
     values = F.struct(*ORDER_COLUMNS[1:])
-    orders = stage(
-        records.groupBy("order_id")
+    repeats = stage(with_ids_of(records, repeated))
+    versions = stage(
+        repeats.groupBy("order_id")
         .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
         .select("order_id", "values.*", "agreed")
     )
-    disputed = measured(orders.where(~F.col("agreed")).select("order_id"))
     set_aside = {
         "quarantine": exports.rejected(),
-        "conflicts": lookup(records, disputed, ["order_id"]),
+        "conflicts": lookup(repeats, versions.where("NOT agreed").select("order_id"), ["order_id"]),
         "ledger": exports.ledger(),
     }
-    release = _publish_star(orders.where("agreed"), root, set_aside)
+    single = without_ids_in(records, bitmap(repeated), "order_id")
+    orders = stack([single, versions.where("agreed")]).select(*ORDER_COLUMNS)
+    release = _publish_star(stage(orders), root, set_aside)
     warn_of_missing_columns(release.read("ledger"))
     return release
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.dimensions import build_fact, new_dimension_rows
-from tallymart.operators.feed import accepted_orders, incomplete_rows
-from tallymart.operators.joins import measured
-from tallymart.operators.order_ids import with_ids_of
-from tallymart.quality.constraints import enforce, repeated_keys
-from tallymart.schemas import DATE, FACT, FACT_COLUMNS, ORDER_COLUMNS
+from tallymart.operators.feed import accepted_orders
+from tallymart.operators.id_sets import bitmap, with_ids_of, without_ids_in
+from tallymart.plans.quarantine import add_incomplete_rows
+from tallymart.schemas import FACT, FACT_COLUMNS, ORDER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.publishing import Draft, Release, require_release
 from tallymart.sources.scratch import scratch_scope, stage
+from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import FACT_PARTITION, Warehouse, fact_partition, lay_out_fact
 
 CHANGES = "changed_orders"
@@ -21,11 +21,8 @@ CHANGES = "changed_orders"
 
 def _extend_dimensions(draft: Draft, orders: DataFrame) -> None:
     def extend(name: str, rows: DataFrame) -> None:
-        if rows.isEmpty():
-            return
-        draft.append(name, rows)
-        if name == DATE.table and (taken := repeated_keys(draft.read(name), [DATE.key]).count()):
-            enforce({"new dates whose id belongs to another date": taken})
+        if not rows.isEmpty():
+            draft.append(name, rows)
 
     additions = new_dimension_rows(orders, Warehouse(draft.read))
     run_together(draft.spark, [partial(extend, *addition) for addition in additions.items()])
@@ -44,43 +41,53 @@ def _changes(incoming: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def _apply_changes(draft: Draft, changes: DataFrame) -> None:
-    """New facts are only added. A year is rewritten only if one of its facts is replaced."""
-    old_years = changes.select(fact_partition(F.col("old_date_id"))).distinct()
-    years = [year for (year,) in old_years.collect()]
-    if not years:
-        return
-    rewritten = [year for year in years if year is not None]
-    replaced = measured(changes.where(F.col("action") == "updated").select("order_id"))
-    kept = draft.read(FACT, rewritten).join(replaced, "order_id", "left_anti")
+    """New facts are only added. A month is rewritten only if one of its facts is replaced."""
+    replaced = changes.where(F.col("action") == "updated")
+    old_months = replaced.select(fact_partition(F.col("old_date_id"))).distinct()
+    rewritten = [month for (month,) in old_months.collect()]
+    kept = without_ids_in(draft.read(FACT, rewritten), bitmap(replaced), "order_id")
     rows = kept.select(*FACT_COLUMNS).union(changes.select(*FACT_COLUMNS))
-    draft.replace_partitions(FACT, lay_out_fact(rows), FACT_PARTITION, rewritten)
+    draft.drop_partitions(FACT, rewritten)
+    draft.append(FACT, lay_out_fact(rows), FACT_PARTITION, lay_out_fact)
 
 
 @scratch_scope()
 def merge_feed(feed: DataFrame, root: str) -> Release:
     """Merge each order's latest version in the feed into the warehouse published at `root`.
 
-    Rows holding a null go to `quarantine`, and `changed_orders` records what this merge did.
-    Merging the same feed again leaves all seven warehouse tables untouched. Facts don't keep their
+    Rows holding a null are added to `quarantine`, and `changed_orders` records the last merge that
+    changed a fact. Merging the same feed again changes no stored table. Facts don't keep their
     `feed_seq`, so successive feeds must be merged oldest first.
     """
     spark = feed.sparkSession
-    require_release(spark, root, "warehouse")
+    if FACT_PARTITION not in require_release(spark, root, "warehouse").read(FACT).columns:
+        raise ValueError(f"The fact at {root} isn't stored by month. Adopt it again to merge.")
     draft = Draft(spark, root)
 
-    def merge() -> None:
+    def merge() -> bool:
         orders = stage(accepted_orders(feed).select(*ORDER_COLUMNS))
         _extend_dimensions(draft, orders)
         warehouse = Warehouse(draft.read)
         resent = with_ids_of(warehouse.fact, orders)
-        draft.write(CHANGES, _changes(build_fact(orders, warehouse), resent))
-        _apply_changes(draft, draft.read(CHANGES))
+        changes = stage(_changes(build_fact(orders, warehouse), resent))
+        if changes.isEmpty():
+            return False
+        record = partial(draft.write, CHANGES, changes)
+        run_together(spark, [record, partial(_apply_changes, draft, changes)])
+        return True
 
-    run_together(spark, [merge, partial(draft.write, "quarantine", incomplete_rows(feed))])
-    return draft.publish()
+    changed, _ = run_together(spark, [merge, partial(add_incomplete_rows, draft, feed)])
+    return draft.publish(changed_facts=changed)
+
+
+def changed_orders(merged: Release) -> DataFrame:
+    """The `order_id` and `action` of each fact that the merge behind a release changed."""
+    if merged.notes.get("changed_facts"):
+        return merged.read(CHANGES).select("order_id", "action")
+    return literal_table(merged.spark, [], "order_id bigint, action string")
 
 
 def fact_with_actions(merged: Release) -> DataFrame:
     """The whole fact after a merge, each order marked as inserted, updated or kept."""
-    actions = merged.read(CHANGES).select("order_id", "action")
-    return Warehouse(merged.read).fact.join(actions, "order_id", "left").fillna("kept", "action")
+    fact = Warehouse(merged.read).fact
+    return fact.join(changed_orders(merged), "order_id", "left").fillna("kept", "action")

@@ -1,8 +1,8 @@
 """The order book: a stored table of each order's current version, and totals that follow it.
 
-A batch of messages costs work in proportion to the id blocks it touches, not to the whole book. Its
-new versions are appended to their blocks, and a block is rewritten without its outdated versions
-once it has been appended to `MAX_APPENDS` times.
+A batch of messages costs work in proportion to its own size, not to the book's. It reads only the
+ranges of its ids from files that are sorted by id, and its new versions are appended to their
+blocks as a layer. Layers of like size are merged, without their outdated versions.
 """
 
 from collections import Counter
@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.feed import latest_versions
-from tallymart.operators.order_ids import with_ids_of
+from tallymart.operators.id_sets import with_ids_of
 from tallymart.operators.totals import total_by
 from tallymart.session import Result, run_together
 from tallymart.sources.publishing import Draft, Release
 from tallymart.sources.scratch import scratch_scope, stage
 
 BOOK = "orders"
-MAX_APPENDS = 8
 
 _AMOUNTS = ("net_revenue", "profit")
 
@@ -30,6 +29,9 @@ _BLOCK = "order_block"
 _BLOCK_BITS = 22
 _BLOCKS = 4096
 
+# Takes the rows of several layers and leaves out those that are outdated.
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 def _with_block(orders: DataFrame) -> DataFrame:
     return orders.withColumn(_BLOCK, F.pmod(F.shiftright("order_id", _BLOCK_BITS), F.lit(_BLOCKS)))
@@ -42,17 +44,33 @@ def _lay_out(orders: DataFrame) -> DataFrame:
     return spread.sortWithinPartitions(_BLOCK, "order_id")
 
 
+def add_layer(draft: Draft, name: str, rows: DataFrame, reduce: Reducer) -> None:
+    """Append rows to a table that is kept in blocks of order ids."""
+    draft.append(name, _lay_out(rows), _BLOCK, lambda layers: _lay_out(reduce(layers)))
+
+
+def rows_for(release: Release, name: str, batch: DataFrame) -> DataFrame:
+    """All layers' rows for the orders of a batch."""
+    blocks = [row[0] for row in _with_block(batch).select(_BLOCK).distinct().collect()]
+    return with_ids_of(release.read(name, blocks), batch).drop(_BLOCK)
+
+
+def read_layers(release: Release, name: str, reduce: Reducer) -> DataFrame:
+    """A table without its outdated rows. Only blocks of several layers need a shuffle."""
+    layers = Counter(release.partitions(name))
+    settled = release.read(name, [block for block, count in layers.items() if count == 1])
+    layered = release.read(name, [block for block, count in layers.items() if count > 1])
+    return settled.unionByName(reduce(layered)).drop(_BLOCK)
+
+
 def open_book(draft: Draft, orders: DataFrame) -> None:
     """Start a book with one row per order. Any message will supersede these rows."""
     draft.write(BOOK, _lay_out(orders.withColumn("feed_seq", F.lit(-(2**63)))), _BLOCK)
 
 
 def current_orders(release: Release) -> DataFrame:
-    """Each order's current version. Only blocks that were appended to need a shuffle."""
-    layers = Counter(release.partitions(BOOK))
-    settled = release.read(BOOK, [block for block, count in layers.items() if count == 1])
-    layered = release.read(BOOK, [block for block, count in layers.items() if count > 1])
-    return settled.unionByName(latest_versions(layered)).drop(_BLOCK)
+    """Each order's current version."""
+    return read_layers(release, BOOK, latest_versions)
 
 
 def _changes(messages: DataFrame, resent: DataFrame) -> DataFrame:
@@ -80,19 +98,11 @@ def upsert(
     Copies and versions older than the stored one change nothing, so applying messages twice or out
     of order is harmless. Returns what the followers return.
     """
-    resent, crowded = messages.limit(0), []
-    if layers := Counter(draft.partitions(BOOK)):
-        blocks = [row[0] for row in _with_block(messages).select(_BLOCK).distinct().collect()]
-        resent = with_ids_of(draft.read(BOOK, blocks), messages)
-        crowded = [block for block in blocks if layers[str(block)] > MAX_APPENDS]
-
+    resent = rows_for(draft, BOOK, messages) if draft.folders(BOOK) else messages.limit(0)
     changes = _changes(messages, resent)
     if followers:
         changes = stage(changes)
-    rows = changes.select("new.*")
-    if crowded:
-        rows = latest_versions(rows.unionByName(draft.read(BOOK, crowded).drop(_BLOCK)))
-    store = partial(draft.replace_partitions, BOOK, _lay_out(rows), _BLOCK, crowded)
+    store = partial(add_layer, draft, BOOK, changes.select("new.*"), latest_versions)
     follow = [partial(follower, _movements(changes)) for follower in followers]
     return run_together(draft.spark, [store, *follow])[1:]
 

@@ -12,18 +12,21 @@ from tallymart.operators.totals import stack
 from tallymart.plans import (
     dashboard_export,
     end_to_end,
+    history,
     ingest,
     load,
     merge,
     monthly_report,
+    repair,
     report_export,
     sql_scripts,
 )
 from tallymart.quality.constraints import REPEATED_IDS, ROWS_WITH_NULL, ConstraintError
 from tallymart.sources.exports import invalid_records, restore_exports
+from tallymart.sources.fixed_csv import read_saved
 from tallymart.sources.order_csv import read_orders_csv, write_orders_csv
-from tallymart.sources.publishing import publish_tables, require_release
-from tallymart.sources.scratch import scratch_folder
+from tallymart.sources.publishing import publish_tables
+from tallymart.sources.scratch import scratch_folder, stage
 from tallymart.sources.tables import read_feed, read_table
 from tallymart.sources.warehouse import open_warehouse
 
@@ -131,4 +134,47 @@ def transactions_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, root = read_feed(spark, tables_dir), scratch_folder(spark, "run")
     end_to_end.run_stages(feed, root, "trial", through="warehouse")
     end_to_end.run_stages(feed, root, "trial")
-    return report_export.months_with_outliers(require_release(spark, f"{root}/reports"))
+    return report_export.months_with_outliers(report_export.Reports(spark, f"{root}/reports"))
+
+
+def republish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the revenue in the six report files moves when the feed is merged into the warehouse."""
+    root, output = scratch_folder(spark, "warehouse"), scratch_folder(spark, "reports")
+
+    def edition() -> DataFrame:
+        reports = report_export.export_reports(spark, root, output)
+        return stage(report_export.revenue_figures(reports))
+
+    load.adopt_warehouse(open_warehouse(spark, tables_dir), root)
+    before = edition()
+    merge.merge_feed(read_feed(spark, tables_dir), root)
+    return report_export.compare_editions(before, edition())
+
+
+def dashboard_first_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panels that the dashboard opens with, after building its warehouse from the feed."""
+    feed, root = read_feed(spark, tables_dir), scratch_folder(spark, "warehouse")
+    warehouse = dashboard_export.open_or_build(spark, root, lambda: accepted_orders(feed))
+    view = dashboard_export.publish_default_view(warehouse, scratch_folder(spark, "dashboard"))
+    return view.read("overview").drop("slice_id")
+
+
+def save_sql_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly product sales, asked for in SQL, saved as CSV and read back."""
+    output = scratch_folder(spark, "answer")
+    statement = sql_scripts.standard_script("monthly_product_sales")
+    return read_saved(spark, output, sql_scripts.save_answer(spark, tables_dir, statement, output))
+
+
+def repair_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message with its names unified and its missing amounts restored, and what changed."""
+    output = scratch_folder(spark, "repaired")
+    return repair.repair_report(repair.repair_feed(read_feed(spark, tables_dir), output))
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order, stored from the messages before 2025 and then the rest."""
+    feed, root = read_feed(spark, tables_dir), scratch_folder(spark, "history")
+    is_early = F.expr("received_at < TIMESTAMP_NTZ '2025-01-01'")
+    history.record_delivery(feed.where(is_early), root)
+    return history.read_history(history.record_delivery(feed.where(~is_early), root))

@@ -1,4 +1,6 @@
-"""The report job: the six standard reports of a warehouse, each as one headed CSV file."""
+"""The report job: the six standard reports of a warehouse, each as a CSV file at a fixed path."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +10,67 @@ from tallymart.operators.series import OUTLIER_THRESHOLD
 from tallymart.operators.star import summarised
 from tallymart.operators.totals import stack
 from tallymart.reports import standard
-from tallymart.schemas import DATE, REGION
-from tallymart.sources.order_csv import CSV_STORAGE
-from tallymart.sources.publishing import Draft, Release
+from tallymart.schemas import DATE, REGION, TOTAL
+from tallymart.sources.fixed_csv import read_saved, save_small_tables
 from tallymart.sources.scratch import scratch_scope
 from tallymart.sources.warehouse import open_warehouse
 
-# Each report and the column that holds its revenue.
-REVENUE_COLUMNS = {
-    "kpi_summary": "total_revenue",
-    "monthly_performance": "net_revenue",
-    "region_performance": "revenue",
-    "category_performance": "revenue",
-    "seasonality_profile": "avg_daily_revenue",
-    "monthly_outliers": "net_revenue",
+
+@dataclass(frozen=True)
+class _Layout:
+    """A report's columns, the one that holds its revenue, and SQL that names one of its rows."""
+
+    columns: str
+    revenue: str
+    label: str
+
+
+_MONTHLY = "year month month_name net_revenue profit margin_pct orders"
+_MONTH_LABEL = "format_string('%04d-%02d %s', year, month, month_name)"
+_LAYOUTS = {
+    "kpi_summary": _Layout(
+        "total_orders total_revenue total_profit avg_order_value profit_margin_pct",
+        "total_revenue",
+        "'all'",
+    ),
+    "monthly_performance": _Layout(_MONTHLY, "net_revenue", _MONTH_LABEL),
+    "region_performance": _Layout("region revenue profit margin_pct", "revenue", "region"),
+    "category_performance": _Layout("category revenue profit units_sold", "revenue", "category"),
+    "seasonality_profile": _Layout(
+        "month month_name avg_daily_revenue",
+        "avg_daily_revenue",
+        "format_string('%02d %s', month, month_name)",
+    ),
+    "monthly_outliers": _Layout(f"{_MONTHLY} z_score", "net_revenue", _MONTH_LABEL),
+}
+# Every other column is an amount.
+_TYPES = {
+    **dict.fromkeys(("year", "month"), "int"),
+    **dict.fromkeys(("month_name", "region", "category"), "string"),
+    **dict.fromkeys(("total_orders", "orders", "units_sold"), "bigint"),
+    "z_score": "double",
 }
 
 
-def _as_one_file(report: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Reports:
+    """The reports in a folder. A frame reads whichever edition is there when it is computed."""
+
+    spark: SparkSession
+    folder: str
+
+    def paths(self) -> dict[str, str]:
+        """Each report's file, which is the same in every edition."""
+        return {name: f"{self.folder}/{name}.csv" for name in _LAYOUTS}
+
+    def read(self, name: str) -> DataFrame:
+        """One report, from its file."""
+        columns = _LAYOUTS[name].columns.split()
+        schema = ", ".join(f"{c} {_TYPES.get(c, TOTAL.simpleString())}" for c in columns)
+        return read_saved(self.spark, self.paths()[name], schema).fillna("")
+
+
+def _in_order(report: DataFrame) -> DataFrame:
     """A report has one row per month or dimension member, so one task can write it in order."""
     if "sort_order" not in report.columns:
         return report
@@ -34,13 +79,9 @@ def _as_one_file(report: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def export_reports(
-    spark: SparkSession,
-    warehouse_path: str,
-    output: str,
-    threshold: float = OUTLIER_THRESHOLD,
-    **notes,
-) -> Release:
-    """Publish the six reports under `output`, in place of earlier ones."""
+    spark: SparkSession, warehouse_path: str, output: str, threshold: float = OUTLIER_THRESHOLD
+) -> Reports:
+    """Write each report as `<output>/<name>.csv`, in place of its earlier edition."""
     warehouse = open_warehouse(spark, warehouse_path)
     summary = summarised(warehouse, DATE, REGION)
     reports = {
@@ -51,24 +92,51 @@ def export_reports(
         "seasonality_profile": standard.seasonality_profile(summary),
         "monthly_outliers": standard.monthly_outliers(summary, threshold),
     }
-    draft = Draft(spark, output, empty=True)
-    draft.write_all({name: _as_one_file(report) for name, report in reports.items()}, **CSV_STORAGE)
-    return draft.publish(**notes)
+    save_small_tables(spark, {name: _in_order(report) for name, report in reports.items()}, output)
+    return Reports(spark, output)
 
 
-def control_totals(reports: Release) -> DataFrame:
+def control_totals(reports: Reports) -> DataFrame:
     """The rows and the revenue of each written report, as read back from its file."""
     return stack(
         reports.read(name).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            total_or_zero(revenue).alias("revenue_sum"),
+            total_or_zero(layout.revenue).alias("revenue_sum"),
         )
-        for name, revenue in REVENUE_COLUMNS.items()
+        for name, layout in _LAYOUTS.items()
+    )
+
+
+def revenue_figures(reports: Reports) -> DataFrame:
+    """The revenue in each row of each written report. Stage it to keep it past the next edition."""
+    return stack(
+        reports.read(name).select(
+            F.lit(name).alias("report"),
+            F.expr(layout.label).alias("label"),
+            F.col(layout.revenue).alias("revenue"),
+        )
+        for name, layout in _LAYOUTS.items()
+    )
+
+
+def compare_editions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Which `revenue_figures` were added, removed, changed or stayed the same."""
+    earlier = before.selectExpr("report", "label", "revenue AS revenue_before", "true AS was")
+    later = after.selectExpr("report", "label", "revenue AS revenue_after", "true AS stays")
+    change = (
+        F.when(F.isnull("was"), "added")
+        .when(F.isnull("stays"), "removed")
+        .when(F.expr("revenue_before <=> revenue_after"), "same")
+        .otherwise("changed")
+    )
+    path = F.concat("report", F.lit(".csv")).alias("path")
+    return earlier.join(later, ["report", "label"], "full").select(
+        "report", "label", path, "revenue_before", "revenue_after", change.alias("change")
     )
 
 
-def months_with_outliers(reports: Release) -> DataFrame:
+def months_with_outliers(reports: Reports) -> DataFrame:
     """The written monthly report, with `is_outlier` as the written outlier report has it."""
     flagged = reports.read("monthly_outliers").selectExpr("year", "month", "true AS is_outlier")
     months = reports.read("monthly_performance").join(flagged, ["year", "month"], "left")

@@ -5,7 +5,7 @@ WITH highest AS (
     UNION ALL BY NAME FROM dim_customer_segment UNION ALL BY NAME FROM dim_product
   )
 ), incoming AS (
-  SELECT order_id, coalesce(date_id, strftime(order_date, '%Y%m%d')::BIGINT) AS date_id,
+  SELECT order_id, date_id,
          coalesce(r.region_id, h.region_id
            + dense_rank() OVER (PARTITION BY r.region_id ORDER BY region)) AS region_id,
          coalesce(c.channel_id, h.channel_id
@@ -16,7 +16,7 @@ WITH highest AS (
            + dense_rank() OVER (PARTITION BY p.product_id ORDER BY category, a.product_name)) AS product_id,
          units_sold, unit_price, discount_pct, gross_revenue, net_revenue, cost, profit
   FROM highest h, accepted_orders a
-  LEFT JOIN dim_date USING (order_date)
+  JOIN merged_dates USING (order_date)
   LEFT JOIN dim_region r ON region_name = region
   LEFT JOIN dim_channel c ON channel_name = channel
   LEFT JOIN dim_customer_segment s ON segment_name = customer_segment

@@ -5,8 +5,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymart.operators.totals import stack
+from tallymart.sources.fixed_csv import save_table
 from tallymart.sources.warehouse import open_warehouse
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -21,9 +23,9 @@ _ROUNDED_RATIO = """
 """
 
 
-def standard_script() -> str:
-    """The four statements for KPIs, monthly trend, regions and categories."""
-    return files(__package__).joinpath("standard_statements.sql").read_text(encoding="utf-8")
+def standard_script(name: str = "standard_statements") -> str:
+    """A script of the library; by default that for KPIs, monthly trend, regions and categories."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def split_statements(script: str) -> list[str]:
@@ -45,6 +47,18 @@ def run_script(spark: SparkSession, warehouse_path: str, script: str) -> list[Da
     return [spark.sql(statement) for statement in split_statements(script)]
 
 
+def save_answer(spark: SparkSession, warehouse_path: str, script: str, output: str) -> StructType:
+    """Save the whole answer of a script's last statement as CSV, and return its schema.
+
+    Earlier output is replaced, unless a statement fails.
+    """
+    answers = run_script(spark, warehouse_path, script)
+    if not answers:
+        raise ValueError("The script has no statement")
+    save_table(answers[-1], output)
+    return answers[-1].schema
+
+
 def standard_answers(spark: SparkSession, warehouse_path: str) -> DataFrame:
     """The results of the standard script in one table, by `statement` and row `label`."""
     labels = {

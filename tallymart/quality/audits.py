@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import order_month
 from tallymart.functions.money import or_zero
-from tallymart.operators.order_ids import id_runs
+from tallymart.operators.id_sets import id_runs
 from tallymart.operators.star import join_dimensions
 from tallymart.operators.totals import stack
 from tallymart.policy import RETAILER_POLICY, DiscountPolicy, rate

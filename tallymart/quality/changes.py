@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_start, order_month
 from tallymart.functions.money import or_zero, total_or_zero
-from tallymart.operators.order_ids import with_ids_of
+from tallymart.operators.id_sets import with_ids_of
 from tallymart.operators.star import CELL_DIMENSIONS, join_dimensions
 from tallymart.schemas import ORDER_COLUMNS, PRODUCT, TOTAL
 from tallymart.sources.scratch import stage

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.feed import holds_null
+from tallymart.operators.id_sets import bits_of, with_ids_of, word_of
+from tallymart.operators.joins import lookup
 from tallymart.operators.totals import stack
-from tallymart.schemas import DIMENSIONS, FOREIGN_KEYS, ORDER_COLUMNS, UNIQUE_KEYS, Key
+from tallymart.schemas import DIMENSIONS, FACT, FOREIGN_KEYS, ORDER_COLUMNS, UNIQUE_KEYS, Key
 from tallymart.session import run_together
+from tallymart.sources.scratch import stage
 from tallymart.sources.tables import literal_table
 from tallymart.sources.warehouse import Warehouse
 
@@ -50,13 +53,20 @@ def repeated_keys(table: DataFrame, key: Sequence[str], **also: Column) -> DataF
 
 def repeated_order_ids(feed: DataFrame) -> DataFrame:
     """The feed's repeated order ids, telling plain repeats from conflicting versions."""
-    repeated = repeated_keys(
-        feed,
-        ["order_id"],
-        messages=F.count_distinct("feed_seq"),
-        versions=F.count_distinct(F.struct(*ORDER_COLUMNS[1:])),
+    repeats = with_ids_of(feed, stage(repeated_keys(feed, ["order_id"])))
+    return (
+        repeats.groupBy(*ORDER_COLUMNS, "feed_seq")
+        .count()
+        .groupBy(*ORDER_COLUMNS)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("messages"))
+        .groupBy("order_id")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("versions"),
+        )
+        .withColumn("conflicting", F.col("versions") > 1)
     )
-    return repeated.withColumn("conflicting", F.col("versions") > 1)
 
 
 def batch_violations(orders: DataFrame) -> dict[str, int]:
@@ -90,15 +100,15 @@ def _sightings(rows: DataFrame, keys: Iterable[Key], held: bool) -> DataFrame:
     )
 
 
-def _key_census(warehouse: Warehouse, keys: Sequence[Key]) -> DataFrame:
+def _key_census(warehouse: Warehouse, keys: Sequence[Key], children: Iterable[str]) -> DataFrame:
     """Count every key's repeated values and orphans in one aggregation, without any join."""
     held = [
         _sightings(warehouse[table], [key for key in keys if key.table == table], held=True)
         for table in dict.fromkeys(key.table for key in keys)
     ]
     referred = [
-        _sightings(warehouse[child], [parent.primary_key for parent in parents], held=False)
-        for child, parents in FOREIGN_KEYS.items()
+        _sightings(warehouse[child], [d.primary_key for d in FOREIGN_KEYS[child]], held=False)
+        for child in children
     ]
     values = (
         stack(held + referred)
@@ -125,22 +135,50 @@ def orphan_counts(warehouse: Warehouse) -> DataFrame:
         ],
         "key int, child_table string, key_column string, parent_table string",
     )
-    census = _key_census(warehouse, [dimension.primary_key for dimension in DIMENSIONS])
+    census = _key_census(warehouse, [d.primary_key for d in DIMENSIONS], FOREIGN_KEYS)
     return foreign_keys.join(census, "key", "left").drop("key", "repeated_keys").fillna(0)
 
 
+def fact_census(warehouse: Warehouse) -> DataFrame:
+    """One row, from one pass: the facts that break each rule, and `surplus` uses of order ids."""
+    fact = warehouse.fact
+    faults = {f"rows of {FACT} holding a null": holds_null(fact.columns)}
+    for parent in FOREIGN_KEYS[FACT]:
+        ids = warehouse[parent.table].select(parent.key, F.lit(True).alias(parent.table)).distinct()
+        fact = lookup(fact, ids, [parent.key], "left", like=warehouse.fact)
+        faults[f"rows without a parent in {parent.primary_key}"] = F.isnull(parent.table)
+    surplus = (F.count("order_id") - F.bit_count(bits_of("order_id"))).alias("surplus")
+    counts = [F.count_if(fault).alias(rule) for rule, fault in faults.items()]
+    words = fact.groupBy(word_of("order_id")).agg(surplus, *counts)
+    return words.agg(*(F.sum(name).alias(name) for name in ("surplus", *faults)))
+
+
 def warehouse_violations(warehouse: Warehouse) -> dict[str, int]:
     """Every broken required-column, unique-key and foreign-key rule, with its count."""
-    incomplete = stack(
-        table.where(holds_null(table.columns)).select(F.lit(name).alias("table"))
-        for name, table in warehouse.tables().items()
-    )
-    nulls, keys = run_together(
-        warehouse.fact.sparkSession,
-        [incomplete.groupBy("table").count().collect, _key_census(warehouse, UNIQUE_KEYS).collect],
-    )
-    counts = {f"rows of {row['table']} holding a null": row["count"] for row in nulls}
-    for row in keys:
-        counts[f"repeated values of {UNIQUE_KEYS[row['key']]}"] = row["repeated_keys"]
-        counts[f"rows without a parent in {UNIQUE_KEYS[row['key']]}"] = row["orphan_rows"]
-    return {rule: count for rule, count in counts.items() if count}
+
+    def of_fact() -> dict[str, int]:
+        counts = fact_census(warehouse).first().asDict()
+        if counts.pop("surplus"):
+            repeated = repeated_keys(warehouse.fact, ["order_id"]).count()
+            counts[f"repeated values of {Key(FACT, ('order_id',))}"] = repeated
+        return counts
+
+    def of_dimension_values() -> dict[str, int]:
+        tables = {dimension.table: warehouse[dimension.table] for dimension in DIMENSIONS}
+        incomplete = stack(
+            table.where(holds_null(table.columns)).select(F.lit(name).alias("table"))
+            for name, table in tables.items()
+        )
+        counts = incomplete.groupBy("table").count().collect()
+        return {f"rows of {table} holding a null": count for table, count in counts}
+
+    def of_dimension_keys() -> dict[str, int]:
+        keys, counts = [key for key in UNIQUE_KEYS if key.table != FACT], {}
+        for row in _key_census(warehouse, keys, FOREIGN_KEYS.keys() - {FACT}).collect():
+            counts[f"repeated values of {UNIQUE_KEYS[row['key']]}"] = row["repeated_keys"]
+            counts[f"rows without a parent in {UNIQUE_KEYS[row['key']]}"] = row["orphan_rows"]
+        return counts
+
+    checks = [of_fact, of_dimension_values, of_dimension_keys]
+    found = run_together(warehouse.fact.sparkSession, checks)
+    return {rule: count for counts in found for rule, count in counts.items() if count}

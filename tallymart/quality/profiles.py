@@ -11,7 +11,7 @@ from tallymart.schemas import MEASURES, MONEY, NAMED_DIMENSIONS, PRODUCT
 from tallymart.sources.scratch import stage
 from tallymart.sources.tables import literal_table
 
-_NAME_COLUMNS = [dimension.column for dimension in (*NAMED_DIMENSIONS, PRODUCT)]
+NAME_COLUMNS = [dimension.column for dimension in (*NAMED_DIMENSIONS, PRODUCT)]
 
 
 def _long_form(rows: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def plain_form(name: Column | str) -> Column:
 def spelling_variants(feed: DataFrame) -> DataFrame:
     """Spellings that a load would make into several members, each with the commonest of them."""
     spellings = stage(
-        distinct_messages(feed, *_NAME_COLUMNS)
-        .unpivot([], _NAME_COLUMNS, "column_name", "spelling")
+        distinct_messages(feed, *NAME_COLUMNS)
+        .unpivot([], NAME_COLUMNS, "column_name", "spelling")
         .dropna()
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"))

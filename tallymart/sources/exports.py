@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds a schema by position, and repairs or skips lines that must be refused here.
 So the files are read as text, which splits a large file between tasks, and each line is bound to
-its file's header by name.
+its file's header by exact name. A byte-order mark that opens a file belongs to its encoding, and is
+skipped. One in an archived line is text like any other.
 
 A record is refused for the first of these reasons that applies:
 
@@ -26,9 +27,14 @@ from tallymart.operators.joins import lookup, measured
 from tallymart.operators.totals import stack
 from tallymart.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from tallymart.sources import files
-from tallymart.sources.scratch import stage
+from tallymart.sources.scratch import discard, stage
+from tallymart.sources.tables import literal_table
 
 _LINES_PER_PART = 250_000
+# Beside restored exports, and hidden from readers by its underscore, lies a list of their parts.
+_PARTS = "_parts"
+_PARTS_SCHEMA = "_part string, file_name string, _skipped bigint, _numbers array<bigint>"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
@@ -96,13 +102,24 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def _export_name(path: Column) -> Column:
-    """A file's own name, or NAME for a part of the export in a folder `export=NAME.parts`."""
-    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_extract(plain, r"/export=([^/]*\.parts)/part=[^/]*/[^/]*\z", 1)
-    # The name was encoded once by `restore_exports` and once more as a partition value.
-    whole_name = F.url_decode(F.url_decode(F.regexp_replace(folder, r"\.parts\z", "")))
-    return F.when(folder != "", whole_name).otherwise(F.substring_index(plain, "/", -1))
+def _origins(headers: DataFrame, folder: str) -> DataFrame:
+    """Add each file's `file_name`, which is its path within the folder, and how its lines count.
+
+    A restored part takes the name of its export, and the numbers that its lines have there: they
+    are `_skipped` higher than in the part, or if they have gaps, are listed in `_numbers`.
+    """
+    spark = headers.sparkSession
+    depth = files.depth(spark, folder)
+    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    within = F.regexp_replace(plain, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/?", "")
+    own_name = F.when(within != "", within).otherwise(F.substring_index(plain, "/", -1))
+    if not files.exists(spark, f"{folder}/{_PARTS}"):
+        parts = literal_table(spark, [], _PARTS_SCHEMA)
+    else:
+        parts = spark.read.schema(_PARTS_SCHEMA).parquet(f"{folder}/{_PARTS}/list")
+    placed = headers.withColumn("_part", F.substring_index(within, "/", 1))
+    known = placed.join(parts, "_part", "left").fillna(0, "_skipped").drop("_part")
+    return known.withColumn("file_name", F.coalesce("file_name", own_name))
 
 
 @dataclass(frozen=True)
@@ -110,24 +127,28 @@ class ParsedExports:
     """What a set of export files brought. A header never passes as a valid record."""
 
     lines: DataFrame
+    sources: DataFrame
 
     def orders(self) -> DataFrame:
         """The valid records, repeats included: `file_name` and the fourteen typed columns."""
         return self.lines.where(F.col("reason").isNull()).select("file_name", *ORDER_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        """The invalid records, each with its reason and its line number in the file at `path`."""
+        """The invalid records, each with its reason and its line number in its export."""
         blocks = self.lines.groupBy("path", "_block").agg(
             F.count("*").alias("_lines"), F.max("_place").alias("_last")
         )
         through = F.sum("_lines").over(Window.partitionBy("path").orderBy("_block"))
         shifts = blocks.select("path", "_block", (through - F.col("_last")).alias("_shift"))
+        position = F.col("_place") + F.col("_shift")
+        listed = F.get("_numbers", (position - 2).try_cast("int"))
+        line_no = F.coalesce(listed, position + F.col("_skipped")).alias("line_no")
+        numbering = shifts.join(self.sources.select("path", "_skipped", "_numbers"), "path")
         return (
             self.lines.where(F.col("line_text") != "")
-            .join(shifts, ["path", "_block"])
-            .withColumn("line_no", F.col("_place") + F.col("_shift"))
-            .where(F.col("line_no") > 1)
-            .select("file_name", "path", "line_no", "reason", "line_text")
+            .join(numbering, ["path", "_block"])
+            .where(position > 1)
+            .select("file_name", "path", line_no, "reason", "line_text")
         )
 
     def ledger(self) -> DataFrame:
@@ -137,35 +158,36 @@ class ParsedExports:
             "file_name",
             "missing_columns",
             valid.cast("long").alias("valid_records"),
-            F.lit(0).alias("invalid_records"),
+            (~valid & (F.col("line_text") != "")).cast("long").alias("invalid_records"),
             F.when(valid, F.col("net_revenue")).alias("revenue"),
         )
-        refused = self.rejected().select("file_name", F.lit(1).alias("invalid_records"))
-        return add_up_ledger(stack([lines, refused]))
+        headers = self.sources.where(F.col("header") != "")
+        not_records = headers.select("file_name", F.lit(-1).alias("invalid_records"))
+        return add_up_ledger(stack([lines, not_records]))
 
     def tables(self) -> dict[str, DataFrame]:
         """The three results, under the names they are stored with."""
         return {"orders": self.orders(), "quarantine": self.rejected(), "ledger": self.ledger()}
 
 
-def parse_lines(lines: DataFrame) -> ParsedExports:
-    """Parse what `read_lines` gave, once, for any number of uses."""
+def parse_lines(lines: DataFrame, folder: str) -> ParsedExports:
+    """Parse what `read_lines` gave for a folder, once, for any number of uses."""
     placed = lines.withColumn("_place", F.monotonically_increasing_id())
     first_blocks = lines.where(F.col("_block") == 0)
     headers = (
         first_blocks.withColumn("_place", F.monotonically_increasing_id())
         .groupBy("path")
         .agg(F.min_by("line_text", "_place").alias("header"))
-        .withColumn("file_name", _export_name(F.col("path")))
     )
+    sources = stage(_origins(headers, folder))
     refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = _parse(placed, headers, "path").withColumn("line_text", refused_text)
-    return ParsedExports(stage(parsed))
+    parsed = _parse(placed, sources.select("path", "header", "file_name"), "path")
+    return ParsedExports(stage(parsed.withColumn("line_text", refused_text)), sources)
 
 
 def read_exports(spark: SparkSession, folder: str) -> ParsedExports:
     """Parse the CSV files under `folder`. Fails, naming the path, if it is missing."""
-    return parse_lines(read_lines(spark.read, files.require(spark, folder, "CSV input")))
+    return parse_lines(read_lines(spark.read, files.require(spark, folder, "CSV input")), folder)
 
 
 def add_up_ledger(entries: DataFrame) -> DataFrame:
@@ -179,30 +201,53 @@ def add_up_ledger(entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_encoding_mark(line: Column) -> Column:
+    """Shield a byte-order mark that opens a part's header with another, which readers skip."""
+    opens = F.row_number().over(Window.partitionBy("part").orderBy("line_no")) == 1
+    marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    return F.when(opens & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
+
+
 def restore_exports(
     numbered_lines: DataFrame, folder: str, lines_per_part: int = _LINES_PER_PART
 ) -> str:
     """Restore archived lines (`file_name`, `line_no`, `line_text`) as export files in a new folder.
 
-    A long export is written by many tasks, in parts that each start with its header.
+    A long export is written by many tasks, in parts that each start with its header. A part's
+    folder is named by a digest, since an export's name may be one that no file system takes.
     """
-    lines = numbered_lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    starts = lines.groupBy("file_name", "part").agg(
-        F.min(F.struct("line_no", "line_text")).alias("start")
-    )
-    header_copies = (
-        starts.withColumn("header", F.min("start").over(Window.partitionBy("file_name")))
-        .where(F.col("start") != F.col("header"))
-        .select("file_name", "part", "header.*")
+    index = F.expr(f"string(line_no div {lines_per_part})")
+    lines = numbered_lines.withColumn("part", F.concat_ws("-", F.sha2("file_name", 256), index))
+    numbers = F.sort_array(F.collect_list("line_no"))
+    has_gaps = F.max("line_no") - F.min("line_no") >= F.count("*")
+    parts = stage(
+        lines.groupBy("file_name", "part")
+        .agg(
+            F.min(F.struct("line_no", "line_text")).alias("start"),
+            F.when(has_gaps, numbers).alias("numbers"),
+        )
     )
+    headers = parts.groupBy("file_name").agg(F.min("start").alias("header"))
+    headed = parts.join(headers, "file_name").withColumn("is_first", F.expr("start = header"))
+
+    # Each part gets a copy of the header, ahead of its lines, unless it starts with the original.
+    copies = headed.where("NOT is_first").select("part", "header.*")
     (
-        lines.unionByName(header_copies)
-        .withColumn("export", F.concat(F.url_encode("file_name"), F.lit(".parts")))
-        .repartition("export", "part")
-        .sortWithinPartitions("export", "part", "line_no")
-        .select("export", "part", "line_text")
-        .write.partitionBy("export", "part")
+        lines.drop("file_name")
+        .unionByName(copies)
+        .repartition("part")
+        .withColumn("line_text", _with_encoding_mark(F.col("line_text")))
+        .sortWithinPartitions("part", "line_no")
+        .select("part", "line_text")
+        .write.partitionBy("part")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\r\n")
     )
+    headed.selectExpr(
+        "concat('part=', part) AS _part",
+        "file_name",
+        "start.line_no - if(is_first, 1, 2) AS _skipped",
+        "if(is_first, slice(numbers, 2, size(numbers)), numbers) AS _numbers",
+    ).write.parquet(f"{folder}/{_PARTS}/list")
+    discard(parts)
     return folder

@@ -23,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute path has."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return `path`, or fail with a message that names it."""
     if not exists(spark, path):
@@ -36,11 +42,10 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in system.globStatus(location) or []]
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of `names`, without fetching the others."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -73,6 +78,25 @@ def create(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def replace(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished file its name, which an earlier edition of it may hold."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, target = _locate(spark, qualified(spark, path))
+    source = system.makeQualified(hadoop.Path(written))
+    if system.isDirectory(target):
+        raise FileExistsError(f"{path} is a folder")
+    if target.toUri().getScheme() == "file":
+        # The file must not depend on a checksum beside it, which can't be renamed in the same step.
+        system = hadoop.FileSystem.getLocal(system.getConf()).getRawFileSystem()
+    elif system.exists(target):
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())
+        return context.rename(source, target, overwrite)
+    if not system.rename(source, target):
+        raise OSError(f"Could not write {path}")
+
+
 class OwnFolder:
     """A new, uniquely named folder under `parent`. It goes away when the application ends."""
 

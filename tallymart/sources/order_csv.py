@@ -26,14 +26,14 @@ CSV_STORAGE = {
 }
 
 # A file with quoted line breaks can't be split between tasks, so none is allowed to grow large.
-_ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def write_orders_csv(orders: DataFrame, root: str, **notes) -> Release:
     """Publish the fourteen order columns as CSV files, in place of what `root` held."""
     draft = Draft(orders.sparkSession, root)
     columns = orders.select(*ORDER_COLUMNS)
-    draft.write(ORDERS_TABLE, columns, maxRecordsPerFile=_ROWS_PER_FILE, **CSV_STORAGE)
+    draft.write(ORDERS_TABLE, columns, maxRecordsPerFile=ROWS_PER_FILE, **CSV_STORAGE)
     return draft.publish(**notes)
 
 

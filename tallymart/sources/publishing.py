@@ -4,8 +4,8 @@ A job writes its tables into folders of its own and then adds one small manifest
 folders each table now consists of. Readers follow the newest manifest:
 
     <root>/_published/0000000002.json
-    <root>/fact_sales/version=1-9f2c41d7/order_year=2023/...
-    <root>/fact_sales/version=2-51be07aa/order_year=2024/...
+    <root>/fact_sales/version=1-9f2c41d7/order_month=202312/...
+    <root>/fact_sales/version=2-51be07aa/order_month=202401/...
 
 A job that stops early has published nothing, a reader is never left with half a table, and
 partitions that a job doesn't touch are not copied. Nothing is overwritten or deleted. Partition
@@ -15,9 +15,11 @@ columns must be whole numbers or dates.
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +28,9 @@ from tallymart.session import run_together
 from tallymart.sources import files
 from tallymart.sources.tables import literal_table
 
+# Appended layers are merged once this many of them are of like size.
+LAYERS_PER_MERGE = 4
+
 
 def _manifest_path(root: str, number: int) -> str:
     return f"{root}/_published/{number:010d}.json"
@@ -64,9 +69,11 @@ class Release:
         """A table, or some partitions of it, with the schema it was written with."""
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name} is published at {self.root}")
+        return self._load(name, self.folders(name, partitions))
+
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        folders = self.folders(name, partitions)
         if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -84,13 +91,23 @@ class Release:
                 yield from sorted(parts - used) if parts & used else [path]
 
 
+def _last_number(spark: SparkSession, root: str) -> int:
+    """Releases are numbered without gaps, so a few probes find the last among any number."""
+    found, step = 0, 1
+    while files.exists(spark, _manifest_path(root, found + step)):
+        found, step = found + step, step * 2
+    while step := step // 2:
+        if files.exists(spark, _manifest_path(root, found + step)):
+            found += step
+    return found
+
+
 def latest_release(spark: SparkSession, root: str) -> Release | None:
     """What was last published under `root`, if anything was."""
-    name = files.last_name(spark, f"{root}/_published/*.json")
-    if name is None:
+    number = _last_number(spark, root)
+    if not number:
         return None
-    manifest = json.loads(files.read_text(spark, f"{root}/_published/{name}"))
-    return Release(spark, root, **manifest)
+    return Release(spark, root, **json.loads(files.read_text(spark, _manifest_path(root, number))))
 
 
 def require_release(spark: SparkSession, root: str, what: str = "output") -> Release:
@@ -120,17 +137,51 @@ class Draft(Release):
         writes = [partial(self.write, name, frame, **storage) for name, frame in tables.items()]
         run_together(self.spark, writes)
 
-    def append(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a Parquet table."""
-        self.replace_partitions(name, frame, partition_by, [])
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows to a Parquet table, as a new layer of each partition that they fall in.
+
+        A partition's smaller layers are rewritten as one, through `merge`, once the largest of them
+        is outweighed by the others. So the number of layers, and the number of times that a row is
+        rewritten, grow only with the logarithm of the table's size.
+        """
+        earlier = self._listed(name)
+        self._add(name, frame, partition_by, earlier, {})
+        layers, added = defaultdict(list), set(self._listed(name)[len(earlier) :])
+        for folder in self._listed(name):
+            layers[folder.partition("/")[2]].append(folder)
+        grown = (folders for folders in layers.values() if folders[-1] in added)
+        if due := {folder for folders in grown for folder in self._due(name, folders)}:
+            rows = self._load(name, [f"{self.root}/{name}/{folder}" for folder in sorted(due)])
+            kept = [folder for folder in self._listed(name) if folder not in due]
+            self._add(name, merge(rows), partition_by, kept, {})
+
+    def _due(self, name: str, layers: list[str]) -> list[str]:
+        if len(layers) < LAYERS_PER_MERGE:
+            return []
+        sized = sorted((files.size(self.spark, f"{self.root}/{name}/{f}"), f) for f in layers)
+        totals = accumulate(size for size, _ in sized)
+        counts = [n for n, total in enumerate(totals, 1) if total >= 2 * sized[n - 1][0]]
+        count = max(counts, default=0)
+        return [folder for _, folder in sized[:count]] if count >= LAYERS_PER_MERGE else []
+
+    def drop_partitions(self, name: str, partitions: Collection) -> None:
+        """Leave some of a table's partitions out of the release."""
+        dropped = set(map(str, partitions))
+        kept = [folder for folder in self._listed(name) if _partition_of(folder) not in dropped]
+        self.tables[name] = {**self.tables[name], "folders": kept}
 
     def replace_partitions(
-        self, name: str, frame: DataFrame, partition_by: str | None, partitions: Collection
+        self, name: str, frame: DataFrame, partition_by: str, partitions: Collection
     ) -> None:
         """Drop the given partitions of a Parquet table and add the rows of `frame`."""
-        dropped = set(map(str, partitions))
-        kept = [folder for folder in self._listed(name) if _partition_of(folder) not in dropped]
-        self._add(name, frame, partition_by, kept, {})
+        self.drop_partitions(name, partitions)
+        self.append(name, frame, partition_by)
 
     def _add(
         self, name: str, frame: DataFrame, partition_by: str | None, kept: list[str], storage: dict

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import cache, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tallymart.sources import files
 from tallymart.sources.publishing import latest_release
 from tallymart.sources.tables import read_table, table_path
 
-FACT_PARTITION = "order_year"
+FACT_PARTITION = "order_month"
 
 
 class Warehouse:
@@ -47,18 +48,18 @@ class Warehouse:
         """Only the facts in a range of date ids. Other partitions and row groups aren't read."""
         fact = self._read(FACT).where(F.col("date_id").between(first, last))
         if FACT_PARTITION in fact.columns:
-            years = fact_partition(F.lit(first)), fact_partition(F.lit(last))
-            fact = fact.where(F.col(FACT_PARTITION).between(*years))
+            months = fact_partition(F.lit(first)), fact_partition(F.lit(last))
+            fact = fact.where(F.col(FACT_PARTITION).between(*months))
         return self.replacing(fact_sales=fact)
 
 
 def fact_partition(date_id: Column) -> Column:
-    """The partition that holds the facts of a date id."""
-    return F.floor(date_id / 10000)
+    """The partition that holds the facts of a date id: yyyyMM, for ids like yyyyMMdd."""
+    return F.floor(date_id / 100)
 
 
 def lay_out_fact(fact: DataFrame) -> DataFrame:
-    """Arrange facts for storage: by year, with few dates per file, so that date filters skip files.
+    """Arrange facts for storage: by month, with few dates per file, so date filters skip files.
 
     Rebalancing splits a date that is too large for one file and merges those that are too small.
     """
@@ -69,11 +70,27 @@ def lay_out_fact(fact: DataFrame) -> DataFrame:
     )
 
 
+def _is_committed(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a plain table has files, all readable, and no unfinished work beside them."""
+    table = table_path(path, name)
+    if not files.exists(spark, table) or files.exists(spark, f"{table}/_temporary"):
+        return False
+    rows = read_table(spark, path, name)
+    try:
+        rows.count()
+    except Py4JJavaError as failure:
+        # Any other failure may pass, and is no reason to build over the tables.
+        if "is not a Parquet file" in str(failure):
+            return False
+        raise
+    return bool(rows.inputFiles()) and files.size(spark, table) > 0
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether all seven tables that `open_warehouse` would read are there."""
+    """Whether all seven tables that `open_warehouse` would read have been written to the end."""
     release = latest_release(spark, path)
     if release is None:
-        return all(files.exists(spark, table_path(path, name)) for name in WAREHOUSE_TABLES)
+        return all(_is_committed(spark, path, name) for name in WAREHOUSE_TABLES)
     folders = [folder for name in WAREHOUSE_TABLES for folder in release.folders(name)]
     listed = set(WAREHOUSE_TABLES) <= set(release.tables)
     return listed and all(files.exists(spark, folder) for folder in folders)

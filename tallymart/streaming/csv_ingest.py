@@ -22,7 +22,7 @@ def start_csv_ingest(landing: Landing, root: str, every: str | None = None) -> S
     """Append each new file's records to `orders` or `quarantine`, and its counts to `ledger`."""
 
     def apply(lines: DataFrame, draft: Draft) -> None:
-        tables = parse_lines(lines).tables()
+        tables = parse_lines(lines, landing.folder).tables()
         run_together(draft.spark, [partial(draft.append, *table) for table in tables.items()])
 
     return publish_batches(read_lines(landing.reader(), landing.folder), root, apply, every)

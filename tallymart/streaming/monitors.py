@@ -1,30 +1,33 @@
 """Watching the feed message by message. Copies count once, and a correction withdraws nothing.
 
-A copy can arrive at any time, so the numbers of the messages seen are kept in the state store.
+A copy can arrive at any time, so the numbers of the messages seen are published with each job's
+results. As a bitmap they take about a bit each, and a batch reads only the part near its own.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions import zscores
 from tallymart.functions.money import total
+from tallymart.operators import id_sets
 from tallymart.operators.feed import holds_null
 from tallymart.operators.joins import lookup
 from tallymart.operators.star import join_dimensions
 from tallymart.operators.totals import stack
-from tallymart.schemas import CATEGORY, PRODUCT
-from tallymart.sources.publishing import require_release
+from tallymart.schemas import CATEGORY, PRODUCT, TOTAL
+from tallymart.session import run_together
+from tallymart.sources.publishing import Draft, require_release
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import Landing, publish_totals, start, without_copies
+from tallymart.streaming.runner import Landing, publish_batches
 
-_PRODUCT_NAMES = ["category", "product_name"]
+SEEN = "seen_messages"
 
-_ALERT_SCHEMA = """
-    feed_seq bigint, order_id bigint, product_id bigint, net_revenue decimal(18,2),
-    baseline_mean double, z_score double
-"""
+_PRODUCT_NAMES = ["category", "product_name"]
 
 
 def _named_products(warehouse: Warehouse) -> DataFrame:
@@ -32,18 +35,43 @@ def _named_products(warehouse: Warehouse) -> DataFrame:
     return products.select(*_PRODUCT_NAMES, "product_id")
 
 
+def _take_in(draft: Draft, messages: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    """Let `store` have each message that no earlier batch has brought, once."""
+    numbers, new = id_sets.bitmap(messages, "feed_seq"), messages
+    if SEEN in draft.tables:
+        numbers = stage(numbers)
+        nearby = draft.read(SEEN).where(id_sets.near(numbers, id_sets.WORD))
+        new = id_sets.without_ids_in(messages, id_sets.united(nearby), "feed_seq")
+
+    def in_order(bitmaps: DataFrame) -> DataFrame:
+        return id_sets.united(bitmaps).orderBy(id_sets.WORD)
+
+    remember = partial(draft.append, SEEN, in_order(numbers), merge=in_order)
+    run_together(draft.spark, [partial(store, new.distinct()), remember])
+
+
+def _add_to(draft: Draft, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+    """Add the rows' other columns to a small stored table of sums per `keys`."""
+    summed = [field for field in rows.schema if field.name not in keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
+    stored = [draft.read(name)] if name in draft.tables else []
+    draft.write(name, stack([rows, *stored]).groupBy(*keys).agg(*sums).fillna(0))
+
+
 def start_sliding_revenue(landing: Landing, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the number and value of the messages received per day and category."""
-    days = (
-        landing.messages()
-        .withColumn("day", F.col("received_at").cast("date"))
-        .select("feed_seq", "day", "category", "net_revenue")
-        .dropna()
-        .transform(without_copies)
-        .groupBy("day", "category")
-        .agg(F.count("*").alias("messages"), total("net_revenue").alias("revenue"))
-    )
-    return publish_totals(days, root, "daily_revenue", every)
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        def add_up(new: DataFrame) -> None:
+            revenue = F.col("net_revenue").cast(TOTAL).alias("revenue")
+            rows = new.select("day", "category", F.expr("1L AS messages"), revenue)
+            _add_to(draft, "daily_revenue", ["day", "category"], rows)
+
+        _take_in(draft, batch, add_up)
+
+    day = F.col("received_at").cast("date").alias("day")
+    valued = landing.messages().select("feed_seq", day, "category", "net_revenue").dropna()
+    return publish_batches(valued, root, apply, every)
 
 
 def read_sliding_revenue(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
@@ -71,21 +99,23 @@ def start_quality_monitor(
     rows = landing.messages()
     received = F.col("received_at").cast("date").alias("received_date")
     products = stage(_named_products(warehouse))
-    keyed = lookup(rows, products, _PRODUCT_NAMES, "left", like=landing.messages_so_far())
     findings = {
         "messages": F.lit(True),
         "with_null": holds_null(rows.columns),
         "late": F.datediff(received, "order_date") > late_after_days,
         "unknown_product": ~holds_null(_PRODUCT_NAMES) & F.isnull("product_id"),
     }
-    messages = keyed.withColumns(findings).select("feed_seq", received, *findings)
-    every_row = rows.select(received, F.lit(True).alias("row_count"))
-    counts = (
-        stack([every_row, without_copies(messages)])
-        .groupBy("received_date")
-        .agg(*(F.count_if(name).alias(name) for name in ("row_count", *findings)))
-    )
-    return publish_totals(counts, root, "daily_quality", every)
+    marks = [finding.cast("long").alias(name) for name, finding in findings.items()]
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        def add_up(new: DataFrame) -> None:
+            counted = [batch.select(received, F.expr("1L AS row_count")), new.drop("feed_seq")]
+            _add_to(draft, "daily_quality", ["received_date"], stack(counted))
+
+        keyed = lookup(batch, products, _PRODUCT_NAMES, "left")
+        _take_in(draft, keyed.select("feed_seq", received, *marks), add_up)
+
+    return publish_batches(rows, root, apply, every)
 
 
 def read_quality_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,27 +135,29 @@ def start_order_alerts(
 
     A product needs `min_history` facts, not all equal. Baselines are taken when the job starts.
     """
-    history = F.col("history")
     baselines = stage(
         warehouse.fact.groupBy("product_id")
         .agg(zscores.moments("net_revenue").alias("history"))
-        .where((history["n"] >= min_history) & zscores.varies(history))
+        .where((F.col("history.n") >= min_history) & zscores.varies("history"))
         .join(_named_products(warehouse), "product_id")
     )
-    scored = lookup(landing.messages(), baselines, _PRODUCT_NAMES, like=landing.messages_so_far())
-    alerts = scored.where(zscores.is_outlier("net_revenue", history, threshold)).select(
-        "feed_seq",
-        "order_id",
-        "product_id",
-        "net_revenue",
-        zscores.mean(history).alias("baseline_mean"),
-        zscores.z_score("net_revenue", history).alias("z_score"),
-    )
-    # Removing copies last keeps only the alerts in the state store, not every message.
-    writer = without_copies(alerts).writeStream.format("parquet")
-    return start(landing.spark, writer.option("path", f"{root}/alerts"), root, every)
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        scored = lookup(batch, baselines, _PRODUCT_NAMES)
+        alerts = scored.where(zscores.is_outlier("net_revenue", "history", threshold)).select(
+            "feed_seq",
+            "order_id",
+            "product_id",
+            "net_revenue",
+            zscores.mean("history").alias("baseline_mean"),
+            zscores.z_score("net_revenue", "history").alias("z_score"),
+        )
+        # Copies are removed last, so only the numbers of the alerts have to be remembered.
+        _take_in(draft, stage(alerts), partial(draft.append, "alerts"))
+
+    return publish_batches(landing.messages(), root, apply, every)
 
 
 def read_order_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts that `start_order_alerts` has raised."""
-    return spark.read.schema(_ALERT_SCHEMA).parquet(f"{root}/alerts")
+    return require_release(spark, root).read("alerts")

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.dashboard.panels import kpis
-from tallymart.dashboard.selections import match_selections
+from tallymart.dashboard.selections import match_cells
 from tallymart.functions.dates import month_start
 from tallymart.functions.money import margin_pct
 from tallymart.operators.feed import incomplete_rows
+from tallymart.operators.totals import total_by
 from tallymart.plans import order_book
 from tallymart.schemas import FILTER_COLUMNS
 from tallymart.session import run_together
 from tallymart.sources.publishing import Draft, require_release
+from tallymart.sources.scratch import stage
 from tallymart.streaming.runner import Landing, publish_batches
 
 _TOTALS = "totals"
@@ -85,8 +87,12 @@ def start_selection_kpis(
     landing: Landing, selections: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the totals of each saved selection. Other selections need a new `root`."""
+
+    def with_selection(movements: DataFrame) -> DataFrame:
+        cells = stage(total_by(movements, "order_date", *FILTER_COLUMNS))
+        return match_cells(cells, selections, regions=cells)
+
     messages = _complete_messages(landing, *FILTER_COLUMNS)
-    with_selection = partial(match_selections, selections=selections)
     return _start_totals(messages, root, ["slice_id"], with_selection, every)
 
 

@@ -6,33 +6,18 @@ through what has landed and stops.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymart.schemas import FEED, SCHEMAS
-from tallymart.session import configured, is_local
 from tallymart.sources import files
 from tallymart.sources.publishing import Draft
 from tallymart.sources.scratch import scratch_scope
 from tallymart.sources.tables import read_parquet
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# No row is ever dropped as late, so state is never evicted and has to live on disk.
-_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -53,10 +38,6 @@ class Landing:
         """The order feed, from Parquet files, as a stream."""
         return self.reader().schema(SCHEMAS[FEED]).parquet(self.folder)
 
-    def messages_so_far(self) -> DataFrame:
-        """What has landed of the order feed, as a table."""
-        return read_parquet(self.spark, self.folder, FEED)
-
 
 def in_batches(landed: DataFrame, folder: str, batches: int) -> Landing:
     """The folder whose files `landed` reads, as a landing that takes about `batches` batches."""
@@ -70,67 +51,26 @@ def replay_feed(feed: DataFrame, folder: str, batches: int) -> Landing:
     return in_batches(read_parquet(feed.sparkSession, folder, FEED), folder, batches)
 
 
-def without_copies(messages: DataFrame) -> DataFrame:
-    """A stream with each `feed_seq` once, however late its copies come.
-
-    Streaming deduplication shuffles every row. Dropping the copies within each Arrow batch first
-    keeps a message that is delivered over and over from swamping one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["feed_seq"], return_index=True)[1])
-
-    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["feed_seq"])
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream with its checkpoint under `root`. The session's own state settings win."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    if is_local(spark):
-        # State partitions are never merged, and each is a store that commits with every batch.
-        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
-    with configured(spark, settings):
-        return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()
-
-
 def publish_batches(
     stream: DataFrame,
     root: str,
     apply: Callable[[DataFrame, Draft], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Let `apply` work each micro-batch into a draft of the tables at `root`, and publish it.
 
-    The batch's number is published with its tables. If Spark repeats a batch because the job
-    stopped between publishing and checkpointing, the batch is recognised and not applied again.
+    All that a job remembers lies in those tables, and the batch's number is published with them. If
+    Spark repeats a batch because the job stopped between publishing and checkpointing, the batch is
+    recognised and not applied again.
     """
 
     @scratch_scope()
     def publish(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, root)
-        if draft.notes.get("batch_id") == batch_id:
-            # The stream's own state only advances when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if draft.notes.get("batch_id") != batch_id:
             apply(batch, draft)
             draft.publish(batch_id=batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    return start(stream.sparkSession, writer, root, every)
-
-
-def publish_totals(
-    totals: DataFrame, root: str, name: str, every: str | None = None
-) -> StreamingQuery:
-    """Publish a small streaming aggregate whole, as the table `name`, after each micro-batch."""
-
-    def replace(rows: DataFrame, draft: Draft) -> None:
-        draft.write(name, rows)
-
-    return publish_batches(totals, root, replace, every, "complete")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{root}/_checkpoint").start()

@@ -211,6 +211,10 @@ def _awkward_exports() -> list[dict]:
         "_no-cost.csv": [HEADER.replace(",cost", ""), record(40), "", '"'],
         "note.csv": [f"{HEADER},note", f'{record(50)},"{long_note}"', f"{record(51)},"],
         "returns.csv": [HEADER, record(70) + "\r", record(71, region="a\rb"), "\r"],
+        "marked.csv": [f"\ufeff{HEADER}", record(80), f"\ufeff{record(81)}"],
+        "marked-extra.csv": [f"\ufefftill,{HEADER}", f"\ufeff1,{record(82)}"],
+        "\u0444\u0438\u043b\u0438\u0430\u043b_" * 60 + ".csv": [HEADER, record(90), "short"],
+        "": [HEADER, record(91)],
         "header-only.csv": [HEADER],
         "blank-first.csv": ["", HEADER, record(60)],
     }

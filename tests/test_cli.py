@@ -47,6 +47,23 @@ def test_keeping_a_warehouse_current(spark, run, awkward_tables, tmp_path):
     assert not read_selection_kpis(spark, str(live)).isEmpty()
 
 
+def test_the_dashboard_builds_a_warehouse_only_on_request(spark, run, awkward_tables, tmp_path, root):
+    feed, view, saved = table_path(awkward_tables, FEED), tmp_path / "view", tmp_path / "saved"
+    assert "No warehouse" in run("dashboard", root, view, status=1)
+    assert "overview: " in run("dashboard", root, view, "--build", feed)
+    run("explore", root, "--build", "--output", saved)
+    assert "x" * 2500 in (saved / "preview.csv").read_text()
+    run("sql", root, "SELECT order_id FROM fact_sales", "--output", tmp_path / "ids")
+    facts = require_release(spark, root).read("fact_sales").count()
+    assert spark.read.csv(str(tmp_path / "ids"), header=True).count() == facts > 200
+
+
+def test_repairing_a_feed_and_keeping_its_history(run, awkward_tables, tmp_path):
+    feed = table_path(awkward_tables, FEED)
+    assert "incomplete" in run("repair", feed, tmp_path / "repaired")
+    assert "valid_from" in run("history", feed, tmp_path / "history", "--as-of", "2023-03-05")
+
+
 def test_failures_are_reported_without_a_traceback(run, tmp_path, root):
     assert f"No warehouse at {root}" in run("report", root, tmp_path / "reports", status=1)
     assert "No CSV files" in run("load", tmp_path, root, status=1)

@@ -10,7 +10,7 @@ from tallymart.operators.star import labelled_orders
 from tallymart.plans import end_to_end, load, merge, monthly_report, report_export
 from tallymart.quality.constraints import ConstraintError, warehouse_violations
 from tallymart.schemas import WAREHOUSE_TABLES
-from tallymart.sources.publishing import Draft, latest_release, require_release
+from tallymart.sources.publishing import Draft, latest_release
 from tallymart.sources.warehouse import Warehouse, open_warehouse
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -84,11 +84,22 @@ def test_start_up_reuses_a_plain_folder_of_tables(spark, awkward_tables):
     assert load.ensure_warehouse(spark, awkward_tables, stop) == "reused"
 
 
-def test_a_merge_keeps_ids_and_untouched_years_and_can_be_repeated(spark, root, monkeypatch):
+@pytest.mark.parametrize("leftover", ["_temporary/0/part-0.parquet", "part-0.parquet", "_SUCCESS"])
+def test_start_up_does_not_take_unfinished_tables_for_a_warehouse(spark, tmp_path, leftover):
+    # Made-up remains of a writer that was killed.
+    for name in WAREHOUSE_TABLES:
+        file = tmp_path / f"{name}.parquet" / leftover
+        file.parent.mkdir(parents=True)
+        file.write_bytes(b"PAR1 and then it broke off")
+    assert load.ensure_warehouse(spark, str(tmp_path), lambda: feed(spark, [order(2)])) == "built"
+    assert stored_orders(spark, str(tmp_path)) == [(2,)]
+
+
+def test_a_merge_keeps_ids_and_untouched_months_and_can_be_repeated(spark, root, monkeypatch):
     earlier = [order(1, "2022-05-01"), order(2, "2023-05-01"), order(3, "2023-06-01")]
     before = load.adopt_warehouse(made_up.warehouse(spark, earlier), root)
     moved, new = order(2, "2024-01-01"), order(4, "2022-05-02", region="East")
-    incoming = feed(spark, [earlier[0], moved, new])
+    incoming = feed(spark, [earlier[0], moved, new, order(5, cost=None)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Draft, "publish", stop)
         merge.merge_feed(incoming, root)
@@ -98,19 +109,30 @@ def test_a_merge_keeps_ids_and_untouched_years_and_can_be_repeated(spark, root,
     assert_same_rows(actions, [(1, "kept"), (2, "updated"), (3, "kept"), (4, "inserted")])
     stored = stored_orders(spark, root, "year", "region_id")
     assert stored == [(1, 2022, 1), (2, 2024, 1), (3, 2023, 1), (4, 2022, 2)]
-    assert set(before.folders("fact_sales", [2022])) < set(merged.folders("fact_sales"))
+    rewritten = set(before.folders("fact_sales")) - set(merged.folders("fact_sales"))
+    assert rewritten == set(before.folders("fact_sales", [202305]))
     assert warehouse_violations(Warehouse(merged.read)) == {}
 
     again = merge.merge_feed(incoming, root)
-    assert all(again.folders(name) == merged.folders(name) for name in WAREHOUSE_TABLES)
+    assert again.tables == merged.tables
+    assert rows_of(merge.fact_with_actions(again).select("action").distinct()) == [("kept",)]
+
+
+def test_merges_add_to_the_quarantine_without_doubling_it(spark, root):
+    first = [order(1), order(2, cost=None), order(2, cost=None)]
+    load.load_feed(feed(spark, first), root)
+    merge.merge_feed(feed(spark, [*first, order(3, region=None)]), root)
+    merged = merge.merge_feed(feed(spark, [order(4)]), root)
+    assert_same_rows(merged.read("quarantine").select("order_id"), [(2,), (2,), (3,)])
 
 
-def test_a_merge_refuses_a_date_whose_id_is_taken(spark, root):
-    warehouse = made_up.warehouse(spark, [order(1, "2024-01-15")])
-    shifted = warehouse["dim_date"].withColumn("order_date", F.lit(date(2020, 1, 1)))
+def test_a_new_date_whose_id_is_taken_gets_one_above_all_others(spark, root):
+    warehouse = made_up.warehouse(spark, [order(1, "2024-01-15"), order(2, "2024-01-14")])
+    shifted = warehouse["dim_date"].withColumn("order_date", F.add_months("order_date", -48))
     load.adopt_warehouse(warehouse.replacing(dim_date=shifted), root)
-    with pytest.raises(ConstraintError, match="belongs to another date"):
-        merge.merge_feed(feed(spark, [order(2, "2024-01-15")]), root)
+    days = {3: "2024-01-15", 4: "2024-03-01", 5: "2024-01-14"}
+    merge.merge_feed(feed(spark, [order(*dated) for dated in days.items()]), root)
+    assert stored_orders(spark, root, "date_id")[2:] == [(3, 20240303), (4, 20240301), (5, 20240302)]
 
 
 def test_a_monthly_report_rewrites_only_the_months_touched(spark, root):
@@ -140,6 +162,6 @@ def test_a_restarted_run_skips_its_finished_stages(spark, root, monkeypatch):
         end_to_end.run_stages(orders, root, "monday")
     assert end_to_end.run_stages(orders, root, "monday") == ["reports"]
     assert end_to_end.run_stages(orders, root, "monday") == []
-    months = report_export.months_with_outliers(require_release(spark, f"{root}/reports"))
+    months = report_export.months_with_outliers(report_export.Reports(spark, f"{root}/reports"))
     assert rows_of(months) == [(2024, 1, "Jan", 200, 200, 100, 2, False)]
     assert end_to_end.run_stages(orders, root, "tuesday", through="raw") == ["raw"]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.dimensions import build_star_schema, number_members
 from tallymart.operators.feed import accepted_orders
+from tallymart.operators.id_sets import bitmap, with_ids_of, without_ids_in
 from tallymart.operators.joins import lookup
-from tallymart.operators.order_ids import with_ids_of
 from tallymart.operators.quantiles import exact_percentiles
 from tallymart.operators.ranking import number_rows, running_totals, top_k
 from tallymart.operators.series import date_spine
@@ -100,6 +100,13 @@ def test_stored_rows_are_found_by_the_ids_of_a_batch(spark):
     stored = literal_table(spark, zip(ids + ids), "order_id bigint")
     batch = literal_table(spark, zip([*ids[::2], 0, 62, None]), "order_id bigint")
     assert_same_rows(with_ids_of(stored, batch), zip(ids[::2] * 2))
+    assert_same_rows(without_ids_in(stored, bitmap(batch), "order_id"), zip(ids[1::2] * 2))
+
+
+def test_ids_scattered_over_many_ranges_are_all_found(spark):
+    stored = spark.range(-9000, 9000).selectExpr("id * id * id AS order_id")
+    batch = stored.where("order_id % 3 = 0")
+    assert_same_rows(with_ids_of(stored, batch), rows_of(batch))
 
 
 def test_a_date_spine_includes_both_ends_and_leap_days(spark):

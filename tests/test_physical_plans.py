@@ -6,12 +6,19 @@ from datetime import date
 import pytest
 
 from tallymart.catalog import all_queries
+from tallymart.dashboard import panels
 from tallymart.dashboard.selections import Selection
+from tallymart.operators.dimensions import build_dimensions
 from tallymart.operators.feed import accepted_orders
 from tallymart.operators.star import sales_wide
+from tallymart.plans import order_book
 from tallymart.plans.load import adopt_warehouse
+from tallymart.quality.constraints import fact_census
+from tallymart.sources import scratch
+from tallymart.sources.publishing import Draft
 from tallymart.sources.tables import read_feed
 from tallymart.sources.warehouse import open_warehouse
+from tests.made_up import feed, order
 
 QUERIES = all_queries()
 
@@ -25,6 +32,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def staged_plans(monkeypatch, plan_of):
+    """The plans of all that is staged during a test."""
+    plans, write = [], scratch._write
+
+    def watched(frame, folder):
+        plans.append(plan_of(frame))
+        return write(frame, folder)
+
+    monkeypatch.setattr(scratch, "_write", watched)
+    return plans
+
+
+def scans(table: str, *plans: str) -> int:
+    return len(re.findall(rf"Location: .*/{table}\.parquet", "".join(plans)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -60,6 +84,54 @@ def test_a_selection_prunes_partitions_and_reaches_the_scans(spark, small_tables
     adopt_warehouse(open_warehouse(spark, small_tables), root)
     selection = Selection(date(2022, 3, 1), date(2022, 3, 31), regions=["Dunmarrow"])
     plan = plan_of(selection.apply(sales_wide(selection.narrow(open_warehouse(spark, root)))))
-    assert re.search(r"PartitionFilters: .*order_year#\d+L >= 2022.*order_year#\d+L <= 2022", plan)
+    assert re.search(r"PartitionFilters: .*month#\d+L >= 202203.*month#\d+L <= 202203", plan)
     assert "GreaterThanOrEqual(date_id,20220301)" in plan
     assert "EqualTo(region_name,Dunmarrow)" in plan
+
+
+@pytest.mark.parametrize("name", ["filter_sales", "filter_members"])
+def test_selections_meet_orders_on_their_member_ids(spark, small_tables, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, small_tables))
+    assert "Generate" not in plan
+    assert re.search(r"keys \[4\]: \[region_id#\d+L, channel_id#\d+L, category_id", plan)
+
+
+def test_the_preview_pushes_its_dates_and_last_id_to_the_scan(spark, small_tables, plan_of):
+    warehouse = open_warehouse(spark, small_tables)
+    cells = panels.selected_cells(warehouse, Selection().as_table(spark))
+    plan = plan_of(panels.preview_candidates(cells, warehouse.fact, rows=20))
+    assert re.search(r"PushedFilters: .*In\(date_id, .*LessThanOrEqual\(order_id,", plan)
+
+
+def test_product_names_do_not_count_where_only_ids_are_joined(spark, large_tables, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "40k")
+    assert "_salt" in plan_of(QUERIES["sales_wide"](spark, large_tables))
+    assert "_salt" not in plan_of(QUERIES["slice_kpis"](spark, large_tables))
+
+
+def test_a_batch_reads_only_its_id_ranges_of_the_order_book(spark, root, plan_of):
+    draft = Draft(spark, root)
+    order_book.upsert(draft, feed(spark, map(order, range(5000))))
+    plan = plan_of(order_book.rows_for(draft, order_book.BOOK, feed(spark, [order(70), order(4000)])))
+    bounds = re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan)
+    assert bounds == ["64", "127", "3968", "4031"]
+
+
+def test_only_repeated_ids_are_shuffled_whole(spark, small_tables, staged_plans, plan_of):
+    plan = plan_of(QUERIES["check_unique"](spark, small_tables))
+    assert "ReadSchema: struct<order_id:bigint>" in staged_plans[0]
+    assert "Expand" not in plan + "".join(staged_plans) and "getbit" in plan
+
+
+def test_order_outliers_read_the_fact_twice(spark, small_tables, staged_plans, plan_of):
+    plan = plan_of(QUERIES["order_outliers"](spark, small_tables))
+    assert scans("fact_sales", plan, *staged_plans) == 2
+
+
+def test_a_load_finds_all_members_in_one_pass_and_checks_in_one(
+    spark, small_tables, staged_plans, plan_of
+):
+    plans = list(map(plan_of, build_dimensions(read_feed(spark, small_tables)).values()))
+    assert scans("sales_transactions", *plans, *staged_plans) == 1
+    census = plan_of(fact_census(open_warehouse(spark, small_tables)))
+    assert scans("fact_sales", census) == 1 and not re.search("Generate|Expand", census)

@@ -16,12 +16,16 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
 SIZE_DEPENDENT = [
     "assign_sequential_ids",
     "build_product_dimension",
+    "check_unique",
+    "filter_sales",
     "load_warehouse_from_csv",
     "lookup_product_key",
     "member_spelling_variants",
     "merge_into_warehouse",
+    "order_history",
     "order_outliers",
     "product_abc_classes",
+    "repair_transactions",
     "slice_preview",
     "stream_order_alerts",
     "stream_quality_monitor",

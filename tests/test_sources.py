@@ -10,10 +10,10 @@ import pytest
 from tallymart.plans.ingest import import_exports
 from tallymart.schemas import ORDER_COLUMNS
 from tallymart.session import run_together
-from tallymart.sources.exports import read_exports, restore_exports
+from tallymart.sources.exports import invalid_records, read_exports, restore_exports
 from tallymart.sources.order_csv import read_headed_csv, read_orders_csv, write_orders_csv
 from tallymart.sources.publishing import Draft, latest_release, publish_tables, require_release
-from tallymart.sources.scratch import scratch_folder, scratch_scope
+from tallymart.sources.scratch import discard, scratch_folder, scratch_scope, stage
 from tallymart.sources.tables import read_table
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -58,6 +58,22 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, root):
     assert_same_rows(draft.publish().read("t"), [(0, "old"), (1, "new")])
 
 
+def test_appended_layers_stay_few_and_the_latest_of_many_releases_is_found(spark, root):
+    for number in range(1, 21):
+        draft = Draft(spark, root)
+        draft.append("t", spark.range(1000 * number, 1000 * (number + 1), numPartitions=1))
+        assert draft.publish().number == number and len(draft.folders("t")) <= 6
+    assert_same_rows(require_release(spark, root).read("t"), zip(range(1000, 21_000)))
+
+
+def test_a_discarded_table_is_removed_and_an_input_is_not(spark, awkward_tables):
+    given = read_table(spark, awkward_tables, "dim_region")
+    staged = stage(given)
+    paths = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (given, staged)]
+    discard(given, staged)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_a_scope_gives_back_only_its_own_scratch(spark):
     outside = scratch_folder(spark, "test")
     with scratch_scope():
@@ -114,6 +130,24 @@ def test_an_export_restored_in_parts_reads_as_one(spark, awkward_tables, tmp_pat
     assert parts.lines.select("path").distinct().count() > 12
     assert_same_rows(parts.orders(), rows_of(whole.orders()))
     assert_same_rows(parts.ledger(), rows_of(whole.ledger()))
+    for exports in (whole, parts):
+        assert_same_rows(exports.rejected().drop("path"), rows_of(invalid_records(archive)))
+
+
+def test_refused_lines_keep_their_numbers_across_parts(spark, tmp_path):
+    texts = [HEADER, *("short" if number % 7 == 0 else record(number) for number in range(2, 30))]
+    lines = [{"file_name": "a", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
+    archive = made_up.table(spark, "export_lines", lines)
+    exports = read_exports(spark, restore_exports(archive, str(tmp_path / "a"), lines_per_part=7))
+    assert_same_rows(exports.rejected().select("line_no"), [(7,), (14,), (21,), (28,)])
+
+
+def test_files_of_one_name_in_two_folders_have_a_ledger_row_each(spark, tmp_path):
+    for branch in ("north", "south 50%"):
+        (tmp_path / "in box" / branch).mkdir(parents=True)
+        (tmp_path / "in box" / branch / "orders.csv").write_text(f"{HEADER}\n{record(1)}")
+    ledger = read_exports(spark, f"{tmp_path}/in box/").ledger()["file_name", "records"]
+    assert_same_rows(ledger, [("north/orders.csv", 1), ("south 50%/orders.csv", 1)])
 
 
 def test_files_that_lack_a_column_are_reported_and_quarantined(spark, tmp_path, root, caplog):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymart.cross_check import sql_for
+from tallymart.operators import joins
 from tallymart.operators.feed import incomplete_rows
 from tallymart.plans import order_book
 from tallymart.schemas import FEED
@@ -85,10 +86,8 @@ def test_a_feed_job_resumes_without_losing_or_doubling_rows(
     start().awaitTermination()
     pq.write_table(rows.slice(0, 250), folder / "second.parquet")
     pq.write_table(rows.slice(250, 250), folder / "third.parquet")
-    # Alerts go through Spark's own file sink, and have no publishing step to interrupt.
-    if name != "stream_order_alerts":
-        crash(start, after_publishing=False)
-        crash(start, after_publishing=True)
+    crash(start, after_publishing=False)
+    crash(start, after_publishing=True)
     start().awaitTermination()
 
     assert_matches_sql(read(spark, root), awkward_tables, sql_for(getattr(queries, name)))
@@ -111,15 +110,41 @@ def test_a_running_job_takes_in_a_correction_as_it_lands(spark, tmp_path, root):
         job.stop()
 
 
-def test_one_machine_keeps_no_more_state_stores_than_cores(spark, configure, tmp_path, root):
-    configure("spark.sql.shuffle.partitions", 5000)
-    before = spark.conf.getAll
-    made_up.feed(spark, [order(1)]).write.parquet(str(tmp_path / "landing"))
-    job = monitors.start_sliding_revenue(Landing(spark, str(tmp_path / "landing")), root)
+def test_seen_messages_are_kept_as_a_few_small_bitmaps(spark, tmp_path, root):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for batch in range(9):
+        numbers = [*range(640 * batch, 640 * (batch + 1)), 0, 0]
+        pq.write_table(made_up.arrow_table(FEED, map(order, numbers)), folder / f"{batch}.parquet")
+    job = monitors.start_sliding_revenue(Landing(spark, str(folder), files_per_batch=1), root)
     job.awaitTermination()
-    stores = {state.numShufflePartitions for state in job.lastProgress.stateOperators}
-    assert stores == {spark.sparkContext.defaultParallelism}
-    assert spark.conf.getAll == before
+
+    assert not job.lastProgress.stateOperators
+    assert {row["messages"] for row in monitors.read_sliding_revenue(spark, root).collect()} == {5760}
+    release = require_release(spark, root)
+    assert len(release.folders(monitors.SEEN)) <= 4 and release.read(monitors.SEEN).count() < 100
+
+
+def test_a_job_started_on_an_empty_folder_salts_a_hot_product(
+    spark, as_if_large, monkeypatch, tmp_path, root
+):
+    folder, find_hot, found = tmp_path / "landing", joins._hot_hashes, []
+    folder.mkdir()
+
+    def watched(*arguments):
+        found.append((arguments[0].columns, find_hot(*arguments)))
+        return found[-1][1]
+
+    monkeypatch.setattr(joins, "_hot_hashes", watched)
+    warehouse = made_up.warehouse(spark, [order(1)])
+    job = monitors.start_quality_monitor(Landing(spark, str(folder)), warehouse, root, "1 second")
+    try:
+        made_up.feed(spark, map(order, range(3000))).coalesce(1).write.parquet(str(folder), "append")
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert any(hot for columns, hot in found if "product_name" in columns)
+    assert rows_of(monitors.read_quality_counts(spark, root))[0][1:] == (3000, 3000, 0, 0, 0)
 
 
 def test_each_csv_file_is_loaded_once(spark, tmp_path, root, crash):
@@ -148,16 +173,14 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, root, crash):
     assert rows_of(stored.read("quarantine")["line_no", "line_text"]) == [(3, "broken")]
 
 
-def test_the_order_book_compacts_busy_blocks_and_leaves_others_alone(spark, root, monkeypatch):
-    monkeypatch.setattr(order_book, "MAX_APPENDS", 1)
+def test_the_order_book_merges_small_layers_without_rewriting_its_base(spark, root):
     draft = Draft(spark, root)
-    quiet = 2**22
-    order_book.upsert(draft, made_up.feed(spark, [order(1), order(2), order(quiet)]))
-    quiet_folders = draft.folders(order_book.BOOK, [1])
-    for version in (10, 11):
+    order_book.upsert(draft, made_up.feed(spark, map(order, range(20_000))))
+    (base,) = draft.folders(order_book.BOOK)
+    for version in range(30_000, 30_004):
         order_book.upsert(draft, made_up.feed(spark, [order(1, feed_seq=version)]))
-        current = order_book.current_orders(draft)["order_id", "feed_seq"]
-        assert_same_rows(current, [(1, version), (2, 2), (quiet, quiet)])
 
-    assert draft.read(order_book.BOOK).count() == 3
-    assert draft.folders(order_book.BOOK, [1]) == quiet_folders
+    current = order_book.current_orders(draft)["order_id", "feed_seq"]
+    assert_same_rows(current, [(i, 30_003 if i == 1 else i) for i in range(20_000)])
+    assert draft.folders(order_book.BOOK)[:-1] == [base]
+    assert draft.read(order_book.BOOK).count() == 20_001

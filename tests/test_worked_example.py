@@ -14,7 +14,6 @@ from tallymart.plans.load import load_exports
 from tallymart.plans.report_export import export_reports
 from tallymart.plans.sql_scripts import run_script, split_statements
 from tallymart.reports.standard import kpi_summary
-from tallymart.sources.publishing import require_release
 from tallymart.sources.warehouse import open_warehouse
 from tests import made_up
 from tests.comparing import rows_of
@@ -80,10 +79,8 @@ def warehouse(spark, warehouse_path):
     return open_warehouse(spark, warehouse_path)
 
 
-def report_lines(spark, root: str, name: str) -> list[str]:
-    (folder,) = require_release(spark, root).folders(name)
-    (file,) = Path(folder).glob("*.csv")
-    return file.read_text().splitlines()
+def report_lines(root: str, name: str) -> list[str]:
+    return Path(root, f"{name}.csv").read_text().splitlines()
 
 
 def test_ids_follow_the_sorted_names(warehouse):
@@ -96,11 +93,12 @@ def test_ids_follow_the_sorted_names(warehouse):
 
 def test_report_files_and_their_replacement(spark, warehouse_path, root):
     export_reports(spark, warehouse_path, root, threshold=1.9)
-    assert report_lines(spark, root, "monthly_outliers")[1].startswith("2024,12,Dec,6022.20,")
+    assert report_lines(root, "monthly_outliers")[1].startswith("2024,12,Dec,6022.20,")
 
     export_reports(spark, warehouse_path, root)
+    assert {path.name for path in Path(root).iterdir()} == {f"{name}.csv" for name in REPORTS}
     for name, text in REPORTS.items():
-        assert report_lines(spark, root, name) == [line.strip() for line in text.splitlines()[1:]]
+        assert report_lines(root, name) == [line.strip() for line in text.splitlines()[1:]]
 
 
 def test_empty_months_make_an_outlier_that_the_report_lacks(warehouse):
