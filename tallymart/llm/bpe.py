@@ -9,135 +9,21 @@ one of the same name. Null counts as empty, texts of any length are encoded whol
 table stays empty.
 """
 
-import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers
 
 from tallymart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts, spans
+from tallymart.llm.vocabulary import NO_MERGE, Vocabulary, folded, word_offsets
 
 _BYTES_AT_ONCE = 2 << 20
-_NO_MERGE = np.iinfo(np.int32).max
-# The endings that form a word of their own with the apostrophe before them.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Each class of character, and the member that stands for it.
-_CLASSES = ((r"\p{L}", "a"), (r"\p{N}", "0"), (r"\s", " "), (r"[^a0 ]", "."))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer's tables. Their size follows the tokenizer, not the data."""
-
-    byte_ids: np.ndarray
-    pair_keys: np.ndarray
-    pair_ranks: np.ndarray
-    merged_ids: np.ndarray
-    token_data: np.ndarray
-    token_offsets: np.ndarray
-    special_ids: dict[bytes, int]
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge. `pair_keys` ends in a key above all others."""
-        keys = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
-
-
-def _byte_alphabet() -> list[str]:
-    """How tokenizer files spell each byte: as itself if printable, else from U+0100 on."""
-    spare = map(chr, range(256, 512))
-    return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip")
-    return (
-        model.get("type") == "BPE"
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not settings["normalizer"]
-        and not any(model.get(option) for option in model_options)
-        and not any(token[option] for token in settings["added_tokens"] for option in token_options)
-    )
-
-
-def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
-    """Read the text of a `tokenizers` file. Any kind but plain byte-level BPE is refused."""
-    settings = json.loads(tokenizer_json)
-    if not _is_plain_byte_level(settings):
-        raise ValueError("Only byte-level BPE without a normaliser or word marks is supported")
-    ids, alphabet = settings["model"]["vocab"], _byte_alphabet()
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
-    made_at = {left + right: rank for rank, (left, right) in enumerate(pairs)}
-    if any(made_at.get(part, -1) > rank for rank, pair in enumerate(pairs) for part in pair):
-        raise ValueError("A merge comes before one that makes its parts")
-
-    special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-    unspell = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-    by_id = {i: token.translate(unspell).encode("latin-1", "replace") for token, i in ids.items()}
-    by_id |= {i: token for token, i in special_ids.items()}
-    tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-    keys = np.array([*(ids[a] << 32 | ids[b] for a, b in pairs), np.iinfo(np.int64).max])
-    order = np.argsort(keys)
-    return Vocabulary(
-        byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
-        pair_keys=keys[order],
-        pair_ranks=order.astype(np.int32),
-        merged_ids=np.array([ids[left + right] for left, right in pairs], np.int32),
-        token_data=np.frombuffer(b"".join(tokens), np.uint8),
-        token_offsets=offsets_of([len(token) for token in tokens]),
-        special_ids=special_ids,
-    )
-
-
-def _character_classes(codes: np.ndarray) -> np.ndarray:
-    """Each character's class, by the Unicode tables that tokenizer files are written for."""
-    present = np.flatnonzero(np.bincount(codes))
-    classify = normalizers.Sequence([normalizers.Replace(Regex(p), c) for p, c in _CLASSES])
-    table = np.zeros(present[-1] + 1, np.uint8)
-    table[present] = list(classify.normalize_str("".join(map(chr, present))).encode())
-    return table[codes]
-
-
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, specials: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts into words, leaving each (start, end) of `specials` whole.
-
-    A word is a contraction or a run of one class. The last white space before a word is split from
-    its run, and joins that word if it is a plain space.
-    """
-    places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    classes = _character_classes(codes)
-    specials = np.searchsorted(places, specials)
-    walls = np.zeros(len(places), bool)
-    walls[np.searchsorted(places, text_offsets)] = walls[specials] = True
-
-    cuts = walls.copy()
-    cuts[1:-1] |= classes[1:] != classes[:-1]
-    blank = classes == ord(" ")
-    last_blanks = np.flatnonzero(blank[:-1] & ~blank[1:] & ~walls[1:-1])
-    cuts[last_blanks] = True
-    cuts[last_blanks[codes[last_blanks] == ord(" ")] + 1] = False
-
-    apostrophes = np.flatnonzero((codes == ord("'")) & cuts[:-1])
-    for ending in _CONTRACTIONS:
-        found = apostrophes
-        for step, letter in enumerate(ending, 1):
-            found = found[~walls[found + step]]
-            found = found[codes[found + step] == ord(letter)]
-        cuts[found + 1] = False
-        cuts[found + 1 + len(ending)] = True
-    cuts[ranges(specials[:, 0] + 1, specials[:, 1] - specials[:, 0] - 1)] = False
-    return places[cuts]
+
+# The values of many texts end to end, and the offsets between them.
+Runs = tuple[np.ndarray, np.ndarray]
 
 
 def _special_spans(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -155,12 +41,12 @@ def _merge(
     words = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     # ranks[i] belongs to the symbols i and i + 1, so a word's last symbol has none.
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
-    ranks[np.cumsum(lengths) - 1] = _NO_MERGE
+    ranks[np.cumsum(lengths) - 1] = NO_MERGE
     done_symbols, done_words = [], []
     while len(symbols):
         starts = run_starts(words)
         lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
-        keep = lowest != _NO_MERGE
+        keep = lowest != NO_MERGE
         done_symbols.append(symbols[~keep])
         done_words.append(words[~keep])
 
@@ -175,7 +61,7 @@ def _merge(
         symbols, words, ranks = symbols[kept], words[kept], ranks[kept]
 
         merged = np.flatnonzero(ranks < 0)
-        ranks[merged] = _NO_MERGE
+        ranks[merged] = NO_MERGE
         stale = np.concatenate([merged[merged > 0] - 1, merged[merged < len(words) - 1]])
         stale = stale[words[stale] == words[stale + 1]]
         ranks[stale] = vocabulary.ranks(symbols[stale], symbols[stale + 1])
@@ -183,40 +69,80 @@ def _merge(
     return np.concatenate(done_symbols)[np.argsort(words, kind="stable")], np.bincount(words)
 
 
-def _encode(
-    data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of texts laid end to end, and each text's offset among them."""
+def _encode_words(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Runs:
+    symbols = vocabulary.byte_ids[data]
+    if vocabulary.marks_word_ends:
+        symbols[offsets[1:] - 1] = vocabulary.last_byte_ids[data[offsets[1:] - 1]]
+    ids, counts = _merge(symbols, np.diff(offsets), vocabulary)
+    if vocabulary.marks_word_ends:
+        is_word = data[offsets[:-1]] != ord(" ")
+        ids, counts = ids[np.repeat(is_word, counts)], counts * is_word
+    return ids, offsets_of(counts)
+
+
+def _encode_in_parts(
+    texts: Runs, cuts: np.ndarray, encode_parts: Callable[..., Runs], vocabulary: Vocabulary
+) -> Runs:
+    """Cut texts into parts, and encode each distinct part once."""
+    data, offsets = texts
+    parts = binary_array(data, cuts).dictionary_encode()
+    ids, id_offsets = encode_parts(*flat_bytes(parts.dictionary), vocabulary)
+    which = parts.indices.to_numpy()
+    lengths = np.diff(id_offsets)[which]
+    return ids[ranges(id_offsets[which], lengths)], offsets_of(lengths)[cuts.searchsorted(offsets)]
+
+
+def _encode_plain(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Runs:
+    if vocabulary.marks_word_ends:
+        data, offsets = folded(data, offsets)
+    cuts = word_offsets(data, offsets, vocabulary)
+    return _encode_in_parts((data, offsets), cuts, _encode_words, vocabulary)
+
+
+def _encode(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Runs:
     if not len(data):
         return np.zeros(0, np.int32), offsets
     specials = _special_spans(data, offsets, vocabulary)
-    word_offsets = _word_offsets(data, offsets, specials)
-    words = binary_array(data, word_offsets).dictionary_encode()
-    letters, letter_offsets = flat_bytes(words.dictionary)
-    ids, counts = _merge(vocabulary.byte_ids[letters], np.diff(letter_offsets), vocabulary)
-
-    which = words.indices.to_numpy()
-    starts, lengths = offsets_of(counts)[which], counts[which]
-    special_words = np.searchsorted(word_offsets, specials[:, 0])
-    lengths[special_words] = 1
-    ids, id_offsets = ids[ranges(starts, lengths)], offsets_of(lengths)
-    ids[id_offsets[special_words]] = [
-        vocabulary.special_ids[data[start:end].tobytes()] for start, end in specials
-    ]
-    return ids, id_offsets[np.searchsorted(word_offsets, offsets)]
-
-
-def _id_lists(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    passages = np.union1d(offsets, specials)
+    if vocabulary.marks_word_ends:
+        # Folding is slow and never reaches across a space, so it is left to the distinct parts.
+        cuts = np.append(data == ord(" "), True)
+        cuts[passages] = True
+        encoded = _encode_in_parts((data, passages), cuts.nonzero()[0], _encode_plain, vocabulary)
+    else:
+        encoded = _encode_plain(data, passages, vocabulary)
+
+    ids, starts, lengths = encoded[0], encoded[1][:-1].copy(), np.diff(encoded[1])
+    special_ids = [vocabulary.special_ids[data[start:end].tobytes()] for start, end in specials]
+    if special_ids:
+        replaced = passages.searchsorted(specials[:, 0])
+        starts[replaced], lengths[replaced] = len(ids) + np.arange(len(replaced)), 1
+        ids = np.append(ids, np.array(special_ids, np.int32))[ranges(starts, lengths)]
+    return ids, offsets_of(lengths)[passages.searchsorted(offsets)]
+
+
+def id_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of a few megabytes of texts, for code that runs in a task."""
+    ids, offsets = _encode(*flat_bytes(texts), vocabulary)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def packed_ids(lists: pa.ListArray) -> pa.Array:
+    """Each list of `id_lists` as little-endian unsigned 32-bit integers."""
+    ids = lists.values.to_numpy().astype("<u4")
+    return binary_array(ids, lists.offsets.to_numpy()).cast(pa.binary())
+
+
+def _encoded_spans(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     for span in spans(np.diff(flat_bytes(texts)[1]), _BYTES_AT_ONCE):
-        ids, offsets = _encode(*flat_bytes(texts[span]), vocabulary)
-        yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        yield id_lists(texts[span], vocabulary)
 
 
-def _decode(id_lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     tokens = binary_array(vocabulary.token_data, vocabulary.token_offsets)
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    ids = lists.flatten().fill_null(-1).to_numpy()
     data, offsets = flat_bytes(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
-    texts = binary_array(data, offsets[offsets_of(id_lists.value_lengths().fill_null(0))])
+    texts = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
     return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
@@ -225,7 +151,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_id_lists(texts, vocabulary)))
+        return pa.concat_arrays(list(_encoded_spans(texts, vocabulary)))
 
     return documents.withColumn("ids", bpe_encode(F.make_valid_utf8(text)))
 
@@ -234,9 +160,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Data
     """Add `decoded`. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
 
     @F.arrow_udf("string")
-    def bpe_decode(id_lists: pa.Array) -> pa.Array:
-        parts = spans(id_lists.value_lengths().fill_null(0).to_numpy(), _BYTES_AT_ONCE)
-        return pa.concat_arrays([_decode(id_lists[part], vocabulary) for part in parts])
+    def bpe_decode(lists: pa.Array) -> pa.Array:
+        parts = spans(lists.value_lengths().fill_null(0).to_numpy(), _BYTES_AT_ONCE)
+        return pa.concat_arrays([_decode(lists[part], vocabulary) for part in parts])
 
     return encoded.withColumn("decoded", bpe_decode(ids))
 
@@ -250,9 +176,8 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
     @F.arrow_udf("struct<token_bytes: binary, decoded: string>")
     def bpe_round_trip(texts: pa.Array) -> pa.Array:
         parts = []
-        for lists in _id_lists(texts, vocabulary):
-            packed = binary_array(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
-            fields = [packed.cast(pa.binary()), _decode(lists, vocabulary)]
+        for lists in _encoded_spans(texts, vocabulary):
+            fields = [packed_ids(lists), _decode(lists, vocabulary)]
             parts.append(pa.StructArray.from_arrays(fields, ["token_bytes", "decoded"]))
         return pa.concat_arrays(parts)
 

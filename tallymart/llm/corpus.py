@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import packing
+from tallymart.llm.vocabulary import Vocabulary, parse_vocabulary
 from tallymart.sources import files
 from tallymart.sources.tables import table_path
 
@@ -19,12 +20,12 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(files.require(spark, table_path(tables_dir, name), f"{name} table"))
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The text of a tokenizer file, from a folder on the submitting machine or $TOKENIZER_DIR."""
+def read_tokenizer(name: str, folder: str | None = None) -> Vocabulary:
+    """Read a tokenizer file from a folder on the submitting machine, by default $TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
-    return Path(folder, name).read_text(encoding="utf-8")
+    return parse_vocabulary(Path(folder, name).read_text(encoding="utf-8"))
 
 
 def held_out() -> Column:

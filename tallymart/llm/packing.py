@@ -13,14 +13,14 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from tallymart.llm.arrays import batches_of, binary_array, offsets_of, rows
+from tallymart.llm.arrays import batches_of, rows
+from tallymart.llm.bpe import id_lists, packed_ids
+from tallymart.llm.vocabulary import Vocabulary
 
 SEQUENCE_LENGTH = 2048
 POOL_BYTES = 4 << 20
@@ -28,8 +28,6 @@ POOL_BYTES = 4 << 20
 ATTENTION_WEIGHT = 1 / (6 * 1024)
 
 _ID_BYTES = 4
-_WORDS_REMEMBERED = 500_000
-_WORDS_AT_ONCE = 2000
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -90,51 +88,12 @@ def balance(
             heapq.heappush(tight, (negative_room + length, cost, sequence))
 
 
-class _Encoder:
-    """Gives texts their ids as little-endian unsigned 32-bit integers.
-
-    A tokenizer that discards white space treats each word alike wherever it stands, so it is asked
-    only about the words that it hasn't seen lately.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = b" One  two,\t3\n4 's\r- -\x0bfive\x0csix "
-        self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-
-    def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        ids = binary_array(np.array(found.ids, "<u4"), offsets_of(counts))
-        self._known.update(zip(words, ids.to_numpy(zero_copy_only=False)))
-
-    def __call__(self, text: bytes) -> bytes:
-        if not self._by_word:
-            return self._whole(text)
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
-        words = text.split()
-        new = list(set(words).difference(self._known))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[first : first + _WORDS_AT_ONCE])
-        return b"".join(map(self._known.__getitem__, words))
-
-
-def _loads(documents: Iterable[tuple[int, bytes]], limit: int) -> Iterator[list[tuple[int, bytes]]]:
+def _loads(documents: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
     """Split a pool that turned out far larger than planned, so that a task never holds it whole."""
     load, size = [], 0
     for document in documents:
         load.append(document)
-        size += len(document[1])
+        size += len(document[-1]) + _ID_BYTES
         if size >= limit:
             yield load
             load, size = [], 0
@@ -144,7 +103,7 @@ def _loads(documents: Iterable[tuple[int, bytes]], limit: int) -> Iterator[list[
 
 def pack(
     documents: DataFrame,
-    tokenizer_json: str,
+    vocabulary: Vocabulary,
     end_id: int,
     capacity: int = SEQUENCE_LENGTH,
     attention_weight: float = ATTENTION_WEIGHT,
@@ -171,18 +130,18 @@ def pack(
     ending = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(tokenizer_json)
         for pool, members in groupby(rows(batches), itemgetter(0)):
-            encoded = ((identifier, encode(content) + ending) for _, identifier, content in members)
             opened = 0
-            for load in _loads(encoded, 2 * _ID_BYTES * pool_bytes):
-                lengths = [len(ids) // _ID_BYTES for _, ids in load]
+            for load in _loads(members, 2 * pool_bytes):
+                _, identifiers, contents = zip(*load)
+                encoded = id_lists(pa.array(contents, pa.large_binary()), vocabulary)
+                tokens = [ids + ending for ids in packed_ids(encoded).to_pylist()]
+                lengths = [len(ids) // _ID_BYTES for ids in tokens]
                 placements, pieces = balance(lengths, capacity, attention_weight), []
                 for document, start, length, sequence, offset in placements:
-                    identifier, ids = load[document]
-                    origin = identifier, start, length, lengths[document]
+                    origin = identifiers[document], start, length, lengths[document]
                     place = (opened + sequence) * pools + pool, offset
-                    part = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
+                    part = tokens[document][start * _ID_BYTES : (start + length) * _ID_BYTES]
                     pieces.append((*origin, *place, piece_cost(length, attention_weight), part))
                 opened += -(-sum(lengths) // capacity)
                 yield from batches_of(pieces, _PIECES)

@@ -54,7 +54,7 @@ def bpe_round_trip(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
-    vocabulary = bpe.parse_vocabulary(read_tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    vocabulary = read_tokenizer("byte_bpe_50k.json", tokenizer_dir)
     documents = read_corpus_table(spark, tables_dir, "documents")
     return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
