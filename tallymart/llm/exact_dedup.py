@@ -5,8 +5,8 @@ slice of the digest space. At every level a node merges its own run with those o
 keeps one entry per text: the smallest identifier and the number of copies. Slices are so many that
 a run stays short even at the root, and a text with any number of copies is one entry of a run.
 
-Entries merge only if digest, length and a second hash all agree. Finally every copy is compared,
-byte for byte, with the text that stays.
+Entries merge only if digest, length and a second hash all agree. Finally the copies of each group
+are compared byte for byte, so hardly any text is shuffled unless it has a copy.
 """
 
 import math
@@ -15,7 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.id_sets import WORD, bitmap, word_of
 from tallymart.operators.joins import lookup
+from tallymart.quality.constraints import repeated_keys
 from tallymart.sources.scratch import stage
 
 RUN_LENGTH = 2048
@@ -25,6 +27,8 @@ _LEAVES = 64
 # Two binomial exchanges share each shuffle, which makes its merges four-way.
 _EXCHANGES_PER_LEVEL = 2
 _SHA256_BYTES = 32
+# The sieve for texts with copies is broadcast, and has at most this many rows of two longs.
+_SIEVE_WORDS = 1 << 21
 
 
 def signature(text: Column) -> Column:
@@ -78,22 +82,35 @@ def _groups_of_copies(entries: DataFrame, run_length: int) -> DataFrame:
     return groups.withColumnRenamed("key", "keep")
 
 
-def _verified(members: DataFrame) -> DataFrame:
-    """Compare each copy with the text that stays, and regroup by text wherever one differs."""
-    copies = members.where(F.col("copies") > 1)
-    staying = copies.where(F.col("key").eqNullSafe(F.col("keep")))
-    originals = stage(staying.groupBy("signature").agg(F.min("text").alias("original")))
-    compared = lookup(copies, originals, ["signature"])
-    differing = compared.where(F.col("text") != F.col("original"))
-    collisions = stage(differing.select("signature", F.lit(True).alias("collides")).distinct())
-    if collisions.isEmpty():
-        return members
+def _collisions(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The signatures of the groups whose texts aren't all identical.
 
-    marked = lookup(members, collisions, ["signature"], "left")
-    mixed = marked.where("collides").drop("keep", "copies")
+    A bitmap of hashed signatures sifts the texts first. It passes every text of a group, and the
+    fuller it is the more of the others, which costs time but changes nothing.
+    """
+    slot = F.pmod(F.xxhash64("signature"), F.lit(64 * _SIEVE_WORDS)).alias("slot")
+    sieve = F.broadcast(bitmap(groups.select(slot), "slot"))
+    sifted = texts.select("*", slot).select("*", word_of("slot")).join(sieve, WORD)
+    copies = sifted.where("getbit(_bits, int(slot & 63)) = 1").select("signature", "text")
+    return repeated_keys(copies.distinct(), ["signature"]).select("signature")
+
+
+def _members(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    return lookup(rows, groups, [by], "left").select(
+        "signature",
+        "key",
+        F.coalesce("keep", "key").alias("keep"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+    )
+
+
+def _regrouped(members: DataFrame, texts: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Group the rows of colliding signatures by their texts instead."""
+    mixed = stage(lookup(texts, collisions, ["signature"]))
     by_text = mixed.groupBy("text").agg(F.min("key").alias("keep"), F.count("*").alias("copies"))
-    sound = marked.where(F.col("collides").isNull())
-    return sound.unionByName(lookup(mixed, stage(by_text), ["text"]))
+    marked = lookup(members, collisions.withColumn("collides", F.lit(True)), ["signature"], "left")
+    sound = marked.where(F.isnull("collides")).drop("collides")
+    return sound.unionByName(_members(mixed, stage(by_text), "text"))
 
 
 def exact_duplicates(
@@ -121,14 +138,10 @@ def exact_duplicates(
 
     entries = stage(texts.drop("text").withColumn("node", F.spark_partition_id() % _LEAVES))
     groups = stage(_groups_of_copies(entries, run_length))
-    members = lookup(texts, groups, ["signature"], "left", like=entries).select(
-        "signature",
-        "key",
-        F.coalesce("keep", "key").alias("keep"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.when(F.col("copies") > 1, F.col("text")).alias("text"),
-    )
-    return _verified(stage(members)).select(
+    members, collisions = _members(entries, groups, "signature"), stage(_collisions(texts, groups))
+    if not collisions.isEmpty():
+        members = _regrouped(members, texts, collisions)
+    return members.select(
         as_key(F.col("key")).alias("doc_id"),
         as_key(F.col("keep")).alias("keep_id"),
         F.col("copies").alias("group_size"),
