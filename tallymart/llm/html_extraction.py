@@ -28,13 +28,15 @@ from tallymart.llm import urls
 from tallymart.llm.arrays import batches_of, rows
 from tallymart.llm.html_lines import Line, text_lines
 
-REACH = 2
+PARTNERS = 4
 PAGES_PER_RANGE = 100_000
 
 # Lines that the markup calls article go only if all partners, and at least this many, share them.
 _PARTNERS_TO_OVERRULE_MARKUP = 3
 # A partner that shares this much of a page's own text is a copy of it, and reveals no template.
 _SHARE_OF_A_COPY = 0.6
+# Fewer characters than this, such as a date or a counter, don't make a page one of its own.
+_LEAST_OWN_TEXT = 40
 _ORDER = ["host", "location", "tie"]
 _EDGES = pa.schema(
     {"range": pa.int32(), "host": pa.string(), "location": pa.string(), "tie": pa.int64()}
@@ -110,13 +112,14 @@ def template_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) ->
     own, content = _hashes(lines), _marked_as_content(lines)
     aligned = [common_lines(own, partner) for partner in partners]
     article = {i for i in content if lines[i].article}
-    if len(aligned) >= (_PARTNERS_TO_OVERRULE_MARKUP if article else 2):
-        # What all partners share is no sign of a copy, as long as the page has more to say.
-        content = content - set.intersection(*aligned) or content
 
     def size(positions: set[int]) -> int:
         return sum(len(lines[i].text) for i in positions)
 
+    if len(aligned) > 1 and not article:
+        # What all partners share is no sign of a copy, as long as the page has more to say.
+        beyond = content - set.intersection(*aligned)
+        content = beyond if size(beyond) >= _LEAST_OWN_TEXT else content
     telling = [s for s in aligned if size(s & content) <= _SHARE_OF_A_COPY * size(content)]
     votes = Counter(position for shared in telling for position in shared)
     unanimous = max(len(telling), _PARTNERS_TO_OVERRULE_MARKUP)
@@ -176,7 +179,7 @@ def _extracted(dealt: Iterable[tuple], reach: int) -> Iterator[tuple]:
         around = range(max(0, at - reach), min(len(known_urls), at + reach + 1))
         near = [i for i in around if i != at and known_urls[i][0] == host and known_pages[i][1]]
         near.sort(key=lambda i: (-len(commonprefix([location, known_urls[i][1]])), abs(i - at)))
-        partners = [np.frombuffer(known_pages[i][1], np.uint64).tolist() for i in near]
+        partners = [np.frombuffer(known_pages[i][1], np.uint64).tolist() for i in near[:reach]]
 
         texts = content.decode().split("\n")
         lines = [Line(text, m & 1 > 0, m & 2 > 0, m & 4 > 0) for text, m in zip(texts, marks)]
@@ -189,7 +192,7 @@ def _extracted(dealt: Iterable[tuple], reach: int) -> Iterator[tuple]:
 
 def extract_main_text(
     pages: DataFrame,
-    reach: int = REACH,
+    partners: int = PARTNERS,
     pages_per_range: int = PAGES_PER_RANGE,
     page_id: str = "page_id",
     url: str = "url",
@@ -197,9 +200,9 @@ def extract_main_text(
 ) -> DataFrame:
     """For every row: `page_id`, `url` and the main `text`, as blocks joined by blank lines.
 
-    A page's partners are its host's `reach` URLs on either side of its own, by path and query.
-    `partner_id` is the nearest, `lines_shared` counts the lines deleted as shared with them, and
-    `lines_marked` those deleted for their markup alone.
+    A page's `partners` are the URLs of its host that have the longest start of path and query in
+    common with its own. `partner_id` is the nearest, `lines_shared` counts the lines deleted as
+    shared with them, and `lines_marked` those deleted for their markup alone.
 
     Pages with one URL are never each other's partners, and one of them stands for all as a partner
     of others. A page without partners, as with a null or malformed URL, is judged by its markup.
@@ -216,8 +219,8 @@ def extract_main_text(
         F.make_valid_utf8(html).alias("html"),
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = _range_edges(keyed, max(tasks, math.ceil(pages.count() / pages_per_range)), reach)
-    starts, borrowers = [some[0] for some in edges], _borrowers(edges, reach)
+    edges = _range_edges(keyed, max(tasks, math.ceil(pages.count() / pages_per_range)), partners)
+    starts, borrowers = [some[0] for some in edges], _borrowers(edges, partners)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(_dealt(rows(batches), starts, borrowers), _DEALT)

@@ -1,5 +1,6 @@
 """The licences that the scanner knows, and labelled paragraphs built from their wordings."""
 
+import random
 from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
@@ -217,9 +218,15 @@ _EVERY_HELD_OUT = 4
 
 
 def _worded(frames: tuple[str, ...], fillers: tuple[str, ...], family: str) -> Iterator[dict]:
+    """Most wordings come amid other sentences, so that those don't count against a licence."""
     for (number, frame), filler in product(enumerate(frames, 1), fillers):
+        sentence = frame.format(filler)
+        rng = random.Random(sentence)
+        others = [rng.choice(_MENTIONS).format(rng.choice(_LOOKALIKES)) for _ in range(4)]
+        sentences = [sentence, *others[: rng.randint(0, len(others))]]
+        rng.shuffle(sentences)
         held_out = number % _EVERY_HELD_OUT == 0
-        yield {"paragraph": frame.format(filler), "family": family, "held_out": held_out}
+        yield {"paragraph": " ".join(sentences), "family": family, "held_out": held_out}
 
 
 def labelled_paragraphs() -> Iterator[dict]:

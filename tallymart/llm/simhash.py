@@ -67,7 +67,7 @@ def _narrower_masks(mask: int, parts: int) -> list[int]:
     return [mask | _signed(sum(free[part::parts])) for part in range(parts)]
 
 
-def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+def buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Deal distinct fingerprints into small buckets of `mask` and `bits`. Near ones share one."""
     settled, crowded, masks = [], fingerprints.withColumn("mask", F.lit(0).cast("long")), {0}
     while True:
@@ -117,7 +117,7 @@ def spanning_links(
     distinct = stage(fingerprints.select("fingerprint").distinct())
     order = ["mask", "bits", "fingerprint"]
     return (
-        _buckets(distinct, max_distance, bucket_size)
+        buckets(distinct, max_distance, bucket_size)
         .select(order)
         .repartition("mask", "bits")
         .sortWithinPartitions(order)
@@ -170,19 +170,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row, unchanged, with the smallest id of each component of `near_duplicates`.
 
-    Of several rows with one id, null included, the one whose text sorts first stays.
+    A null id counts as the largest. Rows with one id are told apart by a hash of their texts, and a
+    repeated row stays once.
     """
-    labelled = near_duplicates(documents, shingle_words, max_distance, doc_id, text)
-    staying = stage(labelled.where("doc_id <=> component_id").select("component_id"))
-    # The caller's columns travel in a struct, where no name of theirs can clash with ours. The
-    # join's keys are spelled out so that the window reuses its shuffle.
-    keys = ["has_id", "id"]
-
-    def keyed(frame: DataFrame, name: str, *others: Column) -> DataFrame:
-        values = F.col(name).isNotNull(), F.coalesce(name, F.lit(0))
-        return frame.select(*(value.alias(key) for key, value in zip(keys, values)), *others)
-
-    wrapped = keyed(documents, doc_id, F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy(keys).orderBy(F.col("row")[text]))
-    survivors = wrapped.join(keyed(staying, "component_id"), keys, "left_semi")
-    return survivors.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    identity = F.struct(
+        F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")
+    )
+    # The caller's columns travel in a struct, where no name of theirs can clash with ours.
+    wrapped = documents.select(identity.alias("doc_id"), F.struct("*").alias("row"))
+    texts = wrapped.select("doc_id", F.col("row")[text].alias("text"))
+    labelled = near_duplicates(texts, shingle_words, max_distance)
+    staying = stage(labelled.where("doc_id = component_id").select("doc_id"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    once = wrapped.withColumn("place", place).where(F.col("place") == 1)
+    return once.join(staying, "doc_id", "left_semi").select("row.*")
