@@ -227,7 +227,7 @@ def extract_main_text(
 
     def difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, one_range in groupby(rows(batches), itemgetter(0)):
-            yield from batches_of(_extracted(one_range, reach), _EXTRACTED)
+            yield from batches_of(_extracted(one_range, partners), _EXTRACTED)
 
     return (
         keyed.mapInArrow(deal, from_arrow_schema(_DEALT))
