@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import language, line_dedup, simhash
-from tallymart.llm.corpus import held_out, packing_manifest, read_corpus_table
+from tallymart.llm.corpus import packing_manifest, read_corpus_table
 from tallymart.sources.scratch import discard, stage_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble no language that is labelled.
 
-    A document's own label, or its lack of one, plays no part in its verdict.
+    Profiles are learned from all labelled documents, and each text is then judged by itself.
     """
-    return language.keep_identified(docs, language.learn_profiles(docs.where(~held_out())))
+    return language.keep_identified(docs, language.learn_profiles(docs))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
