@@ -56,11 +56,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return _write(frame, _scoped_folder(frame.sparkSession, "stage"))
 
 
-def stage_alone(build: Callable[..., DataFrame], spark: SparkSession, *arguments) -> DataFrame:
-    """Stage `build(spark, *arguments)`, and give back all that was staged on the way to it."""
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and give back all that was staged on the way to it."""
     folder = _scoped_folder(spark, "stage")
     with scratch_scope():
-        return _write(build(spark, *arguments), folder)
+        return _write(build(), folder)
 
 
 def discard(*frames: DataFrame) -> None:

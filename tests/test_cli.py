@@ -47,7 +47,7 @@ def test_keeping_a_warehouse_current(spark, run, awkward_tables, tmp_path):
     assert not read_selection_kpis(spark, str(live)).isEmpty()
 
 
-def test_the_dashboard_builds_a_warehouse_only_on_request(spark, run, awkward_tables, tmp_path, root):
+def test_a_warehouse_is_built_only_on_request(spark, run, awkward_tables, tmp_path, root):
     feed, view, saved = table_path(awkward_tables, FEED), tmp_path / "view", tmp_path / "saved"
     assert "No warehouse" in run("dashboard", root, view, status=1)
     assert "overview: " in run("dashboard", root, view, "--build", feed)

@@ -208,7 +208,8 @@ def test_product_abc_classes(answer):
 def test_loss_making_products(answer):
     sales = [sale(cost=100, profit=-5), sale(cost=100.01, profit=-7), sale(profit=0)]
     sales += [sale(profit=30), sale(units_sold=-1, profit=-99), sale(product_name="Hoe", profit=0)]
-    assert_same_rows(answer("loss_making_products", sales), [(1, "Rake", "Garden", 4, 18, 2, -12, 1)])
+    expected = [(1, "Rake", "Garden", 4, 18, 2, -12, 1)]
+    assert_same_rows(answer("loss_making_products", sales), expected)
 
 
 def test_discount_band_margin(answer):
@@ -349,7 +350,8 @@ def test_filter_date_range(answer):
 
 def test_republish_reports(answer):
     stored = [sale("2024-01-10", 10), sale("2024-02-10", 20, region="Old")]
-    editions = answer("republish_reports", stored, **{FEED: [order(2, "2024-02-10", 25, region="")]})
+    correction = order(2, "2024-02-10", 25, region="")
+    editions = answer("republish_reports", stored, **{FEED: [correction]})
     assert_same_rows(
         editions.drop("report"),
         [

@@ -132,7 +132,8 @@ def test_a_new_date_whose_id_is_taken_gets_one_above_all_others(spark, root):
     load.adopt_warehouse(warehouse.replacing(dim_date=shifted), root)
     days = {3: "2024-01-15", 4: "2024-03-01", 5: "2024-01-14"}
     merge.merge_feed(feed(spark, [order(*dated) for dated in days.items()]), root)
-    assert stored_orders(spark, root, "date_id")[2:] == [(3, 20240303), (4, 20240301), (5, 20240302)]
+    new_orders = stored_orders(spark, root, "date_id")[2:]
+    assert new_orders == [(3, 20240303), (4, 20240301), (5, 20240302)]
 
 
 def test_a_monthly_report_rewrites_only_the_months_touched(spark, root):

@@ -112,7 +112,7 @@ def test_factors_are_found_for_degenerate_data(spark, orders):
 def test_factors_are_found_for_five_thousand_members(spark):
     rng = np.random.default_rng(1)
     draws = enumerate(rng.integers(1, 1000, (20_000, 2)).tolist())
-    orders = [order(i, revenue=a * b, region=f"r{i % 4000}", category=f"c{a}") for i, (a, b) in draws]
+    orders = [order(i, revenue=a * b, region=str(i % 4000), category=str(a)) for i, (a, b) in draws]
     result = factors.revenue_factors(made_up.warehouse(spark, orders)).toPandas()
     assert len(result) > 5000
     assert_factors_fit(result, pd.DataFrame(orders).assign(month="Jan"))

@@ -103,7 +103,7 @@ def test_the_preview_pushes_its_dates_and_last_id_to_the_scan(spark, small_table
     assert re.search(r"PushedFilters: .*In\(date_id, .*LessThanOrEqual\(order_id,", plan)
 
 
-def test_product_names_do_not_count_where_only_ids_are_joined(spark, large_tables, configure, plan_of):
+def test_unread_product_names_do_not_prevent_a_broadcast(spark, large_tables, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "40k")
     assert "_salt" in plan_of(QUERIES["sales_wide"](spark, large_tables))
     assert "_salt" not in plan_of(QUERIES["slice_kpis"](spark, large_tables))
@@ -112,7 +112,8 @@ def test_product_names_do_not_count_where_only_ids_are_joined(spark, large_table
 def test_a_batch_reads_only_its_id_ranges_of_the_order_book(spark, root, plan_of):
     draft = Draft(spark, root)
     order_book.upsert(draft, feed(spark, map(order, range(5000))))
-    plan = plan_of(order_book.rows_for(draft, order_book.BOOK, feed(spark, [order(70), order(4000)])))
+    batch = feed(spark, [order(70), order(4000)])
+    plan = plan_of(order_book.rows_for(draft, order_book.BOOK, batch))
     bounds = re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan)
     assert bounds == ["64", "127", "3968", "4031"]
 

@@ -120,7 +120,7 @@ def test_seen_messages_are_kept_as_a_few_small_bitmaps(spark, tmp_path, root):
     job.awaitTermination()
 
     assert not job.lastProgress.stateOperators
-    assert {row["messages"] for row in monitors.read_sliding_revenue(spark, root).collect()} == {5760}
+    assert rows_of(monitors.read_sliding_revenue(spark, root)[["messages"]]) == [(5760,)] * 7
     release = require_release(spark, root)
     assert len(release.folders(monitors.SEEN)) <= 4 and release.read(monitors.SEEN).count() < 100
 
@@ -139,7 +139,8 @@ def test_a_job_started_on_an_empty_folder_salts_a_hot_product(
     warehouse = made_up.warehouse(spark, [order(1)])
     job = monitors.start_quality_monitor(Landing(spark, str(folder)), warehouse, root, "1 second")
     try:
-        made_up.feed(spark, map(order, range(3000))).coalesce(1).write.parquet(str(folder), "append")
+        one_file = made_up.feed(spark, map(order, range(3000))).coalesce(1)
+        one_file.write.mode("append").parquet(str(folder))
         job.processAllAvailable()
     finally:
         job.stop()
