@@ -33,10 +33,15 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents with the corpus's tokenizer."""
+    vocabulary = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
+    return packing.pack(documents, vocabulary, END_OF_DOCUMENT_ID)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, and give each piece a checksum in place of its ids."""
-    tokenizer = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
-    return packing.pack(documents, tokenizer, END_OF_DOCUMENT_ID).select(
+    return packed_pieces(documents, tokenizer_dir).select(
         "doc_id",
         "start",
         "length",

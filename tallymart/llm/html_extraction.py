@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.llm import urls
 from tallymart.llm.arrays import batches_of, rows
-from tallymart.llm.html_lines import Line, text_lines
+from tallymart.llm.html_lines import Line, marked_as_content, text_lines
 
 PARTNERS = 4
 PAGES_PER_RANGE = 100_000
@@ -101,17 +101,11 @@ def _hashes(lines: Sequence[Line]) -> list[int]:
     return [xxhash.xxh64_intdigest(line.text.encode()) for line in lines]
 
 
-def _marked_as_content(lines: Sequence[Line]) -> set[int]:
-    """The article's lines if the markup names one, else all but furniture and bare links."""
-    plain = {i for i, line in enumerate(lines) if not line.furniture}
-    return {i for i in plain if lines[i].article} or {i for i in plain if not lines[i].linked}
-
-
 def template_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) -> set[int]:
     """The positions of the lines that align with half or more of the partners, copies aside."""
-    own, content = _hashes(lines), _marked_as_content(lines)
+    own, content = _hashes(lines), marked_as_content(lines)
     aligned = [common_lines(own, partner) for partner in partners]
-    article = {i for i in content if lines[i].article}
+    article = {i for i in content if lines[i].scope}
 
     def size(positions: set[int]) -> int:
         return sum(len(lines[i].text) for i in positions)
@@ -158,7 +152,7 @@ def _dealt(pages: Iterable[tuple], starts: list[tuple], borrowers: dict) -> Iter
     for page in pages:
         key, (page_id, url, html) = page[:3], page[3:]
         lines, home = text_lines(html or ""), bisect_right(starts, key) - 1
-        marks = bytes(line.furniture + 2 * line.article + 4 * line.linked for line in lines)
+        marks = bytes(mark for line in lines for mark in line[1:])
         yield home, *key, True, page_id, url, "\n".join(line.text for line in lines).encode(), marks
         if key[0]:
             hashes = np.array(_hashes(lines), np.uint64).tobytes()
@@ -182,9 +176,9 @@ def _extracted(dealt: Iterable[tuple], reach: int) -> Iterator[tuple]:
         partners = [np.frombuffer(known_pages[i][1], np.uint64).tolist() for i in near[:reach]]
 
         texts = content.decode().split("\n")
-        lines = [Line(text, m & 1 > 0, m & 2 > 0, m & 4 > 0) for text, m in zip(texts, marks)]
+        lines = list(map(Line, texts, marks[0::3], marks[1::3], marks[2::3]))
         shared = template_lines(lines, partners)
-        kept = [lines[i].text for i in sorted(_marked_as_content(lines) - shared)]
+        kept = [lines[i].text for i in sorted(marked_as_content(lines) - shared)]
         partner_id = known_pages[near[0]][0] if near else None
         deleted = len(shared), len(lines) - len(shared) - len(kept)
         yield page_id, url, "\n\n".join(kept), partner_id, *deleted

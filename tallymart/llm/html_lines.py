@@ -5,9 +5,14 @@ Markup is read as forgivingly as a browser reads it: tags may be left open, clos
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
 
+MAIN, ARTICLE = 1, 2
+
+_DEEPEST = 255
+
 
 def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -32,7 +37,8 @@ _FURNITURE_WORDS = _words(
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget"""
 )
 # A class such as "has-sidebar" or "tag-cookies" describes an element without naming its purpose.
-_DESCRIPTIVE = _words("category has no tag with without")
+_DESCRIPTIVE = _words("category has layout no tag with without")
+_STORY_WORDS = _words("article entry post story")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -42,15 +48,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already pass the last code point, and Python refuses to read thousands.
+_SURPLUS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """A block's text, whether it lies in furniture or an article, and whether it is all links."""
+    """A block's text, how many pieces of `furniture` it lies in, and whether it is all links.
+
+    `scope` is `ARTICLE` or `MAIN` inside such an element, and 0 elsewhere.
+    """
 
     text: str
-    furniture: bool
-    article: bool
+    furniture: int
+    scope: int
     linked: bool
 
 
@@ -59,32 +70,33 @@ class _Element(NamedTuple):
 
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
-    article: bool = False
+    furniture: int = 0
+    scope: int = 0
     linked: bool = False
 
 
-def _named_as_furniture(attributes: dict[str, str]) -> set[str]:
+def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
-    return {word for some in parts if not some & _DESCRIPTIVE for word in some & _FURNITURE_WORDS}
+    named = [{part.lower() for part in _NAME_PART.findall(name)} for name in names]
+    cues = {w for words in named if not words & _DESCRIPTIVE for w in words & _FURNITURE_WORDS}
+    cues |= _FURNITURE_TAGS & {tag}
+    if in_content or any(words & _STORY_WORDS for words in named):
+        cues.discard("header")
+    return bool(cues) and tag not in ("html", "body")
 
 
 def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
     attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    cues = set() if tag in ("html", "body", "main") else _named_as_furniture(attributes)
-    cues |= _FURNITURE_TAGS & {tag}
-    if parent.article:
-        cues.discard("header")
     is_main = tag == "main" or attributes.get("role") == "main"
-    is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
+    is_article = tag == "article" or attributes.get("role") == "article"
+    depth = parent.furniture + _is_furniture(tag, attributes, bool(parent.scope))
     return _Element(
         tag,
         unseen=parent.unseen or hidden or tag in _UNSEEN,
         # Nothing around the main content is furniture, whatever it is called.
-        furniture=not is_main and (parent.furniture or bool(cues)),
-        article=parent.article or is_article,
+        furniture=0 if is_main else min(depth, _DEEPEST),
+        scope=max(parent.scope, MAIN * is_main, ARTICLE * is_article),
         linked=parent.linked or tag == "a" and "href" in attributes,
     )
 
@@ -99,7 +111,7 @@ class _Page:
 
     def text(self, text: str) -> None:
         if text and not self._open[-1].unseen:
-            self._pieces.append((unescape(text), self._open[-1]))
+            self._pieces.append((unescape(_SURPLUS_DIGITS.sub(r"&#\1", text)), self._open[-1]))
 
     def end_line(self) -> None:
         pieces, self._pieces = self._pieces, []
@@ -110,7 +122,7 @@ class _Page:
             text = " ".join("".join(text for text, _ in pieces).split())
             linked = all(element.linked for text, element in pieces if any(map(str.isalnum, text)))
             linked = linked and any(element.linked for element in elements)
-            self.lines.append(Line(text, elements[0].furniture, elements[0].article, linked))
+            self.lines.append(Line(text, elements[0].furniture, elements[0].scope, linked))
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
@@ -150,3 +162,17 @@ def text_lines(html: str) -> list[Line]:
     page.text(html[position:])
     page.end_line()
     return page.lines
+
+
+def marked_as_content(lines: Sequence[Line]) -> set[int]:
+    """The lines of the article or main part, if the markup names one; else all but furniture.
+
+    Outside such a part, lines of nothing but links count as furniture too.
+    """
+    plain = {i for i, line in enumerate(lines) if not line.furniture}
+    scope = max((lines[i].scope for i in plain), default=0)
+    if scope:
+        return {i for i in plain if lines[i].scope == scope}
+    # A form, or a wrapper with a misleading name, may hold the whole page.
+    wrapped = {i for i, line in enumerate(lines) if line.scope and line.furniture == 1}
+    return {i for i in plain if not lines[i].linked} or wrapped

@@ -1,8 +1,8 @@
 """Finding licences with a trained paragraph classifier, in Spark SQL functions and MLlib alone.
 
 A sparse logistic regression over word 1- and 2-grams gives each paragraph a probability for each
-licence family and for `unknown`, calibrated on held-out wordings. A family with a real chance, and
-a better one than `unknown`, is confirmed if the paragraph also holds most of one of its templates.
+licence family and for `unknown`, calibrated on held-out wordings. A family that is likelier than
+`unknown` is confirmed if the paragraph also holds most of one of that family's templates.
 
 The n-grams of every paragraph meet the model in a broadcast join. Only those that it knows are
 shuffled, as one set per paragraph.
@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.constants import constant
@@ -24,7 +24,6 @@ from tallymart.sources.scratch import discard, stage
 MAX_EXAMPLES = 50_000
 # With the fixed templates, this bounds what is broadcast to a few megabytes.
 MAX_FEATURES = 20_000
-MIN_PROBABILITY = 0.1
 MIN_SIMILARITY = 0.8
 # A line feed ends a paragraph after a sentence or before a blank line; elsewhere it wraps a line.
 PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))"
@@ -172,9 +171,10 @@ def train(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> LicenseModel
 def _closest_template() -> Column:
     def compared(template: Column) -> Column:
         size = F.size(template["grams"])
-        found = F.size(F.array_intersect("grams", template["grams"]))
-        fit = found - _MISS_PENALTY * (size - found)
-        return F.struct(fit, (found / size).alias("similarity"), template["license_id"].alias("id"))
+        found = F.array_intersect(template["grams"], "grams")
+        fit = F.size(found) - _MISS_PENALTY * (size - F.size(found))
+        similarity = (F.size(found) / size).alias("similarity")
+        return F.struct(fit, similarity, template["license_id"].alias("id"), found.alias("found"))
 
     return F.array_max(F.transform("templates", compared))
 
@@ -190,8 +190,9 @@ def scan_paragraphs(
 
     It has `doc_id`, `paragraph_no` from 0, `family`, its calibrated `probability`, the `license_id`
     of the closest template, the `similarity` (the share of that template's n-grams that the
-    paragraph holds) and whether that has `confirmed` the family. A paragraph without any n-gram
-    that the model knows is unknown.
+    paragraph holds) and whether that has `confirmed` the family. Beside the likeliest family,
+    others are listed only if they are confirmed, by wording that no likelier one accounts for. A
+    paragraph without any n-gram that the model knows is unknown.
     """
     each = F.posexplode_outer(F.split(text, PARAGRAPH_END)).alias("paragraph_no", "paragraph")
     paragraphs = documents.select(F.col(doc_id).alias("doc_id"), each)
@@ -202,19 +203,27 @@ def scan_paragraphs(
     predicted = (
         scored.withColumn("chances", chances)
         .select("*", F.explode_outer(by_family).alias("family", "probability"))
-        .where(F.col("probability") >= MIN_PROBABILITY)
         .where(F.col("probability") > F.col("chances")[model.families.index(UNKNOWN)])
     )
-    compared = predicted.join(F.broadcast(model.templates), "family", "left")
-    return compared.withColumn("closest", _closest_template()).select(
-        "doc_id",
-        "paragraph_no",
-        "family",
-        "probability",
-        F.col("closest.id").alias("license_id"),
-        "closest.similarity",
-        F.coalesce(F.col("closest.similarity") >= min_similarity, F.lit(False)).alias("confirmed"),
+    compared = (
+        predicted.join(F.broadcast(model.templates), "family", "left")
+        .withColumn("closest", _closest_template())
+        .select(
+            *_PLACE,
+            "family",
+            "probability",
+            "closest.*",
+            (F.col("closest.similarity") >= min_similarity).eqNullSafe(True).alias("confirmed"),
+            F.array_intersect("grams", F.flatten("templates.grams")).alias("wording"),
+        )
     )
+    by_chance = Window.partitionBy(_PLACE).orderBy(F.desc("probability"), "family")
+    likelier = by_chance.rowsBetween(Window.unboundedPreceding, -1)
+    explained = F.collect_list(F.when(F.col("confirmed"), F.col("wording"))).over(likelier)
+    is_further = F.col("confirmed") & (F.size(F.array_except("found", F.flatten(explained))) > 0)
+    listed = compared.withColumn("listed", (F.row_number().over(by_chance) == 1) | is_further)
+    details = F.col("id").alias("license_id"), "similarity", "confirmed"
+    return listed.where("listed").select(*_PLACE[:2], "family", "probability", *details)
 
 
 def scan(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
-from tallymart.sources.scratch import stage
+from tallymart.sources.scratch import stage, stage_alone
 
 MIN_SITES = 10
 SKETCH_BITS = 12
@@ -94,14 +94,17 @@ def remove_boilerplate(
     boilerplate becomes blank, or with `drop_emptied` loses its row. Rows with a null site or id, or
     a repeated id, are cleaned like any other. An empty table stays empty.
     """
-    occurrences = stage(line_occurrences(documents, doc_id, text, site))
-    boilerplate = stage(widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash"))
-    deletions = stage(
-        lookup(occurrences.drop("site"), boilerplate, ["line_hash"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("position").alias("positions"))
-    )
 
+    def find_deletions() -> DataFrame:
+        occurrences = stage(line_occurrences(documents, doc_id, text, site))
+        boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash")
+        return (
+            lookup(occurrences.drop("site"), stage(boilerplate), ["line_hash"])
+            .groupBy("doc_id", "text_hash")
+            .agg(F.collect_set("position").alias("positions"))
+        )
+
+    deletions = stage_alone(documents.sparkSession, find_deletions)
     # The caller's columns travel in a struct, where no name of theirs can clash with ours.
     wrapped = documents.select(F.struct("*").alias("row"))
     row = F.col("row")

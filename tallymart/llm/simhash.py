@@ -21,7 +21,7 @@ from tallymart.llm.arrays import run_starts
 from tallymart.llm.bit_slices import cluster, unpack
 from tallymart.llm.components import component_roots
 from tallymart.operators.joins import lookup
-from tallymart.sources.scratch import discard, stage
+from tallymart.sources.scratch import discard, stage, stage_alone
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -77,12 +77,12 @@ def buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> Dat
         dealt = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = dealt.groupBy("mask", "bits").count()
         too_large = stage(sizes.where(F.col("count") > bucket_size))
-        if too_large.isEmpty():
+        masks = {mask for (mask,) in too_large.select("mask").distinct().collect()}
+        if not masks:
             return reduce(DataFrame.unionByName, settled, dealt)
         marked = stage(lookup(dealt, too_large, ["mask", "bits"], "left"))
         settled.append(marked.where(F.col("count").isNull()).drop("count"))
         crowded = marked.where(F.col("count").isNotNull()).select("fingerprint", "mask").distinct()
-        masks = {mask for several in narrower.values() for mask in several}
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -129,10 +129,13 @@ def components(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """Give each `doc_id` and `fingerprint` the smallest id that it reaches, as `component_id`."""
-    links = spanning_links(fingerprints, max_distance, bucket_size)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(fingerprints, roots, ["fingerprint"], "left")
-    members = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+
+    def with_roots() -> DataFrame:
+        roots = component_roots(spanning_links(fingerprints, max_distance, bucket_size))
+        rooted = lookup(fingerprints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
+        return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+    members = stage_alone(fingerprints.sparkSession, with_roots)
     groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     firsts = stage(groups.where(F.col("size") > 1).drop("size"))
     return lookup(members, firsts, ["root"], "left").select(

@@ -9,6 +9,7 @@ merged per query.
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ _DEPTHS = (0.25, 0.5, 0.75, 0.9, 0.97, 0.995, 1.0)
 _QUERIES_AT_ONCE = 32
 _COMPONENTS_PER_BLOCK = 1 << 20
 _EXACT_IN_DOUBLES = 2.0**52
+_HUGE = math.sqrt(_EXACT_IN_DOUBLES / _COMPONENTS_PER_BLOCK) / 2
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -110,12 +112,15 @@ def best_in_block(
     return winners, _as_long(np.stack(scores, axis=1)).astype(np.int64), depths
 
 
-def _matrix(block: pa.Table, dimensions: int) -> np.ndarray:
+def _by_magnitude(block: pa.Table, dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A block's sorted ids and their vectors, with the huge ones that need slow sums apart."""
+    block = block.sort_by("id")
     vectors = block["vector"].combine_chunks()
     matrix = np.zeros((len(vectors), dimensions))
     present = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
     matrix[present] = vectors.flatten().to_numpy()
-    return matrix
+    ids, huge = block["id"].to_numpy(), np.abs(matrix).max(axis=1) >= _HUGE
+    return [(ids[some], matrix[some]) for some in (~huge, huge) if some.any()]
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -168,14 +173,13 @@ def search(
         return dealt.groupBy("block_0", "block_1")
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not asking.num_rows or not offered.num_rows:
-            return _HITS.empty_table()
-        offered = offered.sort_by("id")
-        matrices = _matrix(offered, dimensions), _matrix(asking, dimensions)
-        winners, scores, _ = best_in_block(*matrices, k + skip_own_id)
-        query_ids = np.repeat(asking["id"].to_numpy(), winners.shape[1])
-        columns = [query_ids, offered["id"].take(winners.ravel()), scores.ravel()]
-        return pa.table(columns, schema=_HITS)
+        hits = [_HITS.empty_table()]
+        parts = product(_by_magnitude(asking, dimensions), _by_magnitude(offered, dimensions))
+        for (query_ids, weights), (ids, values) in parts:
+            winners, scores, _ = best_in_block(values, weights, k + skip_own_id)
+            columns = [query_ids.repeat(winners.shape[1]), ids[winners.ravel()], scores.ravel()]
+            hits.append(pa.table(columns, schema=_HITS))
+        return pa.concat_tables(hits)
 
     hits = tiled(0).cogroup(tiled(1)).applyInArrow(search_tile, from_arrow_schema(_HITS))
     if skip_own_id:

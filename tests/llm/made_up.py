@@ -30,7 +30,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use inside, for callers' columns that must not get in their way.
-CLASHING = "row lines positions key keep signature node root mask place id pool site words gram _salt"
+CLASHING = "row lines positions key keep signature node root mask place id site words gram _salt"
 
 
 def prose(rng: random.Random, words: int, syllables: str = "ka lo mi ne su ta ri po") -> str:

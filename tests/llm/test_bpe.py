@@ -22,8 +22,8 @@ from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
 
 VERBATIM, FOLDED = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = "' s t re ll 'S a aa \xc9 \u0301 \u0338 = 1 23 \xbd ! .. <| <|endoftext|> </w> \u1100 \u1161"
-PIECES = st.sampled_from([*FRAGMENTS.split(), " ", "  ", "\n", "\t", "\xa0", "\u2000", "\x85"])
+FRAGMENTS = "' s t re ll 'S a aa = 1 23 ! .. <| <|endoftext|> </w>".split()
+PIECES = st.sampled_from([*FRAGMENTS, "  ", *" \n\t\xa0\u2000\x85\xc9\xbd\u0301\u0338\u1100\u1161"])
 
 vocabulary = cache(read_tokenizer)
 
@@ -70,7 +70,7 @@ def test_stray_ids_decode_as_in_the_library(spark):
     rng = random.Random(2)
     lists = [[rng.randrange(limit) for _ in range(9)] for limit in (256, 60_000) for _ in range(99)]
     given_ids = literal_table(spark, zip([*lists, None, [None, -1, 64]]), "ids array<int>")
-    decoded = [text for (text,) in rows_of(bpe.decode(given_ids, vocabulary(VERBATIM))[["decoded"]])]
+    decoded = [text for _, text in rows_of(bpe.decode(given_ids, vocabulary(VERBATIM)))]
     assert decoded == [*library(VERBATIM).decode_batch(lists, skip_special_tokens=False), "", "a"]
 
 

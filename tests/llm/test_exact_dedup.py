@@ -52,7 +52,8 @@ def test_normalised_texts_and_null_ids_without_python(spark, capsys):
     given = [(None, "a"), (4, "A"), (6, "a"), (None, "b"), (None, "B")]
     table = literal_table(spark, given, "doc_id long, text string")
     verdicts = exact_duplicates(table, text=F.lower("text"))
-    expected = [(None, 4, 3, False), (4, 4, 3, True), (6, 4, 3, False), *[(None, None, 2, True)] * 2]
+    expected = [(None, 4, 3, False), (4, 4, 3, True), (6, 4, 3, False)]
+    expected += [(None, None, 2, True)] * 2
     assert_same_rows(verdicts.drop("digest"), expected)
     verdicts.explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", capsys.readouterr().out)

@@ -17,7 +17,8 @@ from tests.llm.made_up import prose, with_clashing_columns
 
 def table(spark, pages: list[tuple]):
     rows = [(page_id, *page) for page_id, page in enumerate(pages)]
-    return with_clashing_columns(literal_table(spark, rows, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    return with_clashing_columns(literal_table(spark, rows, schema))
 
 
 def texts_of(spark, pages: list[tuple]) -> list[str]:
@@ -55,8 +56,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<div hidden>a</div><div style='display: none'>b</div></div></p>c<img src=", ["c"]),
         ("<ul><li>a<li>b</ul><svg/><table><tr><td>c<td>d</table><script>e", ["a", "b", "c", "d"]),
         ("<b>" * 50_000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", ["A\ufffd\ufffd"]),
     ],
-    ids=["references", "raw text", "comments", "hidden", "unclosed", "deep"],
+    ids=["references", "raw text", "comments", "hidden", "unclosed", "deep", "huge references"],
 )
 def test_blocks_become_lines(html, lines):
     assert [line.text for line in text_lines(html)] == lines
@@ -79,10 +81,11 @@ def test_markup_removes_what_changes_from_page_to_page(spark):
         <main><article class="tag-cookies"><header><h1>Title</h1></header>
         <p>See <a href="/x">this</a>.<span class="ad">Buy!</span><div class="adSlot">Buy!</div>
         <p>End<form>Your mail</form><section id="comments"><article>First!</article></section>
-        </article></main><aside>More</aside><div>Loose end</div><footer>Imprint</footer></form>"""
+        </article>Next</main><aside>More</aside><div>Loose</div><footer>Imprint</footer></form>"""
     links = '<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>Text'
-    pages = [("http://a/", html), (None, links), ("http://a/b", None), ("no scheme", "")]
-    assert texts_of(spark, pages) == ["Title\n\nSee this.\n\nEnd", "Text", "", ""]
+    wrapped = "<form>Menu<article>Story<aside>More</aside></article></form>"
+    pages = [("http://a/", html), (None, links), ("", wrapped), ("http://a/b", None), ("a", "")]
+    assert texts_of(spark, pages) == ["Title\n\nSee this.\n\nEnd", "Text", "Story", "", ""]
 
 
 def test_a_line_inside_articles_goes_only_if_all_neighbours_have_it(spark):

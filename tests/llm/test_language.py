@@ -14,7 +14,7 @@ from tallymart.sources.tables import literal_table, table_path
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import documents, prose, with_clashing_columns
 
-SYLLABLES = {"ka": "ka lo mi ne su", "sch": "sch ung t\xe4 ver ich", "ru": "\u0434\u0430 \u043d\u0435"}
+SYLLABLES = {"ka": "ka lo mi ne su", "sch": "sch ung tä ver ich", "ru": "да не"}
 
 
 def ranked_grams(texts: list[str], size: int) -> list[str]:

@@ -72,6 +72,17 @@ def test_held_out_probabilities_match_held_out_accuracy(spark, model):
     assert sum(row["probability"] for row in predicted) == pytest.approx(right, rel=0.05)
 
 
+def test_one_paragraph_can_grant_several_licences(spark, model):
+    offers = {
+        "Choose between the MIT License and the Apache License 2.0.": ["apache", "mit"],
+        "Code: GPL-3.0; artwork: CC BY-NC-SA 4.0.": ["cc-by-nc", "gpl"],
+        WRAPPED_HEADER: ["lgpl"],
+        "Creative Commons Attribution-ShareAlike 4.0 (CC BY-SA 4.0)": ["cc-by-sa"],
+    }
+    found = licenses.scan(documents(spark, offers), model)
+    assert_same_rows(found["doc_id", "families"], enumerate(offers.values()))
+
+
 def test_a_prediction_without_a_matching_template_stays_unconfirmed(spark, model):
     vague = documents(spark, ["Licensed under the Apache one, the usual version."])
     predicted = licenses.scan_paragraphs(vague, model)

@@ -46,8 +46,8 @@ def test_only_documents_that_lose_everything_are_dropped(spark):
 def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark, as_if_large):
     # Line n is on n sites, twice on each.
     spread = spark.range(900, 1100).union(spark.range(100, 5000, 1200)).toDF("line_hash")
-    site = F.explode(F.sequence(F.lit(0), 2 * F.col("line_hash") - 1))
-    occurrences = spread.withColumn("n", site).selectExpr("*", "n div 2 + line_hash * 10000 AS site")
+    numbered = spread.withColumn("n", F.explode(F.sequence(F.lit(0), 2 * F.col("line_hash") - 1)))
+    occurrences = numbered.selectExpr("*", "n div 2 + line_hash * 10000 AS site")
     found = rows_of(line_dedup.widespread_lines(occurrences, min_sites=1000, sketch_bits=8))
     near = [(n, n, True) for n in [*range(1000, 1100), 1300]]
     assert sorted(found)[:-3] == near

@@ -43,7 +43,8 @@ def gapless_totals(spans) -> dict:
 @given(st.lists(st.integers(1, 70), max_size=40), st.integers(1, 32))
 def test_any_lengths_fill_the_fewest_sequences(lengths, capacity):
     placed = list(packing.balance(lengths, capacity))
-    assert gapless_totals((p.document, p.start, p.length) for p in placed) == dict(enumerate(lengths))
+    covered = gapless_totals((p.document, p.start, p.length) for p in placed)
+    assert covered == dict(enumerate(lengths))
     filled = gapless_totals((p.sequence, p.offset, p.length) for p in placed)
     assert len(filled) == -(-sum(lengths) // capacity)
     assert all(tokens <= capacity for tokens in filled.values())
@@ -93,11 +94,11 @@ def test_the_query_places_every_id_of_the_library_once(spark, request, ids_of, t
 def test_pools_do_not_depend_on_the_layout_of_the_input(spark, as_if_large, vocabulary):
     rng = random.Random(2)
     given_rows = documents(spark, [prose(rng, rng.randrange(90)) for _ in range(300)])
-    settings = {"end_id": 1, "capacity": 64, "pool_bytes": 5000}
-    pieces = packing.pack(given_rows, vocabulary, **settings)
+    options = {"end_id": 1, "capacity": 64, "pool_bytes": 5000}
+    pieces = packing.pack(given_rows, vocabulary, **options)
     assert max(gapless_totals(rows_of(pieces["sequence_id", "offset", "length"])).values()) == 64
     other_layout = with_clashing_columns(given_rows).repartition(7)
-    assert_same_rows(packing.pack(other_layout, vocabulary, **settings), rows_of(pieces))
+    assert_same_rows(packing.pack(other_layout, vocabulary, **options), rows_of(pieces))
 
 
 def test_an_overgrown_pool_of_repeated_rows_is_packed_in_turns(spark, vocabulary, ids_of):

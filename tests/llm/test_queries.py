@@ -5,6 +5,7 @@ import pytest
 
 from tallymart.catalog import queries_of
 from tallymart.cross_check import sql_for
+from tallymart.llm.__main__ import main
 from tallymart.sources.tables import table_path
 from tests.comparing import assert_same_rows
 
@@ -35,3 +36,9 @@ def test_query_equals_its_sql_on_odd_rows(spark, as_if_large, awkward_corpus, na
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_corpus, name):
     assert QUERIES[name](spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_training_sequences(spark, awkward_corpus, root):
+    main(["training_sequences", awkward_corpus, root])
+    sizes = {len(row.token_bytes) // 4 for row in spark.read.parquet(root).collect()}
+    assert sizes == {2048}

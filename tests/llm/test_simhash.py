@@ -43,7 +43,8 @@ def drifting(rng: random.Random, count: int, families: int, bits: int = 64) -> l
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_corpus"])
 def test_the_query_equals_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    ids, texts = zip(*sorted(rows_of(read_corpus_table(spark, folder, "documents")["doc_id", "text"])))
+    documents = read_corpus_table(spark, folder, "documents")
+    ids, texts = zip(*sorted(rows_of(documents["doc_id", "text"])))
     fingerprints = list(map(plain_fingerprint, texts))
     firsts = [ids[first] for first in first_reachable(fingerprints, 3)]
     expected = zip(ids, (f"{value:016x}" for value in fingerprints), firsts)

@@ -61,7 +61,7 @@ def test_many_rules_equal_brute_force_even_when_digests_collide(spark, monkeypat
         return ("".join(best), rules[best]) if best else (None, "block")
 
     index = indexed(spark, [(*key, v) for key, v in rules.items()], digest_bits=digest_bits)
-    result = judged(spark, [f"http://{host}{path}" for host, path in places], index, default="block")
+    result = judged(spark, [f"x://{host}{path}" for host, path in places], index, default="block")
     assert rows_of(result["rule", "verdict"]) == [ruling(*parts) for parts in places]
 
 
