@@ -7,6 +7,8 @@ Every stage accepts nulls in any column, empty and very long texts, repeated row
 table. The first three return the columns that they are given, extra ones included.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a folder of tables."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        earlier, docs = docs, stage_alone(function, spark, docs, sf_dir)
+        earlier, docs = docs, stage_alone(spark, partial(function, spark, docs, sf_dir))
         discard(earlier)
     return docs
