@@ -28,6 +28,7 @@ POOL_BYTES = 4 << 20
 ATTENTION_WEIGHT = 1 / (6 * 1024)
 
 _ID_BYTES = 4
+_POOLS_PER_TASK = 128
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -127,6 +128,8 @@ def pack(
     )
     size = texts.agg(F.sum(F.length("text") + _ID_BYTES)).first()[0] or 1
     pools = math.ceil(size / pool_bytes)
+    slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(slots, pools), math.ceil(pools / _POOLS_PER_TASK))
     ending = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,7 @@ def pack(
 
     return (
         texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(pools)).alias("pool"), "doc_id", "text")
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack_pools, from_arrow_schema(_PIECES))
     )
