@@ -176,14 +176,12 @@ def drop_near_duplicates(
     A null id counts as the largest. Rows with one id are told apart by a hash of their texts, and a
     repeated row stays once.
     """
-    identity = F.struct(
-        F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")
-    )
+    identity = {"no_id": F.isnull(doc_id), "id": F.nvl(doc_id, F.lit(0)), "hash": F.xxhash64(text)}
     # The caller's columns travel in a struct, where no name of theirs can clash with ours.
-    wrapped = documents.select(identity.alias("doc_id"), F.struct("*").alias("row"))
-    texts = wrapped.select("doc_id", F.col("row")[text].alias("text"))
+    wrapped = documents.select(*identity.values(), F.struct("*")).toDF(*identity, "row")
+    texts = wrapped.select(F.struct(*identity), F.col("row")[text]).toDF("doc_id", "text")
     labelled = near_duplicates(texts, shingle_words, max_distance)
-    staying = stage(labelled.where("doc_id = component_id").select("doc_id"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    staying = stage(labelled.where("doc_id = component_id").select("doc_id.*"))
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy("id"))
     once = wrapped.withColumn("place", place).where(F.col("place") == 1)
-    return once.join(staying, "doc_id", "left_semi").select("row.*")
+    return once.join(staying, list(identity), "left_semi").select("row.*")
