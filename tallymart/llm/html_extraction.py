@@ -30,6 +30,8 @@ from tallymart.llm.html_lines import Line, marked_as_content, text_lines
 
 PARTNERS = 4
 PAGES_PER_RANGE = 100_000
+# Every task knows a few URLs of each range, so beyond this many the ranges grow instead.
+MAX_RANGES = 1 << 15
 
 # Lines that the markup calls article go only if all partners, and at least this many, share them.
 _PARTNERS_TO_OVERRULE_MARKUP = 3
@@ -213,7 +215,8 @@ def extract_main_text(
         F.make_valid_utf8(html).alias("html"),
     )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = _range_edges(keyed, max(tasks, math.ceil(pages.count() / pages_per_range)), partners)
+    count = min(MAX_RANGES, max(tasks, math.ceil(pages.count() / pages_per_range)))
+    edges = _range_edges(keyed, count, partners)
     starts, borrowers = [some[0] for some in edges], _borrowers(edges, partners)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

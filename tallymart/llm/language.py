@@ -119,7 +119,8 @@ def learn_profiles(
     frequent n-grams rank by length, then by code point. An empty table gives no profile.
     """
     totals = (
-        labelled.select(F.col(label).alias("language"), F.make_valid_utf8(text).alias("text"))
+        labelled.select(F.col(label).cast("string"), F.make_valid_utf8(text))
+        .toDF("language", "text")
         .dropna()
         .mapInArrow(_gram_totals, "language string, key long, count long")
         .groupBy("language", "key")

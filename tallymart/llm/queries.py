@@ -81,7 +81,8 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text without the lines that many sources share."""
-    cleaned = line_dedup.remove_boilerplate(read_corpus_table(spark, tables_dir, "documents"))
+    documents = read_corpus_table(spark, tables_dir, "documents")
+    cleaned = line_dedup.remove_boilerplate(documents.select("doc_id", "source", "text"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return cleaned.select("doc_id", "source", "text", n_chars, "lines_removed")
 

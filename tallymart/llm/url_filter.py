@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import urls
 from tallymart.llm.digest_index import DigestIndex, build_index, index_bytes
-from tallymart.sources.scratch import scratch_scope, stage
+from tallymart.operators.joins import lookup
+from tallymart.sources.scratch import discard, stage, stage_alone
 
 ALLOW, BLOCK = "allow", "block"
-# Every executor keeps the index on its disk. This much holds about a hundred million rules.
-MAX_INDEX_BYTES = 8 << 30
+# Every executor keeps the index on its disk. This much holds about twenty million rules.
+MAX_INDEX_BYTES = 2 << 30
 
 # Neither a host nor a path can hold this character, so it keeps them apart in a key.
 _SEPARATOR = "#"
@@ -44,20 +45,23 @@ def _entries(rules: DataFrame) -> DataFrame:
     )
 
 
-@scratch_scope()
 def index_rules(
     rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES, digest_bits: int = 64
-) -> DigestIndex:
+) -> DigestIndex | DataFrame:
     """Index a table of rules once, for any number of calls of `judge`.
 
-    A rule without a host or verdict is ignored, a null path fits every path, and a rule given with
-    both verdicts blocks. An index beyond `max_bytes` is refused before it is sent anywhere.
+    A rule without a usable host or a verdict is ignored, a null path fits every path, and a rule
+    given with both verdicts blocks. An index beyond `max_bytes` is not sent to the executors: its
+    entries stay a table, which `judge` joins to with the same results.
     """
-    entries = stage(_entries(rules.where(~F.col("host").rlike("[/?#]"))))
+    usable = rules.where(~F.col("host").rlike("[/?#]"))
+    entries = stage_alone(rules.sparkSession, lambda: _entries(usable))
     size = index_bytes(entries)
     if size > max_bytes:
-        raise ValueError(f"The rules need {size} bytes on each executor; max_bytes is {max_bytes}")
-    return build_index(entries, size, digest_bits)
+        return entries
+    index = build_index(entries, size, digest_bits)
+    discard(entries)
+    return index
 
 
 def _domains(host: bytes, longest: int) -> Iterator[bytes]:
@@ -101,8 +105,30 @@ def _ruling(host: Column, path: Column, index: DigestIndex) -> Column:
     return probe_rules(host.cast("binary"), path.cast("binary"))
 
 
+def _joined_rulings(parts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the struct of `_ruling` as `rule`, making the same two probes by joins."""
+    place = ["host", "path"]
+    labels = F.size(F.split("host", r"\."))
+    longest = int(entries.where(F.col("key") == _LONGEST_HOST).first()["value"])
+    counts = F.explode(F.sequence(F.lit(1), F.least(labels, F.lit(longest + 1))))
+    domains = parts.select(place).distinct().withColumn("labels", counts)
+    domains = domains.withColumn("key", F.expr("substring_index(host, '.', -labels)"))
+    prefixes = (
+        lookup(stage(domains), entries, ["key"])
+        .select(*place, "labels", "key", F.explode(F.split("value", " ")).alias("length"))
+        .withColumn("prefix", F.expr("string(substr(binary(path), 1, int(length)))"))
+        .withColumn("rule", F.concat("key", "prefix"))
+        .withColumn("key", F.concat_ws(_SEPARATOR, "key", "prefix"))
+    )
+    ruling = F.struct("rule", F.col("value").alias("verdict"))
+    best = F.max_by(ruling, F.struct(F.length("rule"), "labels")).alias("ruling")
+    rulings = stage(lookup(prefixes, entries, ["key"]).groupBy(place).agg(best))
+    ruled = lookup(parts.select(*place, F.struct("*").alias("row")), rulings, place, "left")
+    return ruled.withColumn("row", F.col("row").withField("rule", F.col("ruling"))).select("row.*")
+
+
 def judge(
-    pages: DataFrame, index: DigestIndex, url: str = "url", default: str = ALLOW
+    pages: DataFrame, index: DigestIndex | DataFrame, url: str = "url", default: str = ALLOW
 ) -> DataFrame:
     """Add each row's `host`, `path`, `rule` and `verdict`, replacing columns of those names.
 
@@ -112,6 +138,9 @@ def judge(
     table stays empty.
     """
     parts = pages.withColumns({"host": urls.host(url), "path": urls.path(url)})
-    ruled = parts.withColumn("rule", _ruling(F.col("host"), F.col("path"), index))
+    if isinstance(index, DigestIndex):
+        ruled = parts.withColumn("rule", _ruling(F.col("host"), F.col("path"), index))
+    else:
+        ruled = _joined_rulings(parts, index)
     verdict = F.coalesce(F.col("rule")["verdict"], F.lit(default))
     return ruled.withColumns({"rule": F.col("rule")["rule"], "verdict": verdict})

@@ -11,6 +11,8 @@ from tallymart.sources.tables import literal_table
 from tests.comparing import rows_of
 from tests.llm.made_up import with_clashing_columns
 
+COLLIDING, JOINED = {"digest_bits": 3}, {"max_bytes": 0}
+
 
 def indexed(spark, rules, **options):
     table = literal_table(spark, rules, "host string, path string, verdict string")
@@ -22,7 +24,8 @@ def judged(spark, urls, index, **options):
     return url_filter.judge(pages.withColumn("rule", F.lit(1)), index, **options)
 
 
-def test_hosts_paths_and_the_longest_rule(spark):
+@pytest.mark.parametrize("options", [{}, JOINED])
+def test_hosts_paths_and_the_longest_rule(spark, options):
     long_host = "a." * 50_000 + "net"
     cases = {
         "https://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/"),
@@ -38,13 +41,13 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None),
     }
     verdicts = {host + path: verdict for host, path, verdict in URL_RULES}
-    result = judged(spark, [*cases] * 2, indexed(spark, URL_RULES))
+    result = judged(spark, [*cases] * 2, indexed(spark, URL_RULES, **options))
     expected = [(*parts, verdicts.get(parts[2], "allow")) for parts in cases.values()]
     assert rows_of(result["host", "path", "rule", "verdict"]) == expected * 2
 
 
-@pytest.mark.parametrize("digest_bits", [64, 3])
-def test_many_rules_equal_brute_force_even_when_digests_collide(spark, monkeypatch, digest_bits):
+@pytest.mark.parametrize("options", [{}, COLLIDING, JOINED])
+def test_many_rules_equal_brute_force_even_when_digests_collide(spark, monkeypatch, options):
     monkeypatch.setattr("tallymart.llm.digest_index._BYTES_PER_RUN", 2000)
     rng = random.Random(1)
 
@@ -60,7 +63,7 @@ def test_many_rules_equal_brute_force_even_when_digests_collide(spark, monkeypat
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         return ("".join(best), rules[best]) if best else (None, "block")
 
-    index = indexed(spark, [(*key, v) for key, v in rules.items()], digest_bits=digest_bits)
+    index = indexed(spark, [(*key, v) for key, v in rules.items()], **options)
     result = judged(spark, [f"x://{host}{path}" for host, path in places], index, default="block")
     assert rows_of(result["rule", "verdict"]) == [ruling(*parts) for parts in places]
 
@@ -71,8 +74,3 @@ def test_repeated_incomplete_and_missing_rules(spark):
     result = judged(spark, urls, indexed(spark, rules))
     assert rows_of(result["rule", "verdict"]) == [("a", "block"), (None, "allow")]
     assert rows_of(judged(spark, urls, indexed(spark, []))[["verdict"]]) == [("allow",)] * 2
-
-
-def test_an_index_beyond_its_bound_is_refused(spark):
-    with pytest.raises(ValueError, match="max_bytes is 100"):
-        indexed(spark, URL_RULES, max_bytes=100)
