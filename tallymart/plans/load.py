@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.dimensions import build_dimensions, build_fact
 from tallymart.operators.feed import accepted_orders, incomplete_rows
-from tallymart.operators.id_sets import bitmap, with_ids_of, without_ids_in
 from tallymart.operators.joins import lookup
 from tallymart.operators.star import row_counts
 from tallymart.operators.totals import stack
@@ -79,22 +78,21 @@ def load_exports(spark: SparkSession, folder: str, root: str) -> Release:
     """
     exports = read_exports(spark, folder)
     records = exports.orders()
-    repeated = stage(repeated_keys(records, ["order_id"]))
+    marked = lookup(records, stage(repeated_keys(records, ["order_id"])), ["order_id"], "left")
     values = F.struct(*ORDER_COLUMNS[1:])
-    repeats = stage(with_ids_of(records, repeated))
-    versions = stage(
-        repeats.groupBy("order_id")
+    repeated = stage(
+        marked.where(F.isnotnull("row_count"))
+        .groupBy("order_id")
         .agg(F.min(values).alias("values"), (F.min(values) == F.max(values)).alias("agreed"))
         .select("order_id", "values.*", "agreed")
     )
     set_aside = {
         "quarantine": exports.rejected(),
-        "conflicts": lookup(repeats, versions.where("NOT agreed").select("order_id"), ["order_id"]),
+        "conflicts": lookup(records, repeated.where("NOT agreed").select("order_id"), ["order_id"]),
         "ledger": exports.ledger(),
     }
-    single = without_ids_in(records, bitmap(repeated), "order_id")
-    orders = stack([single, versions.where("agreed")]).select(*ORDER_COLUMNS)
-    release = _publish_star(stage(orders), root, set_aside)
+    orders = stack([marked.where(F.isnull("row_count")), repeated.where("agreed")])
+    release = _publish_star(stage(orders.select(*ORDER_COLUMNS)), root, set_aside)
     warn_of_missing_columns(release.read("ledger"))
     return release
 

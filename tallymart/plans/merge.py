@@ -60,7 +60,7 @@ def merge_feed(feed: DataFrame, root: str) -> Release:
     `feed_seq`, so successive feeds must be merged oldest first.
     """
     spark = feed.sparkSession
-    if FACT_PARTITION not in require_release(spark, root, "warehouse").read(FACT).columns:
+    if FACT_PARTITION not in require_release(spark, root, "warehouse").read(FACT, []).columns:
         raise ValueError(f"The fact at {root} isn't stored by month. Adopt it again to merge.")
     draft = Draft(spark, root)
 

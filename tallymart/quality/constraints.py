@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.feed import holds_null
 from tallymart.operators.id_sets import bits_of, with_ids_of, word_of
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.totals import stack
 from tallymart.schemas import DIMENSIONS, FACT, FOREIGN_KEYS, ORDER_COLUMNS, UNIQUE_KEYS, Key
 from tallymart.session import run_together
@@ -144,7 +144,8 @@ def fact_census(warehouse: Warehouse) -> DataFrame:
     fact = warehouse.fact
     faults = {f"rows of {FACT} holding a null": holds_null(fact.columns)}
     for parent in FOREIGN_KEYS[FACT]:
-        ids = warehouse[parent.table].select(parent.key, F.lit(True).alias(parent.table)).distinct()
+        ids = warehouse[parent.table].select(parent.key, F.lit(True).alias(parent.table))
+        ids = (ids.coalesce(1) if fits_broadcast(ids) else ids).distinct()
         fact = lookup(fact, ids, [parent.key], "left", like=warehouse.fact)
         faults[f"rows without a parent in {parent.primary_key}"] = F.isnull(parent.table)
     surplus = (F.count("order_id") - F.bit_count(bits_of("order_id"))).alias("surplus")

@@ -15,6 +15,7 @@ A record is refused for the first of these reasons that applies:
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,13 +27,14 @@ from tallymart.operators.feed import holds_null
 from tallymart.operators.joins import lookup, measured
 from tallymart.operators.totals import stack
 from tallymart.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from tallymart.session import run_together
 from tallymart.sources import files
 from tallymart.sources.scratch import discard, stage
 from tallymart.sources.tables import literal_table
 
 _LINES_PER_PART = 250_000
 # Beside restored exports, and hidden from readers by its underscore, lies a list of their parts.
-_PARTS = "_parts"
+_PARTS = "_parts/list"
 _PARTS_SCHEMA = "_part string, file_name string, _skipped bigint, _numbers array<bigint>"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -116,8 +118,8 @@ def _origins(headers: DataFrame, folder: str) -> DataFrame:
     if not files.exists(spark, f"{folder}/{_PARTS}"):
         parts = literal_table(spark, [], _PARTS_SCHEMA)
     else:
-        parts = spark.read.schema(_PARTS_SCHEMA).parquet(f"{folder}/{_PARTS}/list")
-    placed = headers.withColumn("_part", F.substring_index(within, "/", 1))
+        parts = spark.read.schema(_PARTS_SCHEMA).parquet(f"{folder}/{_PARTS}")
+    placed = headers.withColumn("_part", F.split_part(within, F.lit("/"), F.lit(-2)))
     known = placed.join(parts, "_part", "left").fillna(0, "_skipped").drop("_part")
     return known.withColumn("file_name", F.coalesce("file_name", own_name))
 
@@ -226,28 +228,29 @@ def restore_exports(
             F.min(F.struct("line_no", "line_text")).alias("start"),
             F.when(has_gaps, numbers).alias("numbers"),
         )
+        .withColumn("header", F.min("start").over(Window.partitionBy("file_name")))
+        .withColumn("is_first", F.expr("start = header"))
     )
-    headers = parts.groupBy("file_name").agg(F.min("start").alias("header"))
-    headed = parts.join(headers, "file_name").withColumn("is_first", F.expr("start = header"))
-
     # Each part gets a copy of the header, ahead of its lines, unless it starts with the original.
-    copies = headed.where("NOT is_first").select("part", "header.*")
-    (
+    texts = (
         lines.drop("file_name")
-        .unionByName(copies)
+        .unionByName(parts.where("NOT is_first").select("part", "header.*"))
         .repartition("part")
         .withColumn("line_text", _with_encoding_mark(F.col("line_text")))
         .sortWithinPartitions("part", "line_no")
         .select("part", "line_text")
         .write.partitionBy("part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\r\n")
+        .options(maxRecordsPerFile=0, lineSep="\r\n")
     )
-    headed.selectExpr(
+    listing = parts.selectExpr(
         "concat('part=', part) AS _part",
         "file_name",
         "start.line_no - if(is_first, 1, 2) AS _skipped",
         "if(is_first, slice(numbers, 2, size(numbers)), numbers) AS _numbers",
-    ).write.parquet(f"{folder}/{_PARTS}/list")
+    ).write
+    run_together(
+        parts.sparkSession,
+        [partial(texts.text, f"{folder}/exports"), partial(listing.parquet, f"{folder}/{_PARTS}")],
+    )
     discard(parts)
     return folder
