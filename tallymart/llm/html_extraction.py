@@ -2,7 +2,8 @@
 
 Pages that are neighbours in a host's URL order mostly share a template. Each page's text lines are
 aligned with its neighbours' by longest common subsequence, and the shared lines are deleted. What
-differencing can't see, such as changing adverts, comments and hosts of one page, is left to markup.
+differencing can't see, such as changing adverts, comments and hosts of one page, is told apart by
+its markup.
 
 Pages are parsed once and their lines shuffled once, into ranges of the URL order. A large host, or
 a much-repeated URL, spans many ranges. A range first receives the line hashes of its own pages and
@@ -13,7 +14,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from os.path import commonprefix
 
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.llm import urls
 from tallymart.llm.arrays import batches_of, rows
-from tallymart.llm.html_lines import Line, marked_as_content, text_lines
+from tallymart.llm.html_lines import ARTICLE, FURNITURE, Line, text_lines
 
 PARTNERS = 4
 PAGES_PER_RANGE = 100_000
@@ -39,6 +40,9 @@ _PARTNERS_TO_OVERRULE_MARKUP = 3
 _SHARE_OF_A_COPY = 0.6
 # Fewer characters than this, such as a date or a counter, don't make a page one of its own.
 _LEAST_OWN_TEXT = 40
+# The least share of a page's own text that its story has, if it has a title and if not.
+_SHARE_WITH_TITLE, _SHARE_WITHOUT_TITLE = 1 / 3, 2 / 3
+_MARKS = np.dtype(("<u4", len(Line._fields) - 1))
 _ORDER = ["host", "location", "tie"]
 _EDGES = pa.schema(
     {"range": pa.int32(), "host": pa.string(), "location": pa.string(), "tie": pa.int64()}
@@ -103,25 +107,57 @@ def _hashes(lines: Sequence[Line]) -> list[int]:
     return [xxhash.xxh64_intdigest(line.text.encode()) for line in lines]
 
 
+def _content(lines: Sequence[Line]) -> set[int]:
+    return {i for i, line in enumerate(lines) if line.role != FURNITURE}
+
+
+def _size(lines: Sequence[Line], positions: Iterable[int]) -> int:
+    return sum(len(lines[i].text) for i in positions)
+
+
 def template_lines(lines: Sequence[Line], partners: Sequence[Sequence[int]]) -> set[int]:
     """The positions of the lines that align with half or more of the partners, copies aside."""
-    own, content = _hashes(lines), marked_as_content(lines)
+    own, content = _hashes(lines), _content(lines)
     aligned = [common_lines(own, partner) for partner in partners]
-    article = {i for i in content if lines[i].scope}
-
-    def size(positions: set[int]) -> int:
-        return sum(len(lines[i].text) for i in positions)
-
+    article = {i for i in content if lines[i].role == ARTICLE}
     if len(aligned) > 1 and not article:
         # What all partners share is no sign of a copy, as long as the page has more to say.
         beyond = content - set.intersection(*aligned)
-        content = beyond if size(beyond) >= _LEAST_OWN_TEXT else content
-    telling = [s for s in aligned if size(s & content) <= _SHARE_OF_A_COPY * size(content)]
+        content = beyond if _size(lines, beyond) >= _LEAST_OWN_TEXT else content
+    most = _SHARE_OF_A_COPY * _size(lines, content)
+    telling = [shared for shared in aligned if _size(lines, shared & content) <= most]
     votes = Counter(position for shared in telling for position in shared)
     unanimous = max(len(telling), _PARTNERS_TO_OVERRULE_MARKUP)
     return {i for i, n in votes.items() if n >= (unanimous if i in article else len(telling) / 2)}
 
 
+def story_lines(lines: Sequence[Line], unshared: set[int]) -> list[int]:
+    """Those of a page's own lines that make its story, in order.
+
+    Where no markup names it, the story is the smallest element around the first heading, or else
+    the longest line, that holds a good share of them, along with the lines placed like its own.
+    """
+    own = sorted(unshared)
+    if not own or lines[own[0]].role == ARTICLE:
+        return own
+    titled = [(i, following) for i, following in pairwise(own) if lines[i].is_heading]
+    first, last = titled[0] if titled else [max(own, key=lambda i: len(lines[i].text))] * 2
+    enough = (_SHARE_WITH_TITLE if titled else _SHARE_WITHOUT_TITLE) * _size(lines, own)
+
+    # The depth of the smallest element that holds each line together with the first and the last.
+    joints = np.array([line.joint for line in lines] + [0])
+    before = np.minimum.accumulate(joints[first:0:-1])[::-1]
+    after = np.minimum.accumulate(joints[first + 1 :])
+    depths = np.concatenate([before, [joints[first : first + 2].max()], after])
+    depths = np.minimum(depths, depths[last])[own]
+
+    inwards_first = np.argsort(-depths, kind="stable")
+    held = np.cumsum([len(lines[own[i]].text) for i in inwards_first])
+    level = depths[inwards_first[held.searchsorted(enough)]]
+    places = {lines[i].place for i, depth in zip(own, depths) if depth >= level}
+    return [i for i in own if lines[i].place in places]
+
+
 def _range_edges(pages: DataFrame, count: int, reach: int) -> list[list[tuple]]:
     """Cut the URL order into ranges, and give the first and last few distinct URLs of each."""
 
@@ -154,7 +190,7 @@ def _dealt(pages: Iterable[tuple], starts: list[tuple], borrowers: dict) -> Iter
     for page in pages:
         key, (page_id, url, html) = page[:3], page[3:]
         lines, home = text_lines(html or ""), bisect_right(starts, key) - 1
-        marks = bytes(mark for line in lines for mark in line[1:])
+        marks = np.array([line[1:] for line in lines], _MARKS.base).tobytes()
         yield home, *key, True, page_id, url, "\n".join(line.text for line in lines).encode(), marks
         if key[0]:
             hashes = np.array(_hashes(lines), np.uint64).tobytes()
@@ -177,10 +213,10 @@ def _extracted(dealt: Iterable[tuple], reach: int) -> Iterator[tuple]:
         near.sort(key=lambda i: (-len(commonprefix([location, known_urls[i][1]])), abs(i - at)))
         partners = [np.frombuffer(known_pages[i][1], np.uint64).tolist() for i in near[:reach]]
 
-        texts = content.decode().split("\n")
-        lines = list(map(Line, texts, marks[0::3], marks[1::3], marks[2::3]))
+        described = zip(content.decode().split("\n"), np.frombuffer(marks, _MARKS).tolist())
+        lines = [Line(text, *details) for text, details in described]
         shared = template_lines(lines, partners)
-        kept = [lines[i].text for i in sorted(marked_as_content(lines) - shared)]
+        kept = [lines[i].text for i in story_lines(lines, _content(lines) - shared)]
         partner_id = known_pages[near[0]][0] if near else None
         deleted = len(shared), len(lines) - len(shared) - len(kept)
         yield page_id, url, "\n\n".join(kept), partner_id, *deleted

@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
 
-MAIN, ARTICLE = 1, 2
+# What the markup says of a line: that it is no part of the content, nothing, or that it is.
+FURNITURE, UNMARKED, ARTICLE = range(3)
 
-_DEEPEST = 255
+_IN_MAIN, _IN_ARTICLE = 1, 2
+# A site's header has a title too, but less text than this beside it.
+_LEAST_WRAPPED_TEXT = 200
 
 
 def _words(text: str) -> frozenset[str]:
@@ -54,27 +57,41 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Line(NamedTuple):
-    """A block's text, how many pieces of `furniture` it lies in, and whether it is all links.
+    """A block's text and `role`, and where it stands.
 
-    `scope` is `ARTICLE` or `MAIN` inside such an element, and 0 elsewhere.
+    `joint` is the depth of the smallest element that holds both this line and the one before.
+    Lines of equal `place` lie in the same chain of tags and classes.
     """
 
     text: str
-    furniture: int
-    scope: int
-    linked: bool
+    role: int
+    is_heading: bool
+    joint: int
+    place: int
 
 
 class _Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
+    """An open element, with what it and its ancestors say about the text inside.
+
+    `furniture` is the `place` of the innermost piece of furniture around it, or 0.
+    """
 
     tag: str = ""
+    place: int = 0
     unseen: bool = False
     furniture: int = 0
     scope: int = 0
+    heading: str = ""
     linked: bool = False
 
 
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+    all_links: bool
+    joint: int
+
+
 def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     named = [{part.lower() for part in _NAME_PART.findall(name)} for name in names]
@@ -85,44 +102,49 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_content: bool) -> boo
     return bool(cues) and tag not in ("html", "body")
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, places: dict) -> _Element:
     attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = tag == "article" or attributes.get("role") == "article"
-    depth = parent.furniture + _is_furniture(tag, attributes, bool(parent.scope))
+    place = places.setdefault((parent.place, tag, attributes.get("class")), len(places) + 1)
+    furniture = place if _is_furniture(tag, attributes, bool(parent.scope)) else parent.furniture
     return _Element(
         tag,
+        place=place if tag in _BLOCKS else parent.place,
         unseen=parent.unseen or hidden or tag in _UNSEEN,
         # Nothing around the main content is furniture, whatever it is called.
-        furniture=0 if is_main else min(depth, _DEEPEST),
-        scope=max(parent.scope, MAIN * is_main, ARTICLE * is_article),
+        furniture=0 if is_main else furniture,
+        scope=max(parent.scope, _IN_MAIN * is_main, _IN_ARTICLE * is_article),
+        heading=tag if tag in ("h1", "h2") else parent.heading,
         linked=parent.linked or tag == "a" and "href" in attributes,
     )
 
 
 class _Page:
-    """The open elements of a page that is being read, and its lines so far."""
+    """The open elements of a page that is being read, and its blocks so far."""
 
     def __init__(self):
-        self.lines: list[Line] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self.blocks: list[_Block] = []
+        self._open, self._open_tags, self._places = [_Element()], Counter(), {}
         self._pieces: list[tuple[str, _Element]] = []
+        self._joint = 0
 
     def text(self, text: str) -> None:
         if text and not self._open[-1].unseen:
             self._pieces.append((unescape(_SURPLUS_DIGITS.sub(r"&#\1", text)), self._open[-1]))
 
-    def end_line(self) -> None:
+    def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if any(text.strip() and not element.furniture for text, element in pieces):
-            pieces = [piece for piece in pieces if not piece[1].furniture]
+        around = self._open[-1].furniture
+        if any(text.strip() and element.furniture == around for text, element in pieces):
+            pieces = [piece for piece in pieces if piece[1].furniture == around]
         elements = [element for text, element in pieces if text.strip()]
         if elements:
             text = " ".join("".join(text for text, _ in pieces).split())
-            linked = all(element.linked for text, element in pieces if any(map(str.isalnum, text)))
-            linked = linked and any(element.linked for element in elements)
-            self.lines.append(Line(text, elements[0].furniture, elements[0].scope, linked))
+            worded = [element.linked for text, element in pieces if any(map(str.isalnum, text))]
+            self.blocks.append(_Block(text, elements[0], any(worded) and all(worded), self._joint))
+            self._joint = len(self._open)
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
@@ -132,21 +154,21 @@ class _Page:
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID and not (tag in _UNSEEN and attribute_text.endswith("/")):
-            self._open.append(_opened(self._open[-1], tag, attribute_text))
+            self._open.append(_opened(self._open[-1], tag, attribute_text, self._places))
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_line()
+            self.end_block()
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
+        self._joint = min(self._joint, len(self._open))
 
 
-def text_lines(html: str) -> list[Line]:
-    """The blocks of a page in order, with references decoded and white space made single spaces."""
+def _blocks(html: str) -> list[_Block]:
     page, position = _Page(), int(html.startswith("\ufeff"))
     while match := _MARKUP.search(html, position):
         page.text(html[position : match.start()])
@@ -160,19 +182,37 @@ def text_lines(html: str) -> list[Line]:
         elif tag:
             page.start(tag, attribute_text)
     page.text(html[position:])
-    page.end_line()
-    return page.lines
+    page.end_block()
+    return page.blocks
 
 
-def marked_as_content(lines: Sequence[Line]) -> set[int]:
-    """The lines of the article or main part, if the markup names one; else all but furniture.
+def _roles(blocks: Sequence[_Block]) -> list[int]:
+    """If an article or main part is named, the rest is furniture. If not, bare links are."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.furniture] += 0 if block.all_links else len(block.text)
+    # A form, or a wrapper with a misleading name, may hold the title and the story itself.
+    wrappers = {0} | {
+        title.furniture
+        for title in (block.element for block in blocks if block.element.heading == "h1")
+        if sizes[title.furniture] > max(sizes[0], 0 if title.scope else _LEAST_WRAPPED_TEXT)
+    }
+    scope = max((b.element.scope for b in blocks if b.element.furniture in wrappers), default=0)
 
-    Outside such a part, lines of nothing but links count as furniture too.
-    """
-    plain = {i for i, line in enumerate(lines) if not line.furniture}
-    scope = max((lines[i].scope for i in plain), default=0)
-    if scope:
-        return {i for i in plain if lines[i].scope == scope}
-    # A form, or a wrapper with a misleading name, may hold the whole page.
-    wrapped = {i for i, line in enumerate(lines) if line.scope and line.furniture == 1}
-    return {i for i in plain if not lines[i].linked} or wrapped
+    def role(block: _Block) -> int:
+        if block.element.furniture not in wrappers or block.element.scope != scope:
+            return FURNITURE
+        if scope:
+            return ARTICLE
+        return FURNITURE if block.all_links else UNMARKED
+
+    return list(map(role, blocks))
+
+
+def text_lines(html: str) -> list[Line]:
+    """The blocks of a page in order, with references decoded and white space made single spaces."""
+    blocks = _blocks(html)
+    return [
+        Line(block.text, role, bool(block.element.heading), block.joint, block.element.place)
+        for block, role in zip(blocks, _roles(blocks))
+    ]

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
-UNKNOWN = "unknown"
+PROPRIETARY, UNKNOWN = "proprietary", "unknown"
 
 
 class License(NamedTuple):
@@ -128,7 +128,7 @@ LICENSES = (
     ),
     License(
         "Proprietary",
-        "proprietary",
+        PROPRIETARY,
         (),
         (
             "All rights reserved.",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.constants import constant
 from tallymart.llm import license_texts
-from tallymart.llm.license_texts import UNKNOWN
+from tallymart.llm.license_texts import PROPRIETARY, UNKNOWN
 from tallymart.sources.scratch import discard, stage
 
 MAX_EXAMPLES = 50_000
@@ -104,17 +104,23 @@ def _probabilities(model: LicenseModel, temperature: Column, unknown_shift: Colu
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
-    """Choose the temperature, and the shift of `unknown`, with the least held-out log loss."""
+    """Choose the temperature, and the shift of `unknown`, with the least held-out log loss.
+
+    As in Platt scaling, a label counts as a little less than certain, the less the rarer its family
+    is. Otherwise examples that are all classified rightly would ask for total confidence.
+    """
     learned = held_out.where(F.col("family").isin(model.families))
     trials = (
         _logits(learned, ["paragraph", "family"], model)
+        .withColumn("doubt", 1 / (F.count("*").over(Window.partitionBy("family")) + 2))
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("unknown_shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
     )
     settings = ["temperature", "unknown_shift"]
     place = F.array_position(F.lit(model.families), F.col("family")).cast("int")
     of_truth = F.element_at(_probabilities(model, *map(F.col, settings)), place)
-    losses = trials.groupBy(settings).agg(F.round(F.avg(-F.log(of_truth + 1e-12)), 9).alias("loss"))
+    loss = F.expr("round(avg((doubt - 1) * ln(p + 1e-12) - doubt * ln(1 - p + 1e-12)), 9) AS loss")
+    losses = trials.withColumn("p", of_truth).groupBy(settings).agg(loss)
     best = losses.orderBy("loss", *settings).drop("loss").first()
     return replace(model, **best.asDict()) if best else model
 
@@ -235,9 +241,9 @@ def scan(
 ) -> DataFrame:
     """One row per `doc_id`, from all paragraphs of its whole text.
 
-    `family`, `license_id`, `probability`, `similarity` and `paragraph_no` describe the likeliest
-    confirmed finding, the earliest of equally likely ones. `families` lists all confirmed ones, and
-    `unconfirmed` counts the predictions that no template bore out.
+    `family`, `license_id`, `probability`, `similarity` and `paragraph_no` describe the first
+    confirmed finding, though a reservation of rights gives way to any grant. `families` lists all
+    confirmed ones, and `unconfirmed` counts the predictions that no template bore out.
 
     A document without a confirmed finding, such as a null or empty text, has the family `unknown`
     and nulls. Rows that share an id, null included, are one document. Other columns are ignored,
@@ -247,7 +253,8 @@ def scan(
     everyone = findings.unionByName(documents.select(F.col(doc_id).alias("doc_id")), True)
     confirmed = F.col("confirmed")
     details = ["license_id", "probability", "similarity", "paragraph_no"]
-    precedence = -F.col("probability"), F.col("paragraph_no").alias("place")
+    reserves = F.col("family") == PROPRIETARY
+    precedence = reserves, F.col("paragraph_no").alias("place"), -F.col("probability")
     ranked = F.struct(*precedence, "family", *details)
     summary = everyone.groupBy("doc_id").agg(
         F.min(F.when(confirmed, ranked)).alias("best"),

@@ -23,7 +23,7 @@ from tallymart.sources.scratch import stage
 BLOCK_SIZE = 8192
 
 # The shares of the lists after which the queries test whether they can stop.
-_DEPTHS = (0.25, 0.5, 0.75, 0.9, 0.97, 0.995, 1.0)
+_DEPTHS = (0.03, 0.25, 0.5, 0.75, 0.9, 0.97, 0.995, 1.0)
 _QUERIES_AT_ONCE = 32
 _COMPONENTS_PER_BLOCK = 1 << 20
 _EXACT_IN_DOUBLES = 2.0**52

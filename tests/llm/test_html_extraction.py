@@ -83,11 +83,27 @@ def test_markup_removes_what_changes_from_page_to_page(spark):
         <p>End<form>Your mail</form><section id="comments"><article>First!</article></section>
         </article>Next</main><aside>More</aside><div>Loose</div><footer>Imprint</footer></form>"""
     links = '<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>Text'
-    wrapped = "<form>Menu<article>Story<aside>More</aside></article></form>"
+    wrapped = "<form>Menu<article><h1>Story</h1><aside>More</aside></article></form>"
     pages = [("http://a/", html), (None, links), ("", wrapped), ("http://a/b", None), ("a", "")]
     assert texts_of(spark, pages) == ["Title\n\nSee this.\n\nEnd", "Text", "Story", "", ""]
 
 
+def test_unnamed_adverts_and_comments_are_told_from_the_story_by_their_place(spark):
+    rng = random.Random(4)
+    stories = [[prose(rng, words) for words in (4, 90, 30, 20)] for _ in range(3)]
+    pages = [
+        (
+            f"http://a/{number}",
+            f"""<div class=q1><h1>The Daily Example</h1></div><div class=q2>{prose(rng, 8)}</div>
+            <div class=q3><h1>{title}</h1><p>{first}<ul><li>{point}</ul></div>
+            <div class=q2>{prose(rng, 8)}</div><div class=q3><p>{last}</div>
+            <div class=q4><h2>Readers say</h2><div><p>{prose(rng, 99)}</div></div><p>Imprint""",
+        )
+        for number, (title, first, point, last) in enumerate(stories)
+    ]
+    assert texts_of(spark, pages) == ["\n\n".join(story) for story in stories]
+
+
 def test_a_line_inside_articles_goes_only_if_all_neighbours_have_it(spark):
     rng = random.Random(2)
     stories = [[prose(rng, 40), *["A proverb"] * (i < 3)] for i in range(6)]

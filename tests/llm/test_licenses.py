@@ -83,6 +83,12 @@ def test_one_paragraph_can_grant_several_licences(spark, model):
     assert_same_rows(found["doc_id", "families"], enumerate(offers.values()))
 
 
+def test_a_document_goes_by_its_first_grant(spark, model):
+    text = "All rights reserved.\nProvided under the BSD License.\nParts use the MIT License."
+    found = licenses.scan(documents(spark, [text]), model)["family", "paragraph_no", "families"]
+    assert rows_of(found) == [("bsd", 1, ["bsd", "mit", "proprietary"])]
+
+
 def test_a_prediction_without_a_matching_template_stays_unconfirmed(spark, model):
     vague = documents(spark, ["Licensed under the Apache one, the usual version."])
     predicted = licenses.scan_paragraphs(vague, model)

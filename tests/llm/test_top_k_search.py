@@ -42,7 +42,7 @@ def test_a_query_stops_early_when_no_outsider_can_qualify():
     candidates[[7, 500]] = [[900, 900, 0], [800, 800, 1]]
     winners, scores, depths = top_k_search.best_in_block(candidates, np.array([[1.0, 2, 1]]), 2)
     assert dict(zip(winners[0], scores[0])) == {7: 2700, 500: 2401}
-    assert depths[0] <= len(candidates) / 4
+    assert depths[0] <= len(candidates) / 20
 
 
 def test_unusable_short_and_repeated_vectors(spark):
