@@ -7,19 +7,19 @@ which can change which months are outliers.
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.dashboard.selections import match_cells
+from tallymart.dashboard.selections import match_cells, with_periods
 from tallymart.functions.dates import month_label, order_month
 from tallymart.functions.labels import count_label, dollar_label, percent_label
 from tallymart.functions.money import or_zero, ratio, rounded_ratio
 from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.ranking import top_k, with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
-from tallymart.operators.star import daily_cells, members, period_cells
+from tallymart.operators.star import join_dimensions, members, period_cells
 from tallymart.operators.totals import stack, sums_of, total_by
-from tallymart.schemas import FILTER_COLUMNS, PRODUCT, REGION
+from tallymart.schemas import DATE, FILTER_COLUMNS, PRODUCT, REGION
 from tallymart.sources.scratch import stage
 from tallymart.sources.warehouse import Warehouse
 
@@ -29,20 +29,37 @@ _PREVIEW_LABELS = ("order_date", "region", "channel", "customer_segment", "categ
 _PREVIEW_DETAILS = ("product_name", "units_sold", "net_revenue", "profit")
 
 
-def dashboard_cells(warehouse: Warehouse) -> DataFrame:
-    """The daily cells, each with its `first_order_id`, from which all panels can be made."""
-    return daily_cells(warehouse, first_order_id=F.min("order_id"))
+def _days_spanned() -> dict[str, Column]:
+    return {"order_date": F.min("order_date"), "last_date": F.max("order_date")}
 
 
-def selected_cells(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+def dashboard_cells(warehouse: Warehouse, selections: DataFrame, monthly: bool = True) -> DataFrame:
+    """The coarsest totals that these selections' panels can be made from.
+
+    There is one cell per combination of members and period. It knows the span of its days, from
+    `order_date` to `last_date`, and that of its date and order ids. A trend needs `monthly` cells.
+    """
+    ends = {"first": F.min, "last": F.max}
+    ids = {f"{end}_{key}": ends[end](key) for end in ends for key in ("order_id", "date_id")}
+    periodic = with_periods(warehouse, selections, monthly)
+    return period_cells(periodic, F.col("period"), **_days_spanned(), **ids)
+
+
+def selected_cells(warehouse: Warehouse, selections: DataFrame, monthly: bool = True) -> DataFrame:
     """The cells of each selection. Orders are added up once, not once per selection."""
-    return match_cells(dashboard_cells(warehouse), selections, members(warehouse, REGION))
+    cells = dashboard_cells(warehouse, selections, monthly)
+    return match_cells(cells, selections, members(warehouse, REGION))
+
+
+def outermost_days(cells: DataFrame) -> DataFrame:
+    """Each cell's members on its first and last day: all that the filters need to know."""
+    days = F.explode(F.array("order_date", "last_date"))
+    return cells.select(*FILTER_COLUMNS, days.alias("order_date"))
 
 
 def outermost_cells(warehouse: Warehouse) -> DataFrame:
-    """Each combination of members on its first and last day: all that the filters need to know."""
-    cells = period_cells(warehouse, days=F.array(F.min("order_date"), F.max("order_date")))
-    return cells.select(*FILTER_COLUMNS, F.explode("days").alias("order_date"))
+    """The `outermost_days` of each combination of members."""
+    return outermost_days(period_cells(warehouse, **_days_spanned()))
 
 
 def date_bounds(orders: DataFrame) -> DataFrame:
@@ -144,28 +161,43 @@ def category_breakdown(selected: DataFrame) -> DataFrame:
     return _breakdown(selected, "category", "units_sold")
 
 
-def preview_candidates(cells: DataFrame, fact: DataFrame, rows: int) -> DataFrame:
+def preview_candidates(cells: DataFrame, warehouse: Warehouse, rows: int) -> DataFrame:
     """The facts that can be among the first `rows` of a selection, given its `selected_cells`.
 
-    They all lie in the selection's `rows` cells that start lowest, and if it has that many, none
-    comes after the start of the last. Those dates and that id go to the fact's scan as literals.
+    There are that many by the id at which the `rows`-th cell starts, and by the one at which cells
+    with that many orders have ended. Each month's highest such id, and its dates, go to the fact's
+    scan as literals.
     """
-    ids = ["date_id", "region_id", "channel_id", "segment_id"]
-    cells = cells.select("slice_id", *ids, "category_id", *_PREVIEW_LABELS, "first_order_id")
-    lowest = top_k(cells, ["slice_id"], ["first_order_id"], rows)
-    last_start = F.max(F.when(F.col("sort_order") == rows, F.col("first_order_id")))
-    wanted = stage(lowest.withColumn("_last", last_start.over(Window.partitionBy("slice_id"))))
-
-    day, order_id = F.col("date_id"), F.col("order_id")
-    unbounded = F.collect_set(F.when(F.isnull("_last"), day))
-    last, days, whole_days = wanted.agg(F.max("_last"), F.collect_set(day), unbounded).first()
-    nearby = fact.where(day.isin(days) & ((order_id <= F.lit(last)) | day.isin(whole_days)))
-    return lookup(nearby, wanted, ids).where(F.isnull("_last") | (order_id <= F.col("_last")))
+    keys = ["month", "region_id", "channel_id", "segment_id"]
+    limits = ["first_date", "last_date", "first_date_id", "last_date_id", "_last"]
+    own = Window.partitionBy("slice_id")
+    ended = F.sum("orders").over(own.orderBy("last_order_id"))
+    enough_by = F.least(
+        F.when(F.col("sort_order") == rows, F.col("first_order_id")),
+        F.when(F.col("_ended") >= rows, F.col("last_order_id")),
+    )
+    wanted = stage(
+        top_k(cells, ["slice_id"], ["first_order_id"], rows)
+        .withColumn("_ended", ended)
+        .withColumn("_last", F.least("last_order_id", F.min(enough_by).over(own)))
+        .where("first_order_id <= _last")
+        .withColumns({"month": order_month(), "first_date": F.col("order_date")})
+        .select("slice_id", *keys, "category_id", *FILTER_COLUMNS, *limits)
+    )
+    bounds = F.min("first_date_id"), F.max("last_date_id"), F.max("_last")
+    tests = (
+        f"date_id >= {first}L AND date_id <= {last}L AND order_id <= {last_order}L"
+        for _, first, last, last_order in sorted(wanted.groupBy("month").agg(*bounds).collect())
+    )
+    nearby = warehouse.fact.where(" OR ".join(tests) or "false")
+    dated = join_dimensions(nearby, warehouse, DATE).withColumn("month", order_month())
+    paired = lookup(dated, wanted, keys)
+    return paired.where("order_date BETWEEN first_date AND last_date AND order_id <= _last")
 
 
 def preview(cells: DataFrame, warehouse: Warehouse, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The `rows` orders with the lowest ids of each selection, given its `selected_cells`."""
-    facts, products = preview_candidates(cells, warehouse.fact, rows), warehouse[PRODUCT.table]
+    facts, products = preview_candidates(cells, warehouse, rows), warehouse[PRODUCT.table]
     if not fits_broadcast(products):
         # The join will look for hot products first, which would repeat the scan.
         facts = stage(facts)

@@ -13,8 +13,9 @@ def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_slices")
 
 
-def _selected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panels.selected_cells(open_warehouse(spark, tables_dir), _saved(spark, tables_dir))
+def _selected(spark: SparkSession, tables_dir: str, monthly: bool = False) -> DataFrame:
+    warehouse = open_warehouse(spark, tables_dir)
+    return panels.selected_cells(warehouse, _saved(spark, tables_dir), monthly)
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def slice_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zero-filled monthly trend of each saved selection."""
-    return panels.monthly_trend(_selected(spark, tables_dir))
+    return panels.monthly_trend(_selected(spark, tables_dir, monthly=True))
 
 
 def slice_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,10 +68,10 @@ def slice_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlier months of each saved selection."""
-    return panels.outlier_months(panels.monthly_trend(_selected(spark, tables_dir)))
+    return panels.outlier_months(slice_monthly(spark, tables_dir))
 
 
 def slice_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 200 orders of each saved selection."""
-    warehouse = open_warehouse(spark, tables_dir)
-    return panels.preview(panels.selected_cells(warehouse, _saved(spark, tables_dir)), warehouse)
+    cells = _selected(spark, tables_dir, monthly=True)
+    return panels.preview(cells, open_warehouse(spark, tables_dir))

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import month_start
 from tallymart.operators.joins import lookup
 from tallymart.operators.series import date_spine
 from tallymart.operators.star import WIDE_COLUMNS, labelled_orders, members
@@ -97,7 +98,7 @@ def _combinations(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     """One row per selection and combination of four member ids that its lists allow."""
     for names, dimension in _DIMENSIONS.items():
         listed = F.collect_list(F.struct(dimension.key, dimension.column))
-        every = members(warehouse, dimension).agg(listed).scalar()
+        every = members(warehouse, dimension).coalesce(1).agg(listed).scalar()
         paired = selections.withColumn("_every", every).select("*", F.inline("_every"))
         selections = paired.where(_allows(names, F.col(dimension.column)))
     return stage(selections.select("slice_id", "start_date", "end_date", *_KEYS))
@@ -118,12 +119,26 @@ def match_orders(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     return paired.where(_within_dates()).select("slice_id", *WIDE_COLUMNS)
 
 
+def with_periods(warehouse: Warehouse, selections: DataFrame, monthly: bool) -> Warehouse:
+    """The warehouse with a `period` for each day of its calendar.
+
+    Periods are cut where a selection starts or ends, and if `monthly` at each month. A selection
+    holds all days of a period or none.
+    """
+    edges = selections.selectExpr("explode(array(start_date, date_add(end_date, 1))) AS edge")
+    cuts = edges.coalesce(1).agg(F.collect_set("edge")).scalar()
+    passed = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("order_date")))
+    period = F.greatest(passed, month_start("order_date")) if monthly else passed
+    calendar = warehouse[DATE.table].withColumn("_cuts", cuts).withColumn("period", period)
+    return warehouse.replacing(dim_date=calendar.drop("_cuts"))
+
+
 def match_cells(cells: DataFrame, selections: DataFrame, regions: DataFrame) -> DataFrame:
-    """One row per daily total and `slice_id` that selects it.
+    """One row per total of a day or period and `slice_id` that selects it.
 
     They are joined by region. `regions` is a small table that has every `region` of the cells.
     """
-    every = regions.agg(F.collect_set("region")).scalar()
+    every = regions.coalesce(1).agg(F.collect_set("region")).scalar()
     listed = selections.where(_has_dates()).withColumn("regions", F.coalesce("regions", every))
     by_region = listed.withColumn("region", F.explode(F.array_distinct("regions")))
     paired = lookup(cells, by_region.drop("regions"), ["region"]).where(_within_dates())

@@ -15,6 +15,18 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
+def total_of_orders(amount: str) -> Column:
+    """`total` for a column of single orders' amounts, at about twice the speed.
+
+    Spark keeps a sum of so many digits as a big integer. Millions, units and cents each add up in a
+    long instead, which holds those of nine trillion orders.
+    """
+    whole = f"bigint({amount})"
+    millions = f"cast(sum({whole} div 1000000) AS DECIMAL(20, 0)) * 1000000"
+    cents = f"sum(cast({amount} - cast({whole} AS DECIMAL(18, 2)) AS DECIMAL(8, 2)))"
+    return F.expr(f"{millions} + sum({whole} % 1000000) + {cents}").cast(TOTAL)
+
+
 def total_or_zero(amount: Column | str) -> Column:
     """The exact sum of an amount; 0 without values."""
     return or_zero(F.sum(amount))

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import total
+from tallymart.functions.money import total, total_of_orders
+from tallymart.schemas import MONEY
 
 
 def sums_of(sales: DataFrame) -> list[Column]:
@@ -16,7 +17,11 @@ def sums_of(sales: DataFrame) -> list[Column]:
     """
     columns = sales.columns
     orders = F.coalesce(F.sum("orders"), F.lit(0)) if "orders" in columns else F.count("*")
-    adders = {"units_sold": F.sum, "net_revenue": total, "profit": total}
+
+    def add_amounts(name: str) -> Column:
+        return total_of_orders(name) if sales.schema[name].dataType == MONEY else total(name)
+
+    adders = {"units_sold": F.sum, "net_revenue": add_amounts, "profit": add_amounts}
     sums = [add(name).alias(name) for name, add in adders.items() if name in columns]
     return [orders.alias("orders"), *sums]
 

@@ -61,9 +61,9 @@ def refresh_dashboard(
 
     A selection that is incomplete or selects nothing gets a card that says so, and no other panel.
     """
-    cells = stage(panels.dashboard_cells(warehouse))
+    cells = stage(panels.dashboard_cells(warehouse, selections))
     tables, _ = _panels(warehouse, cells, selections, threshold)
-    options = panels.filter_options(cells)
+    options = panels.filter_options(panels.outermost_days(cells))
     return publish_tables(cells.sparkSession, output, filter_options=options, **tables)
 
 
@@ -75,11 +75,12 @@ def publish_default_view(
 
     Beside the filter options and the panels lies `overview`, which stacks the panels' figures.
     """
-    cells = stage(panels.dashboard_cells(warehouse))
-    selection = stage(panels.default_selection(cells))
+    everything = Selection().as_table(warehouse.fact.sparkSession)
+    cells = stage(panels.dashboard_cells(warehouse, everything))
+    selection = stage(panels.default_selection(panels.outermost_days(cells)))
     tables, totals = _panels(warehouse, cells, selection, threshold)
     tables["overview"] = panels.overview(totals, tables["preview"], selection, threshold)
-    options = panels.filter_options(cells)
+    options = panels.filter_options(panels.outermost_days(cells))
     return publish_tables(cells.sparkSession, output, filter_options=options, **tables)
 
 
@@ -87,9 +88,9 @@ def explore(
     warehouse: Warehouse, selection: Selection, threshold: float = OUTLIER_THRESHOLD
 ) -> Panels:
     """The panels of one unsaved selection, reading only the facts of its dates."""
-    narrowed = selection.narrow(warehouse)
-    cells = stage(selection.apply(panels.dashboard_cells(narrowed)))
-    return _panels(narrowed, cells, selection.as_table(cells.sparkSession), threshold)[0]
+    narrowed, saved = selection.narrow(warehouse), selection.as_table(warehouse.fact.sparkSession)
+    cells = stage(selection.apply(panels.dashboard_cells(narrowed, saved)))
+    return _panels(narrowed, cells, saved, threshold)[0]
 
 
 def refresh_cube(warehouse: Warehouse, output: str) -> Release:

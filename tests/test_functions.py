@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tallymart.functions.labels import count_label, dollar_label, percent_label
-from tallymart.functions.money import percent, rounded_ratio
+from tallymart.functions.money import percent, rounded_ratio, total_of_orders
 from tallymart.functions.parsing import parse_value, split_fields, unquote
 from tallymart.operators.series import outliers
 from tallymart.schemas import MONEY
@@ -65,6 +65,15 @@ def test_labels_round_half_to_even_and_never_print_minus_zero(spark):
     assert spark.range(1234567, 1234568).select(count_label("id")).first()[0] == "1,234,567"
 
 
+def test_order_amounts_add_up_exactly_in_longs(spark):
+    rng = random.Random(3)
+    cents = [rng.randrange(1 - 10**n, 10**n) for n in range(1, 19) for _ in range(50)]
+    amounts = [Decimal(amount).scaleb(-2) for amount in cents + [10**18 - 1] * 2000]
+    frame = literal_table(spark, zip([*amounts, None]), "x decimal(18,2)")
+    assert frame.agg(total_of_orders("x")).first()[0] == sum(amounts)
+    assert frame.limit(0).agg(total_of_orders("x")).first()[0] is None
+
+
 def flagged(spark, series: list[list], threshold: float = 2.0) -> list[tuple]:
     rows = [(key, Decimal(str(value))) for key, values in enumerate(series) for value in values]
     frame = literal_table(spark, rows, "key int, amount decimal(28,2)")

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.dashboard import panels
 from tallymart.operators.dimensions import build_star_schema, number_members
 from tallymart.operators.feed import accepted_orders
 from tallymart.operators.id_sets import bitmap, with_ids_of, without_ids_in
@@ -134,3 +135,26 @@ def test_orders_survive_the_trip_through_the_star_schema(spark, awkward_tables):
     orders = accepted_orders(read_feed(spark, awkward_tables)).select(*ORDER_COLUMNS)
     rejoined = labelled_orders(build_star_schema(orders))
     assert_same_rows(rejoined.select(*ORDER_COLUMNS), rows_of(orders))
+
+
+@pytest.mark.parametrize("ids_follow_dates", [True, False])
+def test_a_preview_of_few_crowded_cells_has_the_lowest_ids(spark, ids_follow_dates):
+    rng = random.Random(6)
+    days = [date(2024, rng.randint(1, 4), rng.randint(1, 28)) for _ in range(1500)]
+    days = sorted(days) if ids_follow_dates else days
+    orders = [order(i, day, region=rng.choice("AAAAAAAAB")) for i, day in enumerate(days, -700)]
+    spans = [(date(2024, 1, 1), date(2024, 4, 28)), (date(2024, 2, 27), date(2024, 3, 2))]
+    saved = [
+        {"slice_id": number, "start_date": start, "end_date": end, "regions": list(regions)}
+        for number, ((start, end), regions) in enumerate(itertools.product(spans, ["AB", "B"]))
+    ]
+    expected = []
+    for selection in saved:
+        number, start, end, regions = selection.values()
+        chosen = (o for o in orders if start <= o["order_date"] <= end and o["region"] in regions)
+        expected += [(number, o["order_id"], o["order_date"]) for o in itertools.islice(chosen, 40)]
+
+    warehouse = made_up.warehouse(spark, orders)
+    cells = panels.selected_cells(warehouse, made_up.table(spark, "saved_slices", saved))
+    first_orders = panels.preview(cells, warehouse, rows=40)
+    assert_same_rows(first_orders["slice_id", "order_id", "order_date"], expected)

@@ -99,8 +99,8 @@ def test_selections_meet_orders_on_their_member_ids(spark, small_tables, plan_of
 def test_the_preview_pushes_its_dates_and_last_id_to_the_scan(spark, small_tables, plan_of):
     warehouse = open_warehouse(spark, small_tables)
     cells = panels.selected_cells(warehouse, Selection().as_table(spark))
-    plan = plan_of(panels.preview_candidates(cells, warehouse.fact, rows=20))
-    assert re.search(r"PushedFilters: .*In\(date_id, .*LessThanOrEqual\(order_id,", plan)
+    plan = plan_of(panels.preview_candidates(cells, warehouse, rows=20))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(date_id,202001.*OrEqual\(order_id,", plan)
 
 
 def test_unread_product_names_do_not_prevent_a_broadcast(spark, large_tables, configure, plan_of):
