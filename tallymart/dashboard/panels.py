@@ -17,7 +17,7 @@ from tallymart.functions.money import or_zero, ratio, rounded_ratio
 from tallymart.operators.joins import fits_broadcast, lookup
 from tallymart.operators.ranking import top_k, with_sort_order
 from tallymart.operators.series import OUTLIER_THRESHOLD, fill_months, outliers
-from tallymart.operators.star import join_dimensions, members, period_cells
+from tallymart.operators.star import members, period_cells
 from tallymart.operators.totals import stack, sums_of, total_by
 from tallymart.schemas import DATE, FILTER_COLUMNS, PRODUCT, REGION
 from tallymart.sources.scratch import stage
@@ -25,6 +25,7 @@ from tallymart.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 200
 
+_PREVIEW_RANGES = 8
 _PREVIEW_LABELS = ("order_date", "region", "channel", "customer_segment", "category")
 _PREVIEW_DETAILS = ("product_name", "units_sold", "net_revenue", "profit")
 
@@ -165,8 +166,8 @@ def preview_candidates(cells: DataFrame, warehouse: Warehouse, rows: int) -> Dat
     """The facts that can be among the first `rows` of a selection, given its `selected_cells`.
 
     There are that many by the id at which the `rows`-th cell starts, and by the one at which cells
-    with that many orders have ended. Each month's highest such id, and its dates, go to the fact's
-    scan as literals.
+    with that many orders have ended. A few ranges of dates, each with its highest such id, go to
+    the fact's scan as literals.
     """
     keys = ["month", "region_id", "channel_id", "segment_id"]
     limits = ["first_date", "last_date", "first_date_id", "last_date_id", "_last"]
@@ -184,13 +185,15 @@ def preview_candidates(cells: DataFrame, warehouse: Warehouse, rows: int) -> Dat
         .withColumns({"month": order_month(), "first_date": F.col("order_date")})
         .select("slice_id", *keys, "category_id", *FILTER_COLUMNS, *limits)
     )
-    bounds = F.min("first_date_id"), F.max("last_date_id"), F.max("_last")
+    ends = F.min("first_date_id"), F.max("last_date_id"), F.max("_last")
+    bounds = sorted(month[1:] for month in wanted.groupBy("month").agg(*ends).collect())
+    step = len(bounds) // _PREVIEW_RANGES + 1
     tests = (
-        f"date_id >= {first}L AND date_id <= {last}L AND order_id <= {last_order}L"
-        for _, first, last, last_order in sorted(wanted.groupBy("month").agg(*bounds).collect())
+        f"date_id >= {min(firsts)}L AND date_id <= {max(lasts)}L AND order_id <= {max(ids)}L"
+        for firsts, lasts, ids in (zip(*bounds[i : i + step]) for i in range(0, len(bounds), step))
     )
     nearby = warehouse.fact.where(" OR ".join(tests) or "false")
-    dated = join_dimensions(nearby, warehouse, DATE).withColumn("month", order_month())
+    dated = nearby.join(warehouse[DATE.table].withColumn("month", order_month()), DATE.key)
     paired = lookup(dated, wanted, keys)
     return paired.where("order_date BETWEEN first_date AND last_date AND order_id <= _last")
 

@@ -14,7 +14,11 @@ from tallymart.operators.joins import lookup, measured
 WORD = "_word"
 
 _SPANS_EXAMINED = 4096
-_RANGES_PUSHED = 64
+# A filter of many more ranges is too long for the JVM to compile, and runs ten times slower.
+_RANGES_PUSHED = 12
+# Every range costs time for each row read, so a gap must span a few pages and save a real share.
+_GAP_WORTH_SKIPPING = 1024
+_SHARE_WORTH_SKIPPING = 0.1
 
 
 def word_of(key: str) -> Column:
@@ -39,26 +43,33 @@ def united(bitmaps: DataFrame) -> DataFrame:
 
 def _word_ranges(words: DataFrame) -> list[tuple[int, int]]:
     """A few ranges that cover a bitmap's words, leaving out the widest gaps between them."""
-    for shift in range(0, 64, 6):
+    for shift in range(10, 64, 8):
         spans = words.groupBy(F.shiftright(WORD, shift)).agg(F.min(WORD), F.max(WORD))
         found = sorted(span[1:] for span in spans.take(_SPANS_EXAMINED + 1))
         if len(found) <= _SPANS_EXAMINED:
             break
-    gaps = [(last, first) for (_, last), (first, _) in pairwise(found) if first > last + 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _RANGES_PUSHED - 1])
-    ends = [found[0][0], *(end for gap in widest for end in gap), found[-1][1]] if found else []
+    if not found:
+        return []
+    ends = [found[0][0], found[-1][1]]
+    covered = ends[1] - ends[0]
+    gaps = [(first - last, last, first) for (_, last), (first, _) in pairwise(found)]
+    for width, *gap in sorted(gaps, reverse=True)[: _RANGES_PUSHED - 1]:
+        if width > max(_GAP_WORTH_SKIPPING, covered * _SHARE_WORTH_SKIPPING):
+            ends, covered = sorted(ends + gap), covered - width
     return list(zip(ends[::2], ends[1::2]))
 
 
-def near(words: DataFrame, key: str) -> Column:
-    """A filter that all of a bitmap's ids pass, or its words if `key` is `WORD`.
+def near(stored: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The stored rows in a few ranges that cover a bitmap's ids, or its words if `key` is `WORD`.
 
-    It consists of literal ranges, by which a scan of sorted files skips the pages in between.
+    The ranges are literals, by which a scan of sorted files skips the pages in between.
     """
     size = 1 if key == WORD else 64
-    ranges = ((first * size, (last + 1) * size - 1) for first, last in _word_ranges(words))
-    tests = (f"{key} >= {first}L AND {key} <= {last}L" for first, last in ranges)
-    return F.expr(" OR ".join(tests) or "false")
+    tests = (
+        f"{key} >= {first * size}L AND {key} <= {(last + 1) * size - 1}L"
+        for first, last in _word_ranges(words)
+    )
+    return stored.where(" OR ".join(tests) or "false")
 
 
 def _marked(rows: DataFrame, words: DataFrame, key: str, how: str) -> DataFrame:
@@ -66,15 +77,19 @@ def _marked(rows: DataFrame, words: DataFrame, key: str, how: str) -> DataFrame:
     return joined.withColumn("_listed", F.expr(f"getbit(_bits, int({key} & 63)) <=> 1"))
 
 
-def with_ids_of(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
-    """The stored rows whose id occurs in the batch.
+def with_ids_in(stored: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose id is in a staged bitmap.
 
-    Only the ranges of the batch's ids are read. As a bitmap, even a batch of many millions of ids
-    is small enough to broadcast, which spares the stored table a shuffle.
+    Only the rows `near` those ids are read. As a bitmap, even many millions of ids are few enough
+    to broadcast, which spares the stored table a shuffle.
     """
-    words = measured(bitmap(batch, key))
-    nearby = stored.where(near(words, key))
-    return _marked(nearby, words, key, "inner").where("_listed").select(*stored.columns)
+    marked = _marked(near(stored, words, key), words, key, "inner")
+    return marked.where("_listed").select(*stored.columns)
+
+
+def with_ids_of(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
+    """The stored rows whose id occurs in the batch."""
+    return with_ids_in(stored, stage(bitmap(batch, key)), key)
 
 
 def without_ids_in(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:

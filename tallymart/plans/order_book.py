@@ -1,8 +1,8 @@
 """The order book: a stored table of each order's current version, and totals that follow it.
 
-A batch of messages costs work in proportion to its own size, not to the book's. It reads only the
-ranges of its ids from files that are sorted by id, and its new versions are appended to their
-blocks as a layer. Layers of like size are merged, without their outdated versions.
+A batch of messages reads only the blocks that it touches, and in their sorted files only a few
+ranges around its ids. Its new versions are appended to their blocks as a layer. Layers of like size
+are merged, without their outdated versions, so a large block is not rewritten for small changes.
 """
 
 from collections import Counter
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.feed import latest_versions
-from tallymart.operators.id_sets import with_ids_of
+from tallymart.operators.id_sets import WORD, bitmap, with_ids_in
 from tallymart.operators.totals import total_by
 from tallymart.session import Result, run_together
 from tallymart.sources.publishing import Draft, Release
@@ -51,8 +51,10 @@ def add_layer(draft: Draft, name: str, rows: DataFrame, reduce: Reducer) -> None
 
 def rows_for(release: Release, name: str, batch: DataFrame) -> DataFrame:
     """All layers' rows for the orders of a batch."""
-    blocks = [row[0] for row in _with_block(batch).select(_BLOCK).distinct().collect()]
-    return with_ids_of(release.read(name, blocks), batch).drop(_BLOCK)
+    words = stage(bitmap(batch))
+    touched = _with_block(words.withColumn("order_id", F.col(WORD) * 64)).select(_BLOCK).distinct()
+    blocks = release.read(name, [block for (block,) in touched.collect()])
+    return with_ids_in(blocks, words, "order_id").drop(_BLOCK)
 
 
 def read_layers(release: Release, name: str, reduce: Reducer) -> DataFrame:

@@ -40,7 +40,7 @@ def _take_in(draft: Draft, messages: DataFrame, store: Callable[[DataFrame], Non
     numbers, new = id_sets.bitmap(messages, "feed_seq"), messages
     if SEEN in draft.tables:
         numbers = stage(numbers)
-        nearby = draft.read(SEEN).where(id_sets.near(numbers, id_sets.WORD))
+        nearby = id_sets.near(draft.read(SEEN), numbers, id_sets.WORD)
         new = id_sets.without_ids_in(messages, id_sets.united(nearby), "feed_seq")
 
     def in_order(bitmaps: DataFrame) -> DataFrame:

@@ -111,11 +111,11 @@ def test_unread_product_names_do_not_prevent_a_broadcast(spark, large_tables, co
 
 def test_a_batch_reads_only_its_id_ranges_of_the_order_book(spark, root, plan_of):
     draft = Draft(spark, root)
-    order_book.upsert(draft, feed(spark, map(order, range(5000))))
-    batch = feed(spark, [order(70), order(4000)])
+    order_book.upsert(draft, feed(spark, map(order, range(0, 10**6, 200))))
+    batch = feed(spark, [order(70), order(4000), order(640_000)])
     plan = plan_of(order_book.rows_for(draft, order_book.BOOK, batch))
     bounds = re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan)
-    assert bounds == ["64", "127", "3968", "4031"]
+    assert bounds == ["64", "4031", "640000", "640063"]
 
 
 def test_only_repeated_ids_are_shuffled_whole(spark, small_tables, staged_plans, plan_of):
