@@ -18,9 +18,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute path, with the scheme of its file system."""
+    """The path as an absolute, escaped URI."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toString()
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -81,8 +81,8 @@ def create(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
 def replace(spark: SparkSession, written: str, path: str) -> None:
     """Give a finished file its name, which an earlier edition of it may hold."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system, target = _locate(spark, qualified(spark, path))
-    source = system.makeQualified(hadoop.Path(written))
+    system, location = _locate(spark, path)
+    source, target = map(system.makeQualified, (hadoop.Path(written), location))
     if system.isDirectory(target):
         raise FileExistsError(f"{path} is a folder")
     if target.toUri().getScheme() == "file":

@@ -9,9 +9,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tallymart.session import run_together
 from tallymart.sources import files
@@ -46,13 +46,13 @@ def save_small_tables(spark: SparkSession, tables: Mapping[str, DataFrame], fold
 
 
 def _printable(table: DataFrame) -> DataFrame:
-    """CSV takes neither nested values nor two columns of one name."""
+    """CSV takes neither nested values nor two columns of one name, and skips a lone null."""
 
-    def printed(place: int, kind: DataType):
+    def printed(place: int, kind: DataType) -> Column:
         column = F.col(f"_{place}")
-        if isinstance(kind, ArrayType | MapType | StructType):
-            return F.to_json(column)
-        return column if isinstance(kind, NumericType) else column.cast("string")
+        is_nested = isinstance(kind, ArrayType | MapType | StructType)
+        text = F.to_json(column) if is_nested else column.cast("string")
+        return text if len(table.columns) > 1 else F.coalesce(text, F.lit(""))
 
     names = []
     for name in table.columns:

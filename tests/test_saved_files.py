@@ -48,6 +48,11 @@ def test_an_empty_answer_has_its_header(spark, awkward_tables, root, tmp_path):
         save_answer(spark, str(tmp_path / "nowhere"), "SELECT 1", root)
 
 
+def test_a_row_of_one_null_is_not_left_out(spark, awkward_tables, root):
+    save_answer(spark, awkward_tables, "SELECT nullif(id, 1) AS id FROM range(0, 3, 1, 1)", root)
+    assert contents(root) == {"rows-000000.csv": [["id"], ["0"], [""], ["2"]]}
+
+
 def test_a_failed_edition_leaves_every_file_as_it_was(spark, root):
     save_small_tables(spark, {"a": spark.range(1), "b": spark.range(0)}, root)
     with pytest.raises(SparkRuntimeException, match="made-up failure"):
