@@ -68,7 +68,8 @@ def test_many_rules_equal_brute_force_even_when_digests_collide(spark, monkeypat
     assert rows_of(result["rule", "verdict"]) == [ruling(*parts) for parts in places]
 
 
-def test_repeated_incomplete_and_missing_rules(spark):
+def test_repeated_incomplete_and_missing_rules(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tallymart.sources.scratch._shared_root", lambda _: f"{tmp_path}/a folder")
     rules = [("A", None, "allow"), ("a", "", "block"), (None, "/", "block"), ("b", "/", None)]
     urls = ["x://a", "x://b/"]
     result = judged(spark, urls, indexed(spark, rules))
