@@ -2,7 +2,8 @@
 
 A task cuts a few megabytes of text into words and lays the symbols of the distinct ones end to end
 in one array. Each pass looks up the ranks of adjacent pairs by binary search over the sorted pair
-keys, and merges the lowest-ranked pair of every word at once. Nothing is shuffled.
+keys, and merges the lowest-ranked pair of every word at once. A very long word merges in many
+places in each pass, wherever they are too far apart to affect each other. Nothing is shuffled.
 
 All three operators keep every row, repeated or not, and every column; an output column replaces
 one of the same name. Null counts as empty, texts of any length are encoded whole, and an empty
@@ -34,6 +35,20 @@ def _special_spans(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
     return np.array(found, np.int64).reshape(-1, 2)
 
 
+def _lowest_nearby(ranks: np.ndarray, words: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank among at least `reach` pairs to either side, in its word.
+
+    No token is longer than `reach`, so a token that could take one of a pair's symbols away must
+    first be built by a merge that near. A pair with no lower rank nearby is thus sure to merge.
+    """
+    cuts = run_starts(words, np.arange(len(words)) // reach)
+    own = np.minimum.reduceat(ranks, cuts)
+    same_word, lowest = words[cuts[1:]] == words[cuts[:-1]], own.copy()
+    np.minimum(lowest[1:], own[:-1], out=lowest[1:], where=same_word)
+    np.minimum(lowest[:-1], own[1:], out=lowest[:-1], where=same_word)
+    return np.repeat(lowest, np.diff(cuts, append=len(words)))
+
+
 def _merge(
     symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -43,17 +58,23 @@ def _merge(
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
     ranks[np.cumsum(lengths) - 1] = NO_MERGE
     done_symbols, done_words = [], []
+    reach = int(np.diff(vocabulary.token_offsets).max())
     while len(symbols):
         starts = run_starts(words)
-        lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
+        sizes = np.diff(starts, append=len(words))
+        lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
         keep = lowest != NO_MERGE
         done_symbols.append(symbols[~keep])
         done_words.append(words[~keep])
 
-        at = np.flatnonzero((ranks == lowest) & keep)
-        # Overlapping pairs, as in "aaaa", merge from the left: every second one of a chain.
+        if sizes.max() > 2 * reach:
+            lowest = _lowest_nearby(ranks, words, reach)
+        at = np.flatnonzero((ranks == lowest) & (lowest != NO_MERGE))
+        # Overlapping pairs, as in "aaaa", merge from the left: every second one of a chain. So the
+        # rest of a chain waits as long as its start does.
         chains = run_starts(at - np.arange(len(at)))
-        at = at[(at - np.repeat(at[chains], np.diff(chains, append=len(at)))) % 2 == 0]
+        first = np.repeat(at[chains], np.diff(chains, append=len(at)))
+        at = at[((at - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
         symbols[at] = vocabulary.merged_ids[ranks[at]]
         keep[at + 1] = False
         ranks[at] = -1

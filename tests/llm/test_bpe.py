@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import string
 from functools import cache
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallymart.llm import bpe
 from tallymart.llm.corpus import read_tokenizer
-from tallymart.llm.vocabulary import parse_vocabulary
+from tallymart.llm.vocabulary import Vocabulary, parse_vocabulary
 from tallymart.sources.tables import literal_table
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -52,6 +53,27 @@ def test_odd_repeated_and_very_long_texts_are_encoded_whole(spark, name):
     assert [ids for (ids,) in rows_of(encoded.select("ids"))] == expected_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", [VERBATIM, FOLDED])
+@pytest.mark.parametrize("letters", ["ab", "etaoinshr", "=-.*", "01", "\xc3\xc2", "\u4e00\u306e\u4eba"])
+def test_unbroken_words_with_long_runs_get_the_ids_of_the_library(name, letters):
+    rng = random.Random(letters)
+    texts = [
+        "".join(rng.choice(letters) * rng.choice(runs) for _ in range(900))
+        for runs in ([1], [1, 2, 3], [1, 1, 2, 5, 33, 401])
+        for _ in range(3)
+    ]
+    assert bpe.id_lists(pa.array(texts), vocabulary(name)).to_pylist() == expected_ids(name, texts)
+
+
+def test_a_very_long_word_takes_far_fewer_passes_than_it_has_distinct_merges(monkeypatch):
+    word = "".join(random.Random(3).choices(string.ascii_letters, k=100_000))
+    look_up, passes = Vocabulary.ranks, []
+    monkeypatch.setattr(Vocabulary, "ranks", lambda *given: passes.append(1) or look_up(*given))
+    (ids,) = bpe.id_lists(pa.array([word]), vocabulary(VERBATIM)).to_pylist()
+    assert [ids] == expected_ids(VERBATIM, [word])
+    assert len(passes) < len(set(ids)) / 5
+
+
 def test_decoding_restores_the_text_and_other_columns_stay(spark):
     given_rows = with_clashing_columns(documents(spark, ODD_TEXTS)).withColumn("ids", F.lit(0))
     decoded = bpe.decode(bpe.encode(given_rows, vocabulary(VERBATIM)), vocabulary(VERBATIM))
