@@ -1,7 +1,7 @@
 """Packing documents into training sequences that are full and cost about the same to train on.
 
 With attention confined to each piece, a piece of n tokens costs n + w * n * n. Documents are dealt
-by the hash of their id into pools of a few hundred sequences, so the texts are shuffled once and
+by a hash of id and text into pools of a few hundred sequences, so the texts are shuffled once and
 the result doesn't depend on how the input is laid out. A pool opens as few sequences as its tokens
 need, and gives its pieces, longest first, to the cheapest sequence that still has room for them.
 """
@@ -150,7 +150,7 @@ def pack(
                 yield from batches_of(pieces, _PIECES)
 
     return (
-        texts.select(F.pmod(F.xxhash64("doc_id"), F.lit(pools)).alias("pool"), "doc_id", "text")
+        texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).alias("pool"), "*")
         .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack_pools, from_arrow_schema(_PIECES))

@@ -101,6 +101,13 @@ def test_pools_do_not_depend_on_the_layout_of_the_input(spark, as_if_large, voca
     assert_same_rows(packing.pack(other_layout, vocabulary, **options), rows_of(pieces))
 
 
+def test_texts_without_an_id_are_spread_over_the_tasks(spark, as_if_large, vocabulary):
+    nameless = spark.range(800).selectExpr("bigint(null) AS doc_id", "concat('text ', id) AS text")
+    pieces = packing.pack(nameless, vocabulary, end_id=1, capacity=64, pool_bytes=500)
+    by_task = Counter(rows_of(pieces.selectExpr("spark_partition_id()")))
+    assert max(by_task.values()) < by_task.total() / 4
+
+
 def test_an_overgrown_pool_of_repeated_rows_is_packed_in_turns(spark, vocabulary, ids_of):
     repeated = literal_table(spark, [(None, "one two three")] * 500, "doc_id long, text string")
     pieces = packing.pack(repeated, vocabulary, end_id=1, capacity=64, pool_bytes=500)
