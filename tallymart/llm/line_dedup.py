@@ -32,19 +32,24 @@ def _line_hash(line: Column) -> Column:
     return F.unhex(F.substring(F.sha2(_trimmed(line), 256), 1, 32))
 
 
+def _filled_lines(lines: Column | str) -> Column:
+    return F.size(F.filter(lines, lambda line: _trimmed(line) != ""))
+
+
 def line_occurrences(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
-    """`doc_id`, `text_hash`, `site`, `position` and `line_hash` of each line that isn't blank."""
+    """`position` and `line_hash` of each line that isn't blank.
+
+    Each has its document's `doc_id`, `text_hash`, `site` and number of such lines, `filled`.
+    """
     texts = documents.select(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(text).alias("text_hash"),
         F.col(site).alias("site"),
         F.split(text, "\n").alias("lines"),
-    )
-    lines = texts.select(
-        "doc_id", "text_hash", "site", F.posexplode_outer("lines").alias("position", "line")
-    )
+    ).withColumn("filled", _filled_lines("lines"))
+    lines = texts.select("*", F.posexplode_outer("lines").alias("position", "line")).drop("lines")
     filled = lines.where(_trimmed(F.col("line")) != "")
     return filled.withColumn("line_hash", _line_hash(F.col("line"))).drop("line")
 
@@ -76,6 +81,17 @@ def widespread_lines(
     return counted.unionByName(estimates.where(is_clear).withColumn("is_exact", F.lit(False)))
 
 
+def _sparing_originals(deletions: DataFrame) -> DataFrame:
+    """Cancel the deletions of the first holder of each text that would lose every line."""
+    originals = (
+        deletions.where("emptied")
+        .groupBy(F.col("text_hash").alias("original_hash"))
+        .agg(F.min("doc_id").alias("original_id"))
+    )
+    same = F.expr("text_hash = original_hash AND doc_id <=> original_id")
+    return deletions.join(originals, same, "left_anti")
+
+
 def remove_boilerplate(
     documents: DataFrame,
     min_sites: int = MIN_SITES,
@@ -85,6 +101,7 @@ def remove_boilerplate(
     site: str = "source",
     count_as: str | None = "lines_removed",
     drop_emptied: bool = False,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Delete every occurrence of the lines on at least `min_sites` sites from the texts.
 
@@ -93,16 +110,23 @@ def remove_boilerplate(
     repeats them and however long they are. A null text stays null, and a text of nothing but
     boilerplate becomes blank, or with `drop_emptied` loses its row. Rows with a null site or id, or
     a repeated id, are cleaned like any other. An empty table stays empty.
+
+    An article that many sites carry consists of widespread lines too, and would vanish altogether.
+    With `spare_originals`, a text that would lose every line stays whole under its smallest id,
+    which is null only if it has no other.
     """
 
     def find_deletions() -> DataFrame:
         occurrences = stage(line_occurrences(documents, doc_id, text, site))
         boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash")
-        return (
+        found = (
             lookup(occurrences.drop("site"), stage(boilerplate), ["line_hash"])
-            .groupBy("doc_id", "text_hash")
+            .groupBy("doc_id", "text_hash", "filled")
             .agg(F.collect_set("position").alias("positions"))
+            .withColumn("emptied", F.size("positions") == F.col("filled"))
+            .drop("filled")
         )
+        return _sparing_originals(stage(found)) if spare_originals else found
 
     deletions = stage_alone(documents.sparkSession, find_deletions)
     # The caller's columns travel in a struct, where no name of theirs can clash with ours.
@@ -114,8 +138,7 @@ def remove_boilerplate(
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     cleaned = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
     if drop_emptied:
-        filled = F.size(F.filter(lines, lambda line: _trimmed(line) != ""))
-        joined = joined.where(deleted.isNull() | (filled > F.size(deleted)))
+        joined = joined.where(deleted.isNull() | ~F.col("emptied"))
     columns = {name: row[name] for name in documents.columns}
     columns[text] = F.when(deleted.isNull(), row[text]).otherwise(cleaned)
     if count_as:

@@ -43,6 +43,16 @@ def test_only_documents_that_lose_everything_are_dropped(spark):
     assert_same_rows(cleaned[["doc_id"]], [row[:1] for row in ROWS if row[0] != 3])
 
 
+def test_an_article_on_many_sites_can_stay_once(spark, as_if_large):
+    story, nameless = "A title\n\nA story.\nSign up", "No id\nSign up"
+    rows = [(i, f"site{i}", story) for i in (5, 3, None, 4)] + [(9, "a", "Own words\nSign up")]
+    rows += [(None, site, nameless) for site in "abc"]
+    given = literal_table(spark, rows, "doc_id long, source string, text string")
+    cleaned = line_dedup.remove_boilerplate(given, 3, drop_emptied=True, spare_originals=True)
+    expected = [(3, story, 0), (9, "Own words", 1), *[(None, nameless, 0)] * 3]
+    assert_same_rows(cleaned["doc_id", "text", "lines_removed"], expected)
+
+
 def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark, as_if_large):
     # Line n is on n sites, twice on each.
     spread = spark.range(900, 1100).union(spark.range(100, 5000, 1200)).toDF("line_hash")
