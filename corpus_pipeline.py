@@ -28,9 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that many sources share, and bring `n_chars` up to date.
 
-    A document goes only if that leaves it nothing to say. A null or empty text passes as it is.
+    A text that would lose every line, such as an article that many sources carry, stays whole under
+    its smallest id, and only its further copies go. A null or empty text passes as it is.
     """
-    cleaned = line_dedup.remove_boilerplate(docs, count_as=None, drop_emptied=True)
+    cleaned = line_dedup.remove_boilerplate(
+        docs, count_as=None, drop_emptied=True, spare_originals=True
+    )
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
