@@ -18,7 +18,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = {number: prose(rng, 3000) for number in range(12)}
     rows = [(i, f"{text}\nkalo mine", "xx", f"site{i}", 0) for i, text in clean.items()]
     rows += [(20, None, "xx", "a", 0), (21, "1 2 3", "xx", "a", 0), (22, "\u6f22", None, "a", 0)]
-    rows += [(30, "kalo mine", "xx", "a", 0)]
+    syndicated, carriers = prose(rng, 3000), range(50, 62)
+    rows += [(i, syndicated, "xx", f"site{i}", 0) for i in carriers]
     rows += [(40, clean[0], None, None, None), (41, clean[1] + " su", "xx", "a", 0), rows[2]]
     docs = with_clashing_columns(literal_table(spark, rows, SCHEMA))
     columns, survivors = docs.columns, []
@@ -28,11 +29,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         survivors.append(sorted(doc_id for (doc_id,) in rows_of(docs[["doc_id"]])))
 
     twice = sorted([*clean, 2])
-    assert survivors == [[*twice, 30, 40, 41], [*twice, 40, 41], [*clean]]
+    assert survivors == [[*twice, 40, 41, *carriers], [*twice, 40, 41, 50], [*clean, 50]]
     kept = sorted(rows_of(docs["doc_id", "text", "n_chars"]))
-    assert kept == [(doc_id, text, len(text)) for doc_id, text in clean.items()]
+    originals = clean | {50: syndicated}
+    assert kept == [(doc_id, text, len(text)) for doc_id, text in originals.items()]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "")
-    assert {piece.doc_id for piece in pieces.collect()} == set(clean)
+    assert {piece.doc_id for piece in pieces.collect()} == set(originals)
 
 
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
