@@ -25,6 +25,7 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
 VERBATIM, FOLDED = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = "' s t re ll 'S a aa = 1 23 ! .. <| <|endoftext|> </w>".split()
 PIECES = st.sampled_from([*FRAGMENTS, "  ", *" \n\t\xa0\u2000\x85\xc9\xbd\u0301\u0338\u1100\u1161"])
+ALPHABETS = ["ab", "etaoinshr", "=-.*", "01", "\xc3\xc2", "\u4e00\u306e\u4eba"]
 
 vocabulary = cache(read_tokenizer)
 
@@ -54,7 +55,7 @@ def test_odd_repeated_and_very_long_texts_are_encoded_whole(spark, name):
 
 
 @pytest.mark.parametrize("name", [VERBATIM, FOLDED])
-@pytest.mark.parametrize("letters", ["ab", "etaoinshr", "=-.*", "01", "\xc3\xc2", "\u4e00\u306e\u4eba"])
+@pytest.mark.parametrize("letters", ALPHABETS)
 def test_unbroken_words_with_long_runs_get_the_ids_of_the_library(name, letters):
     rng = random.Random(letters)
     texts = [
