@@ -34,9 +34,9 @@ def held_out() -> Column:
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents with the corpus's tokenizer."""
+    """Pack documents with the corpus's tokenizer, without a shuffle if their layout allows."""
     vocabulary = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
-    return packing.pack(documents, vocabulary, END_OF_DOCUMENT_ID)
+    return packing.pack(documents, vocabulary, END_OF_DOCUMENT_ID, in_place=True)
 
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

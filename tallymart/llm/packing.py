@@ -1,9 +1,11 @@
 """Packing documents into training sequences that are full and cost about the same to train on.
 
-With attention confined to each piece, a piece of n tokens costs n + w * n * n. Documents are dealt
-by a hash of id and text into pools of a few hundred sequences, so the texts are shuffled once and
-the result doesn't depend on how the input is laid out. A pool opens as few sequences as its tokens
-need, and gives its pieces, longest first, to the cheapest sequence that still has room for them.
+With attention confined to each piece, a piece of n tokens costs n + w * n * n. Documents are packed
+in pools of a few hundred sequences. A pool opens as few sequences as its tokens need, and gives its
+pieces, longest first, to the cheapest sequence that still has room for them.
+
+Pools are dealt by a hash of id and text, which shuffles the texts once and makes the result
+independent of the input's layout. Or they are cut from the input's partitions, with no shuffle.
 """
 
 import heapq
@@ -29,6 +31,8 @@ ATTENTION_WEIGHT = 1 / (6 * 1024)
 
 _ID_BYTES = 4
 _POOLS_PER_TASK = 128
+# A partition with more bytes, or a larger share of all text, is too much for one task.
+_LARGEST_PARTITION, _LARGEST_SHARE = 1 << 30, 1 / 6
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -90,7 +94,7 @@ def balance(
 
 
 def _loads(documents: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
-    """Split a pool that turned out far larger than planned, so that a task never holds it whole."""
+    """Split a partition or an overgrown pool, so that a task never holds it whole."""
     load, size = [], 0
     for document in documents:
         load.append(document)
@@ -102,6 +106,24 @@ def _loads(documents: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
         yield load
 
 
+def _pooled(texts: DataFrame, pool_bytes: int, in_place: bool) -> tuple[DataFrame, int, int]:
+    """Texts led by their `pool`, a number above all pools, and the bytes to pack at once."""
+    partition, weight = F.spark_partition_id().alias("pool"), F.length("text") + _ID_BYTES
+    unmoved = texts.select(partition, "*")
+    sizes = unmoved.groupBy("pool").agg(F.sum(weight).alias("size"))
+    partitions, size, largest = sizes.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    if in_place and partitions:
+        fills_pools = size / partitions >= pool_bytes / 2
+        if fills_pools and largest <= min(_LARGEST_PARTITION, _LARGEST_SHARE * size):
+            return unmoved, 1 << 31, pool_bytes
+
+    pools = math.ceil((size or 1) / pool_bytes)
+    slots = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(slots, pools), math.ceil(pools / _POOLS_PER_TASK))
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).alias("pool"), "*")
+    return dealt.repartitionById(tasks, (F.col("pool") % tasks).cast("int")), pools, 2 * pool_bytes
+
+
 def pack(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -111,6 +133,7 @@ def pack(
     pool_bytes: int = POOL_BYTES,
     doc_id: str = "doc_id",
     text: str = "text",
+    in_place: bool = False,
 ) -> DataFrame:
     """Tokenise every whole text, end it with `end_id`, and return one row per packed piece.
 
@@ -119,6 +142,10 @@ def pack(
     unsigned 32-bit integers. Sequence ids are unique but may have gaps. Less than one sequence's
     room is left unused for each `pool_bytes` of text.
 
+    With `in_place`, texts are packed in the partitions where they lie, which may leave one more
+    sequence's room unused in each. They are shuffled all the same if the partitions are so small
+    that this would matter, or so uneven that one would hold up the rest.
+
     A null or empty text is just `end_id`. Every row is packed, even if it is repeated or its id is
     null. Other columns are ignored, and an empty table gives no pieces.
     """
@@ -126,16 +153,13 @@ def pack(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary").alias("text"),
     )
-    size = texts.agg(F.sum(F.length("text") + _ID_BYTES)).first()[0] or 1
-    pools = math.ceil(size / pool_bytes)
-    slots = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(slots, pools), math.ceil(pools / _POOLS_PER_TASK))
+    pooled, pools, load_bytes = _pooled(texts, pool_bytes, in_place)
     ending = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, members in groupby(rows(batches), itemgetter(0)):
             opened = 0
-            for load in _loads(members, 2 * pool_bytes):
+            for load in _loads(members, load_bytes):
                 _, identifiers, contents = zip(*load)
                 encoded = id_lists(pa.array(contents, pa.large_binary()), vocabulary)
                 tokens = [ids + ending for ids in packed_ids(encoded).to_pylist()]
@@ -149,12 +173,9 @@ def pack(
                 opened += -(-sum(lengths) // capacity)
                 yield from batches_of(pieces, _PIECES)
 
-    return (
-        texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).alias("pool"), "*")
-        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
-        .sortWithinPartitions("pool", "doc_id", "text")
-        .mapInArrow(pack_pools, from_arrow_schema(_PIECES))
-    )
+    # In a fixed order, a task that is run again makes the same sequences.
+    in_order = pooled.sortWithinPartitions("pool", "doc_id", "text")
+    return in_order.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 
 
 def padded_length(tokens: Column, capacity: int = SEQUENCE_LENGTH) -> Column:

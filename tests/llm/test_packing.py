@@ -101,6 +101,28 @@ def test_pools_do_not_depend_on_the_layout_of_the_input(spark, as_if_large, voca
     assert_same_rows(packing.pack(other_layout, vocabulary, **options), rows_of(pieces))
 
 
+@pytest.mark.parametrize(
+    ("partitions", "repeats", "shuffled"),
+    [(8, "1", False), (1, "1", True), (24, "1", True), (8, "if(id < 100, 9, 1)", True)],
+    ids=["even", "single", "tiny", "uneven"],
+)
+def test_only_large_even_partitions_are_packed_in_place(
+    spark, vocabulary, ids_of, capsys, partitions, repeats, shuffled
+):
+    text = f"repeat(concat('text ', id, ' '), {repeats}) AS text"
+    texts = spark.range(800, numPartitions=partitions).selectExpr("id AS doc_id", text)
+    packed = packing.pack(texts, vocabulary, end_id=1, capacity=16, pool_bytes=1000, in_place=True)
+    packed.explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+    pieces, found = packed.collect(), defaultdict(list)
+    for piece in sorted(pieces):
+        found[piece.doc_id] += np.frombuffer(piece.token_bytes, "<u4").tolist()
+    assert found == {doc_id: ids_of(text) for doc_id, text in rows_of(texts)}
+    filled = gapless_totals((p.sequence_id, p.offset, p.length) for p in pieces)
+    assert max(filled.values()) <= 16 and sum(filled.values()) > 0.93 * 16 * len(filled)
+
+
 def test_texts_without_an_id_are_spread_over_the_tasks(spark, as_if_large, vocabulary):
     nameless = spark.range(800).selectExpr("bigint(null) AS doc_id", "concat('text ', id) AS text")
     pieces = packing.pack(nameless, vocabulary, end_id=1, capacity=64, pool_bytes=500)
