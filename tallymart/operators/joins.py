@@ -49,6 +49,12 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     return [row["key"] for row in largest[1:] if row["count"] >= enough]
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's `key` holds a large share of the rows. It is never null."""
+    key_hash = F.xxhash64(key)
+    return key_hash.isin(_hot_hashes(rows, key_hash))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

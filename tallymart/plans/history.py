@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.id_sets import bitmap, without_ids_in
 from tallymart.operators.joins import lookup, measured
+from tallymart.operators.portions import distinct_rows, in_portions
 from tallymart.operators.ranking import number_rows
 from tallymart.operators.totals import stack
 from tallymart.plans.order_book import add_layer, read_layers, rows_for
@@ -57,8 +58,9 @@ def versions_of(messages: DataFrame) -> DataFrame:
 
 def _latest_editions(versions: DataFrame) -> DataFrame:
     """More messages never make fewer versions, so a new edition replaces every row of the old."""
-    newest_first = Window.partitionBy("order_id", "version_no").orderBy(F.desc("edition"))
-    ranked = versions.withColumn("_age", F.row_number().over(newest_first))
+    key = ["order_id", "version_no"]
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("edition"))
+    ranked = in_portions(versions, *key).withColumn("_age", F.row_number().over(newest_first))
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
@@ -71,7 +73,7 @@ def record_delivery(delivery: DataFrame, root: str) -> Release:
     draft = Draft(delivery.sparkSession, root)
 
     def record() -> None:
-        new = delivery.dropna().distinct()
+        new = distinct_rows(delivery.dropna(), "feed_seq")
         earlier = new.limit(0)
         if draft.folders(MESSAGES):
             earlier = stage(rows_for(draft, MESSAGES, delivery))

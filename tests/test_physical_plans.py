@@ -11,7 +11,7 @@ from tallymart.dashboard.selections import Selection
 from tallymart.operators.dimensions import build_dimensions
 from tallymart.operators.feed import accepted_orders
 from tallymart.operators.star import sales_wide
-from tallymart.plans import order_book
+from tallymart.plans import history, order_book
 from tallymart.plans.load import adopt_warehouse
 from tallymart.quality.constraints import fact_census
 from tallymart.sources import scratch
@@ -118,6 +118,23 @@ def test_a_batch_reads_only_its_id_ranges_of_the_order_book(spark, root, plan_of
     assert bounds == ["64", "4031", "640000", "640063"]
 
 
+def steps_before_the_shuffle(plan: str) -> set[str]:
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    return set(steps[: steps.index("Exchange")])
+
+
+def test_a_delivery_is_not_held_in_memory_before_its_shuffle(spark, root, staged_plans):
+    history.record_delivery(feed(spark, [order(1), order(1), order(2)]), root)
+    assert steps_before_the_shuffle(staged_plans[0]).isdisjoint({"HashAggregate", "Sort"})
+
+
+def test_stored_versions_are_not_held_in_memory_before_their_shuffle(spark, root, plan_of):
+    history.record_delivery(feed(spark, [order(1), order(2)]), root)
+    release = history.record_delivery(feed(spark, [order(1, revenue=7, feed_seq=3)]), root)
+    plan = plan_of(history.read_history(release))
+    assert steps_before_the_shuffle(plan).isdisjoint({"HashAggregate", "Sort"})
+
+
 def test_only_repeated_ids_are_shuffled_whole(spark, small_tables, staged_plans, plan_of):
     plan = plan_of(QUERIES["check_unique"](spark, small_tables))
     assert "ReadSchema: struct<order_id:bigint>" in staged_plans[0]
